@@ -1,0 +1,168 @@
+"""Keyed tables in which an upsert rewrites only the partitions that it changes."""
+
+import json
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from solerow.errors import DestinationError
+from solerow.functions.columns import col, cols, unique
+from solerow.functions.hashing import key_hash
+from solerow.operators.survivors import upsert_latest
+from solerow.sources.folders import Folder, Location, read_folders, write_parquet
+from solerow.sources.literals import small_table
+from solerow.sources.series import FolderSeries
+from solerow.validation import require_same_schema
+
+_LISTING = "_partitions.json"
+_NO_VALUE = "none"
+
+
+class PartitionedTable:
+    """Versions that each hold the partition folders they rewrote and list where the others lie.
+
+    A version appears by one rename, so readers see all of an upsert or none of it, and the files of
+    other partitions are not touched. Only one name per partition is handled outside Spark.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: Location,
+        schema: StructType,
+        partition_name: str,
+        partition_value: Column,
+    ):
+        self.spark, self.schema, self.partition_name = spark, schema, partition_name
+        self.partition = F.coalesce(partition_value.cast("string"), F.lit(_NO_VALUE))
+        self.versions = FolderSeries(spark, path, "version")
+
+    def create(self, rows: DataFrame) -> None:
+        """Store ``rows`` as they are as version 0, unless the table exists."""
+        if not self.versions.numbers():
+            self.replace([], rows)
+
+    def folders(self) -> dict[str, Folder]:
+        """The current folder of each partition that has rows."""
+        return {
+            value: self.versions[version] / f"{self.partition_name}={value}"
+            for value, version in self._listing().items()
+        }
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
+        chosen = [
+            folder
+            for value, folder in self.folders().items()
+            if partitions is None or value in partitions
+        ]
+        return read_folders(self.spark, chosen, self.schema)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, version: int | None = None
+    ) -> None:
+        """Publish a version in which ``rows`` are all that the given partitions hold."""
+        require_same_schema(self.schema, rows.schema)
+        version = self.versions.next_number() if version is None else version
+        listing = {value: at for value, at in self._listing().items() if value not in partitions}
+        name, prefix = self.partition_name, f"{self.partition_name}="
+        with self.versions.stage(version) as draft:
+            write_parquet(rows.withColumn(name, self.partition), draft, [name])
+            written = [entry for entry in draft.names() if entry.startswith(prefix)]
+            listing |= {entry.removeprefix(prefix): version for entry in written}
+            draft.write_note(_LISTING, json.dumps({name: listing}, sort_keys=True))
+
+    def superseded_folders(self) -> list[Folder]:
+        """The partition folders that new readers no longer need, for a retention job to expire."""
+        live = {folder.path for folder in self.folders().values()}
+        stored = [
+            self.versions[version] / entry
+            for version in self.versions.numbers()
+            for entry in self.versions[version].names()
+            if entry.startswith(f"{self.partition_name}=")
+        ]
+        return [folder for folder in stored if folder.path not in live]
+
+    def _listing(self) -> dict[str, int]:
+        """For each partition, the version that last wrote it."""
+        versions = self.versions.numbers()
+        if not versions:
+            return {}
+        ((name, listing),) = json.loads(self.versions[versions[-1]].read_note(_LISTING)).items()
+        if name != self.partition_name:
+            raise DestinationError(f"the table is partitioned by {name}, not {self.partition_name}")
+        return listing
+
+
+class DailyTable(PartitionedTable):
+    """A table in folders by the date of ``time_col``, between which a key can move."""
+
+    def __init__(self, spark: SparkSession, path: Location, schema: StructType, time_col: str):
+        super().__init__(spark, path, schema, "day", col(time_col).cast("date"))
+        self.time_col = time_col
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+        """Leave one row per key, the latest of the table and the changes, under that row's date.
+
+        Days that neither lose nor gain a row are read only for their key and ordering columns.
+        Returns per ``day``: ``n_before``, ``n_removed``, ``n_added`` and ``rewritten``.
+        """
+        tally = self._tally(changes, keys, order_by).collect()
+        changed = {day.partition for day in tally if day.n_removed or day.n_added}
+        if changed:
+            unchanged = self.read({day.partition for day in tally} - changed)
+            rivals = unchanged.select(*cols(unique(*keys, *order_by, self.time_col)))
+            stored = self.read(changed).unionByName(rivals, allowMissingColumns=True)
+            winners = upsert_latest(stored, changes, keys, order_by)
+            self.replace(changed, winners.where(self.partition.isin(sorted(changed))))
+        return small_table(
+            self.spark,
+            [(*day, day.partition in changed) for day in tally],
+            "day STRING, n_before BIGINT, n_removed BIGINT, n_added BIGINT, rewritten BOOLEAN",
+        ).withColumn("day", F.col("day").try_cast("date"))
+
+    def _tally(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+        """Count per day what the upsert would do, without reading any payload."""
+        stored, role = self.read(), F.col("role")
+        partition = self.partition.alias("partition")
+        winners = upsert_latest(stored, changes, keys, order_by, stored_flag="__was_stored")
+        outcome = F.when(F.col("__was_stored"), "kept").otherwise("added")
+        return (
+            stored.select(partition, F.lit("before").alias("role"))
+            .unionByName(winners.select(partition, outcome.alias("role")))
+            .groupBy("partition")
+            .agg(
+                F.count_if(role == "before").alias("n_before"),
+                (F.count_if(role == "before") - F.count_if(role == "kept")).alias("n_removed"),
+                F.count_if(role == "added").alias("n_added"),
+            )
+        )
+
+
+class BucketedTable(PartitionedTable):
+    """A table in folders by a hash of its keys. Size ``n_buckets`` for files of a few 100 MB."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        n_buckets: int,
+    ):
+        bucket = F.pmod(key_hash(keys), F.lit(n_buckets))
+        super().__init__(spark, path, schema, f"bucket_of_{n_buckets}", bucket)
+        self.keys = keys
+
+    def upsert(self, changes: DataFrame, order_by: Sequence[str], version: int) -> None:
+        """Merge ``changes`` as ``version``, reading and rewriting only the buckets of their keys.
+
+        A version that was published already is not applied again.
+        """
+        if version < self.versions.next_number():
+            return
+        touched = {bucket for (bucket,) in changes.select(self.partition).distinct().collect()}
+        merged = upsert_latest(self.read(touched), changes, self.keys, order_by)
+        self.replace(touched, merged, version)
