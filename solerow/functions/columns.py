@@ -1,4 +1,8 @@
-"""Expressions that state the library's rules for equality, order and delete markers."""
+"""Expressions that state the library's rules for equality, order and delete markers.
+
+The ones that every job uses many times are written as SQL text, which reaches the JVM in one call
+instead of several per column.
+"""
 
 import operator
 from collections.abc import Iterable, Sequence
@@ -9,9 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def col(name: str) -> Column:
     """The top-level column of exactly this name, even if it holds dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quote(name))
 
 
 def cols(names: Iterable[str]) -> list[Column]:
@@ -35,20 +44,21 @@ def pack(names: Iterable[str]) -> Column:
     Structs compare field by field with null lowest, so the greatest ``pack(order_by)`` belongs to
     the latest row and a null version loses.
     """
-    return F.struct(*cols(names))
+    return F.expr(f"struct({', '.join(map(quote, names))})")
 
 
-def unpack(packed: Column, names: Iterable[str]) -> list[Column]:
-    """The named fields of a struct as columns."""
-    return [packed[name].alias(name) for name in names]
+def unpack(struct: str, names: Iterable[str]) -> list[Column]:
+    """The named fields of a struct column as columns of their own."""
+    return [F.expr(f"{quote(struct)}.{name} AS {name}") for name in map(quote, names)]
 
 
 def position(order_by: Sequence[str]) -> Column:
     """A value that sorts like ``earliest_first``: its minimum belongs to the first row."""
-    fields = []
-    for index, column in enumerate(cols(order_by)):
-        fields += [column.isNull().alias(f"missing_{index}"), column.alias(f"value_{index}")]
-    return F.struct(*fields)
+    fields = [
+        f"{name} IS NULL AS missing_{index}, {name} AS value_{index}"
+        for index, name in enumerate(map(quote, order_by))
+    ]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def earliest_first(order_by: Sequence[str]) -> list[Column]:

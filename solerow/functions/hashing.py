@@ -4,13 +4,13 @@
 stands in for equality, it is built on SHA-256.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from solerow.functions.columns import col, cols
+from solerow.functions.columns import col, quote
 
 # Values of at most 64 bits that are slow to print or have several spellings.
 _SINGLE_WORD_TYPES = (T.FloatType, T.DoubleType, T.TimestampType, T.TimestampNTZType)
@@ -18,8 +18,18 @@ _SINGLE_WORD_TYPES = (T.FloatType, T.DoubleType, T.TimestampType, T.TimestampNTZ
 
 def key_hash(keys: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash that is never null and tells ``(null, 'a')`` from ``('a', null)``."""
-    parts = [part for column in cols(keys) for part in (column.isNull(), column)]
-    return F.xxhash64(F.lit(seed), *parts)
+    return F.expr(_key_hash_sql(keys, seed))
+
+
+def key_hash_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether a row's ``key_hash`` is one of ``hashes``, which may be thousands."""
+    return F.expr(f"{_key_hash_sql(keys)} IN ({_longs_sql(hashes)})" if hashes else "false")
+
+
+def key_hash_lookup(keys: Sequence[str], numbers: Mapping[int, int]) -> Column:
+    """The number listed for a row's ``key_hash``, or null. Entries are searched in their order."""
+    entries = _longs_sql(value for entry in numbers.items() for value in entry)
+    return F.expr(f"map({entries})[{_key_hash_sql(keys)}]")
 
 
 def text_fingerprint(text: Column) -> Column:
@@ -51,6 +61,15 @@ def bag_digest(fingerprint: Column) -> Column:
     return F.struct(F.count("*").alias("n_rows"), *sums)
 
 
+def _key_hash_sql(keys: Sequence[str], seed: int = 0) -> str:
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quote, keys))
+    return f"xxhash64({seed:d}, {parts})"
+
+
+def _longs_sql(numbers: Iterable[int]) -> str:
+    return ", ".join(f"{number:d}L" for number in numbers)
+
+
 def _encode(value: Column, data_type: T.DataType) -> Column:
     """Text that identifies the value and cannot run into the text of its neighbours."""
     if isinstance(data_type, T.StructType):

@@ -11,13 +11,13 @@ def unless_blank(text: Column) -> Column:
     return F.when(F.trim(text) != "", text)
 
 
-def email_key(email: Column) -> Column:
-    """The address without outer spaces, in Unicode NFC and lower case; null if nothing is left.
+def text_key(text: Column) -> Column:
+    """The text without outer spaces, in Unicode NFC and lower case; null if nothing is left.
 
-    Plain ASCII, which is nearly every address, is mapped directly. The rest goes through the
-    Unicode library that ships with Spark, so no row leaves the JVM.
+    Plain ASCII, which is nearly every email address or code, is mapped directly. The rest goes
+    through the Unicode library that ships with Spark, so no row leaves the JVM.
     """
-    trimmed = F.trim(email)
+    trimmed = F.trim(text)
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), trimmed, F.lit(False)
     )

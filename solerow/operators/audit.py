@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols, position, total, unique
+from solerow.functions.hashing import bag_digest, row_fingerprint
+from solerow.functions.text import text_key
 from solerow.layouts import ChangeLog
 from solerow.operators.ordered import KeyOrder
 from solerow.operators.sketches import estimate_duplicate_profile
@@ -70,6 +72,27 @@ def conflicting_duplicates(
     )
 
 
+def spelling_variants(df: DataFrame, scope: Sequence[str], text_col: str) -> DataFrame:
+    """The text keys that differ only in case, outer spaces or Unicode form within a ``scope``.
+
+    Exact deduplication keeps these apart, which may or may not be intended. Returns ``folded_key``,
+    ``n_spellings``, ``n_rows`` and ``usual_spelling``: the most frequent one, or the least of those.
+    """
+    spelling = col(text_col)
+    return (
+        _rows_per_key(df, [*scope, text_col])
+        .withColumn("folded_key", text_key(spelling))
+        .where(F.col("folded_key").isNotNull())
+        .groupBy(*cols(scope), "folded_key")
+        .agg(
+            F.count("*").alias("n_spellings"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min_by(spelling, F.struct(-F.col("n_rows"), spelling)).alias("usual_spelling"),
+        )
+        .where(F.col("n_spellings") > 1)
+    )
+
+
 def novelty_by_period(df: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """How much of each period, such as a day or a batch, no earlier period had.
 
@@ -133,6 +156,33 @@ def reconcile_extracts(
     )
 
 
+def diverging_partitions(
+    stored: DataFrame, expected: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """The partitions in which two tables do not hold the same rows equally often.
+
+    Returns ``n_stored`` and ``n_expected`` for each. Rows are reduced to digests where they are
+    read, so only one row per partition and input task is shuffled.
+    """
+    require_comparable(stored, columns=unique(*stored.columns, *partition_by))
+    both = stored_and_incoming(stored, expected, "__stored")
+    is_stored, digest = F.col("__stored"), F.col("__digest")
+    ours, theirs = F.max(F.when(is_stored, digest)), F.max(F.when(~is_stored, digest))
+    return (
+        both.withColumn("__fingerprint", row_fingerprint(both, stored.columns))
+        .groupBy(*cols(partition_by), is_stored)
+        .agg(bag_digest(F.col("__fingerprint")).alias("__digest"))
+        .groupBy(*cols(partition_by))
+        .agg(
+            F.coalesce(ours["n_rows"], F.lit(0)).alias("n_stored"),
+            F.coalesce(theirs["n_rows"], F.lit(0)).alias("n_expected"),
+            ours.eqNullSafe(theirs).alias("__equal"),
+        )
+        .where(~F.col("__equal"))
+        .drop("__equal")
+    )
+
+
 def join_fanout(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """The keys whose facts a join with ``lookup`` would multiply, found without running the join.
 

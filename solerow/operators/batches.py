@@ -12,7 +12,7 @@ from solerow.functions.hashing import bag_digest, row_fingerprint
 from solerow.operators.audit import novelty_by_period
 from solerow.operators.ordered import KeyOrder
 from solerow.operators.skew import HotKeys
-from solerow.sources.workspace import counted_checkpoint
+from solerow.sources.workspace import materialize_and_count
 from solerow.validation import require_comparable
 
 
@@ -39,6 +39,12 @@ class BatchHeaders:
         """The order in which attempts arrived."""
         return [self.received_at, self.batch_id]
 
+    def select(self, headers: DataFrame) -> DataFrame:
+        """These columns of ``headers``; raises ``SchemaError`` if one is missing."""
+        names = [*self.arrival, self.producer, self.token, self.declared_rows]
+        require_comparable(headers, header=names)
+        return headers.select(*cols(names))
+
 
 def batch_digests(df: DataFrame, batch_col: str) -> DataFrame:
     """One ``digest`` per batch, equal for batches that hold the same rows equally often."""
@@ -53,7 +59,7 @@ def batch_digests(df: DataFrame, batch_col: str) -> DataFrame:
 
 def mark_replays(digests: DataFrame, batch_col: str, order_by: Sequence[str]) -> DataFrame:
     """Add ``replay_of``: the first batch with the same digest, or null for that batch itself."""
-    digests, n_batches = counted_checkpoint(digests)
+    digests, n_batches = materialize_and_count(digests)
     original = F.min_by(col(batch_col), position(order_by))
     return (
         HotKeys.find(digests, ["digest"], n_batches)
@@ -108,11 +114,7 @@ def recent_retries(
     ``previous_id`` is the producer's nearest earlier batch with the same content. ``is_retry``
     says whether that one arrived at most ``within`` before.
     """
-    require_comparable(headers, header=[*layout.arrival, layout.producer])
-    senders = headers.select(*cols([*layout.arrival, layout.producer]))
-    attempts, n_attempts = counted_checkpoint(
-        batch_digests(rows, layout.batch_id).join(senders, layout.batch_id)
-    )
+    attempts, n_attempts = materialize_and_count(_digested_attempts(headers, rows, layout))
     order = KeyOrder.fit(attempts, ["digest", layout.producer], layout.arrival, n_attempts)
     previous = F.col("__previous")
     recent = col(layout.received_at) - previous[layout.received_at] <= F.lit(within)
@@ -123,6 +125,60 @@ def recent_retries(
     )
 
 
+def window_coverage(
+    headers: DataFrame, rows: DataFrame, layout: BatchHeaders, window_sizes: Sequence[int]
+) -> DataFrame:
+    """Size a loader that remembers only the digests of each producer's last few batches.
+
+    For each ``window_size``, ``n_caught`` counts the batches whose content the same producer sent
+    at most that many batches earlier, and ``n_missed`` those whose last occurrence lies further back.
+    """
+    attempts, n_attempts = materialize_and_count(_digested_attempts(headers, rows, layout))
+    by_producer, by_content = (
+        KeyOrder.fit(attempts, keys, layout.arrival, n_attempts)
+        for keys in ([layout.producer], ["digest", layout.producer])
+    )
+    numbered = by_producer.row_number(attempts, "__place")
+    distance = F.col("__place") - F.col("__previous")
+    outcomes = [
+        F.struct(
+            F.lit(size).alias("window_size"),
+            F.count_if(distance <= size).alias("n_caught"),
+            F.count_if(distance > size).alias("n_missed"),
+        )
+        for size in window_sizes
+    ]
+    return (
+        by_content.previous(numbered, "__previous", F.col("__place"))
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
+def token_conflicts(headers: DataFrame, rows: DataFrame, layout: BatchHeaders) -> DataFrame:
+    """The retry tokens that a producer put on complete batches with different rows.
+
+    Loading by token would skip data there. Returns ``n_batches``, ``n_contents`` and
+    ``n_rows_skipped``: the rows of all contents but the first, each content counted once.
+    """
+    claim = cols([layout.producer, layout.token])
+    size = F.col("digest.n_rows")
+    is_complete = F.coalesce(size == col(layout.declared_rows), F.lit(True))
+    return (
+        _digested_attempts(headers, rows, layout)
+        .where(is_complete & col(layout.token).isNotNull())
+        .groupBy(*claim, "digest")
+        .agg(F.count("*").alias("__batches"), F.min(position(layout.arrival)).alias("__first"))
+        .groupBy(*claim)
+        .agg(
+            F.sum("__batches").alias("n_batches"),
+            F.count("*").alias("n_contents"),
+            (F.sum(size) - F.min_by(size, "__first")).alias("n_rows_skipped"),
+        )
+        .where(F.col("n_contents") > 1)
+    )
+
+
 def classify_by_token(
     headers: DataFrame, rows: DataFrame, layout: BatchHeaders, decided: DataFrame | None = None
 ) -> DataFrame:
@@ -137,13 +193,12 @@ def classify_by_token(
     holds earlier results: those batches are left out, and the loaded ones keep their tokens.
     """
     claim = [layout.producer, layout.token]
-    header_columns = [*layout.arrival, *claim, layout.declared_rows]
-    require_comparable(headers, header=header_columns)
     require_comparable(rows, batch_id=[layout.batch_id])
     batch_id, n_rows, defect = col(layout.batch_id), F.col("n_rows"), F.col("__defect")
     sizes = rows.groupBy(batch_id).agg(F.count("*").alias("n_rows"))
     attempts = (
-        headers.select(*cols(header_columns), F.lit(True).alias("__has_header"))
+        layout.select(headers)
+        .withColumn("__has_header", F.lit(True))
         .join(sizes, layout.batch_id, "full")
         .withColumns({"n_rows": F.coalesce(n_rows, F.lit(0)), "__is_new": F.lit(True)})
         .withColumn(
@@ -162,7 +217,7 @@ def classify_by_token(
 
     # A defective or tokenless batch claims no token, so it competes in a group of its own.
     claims_nothing = defect.isNotNull() | col(layout.token).isNull()
-    attempts, n_attempts = counted_checkpoint(
+    attempts, n_attempts = materialize_and_count(
         attempts.withColumn("__alone", F.when(claims_nothing, batch_id))
     )
     holder = F.min_by(batch_id, position(["__is_new", *layout.arrival]))
@@ -174,3 +229,8 @@ def classify_by_token(
         .where("__is_new")
         .select(batch_id, *cols(claim), n_rows, verdict.alias("verdict"), retry_of.alias("retry_of"))
     )
+
+
+def _digested_attempts(headers: DataFrame, rows: DataFrame, layout: BatchHeaders) -> DataFrame:
+    """The header and ``digest`` of each batch that has both a header and rows."""
+    return batch_digests(rows, layout.batch_id).join(layout.select(headers), layout.batch_id)

@@ -9,7 +9,7 @@ from solerow.errors import NotConvergedError
 from solerow.functions.columns import col, cols
 from solerow.operators.matching import unmatched_id
 from solerow.operators.skew import HotKeys
-from solerow.sources.workspace import checkpoint, counted_checkpoint, measured_checkpoint
+from solerow.sources.workspace import materialize, materialize_and_count, materialize_and_measure
 from solerow.validation import require_comparable
 
 MAX_PASSES = 64
@@ -26,11 +26,11 @@ def cluster_by_any_key(
     unfinished clusters.
     """
     require_comparable(df, id_col=[id_col], match_keys=match_keys)
-    keyed, n_rows = counted_checkpoint(df.select(col(id_col), *cols(match_keys)))
-    rows = checkpoint(_with_leaders(keyed, id_col, match_keys, n_rows))
+    keyed, n_rows = materialize_and_count(df.select(col(id_col), *cols(match_keys)))
+    rows = materialize(_with_leaders(keyed, id_col, match_keys, n_rows))
     edges = rows.select(F.explode("__leaders").alias("high"), F.col("__anchor").alias("low"))
     roots = connect(edges, max_passes).toDF("__anchor", "__root")
-    labelled = checkpoint(
+    labelled = materialize(
         HotKeys.find(rows, ["__anchor"], n_rows)
         .lookup(rows, roots, "left", spread_by=[id_col])
         .select(col(id_col), F.coalesce("__root", "__anchor").alias("survivor_id"))
@@ -47,11 +47,11 @@ def connect(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     Components in MapReduce and Beyond" (2014): it never adds edges, and a pass about halves the
     length of every chain.
     """
-    edges, n_edges = counted_checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
+    edges, n_edges = materialize_and_count(edges.where("high != low").distinct())
     for _ in range(max_passes):
         hubs = HotKeys.find(_both_directions(edges), ["node"], 2 * n_edges)
         rewired = _link_lesser_neighbours(_link_greater_neighbours(edges, hubs), hubs)
-        edges, seen = measured_checkpoint(
+        edges, seen = materialize_and_measure(
             rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")),
             n_edges=F.count("*"),
             n_moved=F.count_if("moved"),
@@ -77,29 +77,24 @@ def _with_leaders(
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "high", "low", "low", "high")
-    return edges.select(ends.alias("node", "neighbour"))
+    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 
 
 def _link_greater_neighbours(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each node's greater neighbours at the least node it knows of."""
-    node, neighbour = F.col("node"), F.col("neighbour")
     return (
-        hubs.attach(_both_directions(edges), "least", F.min(neighbour), ["neighbour"])
-        .where(neighbour > node)
-        .select(
-            neighbour.alias("node"),
-            F.least(node, "least").alias("neighbour"),
-            (F.col("least") < node).alias("moved"),
+        hubs.attach(_both_directions(edges), "lowest", F.min("neighbour"), ["neighbour"])
+        .where("neighbour > node")
+        .selectExpr(
+            "neighbour AS node", "least(node, lowest) AS neighbour", "lowest < node AS moved"
         )
     )
 
 
 def _link_lesser_neighbours(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each node, and its lesser neighbours, at the least of those neighbours."""
-    is_least = F.col("neighbour") == F.col("least")
-    return hubs.attach(links, "least", F.min("neighbour"), ["neighbour"]).select(
-        F.when(is_least, F.col("node")).otherwise(F.col("neighbour")).alias("high"),
-        F.col("least").alias("low"),
-        (F.col("moved") | ~is_least).alias("moved"),
+    return hubs.attach(links, "lowest", F.min("neighbour"), ["neighbour"]).selectExpr(
+        "if(neighbour = lowest, node, neighbour) AS high",
+        "lowest AS low",
+        "moved OR neighbour != lowest AS moved",
     )

@@ -27,7 +27,7 @@ def totals_once(df: DataFrame, feed: Feed, group_by: Sequence[str], amount: str)
             F.count("*").alias("__deliveries"),
             F.sum(col(amount)).alias("__raw_amount"),
         )
-        .select(*unpack(F.col("__first"), [*group_by, amount]), "__deliveries", "__raw_amount")
+        .select(*unpack("__first", [*group_by, amount]), "__deliveries", "__raw_amount")
         .groupBy(*cols(group_by))
         .agg(
             F.count("*").alias("n_events"),

@@ -40,7 +40,7 @@ def state_as_of(
         .agg(states.alias("__states"))
         .select(*cols(log.keys), F.inline("__states"))
         .where(latest.isNotNull() & is_live(latest[log.deleted]))
-        .select("as_of", *cols(log.keys), *unpack(latest, fields))
+        .select("as_of", *cols(log.keys), *unpack("__row", fields))
     )
 
 
@@ -99,8 +99,8 @@ def net_changes(
         .select(
             *cols(log.keys),
             kind.alias("change_kind"),
-            *unpack(F.col("__new.rank"), [log.version]),
-            *unpack(new, fields),
+            F.col("__new.rank")[log.version].alias(log.version),
+            *[new[field].alias(field) for field in fields],
         )
     )
 
@@ -171,7 +171,8 @@ def with_state_at(
     return (
         order.running_max(timeline(events, versions.distinct()), "__latest", F.col("__version"))
         .where("__is_event")
-        .select(*cols(events.columns), *unpack(visible, fields))
+        .withColumn("__visible", visible)
+        .select(*cols(events.columns), *unpack("__visible", fields))
     )
 
 
@@ -203,6 +204,37 @@ def accept_changes(
     ``is_real`` tells whether a change is its record's first or differs from the accepted one before
     it in ``fields`` or in being deleted. ``current`` holds at most one row per record.
     """
+    return _accepted(current, changes, log, fields).select(*cols(changes.columns), "is_real")
+
+
+def to_signed_rows(df: DataFrame, log: ChangeLog, fields: Sequence[str]) -> DataFrame:
+    """Rewrite a log of versions as one that can simply be summed.
+
+    Each real change to ``fields`` gives a row with ``row_sign`` -1 that repeats the live state it
+    ends, and one with 1 for the live state it starts. The signed sum up to any moment is then the
+    total over the records live at that moment, with no deduplication left to do.
+    """
+
+    def signed(state: Column, sign: int) -> Column:
+        return state.withField("row_sign", F.lit(sign))
+
+    both = F.array(signed(F.col("__previous"), -1), signed(_record_state(log, fields), 1))
+    needed = unique(*log.keys, *log.order_by, *log.arrival, log.deleted, *fields)
+    require_columns(df, columns=needed)
+    changes = df.select(*cols(needed))
+    return (
+        _accepted(changes.limit(0), changes, log, fields)
+        .where("is_real")
+        .select(*cols([log.change_id, log.logged_at, *log.keys]), F.inline(both))
+        .where("__live")
+        .drop("__live")
+    )
+
+
+def _accepted(
+    current: DataFrame, changes: DataFrame, log: ChangeLog, fields: Sequence[str]
+) -> DataFrame:
+    """The accepted changes, with ``is_real`` and the ``__previous`` state of their record."""
     log.check(changes)
     require_comparable(changes, fields=fields)
     is_stored, state = F.col("__stored"), _record_state(log, fields)
@@ -215,7 +247,7 @@ def accept_changes(
     return (
         order.previous(ranked.where(rank == F.col("__best")), "__previous", state)
         .where(~is_stored)
-        .select(*cols(changes.columns), (~state.eqNullSafe(F.col("__previous"))).alias("is_real"))
+        .withColumn("is_real", ~state.eqNullSafe(F.col("__previous")))
     )
 
 

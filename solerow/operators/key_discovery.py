@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import cols
-from solerow.operators.sketches import estimated_keys
 from solerow.sources.literals import small_table
 from solerow.validation import require_comparable
 
-MAX_COLUMNS = 8
-
-_GUIDE_RSD = 0.005
+MAX_COLUMNS = 12
 
 ColumnSet = frozenset[str]
 
@@ -25,32 +22,28 @@ def discover_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.99
     Returns ``key_columns`` (comma-separated, in the given order), ``n_keys`` and
     ``n_distinct_rows``, all exact. The work is done now, and only counts are collected.
 
-    Counting all subsets would shuffle the table once for each. Instead, one pass sketches them
-    all, and only the sets on the border between qualifying and failing are counted exactly. Adding
-    a column never lowers a count, which settles the rest. Where a sketch misled, the sets that are
-    still open get a further pass.
+    Counting all subsets would shuffle the table once for each. But adding a column never lowers a
+    count, so one count settles all supersets or all subsets. The first pass leaves out one column
+    at a time, which reveals the columns that every key needs. Later passes grow sets from those.
     """
     require_comparable(df, columns=columns)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"choose at most {MAX_COLUMNS} columns; each one doubles the search")
     everything, share = frozenset(columns), Fraction(str(min_share))
-    estimates = _estimate_subsets(df, columns)
-    likely = {subset for subset, n in estimates.items() if n >= share * estimates[everything]}
-
+    sizes = range(1, len(columns) + 1)
+    undecided = {frozenset(subset) for size in sizes for subset in combinations(columns, size)}
+    next_up = {subset for subset in undecided if len(subset) >= len(columns) - 1}
     counts: dict[ColumnSet, int] = {}
     qualified: set[ColumnSet] = set()
-    undecided = set(estimates)
-    while undecided:
-        border = _minimal(undecided & likely) | _maximal(undecided - likely) | {everything}
-        counts |= _count_subsets(df, columns, border - counts.keys())
-        qualified = {s for s, n in counts.items() if n > 0 and n >= share * counts[everything]}
-        failed = counts.keys() - qualified
-        undecided = {
-            subset
-            for subset in undecided
-            if not any(subset >= known for known in qualified)
-            and not any(subset <= known for known in failed)
-        }
+    while next_up:
+        counts |= _count_subsets(df, columns, next_up)
+        for subset in next_up:
+            if counts[subset] >= max(1, share * counts[everything]):
+                qualified.add(subset)
+                undecided -= {other for other in undecided if other >= subset}
+            else:
+                undecided -= {other for other in undecided if other <= subset}
+        next_up = _minimal(undecided)
 
     found = [
         (",".join(_in_order(subset, columns)), counts[subset], counts[everything])
@@ -61,12 +54,6 @@ def discover_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.99
     )
 
 
-def _estimate_subsets(df: DataFrame, columns: Sequence[str]) -> dict[ColumnSet, int]:
-    subsets = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
-    estimates = df.agg(*[estimated_keys(subset, _GUIDE_RSD) for subset in subsets]).first()
-    return dict(zip(map(frozenset, subsets), estimates))
-
-
 def _count_subsets(
     df: DataFrame, columns: Sequence[str], subsets: Collection[ColumnSet]
 ) -> dict[ColumnSet, int]:
@@ -92,7 +79,3 @@ def _in_order(subset: ColumnSet, columns: Sequence[str]) -> list[str]:
 
 def _minimal(subsets: Collection[ColumnSet]) -> set[ColumnSet]:
     return {subset for subset in subsets if not any(other < subset for other in subsets)}
-
-
-def _maximal(subsets: Collection[ColumnSet]) -> set[ColumnSet]:
-    return {subset for subset in subsets if not any(other > subset for other in subsets)}

@@ -46,7 +46,7 @@ def dedup_json_payloads(
     spellings = (
         df.groupBy(*cols(keys), col(json_col))
         .agg(F.min_by(pack(others), position(order_by)).alias("__row"), F.count("*").alias("__n"))
-        .select(*cols(keys), col(json_col), *unpack(F.col("__row"), others), "__n")
+        .select(*cols(keys), col(json_col), *unpack("__row", others), "__n")
     )
     return (
         spellings.groupBy(*cols(keys), canonical_json(col(json_col)))

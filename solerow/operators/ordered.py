@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col, cols, earliest_first, position, unique
 from solerow.operators.joins import join_on_keys
 from solerow.operators.skew import SAMPLE_SEED, HotKeys, sample_fraction
-from solerow.sources.workspace import checkpoint
+from solerow.sources.workspace import materialize
 
 SLICE = "__slice"
 
@@ -58,7 +58,7 @@ class KeyOrder:
             .agg(F.sort_array(F.collect_list("__cut")).alias("__cuts"))
         )
         # Stored, so that every branch of a plan and every retried task sees the same cuts.
-        return cls(hot, order_by, checkpoint(cuts))
+        return cls(hot, order_by, materialize(cuts))
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column if there are hot keys, by a binary search in their cuts.

@@ -34,7 +34,7 @@ def lag_quantiles(
     return (
         _with_first_delivery(rows, feed, HotKeys.find(df, feed.keys), carried=group_by)
         .where(_is_repeat(feed))
-        .select(*unpack(F.col("__first"), group_by), lag_ms.alias("__lag_ms"))
+        .select(*unpack("__first", group_by), lag_ms.alias("__lag_ms"))
         .groupBy(*cols(group_by))
         .agg(
             F.count("*").alias("n_repeats"),

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col
 from solerow.operators.skew import HotKeys
 from solerow.operators.survivors import keep_latest
-from solerow.sources.workspace import counted_checkpoint, measured_checkpoint
+from solerow.sources.workspace import materialize_and_count, materialize_and_measure
 from solerow.validation import require_comparable
 
+MAX_BROADCAST_POINTERS = 250_000
+JUMPS_PER_BROADCAST = 5
+
 
 def resolve_redirects(
     merges: DataFrame, from_col: str, to_col: str, order_by: Sequence[str]
@@ -20,13 +23,13 @@ def resolve_redirects(
     An id's latest merge is its redirect; merges with a null id or into itself are ignored. An id
     that lies on a cycle or leads into one has no survivor. The work is done now.
 
-    Every pass doubles the distance that the pointers span, so a chain of a million merges takes
-    twenty. While any id that has a survivor is open, a pass settles at least one. So when a pass
-    settles none, exactly the cyclic ids are left.
+    Every pass at least doubles the distance that the pointers span, so a chain of a million merges
+    takes about twenty. While any id that has a survivor is open, a pass settles at least one. So
+    when a pass settles none, exactly the cyclic ids are left.
     """
     require_comparable(merges, ids=[from_col, to_col], order_by=order_by)
     redirects = keep_latest(merges.where(col(from_col) != col(to_col)), [from_col], order_by)
-    pointers, n_open = counted_checkpoint(
+    pointers, n_pointers = materialize_and_count(
         redirects.select(
             col(from_col).alias("retired_id"),
             col(to_col).alias("target"),
@@ -34,9 +37,13 @@ def resolve_redirects(
             F.lit(False).alias("settled"),
         )
     )
-    settled, n_open_before = F.col("settled"), None
+    settled, n_open, n_open_before = F.col("settled"), n_pointers, None
     while n_open and n_open != n_open_before:
-        pointers, seen = measured_checkpoint(_jump(pointers, n_open), n_open=F.count_if(~settled))
+        if n_pointers <= MAX_BROADCAST_POINTERS:
+            jumped = _jump_by_broadcast(pointers)
+        else:
+            jumped = _jump_by_shuffle(pointers, n_open)
+        pointers, seen = materialize_and_measure(jumped, n_open=F.count_if(~settled))
         n_open_before, n_open = n_open, seen["n_open"]
     return pointers.select(
         "retired_id",
@@ -70,21 +77,31 @@ def repoint(
     )
 
 
-def _jump(pointers: DataFrame, n_open: int) -> DataFrame:
-    """Let every open pointer take over the pointer of its target, if that has one."""
-    settled, onward = F.col("settled"), F.col("onward")
-    unsettled = pointers.where(~settled)
-    onwards = pointers.select(
-        F.col("retired_id").alias("target"), F.struct("target", "n_hops", "settled").alias("onward")
-    )
-    jumped = (
-        HotKeys.find(unsettled, ["target"], n_open)
-        .lookup(unsettled, onwards, "left", spread_by=["retired_id"])
-        .select(
-            "retired_id",
-            F.coalesce(onward["target"], "target").alias("target"),
-            (F.col("n_hops") + F.coalesce(onward["n_hops"], F.lit(0))).alias("n_hops"),
-            F.coalesce(onward["settled"], F.lit(True)).alias("settled"),
-        )
+def _jump_by_shuffle(pointers: DataFrame, n_open: int) -> DataFrame:
+    """One jump of the open pointers. They crowd onto ever new targets, so each pass looks anew."""
+    unsettled = pointers.where("NOT settled")
+    crowded = HotKeys.find(unsettled, ["target"], n_open)
+    joined = crowded.lookup(unsettled, _onward_pointers(pointers), "left", spread_by=["retired_id"])
+    return pointers.where("settled").unionByName(_take_over(joined))
+
+
+def _jump_by_broadcast(pointers: DataFrame) -> DataFrame:
+    """Several jumps in one stage. A settled pointer's target has no pointer, so it stays."""
+    onward = F.broadcast(_onward_pointers(pointers))
+    for _ in range(JUMPS_PER_BROADCAST):
+        pointers = _take_over(pointers.join(onward, "target", "left"))
+    return pointers
+
+
+def _onward_pointers(pointers: DataFrame) -> DataFrame:
+    return pointers.selectExpr("retired_id AS target", "struct(target, n_hops, settled) AS onward")
+
+
+def _take_over(joined: DataFrame) -> DataFrame:
+    """Let each pointer take over the pointer of its target, or settle if that has none."""
+    return joined.selectExpr(
+        "retired_id",
+        "coalesce(onward.target, target) AS target",
+        "n_hops + coalesce(onward.n_hops, 0) AS n_hops",
+        "coalesce(onward.settled, true) AS settled",
     )
-    return pointers.where(settled).unionByName(jumped)

@@ -47,11 +47,11 @@ def debounce(
     order = KeyOrder.fit(df if resembles is None else resembles, keys, order_by)
     time, others = col(time_col), without(df.columns, keys)
     continues = F.coalesce(time - F.col("__previous") <= F.lit(gap), F.lit(False))
-    opening = F.when(~continues, F.struct(position(order_by), pack(others).alias("row")))
+    opening = F.when(~continues, F.struct(position(order_by).alias("__position"), *cols(others)))
     rows = order.previous(order.sliced(df), "__previous", time)
     return (
         order.running_max(rows, "__opening", opening)
-        .select(*cols(keys), *unpack(F.col("__opening.row"), others), time.alias("__time"))
+        .select(*cols(keys), *unpack("__opening", others), time.alias("__time"))
         .groupBy(*cols(df.columns))
         .agg(F.max("__time").alias("last_ts"), F.count("*").alias("n_rows"))
     )

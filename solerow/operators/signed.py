@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols, pack, total, unique
@@ -29,10 +29,15 @@ class SignedLog:
     entry_id: str
     logged_at: str
 
+    @property
+    def is_signed(self) -> Column:
+        """Whether a row has a valid sign."""
+        return col(self.sign).isin(1, -1)
+
     def entries(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` that count: validly signed, and each entry once."""
         require_comparable(df, keys=self.keys, entry=[self.version, self.sign, self.entry_id])
-        return drop_copies(df.where(col(self.sign).isin(1, -1)), [self.entry_id])
+        return drop_copies(df.where(self.is_signed), [self.entry_id])
 
 
 def collapse_signed_rows(df: DataFrame, log: SignedLog) -> DataFrame:
@@ -41,19 +46,21 @@ def collapse_signed_rows(df: DataFrame, log: SignedLog) -> DataFrame:
     The row is the latest one with the sign of ``net``. So a cancel that came before its state
     stays and can still take that state back later.
     """
-    require_comparable(df, logged_at=[log.logged_at])
-    sign, net = col(log.sign), F.col("net")
-    row, arrival = pack(df.columns), pack([log.logged_at, log.entry_id])
+    return net_versions(log.entries(df), log).where(F.col("net") != 0)
+
+
+def net_versions(entries: DataFrame, log: SignedLog) -> DataFrame:
+    """Like ``collapse_signed_rows`` for a table or stream of distinct, validly signed entries.
+
+    A balanced version stays, as its latest cancel with ``net`` 0, so that a stream can announce it.
+    """
+    require_comparable(entries, logged_at=[log.logged_at])
+    sign, row, arrival = col(log.sign), pack(entries.columns), pack([log.logged_at, log.entry_id])
+    state, cancel = (F.max_by(row, F.when(sign == value, arrival)) for value in (1, -1))
+    net = F.sum(sign)
     return (
-        log.entries(df)
-        .groupBy(*cols(log.keys), col(log.version))
-        .agg(
-            F.sum(sign).alias("net"),
-            F.max_by(row, F.when(sign > 0, arrival)).alias("__state"),
-            F.max_by(row, F.when(sign < 0, arrival)).alias("__cancel"),
-        )
-        .where(net != 0)
-        .withColumn("__row", F.when(net > 0, F.col("__state")).otherwise(F.col("__cancel")))
+        entries.groupBy(*cols(log.keys), col(log.version))
+        .agg(F.when(net > 0, state).otherwise(cancel).alias("__row"), net.alias("net"))
         .select("__row.*", "net")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import cols, total
-from solerow.functions.hashing import key_hash
+from solerow.functions.hashing import key_hash, key_hash_in
 from solerow.operators.survivors import stored_and_incoming
 from solerow.validation import require_comparable
 
@@ -101,7 +101,7 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     hashes = df.select(key_hash(keys).alias("hash"))
     (candidates,) = hashes.stat.freqItems(["hash"], support=1 / (2 * one_in)).first()
     return (
-        df.where(key_hash(keys).isin(candidates))
+        df.where(key_hash_in(keys, candidates))
         .groupBy(*cols(keys))
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > n_total // one_in)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols
-from solerow.functions.hashing import key_hash
+from solerow.functions.hashing import key_hash, key_hash_in, key_hash_lookup
 from solerow.operators.joins import join_on_keys
 
 MIN_SLICE_ROWS_SETTING = "spark.solerow.minSliceRows"
@@ -57,7 +57,8 @@ class HotKeys:
             .agg(F.floor(F.count("*") / (fraction * slice_rows)).alias("n_slices"))
             .where(F.col("n_slices") >= 2)
         )
-        return cls(keys, dict(hot.collect()), slice_rows)
+        largest_first = sorted(hot.collect(), key=lambda key: -key.n_slices)
+        return cls(keys, dict(largest_first), slice_rows)
 
     def __bool__(self) -> bool:
         return bool(self.slices_by_hash)
@@ -65,14 +66,12 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key."""
-        return key_hash(self.keys).isin(list(self.slices_by_hash))
+        return key_hash_in(self.keys, self.slices_by_hash)
 
     @property
     def n_slices(self) -> Column:
-        """The number of slices of a row's key. Maps are searched in order, so large keys lead."""
-        by_size = sorted(self.slices_by_hash.items(), key=lambda item: -item[1])
-        slices = F.create_map(*[F.lit(value).cast("long") for item in by_size for value in item])
-        return F.when(self.is_hot, slices[key_hash(self.keys)]).otherwise(1)
+        """The number of slices of a row's key."""
+        return F.when(self.is_hot, key_hash_lookup(self.keys, self.slices_by_hash)).otherwise(1)
 
     @property
     def max_slices(self) -> int:

@@ -64,9 +64,8 @@ def keep_n_per_key(
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     versions = drop_copies(df, unique(*keys, *order_by))
-    return _top_rows(versions, keys, latest_first(order_by), n).withColumnRenamed(
-        "__rank", "recency"
-    )
+    latest = _top_rows(versions, keys, latest_first(order_by), n)
+    return latest.withColumn("recency", F.col("__rank")).drop("__rank")
 
 
 def keep_latest_live(

@@ -1,6 +1,6 @@
 """Ready-made jobs over the tables of ``solerow.sources.catalog``.
 
-Each public function of the modules here takes a session and a data folder and returns a DataFrame.
-Jobs that write do so in a new folder under ``spark.checkpoint.dir``. Where plain SQL can state a
-job's result, ``sql/<job>.sql`` does so in DuckDB's dialect, and the tests compare the two.
+Each job takes a session and a data folder and returns a DataFrame. Jobs that write also take the
+``folder`` to write to, by default a new one under ``spark.checkpoint.dir``. Where plain SQL can
+state a job's result, ``sql/<job>.sql`` does so in DuckDB's dialect, and the tests compare the two.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solerow.operators import audit, key_discovery, redelivery, uploads
+from solerow.operators import audit, key_discovery, redelivery, survivors, uploads
 from solerow.plans.roles import CHANGE_LINES, DELIVERIES, EVENT_PAYLOAD, RECORDS, TENANT_EVENT
 from solerow.sources.catalog import read_table
 
@@ -36,6 +36,12 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.withColumnRenamed("n_rows", "n_deliveries")
 
 
+def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find a tenant's record keys that differ only in case, outer spaces or Unicode form."""
+    log = read_table(spark, data_dir, "record_log")
+    return audit.spelling_variants(log, ["tenant_id"], "record_key")
+
+
 def version_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records with replayed, missing, tied, skipped or out-of-order versions."""
     return audit.version_anomalies(read_table(spark, data_dir, "record_log"), RECORDS)
@@ -67,6 +73,17 @@ def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_extracts(stored, deliveries, DELIVERIES.keys, EVENT_PAYLOAD)
 
 
+def diverging_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tenants' days to reload: there the stored events are not the deduplicated feed."""
+    deliveries = read_table(spark, data_dir, "deliveries")
+    events = survivors.keep_first(deliveries, DELIVERIES.keys, DELIVERIES.arrival)
+    stored, expected = (
+        table.withColumn("event_day", F.to_date("event_ts"))
+        for table in (read_table(spark, data_dir, "stored_events"), events.drop(*DELIVERIES.arrival))
+    )
+    return audit.diverging_partitions(stored, expected, ["tenant_id", "event_day"])
+
+
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records where joining the feed to the raw log would multiply rows and amounts."""
     deliveries = read_table(spark, data_dir, "deliveries")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from solerow.operators import audit, redelivery, screening, sketches
 from solerow.plans.roles import DELIVERIES, TENANT_EVENT
 from solerow.sources.catalog import read_table
-from solerow.sources.folders import publish
+from solerow.sources.folders import Location, publish
 from solerow.sources.workspace import work_folder
 
 LAG_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
@@ -18,12 +18,15 @@ def duplicate_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_profile(deliveries, TENANT_EVENT, rsd=0.02)
 
 
-def distinct_users_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_users_from_summaries(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Store a sketch of users per tenant and day, and estimate weekly users from those alone."""
+    folder = folder or work_folder(spark, "daily-user-summaries")
     deliveries = read_table(spark, data_dir, "deliveries")
     dated = deliveries.withColumn("received_day", F.to_date("received_ts"))
     daily = sketches.summarize_keys(dated, ["user_id"], ["tenant_id", "received_day"])
-    stored = publish(daily, work_folder(spark, "daily-user-summaries"))
+    stored = publish(daily, folder)
     weekly = sketches.merge_summaries(
         stored.withColumn("week_start", F.trunc("received_day", "week")),
         ["tenant_id", "week_start"],
@@ -45,11 +48,14 @@ def extract_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_overlap(stored, deliveries, DELIVERIES.keys)
 
 
-def screen_new_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_new_keys_approx(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Store a Bloom filter of the stored events, and mark the feed's events that may be in it."""
+    folder = folder or work_folder(spark, "stored-key-filter")
     stored = read_table(spark, data_dir, "stored_events")
     key_filter = screening.build_key_filter(stored, DELIVERIES.keys)
-    key_filter = publish(key_filter, work_folder(spark, "stored-key-filter"))
+    key_filter = publish(key_filter, folder)
     deliveries = read_table(spark, data_dir, "deliveries")
     screened = screening.screen_keys(deliveries, DELIVERIES.keys, key_filter)
     return screened.withColumnRenamed("n_rows", "n_deliveries")

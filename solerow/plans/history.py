@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from solerow.operators import history, survivors
 from solerow.plans.roles import DELIVERIES, RECORD_FIELDS, RECORDS
 from solerow.sources.catalog import read_table
-from solerow.sources.folders import publish
+from solerow.sources.folders import Location, publish
 from solerow.sources.workspace import work_folder
 
 MONDAYS = [datetime(2024, 1, day) for day in (8, 15, 22, 29)]
@@ -20,11 +20,14 @@ def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.state_as_of(log, RECORDS, MONDAYS, ["change_id", "ver", "status", "amount"])
 
 
-def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_history(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Write a history table with one validity interval per real state of each record."""
+    folder = folder or work_folder(spark, "record-history")
     log = read_table(spark, data_dir, "record_log")
     intervals = history.version_history(log, RECORDS, RECORD_FIELDS, changed_at="changed_ts")
-    return publish(intervals, work_folder(spark, "record-history"))
+    return publish(intervals, folder)
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,12 @@ def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.net_changes(snapshot, log, RECORDS, RECORD_FIELDS)
 
 
+def signed_rows_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the log as state and cancel rows, whose plain sums give live totals per status."""
+    log = read_table(spark, data_dir, "record_log")
+    return history.to_signed_rows(log, RECORDS, ["status", "amount"])
+
+
 def daily_live_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how many records were live, and what they were worth, at the end of every day."""
     return history.daily_live_totals(read_table(spark, data_dir, "record_log"), RECORDS, "amount")

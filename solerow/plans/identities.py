@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solerow.functions.text import email_key, phone_key, unless_blank
+from solerow.functions.text import phone_key, text_key, unless_blank
 from solerow.operators import clusters, matching, merging, redirects, survivors
 from solerow.plans.roles import DELIVERIES
 from solerow.sources.catalog import read_table
-from solerow.sources.folders import staged, write_parquet
+from solerow.sources.folders import Location, staged, write_parquet
 from solerow.sources.workspace import work_folder
 
 ORIGINS_BY_TRUST = ["billing", "signup", "import"]
@@ -58,12 +58,15 @@ def resolve_merge_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return _resolved_merges(spark, data_dir).withColumnRenamed("retired_id", "user_id")
 
 
-def repoint_to_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+def repoint_to_survivors(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Rewrite each event to its user's surviving id.
 
     The table ``events`` is published together with ``unresolved``, the ids that cycles leave as
     they are until someone corrects the merges.
     """
+    folder = folder or work_folder(spark, "repointed-events")
     resolved = _resolved_merges(spark, data_dir)
     deliveries = read_table(spark, data_dir, "deliveries")
     events = survivors.keep_first(deliveries, DELIVERIES.keys, DELIVERIES.arrival).select(
@@ -72,7 +75,6 @@ def repoint_to_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     rewritten = redirects.repoint(
         events, "user_id", resolved, spread_by=["delivery_id"], resembles=deliveries
     )
-    folder = work_folder(spark, "repointed-events")
     with staged(folder) as draft:
         write_parquet(rewritten, draft / "events")
         write_parquet(resolved.where("is_cyclic").select("retired_id"), draft / "unresolved")
@@ -81,7 +83,7 @@ def repoint_to_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profiles_with_email_key(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = read_table(spark, data_dir, "user_profiles")
-    return profiles.withColumn("email_key", email_key(F.col("email")))
+    return profiles.withColumn("email_key", text_key(F.col("email")))
 
 
 def _resolved_merges(spark: SparkSession, data_dir: str) -> DataFrame:

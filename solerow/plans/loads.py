@@ -1,40 +1,72 @@
 """Jobs that make inserts idempotent."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from solerow.functions.columns import total
+from solerow.functions.times import moment
 from solerow.operators import batches
 from solerow.plans.roles import BATCHES, DELIVERIES
 from solerow.sources.catalog import read_table
+from solerow.sources.folders import Folder, Location
 from solerow.sources.workspace import work_folder
 from solerow.tables.loads import BatchTable, InsertOnlyTable, TokenBatchTable
+from solerow.tables.appending import SummingTable
 
 RETRY_WINDOW = timedelta(minutes=10)
+CANDIDATE_WINDOW_SIZES = [1, 10, 100, 1000]
+SECOND_LOAD_START = datetime(2024, 1, 16)
+ROLLUP_KEYS = ["tenant_id", "event_day"]
 
 
-def load_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_new_events(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Load the feed into a copy of the stored events, and return the rows that were added."""
+    folder = folder or work_folder(spark, "events")
     stored = read_table(spark, data_dir, "stored_events")
-    table = InsertOnlyTable(spark, work_folder(spark, "events"), stored.schema)
+    table = InsertOnlyTable(spark, folder, stored.schema)
     table.create(stored)
     deliveries = read_table(spark, data_dir, "deliveries")
     return table.load(deliveries, DELIVERIES.keys, DELIVERIES.arrival)
 
 
-def load_batches_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_loaded_events(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
+    """Load the feed in two halves, and keep daily totals per tenant that no redelivery inflates."""
+    folder = folder or work_folder(spark, "events-with-rollup")
+    deliveries = read_table(spark, data_dir, "deliveries")
+    root = Folder(spark, folder)
+    events = InsertOnlyTable(spark, root / "events", deliveries.drop(*DELIVERIES.arrival).schema)
+    rollup = SummingTable(spark, root / "rollup", _daily_totals(deliveries).schema, ROLLUP_KEYS)
+    is_early = F.col("received_ts") < moment(SECOND_LOAD_START)
+    for load in (deliveries.where(is_early), deliveries.where(~is_early)):
+        events.load(load, DELIVERIES.keys, DELIVERIES.arrival)
+        events.feed(rollup, _daily_totals)
+    return rollup.current()
+
+
+def load_batches_once(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Load each batch of readings once, skipping the retries that hold exactly the same rows."""
+    folder = folder or work_folder(spark, "readings")
     rows = read_table(spark, data_dir, "batch_rows")
-    table = BatchTable(spark, work_folder(spark, "readings"), rows.schema, BATCHES.batch_id)
+    table = BatchTable(spark, folder, rows.schema, BATCHES.batch_id)
     table.load(rows)
     return table.read()
 
 
-def dedup_batches_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_batches_by_token(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Load one complete batch per retry token, quarantine broken ones, and return the verdicts."""
+    folder = folder or work_folder(spark, "readings")
     headers = read_table(spark, data_dir, "insert_batches")
     rows = read_table(spark, data_dir, "batch_rows")
-    folder = work_folder(spark, "readings")
     table = TokenBatchTable(spark, folder, rows.schema, headers.schema, BATCHES)
     table.load(headers, rows)
     return table.ledger().select("batch_id", "n_rows", "verdict", "retry_of")
@@ -50,3 +82,24 @@ def recent_batch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batches that resend some or all rows of earlier batches."""
     return batches.batch_overlap(read_table(spark, data_dir, "batch_rows"), BATCHES.batch_id)
+
+
+def batch_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the repeated batches that remembering a producer's last 1 to 1,000 would catch."""
+    headers = read_table(spark, data_dir, "insert_batches")
+    rows = read_table(spark, data_dir, "batch_rows")
+    return batches.window_coverage(headers, rows, BATCHES, CANDIDATE_WINDOW_SIZES)
+
+
+def retry_token_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the retry tokens reused for other rows, where loading by token would skip data."""
+    headers = read_table(spark, data_dir, "insert_batches")
+    return batches.token_conflicts(headers, read_table(spark, data_dir, "batch_rows"), BATCHES)
+
+
+def _daily_totals(events: DataFrame) -> DataFrame:
+    return (
+        events.withColumn("event_day", F.to_date("event_ts"))
+        .groupBy(*ROLLUP_KEYS)
+        .agg(F.count("*").alias("n_events"), total("amount").alias("amount_total"))
+    )

@@ -1,85 +1,100 @@
 """Jobs that compact, update, repair and shrink stored tables."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import is_live, total
 from solerow.functions.times import moment
+from solerow.operators.joins import join_on_keys
 from solerow.operators.survivors import stored_and_incoming
 from solerow.plans.roles import DELIVERIES, EVENT_PAYLOAD, RECORDS
 from solerow.sources.catalog import read_table, table_path
-from solerow.sources.literals import small_table
+from solerow.sources.folders import Location
 from solerow.sources.workspace import work_folder
 from solerow.tables import content, repair, snapshots
-from solerow.tables.log_table import LogTable
+from solerow.tables.appending import LogTable
 from solerow.tables.partitioned import DailyTable
 
 LOAD_BOUNDARIES = [datetime(2024, 1, 11), datetime(2024, 1, 21)]
 RETENTION_CUTOFF = datetime(2024, 1, 24)
 
-_COMPACTION_REPORT = """
-    load_no INT, n_appended BIGINT, n_before BIGINT, n_after BIGINT, n_live BIGINT,
-    live_amount DECIMAL(22,2)
-"""
 
-
-def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_log(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
     """Compact the log into a new snapshot with one row per record, in folders by tenant."""
-    source, snapshot = table_path(data_dir, "record_log"), work_folder(spark, "record-snapshot")
+    folder = folder or work_folder(spark, "record-snapshot")
+    source = table_path(data_dir, "record_log")
     return snapshots.compact(
-        spark, source, snapshot, RECORDS.keys, RECORDS.order_by, partition_by=["tenant_id"]
+        spark, source, folder, RECORDS.keys, RECORDS.order_by, partition_by=["tenant_id"]
     )
 
 
-def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_snapshot(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Merge the log into the stored snapshot and publish the outcome as a new snapshot."""
-    old, new = table_path(data_dir, "record_snapshot"), work_folder(spark, "record-snapshot")
+    folder = folder or work_folder(spark, "record-snapshot")
+    source = table_path(data_dir, "record_snapshot")
     changes = read_table(spark, data_dir, "record_log")
-    return snapshots.upsert_snapshot(old, changes, new, RECORDS.keys, RECORDS.order_by)
+    return snapshots.upsert_snapshot(source, changes, folder, RECORDS.keys, RECORDS.order_by)
 
 
-def rolling_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_compaction(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Append the log in three loads, compact after each, and report what every cycle did."""
+    folder = folder or work_folder(spark, "records")
     log = read_table(spark, data_dir, "record_log")
-    folder = work_folder(spark, "records")
     table = LogTable(spark, folder, log.schema, RECORDS.keys, RECORDS.order_by)
     passed = [(F.col("logged_ts") >= moment(boundary)).cast("int") for boundary in LOAD_BOUNDARIES]
-    report = [
+    cycles = [
         _append_and_compact(table, load_no, log.where(sum(passed, F.lit(1)) == load_no))
         for load_no in range(1, len(LOAD_BOUNDARIES) + 2)
     ]
-    return small_table(spark, report, _COMPACTION_REPORT)
+    return reduce(DataFrame.unionByName, cycles)
 
 
-def compact_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_changed_days(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Upsert the log into the snapshot stored by day, and report which days had to be rewritten."""
+    folder = folder or work_folder(spark, "records-by-day")
     snapshot = read_table(spark, data_dir, "record_snapshot")
-    table = DailyTable(spark, work_folder(spark, "records-by-day"), snapshot.schema, "logged_ts")
+    table = DailyTable(spark, folder, snapshot.schema, "logged_ts")
     table.create(snapshot)
     report = table.upsert(read_table(spark, data_dir, "record_log"), RECORDS.keys, RECORDS.order_by)
-    after = table.read().groupBy(F.to_date("logged_ts").alias("day")).count()
-    return report.join(after, "day", "left").select(
-        F.col("day").alias("logged_day"),
-        "n_before",
-        "n_removed",
-        "n_added",
-        F.coalesce("count", F.lit(0)).alias("n_after"),
-        "rewritten",
-    )
+    return _with_rows_after(report, table).withColumnRenamed("day", "logged_day")
+
+
+def dedup_dirty_days(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
+    """Remove identical rows from the events stored by day, rewriting only the days with some."""
+    folder = folder or work_folder(spark, "events-by-day")
+    stored = read_table(spark, data_dir, "stored_events")
+    table = DailyTable(spark, folder, stored.schema, "event_ts")
+    table.create(stored)
+    return _with_rows_after(table.deduplicate(), table).withColumnRenamed("day", "event_day")
 
 
-def trim_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_log_history(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Write the log without the superseded versions and the tombstones that have expired."""
-    source, trimmed = table_path(data_dir, "record_log"), work_folder(spark, "record-log")
-    return snapshots.trim_log(spark, source, trimmed, RECORDS, RETENTION_CUTOFF)
+    folder = folder or work_folder(spark, "record-log")
+    source = table_path(data_dir, "record_log")
+    return snapshots.trim_log(spark, source, folder, RECORDS, RETENTION_CUTOFF)
 
 
-def clean_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_stored_table(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Split the stored events into a clean table and an archive, and show where each row went."""
-    source, cleaned = table_path(data_dir, "stored_events"), work_folder(spark, "cleaned-events")
-    clean, archive = repair.clean_table(spark, source, cleaned, DELIVERIES.keys, EVENT_PAYLOAD)
+    folder = folder or work_folder(spark, "cleaned-events")
+    source = table_path(data_dir, "stored_events")
+    clean, archive = repair.clean_table(spark, source, folder, DELIVERIES.keys, EVENT_PAYLOAD)
     kept = F.col("kept")
     return (
         stored_and_incoming(clean, archive, "kept")
@@ -88,20 +103,38 @@ def clean_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_content_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_content_once(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Store each distinct document text once, and describe the documents as restored."""
-    folder = work_folder(spark, "documents")
+    folder = folder or work_folder(spark, "documents")
     content.store_content_once(read_table(spark, data_dir, "documents"), "text", folder)
     return content.restore_content(spark, folder).select(
         "doc_id", "fingerprint", F.octet_length("text").cast("long").alias("n_bytes"), "n_refs"
     )
 
 
-def _append_and_compact(table: LogTable, load_no: int, rows: DataFrame) -> tuple:
-    """Run one cycle. The load is counted before it is compacted, and not read afterwards."""
+def _append_and_compact(table: LogTable, load_no: int, rows: DataFrame) -> DataFrame:
+    """Run one cycle and report on it. The load is counted first, and not read once compacted."""
+    previous = table.rows(before=load_no)
     table.append(load_no, rows)
-    n_appended, n_before = table.loads[load_no].read(table.schema).count(), table.rows().count()
+    n_appended = F.lit(table.loads[load_no].read(table.schema).count()).cast("long")
     table.compact()
-    live = is_live(RECORDS.deleted)
-    after = table.current().agg(F.count("*"), F.count_if(live), total(F.when(live, F.col("amount"))))
-    return (load_no, n_appended, n_before, *after.first())
+    is_old = F.col("is_old")
+    is_new_and_live = ~is_old & is_live(RECORDS.deleted)
+    return stored_and_incoming(previous, table.rows(before=load_no + 1), "is_old").agg(
+        F.lit(load_no).alias("load_no"),
+        n_appended.alias("n_appended"),
+        (n_appended + F.count_if(is_old)).alias("n_before"),
+        F.count_if(~is_old).alias("n_after"),
+        F.count_if(is_new_and_live).alias("n_live"),
+        total(F.when(is_new_and_live, F.col("amount"))).alias("live_amount"),
+    )
+
+
+def _with_rows_after(report: DataFrame, table: DailyTable) -> DataFrame:
+    """Add ``n_after`` to a report on a table's days, counted from the table as it is now."""
+    after = table.read().groupBy(F.to_date(table.time_col).alias("day")).count()
+    n_after = F.coalesce("count", F.lit(0)).alias("n_after")
+    counts = report.drop("rewritten").columns
+    return join_on_keys(report, after, ["day"], "left").select(*counts, n_after, "rewritten")

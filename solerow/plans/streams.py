@@ -1,6 +1,5 @@
 """Streaming jobs, run over the stored tables in several micro-batches with restarts between."""
 
-import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -9,10 +8,12 @@ from pyspark.sql import functions as F
 
 from solerow.functions.columns import total
 from solerow.functions.times import hour_start
+from solerow.operators.signed import net_versions
 from solerow.operators.sketches import estimated_keys
 from solerow.operators.skew import HotKeys
-from solerow.plans.roles import DELIVERIES, RECORD_FIELDS, RECORDS
+from solerow.plans.roles import DELIVERIES, RECORD_FIELDS, RECORDS, SESSIONS
 from solerow.sources.catalog import read_table
+from solerow.sources.folders import Location
 from solerow.sources.workspace import work_folder
 from solerow.streaming import operators
 from solerow.streaming.arrivals import FirstArrivals, RepeatMonitor
@@ -27,60 +28,75 @@ STORM_PERCENT = 30
 SAME_EVENT = ["event_uid", "event_ts", "event_type", "amount"]
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
     """Turn the at-least-once feed into one in which each event appears once, ever."""
+    folder = folder or work_folder(spark, "unique-events")
     deliveries = read_table(spark, data_dir, "deliveries")
     salts = _salts_for(deliveries, DELIVERIES.keys)
 
     def job(stream: DataFrame) -> StreamJob:
         events = operators.stream_dedup(stream, DELIVERIES.keys, salts)
-        return AppendRows(events, work_folder(spark, "unique-events"))
+        return AppendRows(events, folder)
 
     return replay(job, [deliveries], DELIVERIES.received_at).result()
 
 
-def stream_dedup_within_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_within_delay(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Suppress redeliveries within ten minutes of event time, dropping and counting late rows."""
+    folder = folder or work_folder(spark, "timely-events")
     deliveries = read_table(spark, data_dir, "deliveries")
     salts = _salts_for(deliveries, DELIVERIES.keys)
 
     def job(stream: DataFrame) -> StreamJob:
-        folder = work_folder(spark, "timely-events")
         return WatermarkDedup(stream, folder, DELIVERIES, "event_ts", WATERMARK_DELAY, salts)
 
     return replay(job, [deliveries], DELIVERIES.received_at).result()
 
 
-def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_expiring(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Suppress redeliveries for a day of arrival time, without losing late events."""
+    folder = folder or work_folder(spark, "daily-events")
 
     def job(stream: DataFrame) -> StreamJob:
-        return ExpiringDedup(stream, work_folder(spark, "daily-events"), DELIVERIES, KEY_MEMORY)
+        return ExpiringDedup(stream, folder, DELIVERIES, KEY_MEMORY)
 
     return _replay_deliveries(spark, data_dir, job)
 
 
-def stream_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_events(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Pass only the first arrival of each event that is not stored yet."""
+    folder = folder or work_folder(spark, "new-events")
     stored = read_table(spark, data_dir, "stored_events")
 
     def job(stream: DataFrame) -> StreamJob:
-        return FirstArrivals(stream, work_folder(spark, "new-events"), DELIVERIES, history=stored)
+        return FirstArrivals(stream, folder, DELIVERIES, history=stored)
 
     return _replay_deliveries(spark, data_dir, job)
 
 
-def stream_repeat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_monitor(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Watch the feed's share of redeliveries per hour and flag retry storms."""
+    folder = folder or work_folder(spark, "repeats")
 
     def job(stream: DataFrame) -> StreamJob:
-        return RepeatMonitor(stream, work_folder(spark, "repeats"), DELIVERIES, STORM_PERCENT)
+        return RepeatMonitor(stream, folder, DELIVERIES, STORM_PERCENT)
 
     return _replay_deliveries(spark, data_dir, job, [*DELIVERIES.keys, *DELIVERIES.arrival])
 
 
-def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_totals(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Keep hourly counts and amounts in which identical redeliveries count once."""
+    folder = folder or work_folder(spark, "hourly-totals")
     deliveries = read_table(spark, data_dir, "deliveries").select("received_ts", *SAME_EVENT)
     salts = _salts_for(deliveries, SAME_EVENT)
 
@@ -91,14 +107,16 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(hour_start(F.col("event_ts")).alias("hour_start"), "event_type")
             .agg(F.count("*").alias("n_events"), total("amount").alias("amount_total"))
         )
-        folder = work_folder(spark, "hourly-totals")
         return MaintainReport(totals, folder, keys=["hour_start", "event_type"])
 
     return replay(job, [deliveries], DELIVERIES.received_at).result()
 
 
-def stream_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_users_approx(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Keep live daily estimates of users and events, with two small sketches of state per day."""
+    folder = folder or work_folder(spark, "daily-users")
 
     def job(stream: DataFrame) -> StreamJob:
         daily = stream.groupBy(F.to_date("received_ts").alias("received_day")).agg(
@@ -106,60 +124,88 @@ def stream_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFram
             estimated_keys(["user_id"]).alias("n_users"),
             estimated_keys(["event_uid"]).alias("n_events"),
         )
-        return MaintainReport(daily, work_folder(spark, "daily-users"), keys=["received_day"])
+        return MaintainReport(daily, folder, keys=["received_day"])
 
     return _replay_deliveries(spark, data_dir, job, ["received_ts", "user_id", "event_uid"])
 
 
-def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
     """Emit each record's latest row as it changes, and return the last one emitted."""
+    folder = folder or work_folder(spark, "latest-records")
 
     def job(stream: DataFrame) -> StreamJob:
         latest = operators.stream_latest(stream, RECORDS.keys, RECORDS.order_by)
-        return EmitUpdates(latest, work_folder(spark, "latest-records"), RECORDS.keys)
+        return EmitUpdates(latest, folder, RECORDS.keys)
 
     return _replay_log(spark, data_dir, job)
 
 
-def stream_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_table(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Keep the stored snapshot current from the change stream, and return its live rows."""
+    folder = folder or work_folder(spark, "records")
     snapshot = read_table(spark, data_dir, "record_snapshot")
     n_rows = snapshot.count() + read_table(spark, data_dir, "record_log").count()
     n_buckets = state_partitions_for(spark, n_rows)
 
     def job(stream: DataFrame) -> StreamJob:
-        return UpsertTable(stream, work_folder(spark, "records"), RECORDS, snapshot, n_buckets)
+        return UpsertTable(stream, folder, RECORDS, snapshot, n_buckets)
 
     return _replay_log(spark, data_dir, job)
 
 
-def stream_real_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_real_changes(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Forward only real changes: no replays, stale versions or saves that change nothing."""
+    folder = folder or work_folder(spark, "real-changes")
 
     def job(stream: DataFrame) -> StreamJob:
-        return RealChanges(stream, work_folder(spark, "real-changes"), RECORDS, RECORD_FIELDS)
+        return RealChanges(stream, folder, RECORDS, RECORD_FIELDS)
 
     return _replay_log(spark, data_dir, job)
 
 
-def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_totals(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Keep totals of the live records per tenant and status, taking back replaced versions."""
+    folder = folder or work_folder(spark, "live-totals")
 
     def job(stream: DataFrame) -> StreamJob:
-        folder = work_folder(spark, "live-totals")
         return LiveTotals(stream, folder, RECORDS, ["tenant_id", "status"], "amount")
 
     return _replay_log(spark, data_dir, job)
 
 
-def stream_merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_collapse_signed_rows(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
+    """Emit each session version's net as states and cancels arrive; return the unbalanced ones."""
+    folder = folder or work_folder(spark, "session-nets")
+    sessions = read_table(spark, data_dir, "session_states")
+    salts = _salts_for(sessions, [SESSIONS.entry_id])
+
+    def job(stream: DataFrame) -> StreamJob:
+        entries = operators.stream_dedup(stream.where(SESSIONS.is_signed), ["entry_id"], salts)
+        nets = net_versions(entries, SESSIONS)
+        return EmitUpdates(nets, folder, ["session_id", "ver"])
+
+    return replay(job, [sessions], SESSIONS.logged_at).result().where(F.col("net") != 0)
+
+
+def stream_merge_feeds(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
     """Merge the snapshot, as a backfill, and the live log into one stream of distinct rows."""
+    folder = folder or work_folder(spark, "merged-feeds")
     feeds = [read_table(spark, data_dir, name) for name in ("record_snapshot", "record_log")]
     salts = _salts_for(feeds[0].unionByName(feeds[1]), [RECORDS.change_id])
 
     def job(backfill: DataFrame, live: DataFrame) -> StreamJob:
         merged = operators.stream_union_distinct(backfill, live, salts=salts)
-        return AppendRows(merged, work_folder(spark, "merged-feeds"))
+        return AppendRows(merged, folder)
 
     return replay(job, feeds, RECORDS.logged_at).result()
 

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from solerow.sources.folders import Folder
+from solerow.sources.folders import Folder, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,23 +31,26 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it in the shared folder and cut its lineage."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession).path)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, by writing it to the shared folder.
+
+    Unlike ``DataFrame.checkpoint``, a written table can be read column by column and has a known
+    size, where the size estimate of a checkpointed join grows with every pass of a loop.
+    """
+    folder = work_folder(df.sparkSession, "intermediate")
+    write_parquet(df, folder)
+    return folder.read(df.schema)
 
 
-def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``checkpoint``, and the values of some aggregates over the rows at no further pass."""
+def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates over the rows at no further pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(df.observe(observation, *named))
+    stored = materialize(df.observe(observation, *named))
     return stored, observation.get
 
 
-def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
-    """``checkpoint``, and the number of rows."""
-    stored, seen = measured_checkpoint(df, n_rows=F.count("*"))
+def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    stored, seen = materialize_and_measure(df, n_rows=F.count("*"))
     return stored, seen["n_rows"]

@@ -1,6 +1,7 @@
 """Suppress redeliveries with state that does not grow with the age of the feed."""
 
 import json
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from solerow.validation import require_comparable
 
 _LATE_SCHEMA = "batch BIGINT, n_late BIGINT"
 
+logger = logging.getLogger(__name__)
+
 
 class WatermarkDedup(AppendRows):
     """Remember each key for ``delay`` of event time, and drop rows that are later than that.
@@ -64,6 +67,7 @@ class WatermarkDedup(AppendRows):
         for progress in query.recentProgress:
             if progress.numInputRows and progress.batchId not in self.late:
                 n_late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+                logger.info("micro-batch %d dropped %d rows as late", progress.batchId, n_late)
                 with self.late.stage(progress.batchId) as draft:
                     draft.write_note("late.json", json.dumps({"n_late": n_late}))
 
@@ -100,7 +104,7 @@ class ExpiringDedup(MicroBatchJob):
 
         now = batch.agg(F.max(received)).scalar()
         running = remembered.unionByName(self.output[batch_id].read(entry))
-        unexpired = running.where(received > now - F.lit(self.memory))
+        unexpired = running.where(F.coalesce(received > now - F.lit(self.memory), F.lit(True)))
         self.remembered.write_once(batch_id, unexpired.hint("rebalance"))
 
     def result(self) -> DataFrame:

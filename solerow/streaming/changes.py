@@ -19,7 +19,7 @@ from solerow.operators.survivors import keep_latest, stored_and_incoming
 from solerow.sources.folders import Location
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import MicroBatchJob
-from solerow.tables.log_table import LogTable
+from solerow.tables.appending import LogTable
 from solerow.tables.partitioned import BucketedTable
 from solerow.validation import require_comparable, require_same_schema
 
@@ -140,7 +140,7 @@ class LiveTotals(MicroBatchJob):
                 F.max_by(row, F.when(F.col("__stored"), rank)).alias("replaced"),
             )
             .where(~F.col("__latest").eqNullSafe(F.col("replaced")))
-            .select(*unpack(F.col("__latest"), self.columns), "replaced")
+            .select(*unpack("__latest", self.columns), "replaced")
         )
 
     def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Run a stream into a folder, exactly once across restarts."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,7 +21,6 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 # here emits anything when only the watermark moves.
 _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -31,6 +31,8 @@ _MOUNTED_FOLDER_SETTINGS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query together with the folder that holds its checkpoint and its results."""
@@ -61,11 +63,11 @@ class StreamJob(ABC):
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.writer().option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _session_settings(self.spark, settings):
+        with _STARTING, _session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, state_partitions: int | None = None, **trigger) -> None:
-        """Like ``start``, but wait for the query to end. By default it ends once it is caught up."""
+        """Like ``start``, but wait for the query to end, by default once it has caught up."""
         query = self.start(state_partitions, **(trigger or {"availableNow": True}))
         try:
             while not query.awaitTermination(PROGRESS_INTERVAL_SECONDS):
@@ -155,7 +157,7 @@ def publish_stateful(series: FolderSeries, batch_id: int, rows: DataFrame) -> No
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings briefly. A starting query copies them, so the caller's session keeps its own."""
+    """Change settings just long enough for a starting query to copy them."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

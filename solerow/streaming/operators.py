@@ -76,7 +76,7 @@ def stream_latest(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str
     return (
         stream.groupBy(*cols(keys))
         .agg(F.max_by(pack(others), pack(order_by)).alias("__row"))
-        .select(*cols(keys), *unpack(F.col("__row"), others))
+        .select(*cols(keys), *unpack("__row", others))
         .select(*cols(stream.columns))
     )
 

@@ -67,8 +67,9 @@ class _Instalments:
             *[F.when(time <= moment(end), index) for index, end in enumerate(ends or [])],
             F.lit(count - 1),
         )
-        numbered = table.withColumn("instalment", number)
-        numbered.write.parquet(self.waiting.path, partitionBy="instalment")
+        # The copy is read once, so dictionaries would cost more to build than they save.
+        writer = table.withColumn("instalment", number).write.partitionBy("instalment")
+        writer.option("parquet.enable.dictionary", False).parquet(self.waiting.path)
         self.arrived.create()
 
     def stream(self) -> DataFrame:

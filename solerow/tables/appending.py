@@ -1,18 +1,21 @@
-"""A keyed table that takes cheap appends and is compacted now and then."""
+"""Keyed tables that take cheap appends, merge rows when read, and are compacted now and then."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from solerow.errors import DestinationError
+from solerow.functions.columns import cols, total, without
+from solerow.operators.merging import merge_duplicates
 from solerow.operators.survivors import keep_latest
 from solerow.sources.folders import Folder, Location, read_folders
 from solerow.sources.series import FolderSeries
 from solerow.validation import require_same_schema
 
 
-class LogTable:
+class AppendTable(ABC):
     """Numbered loads, and snapshots that each stand for all loads up to their own number.
 
     Readers see the newest snapshot with the loads after it, so the state is the same just before
@@ -20,54 +23,54 @@ class LogTable:
     whole state: after a stop, open the table again and repeat the last call.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: Location,
-        schema: StructType,
-        keys: Sequence[str],
-        order_by: Sequence[str],
-    ):
+    def __init__(self, spark: SparkSession, path: Location, schema: StructType, keys: Sequence[str]):
         root = Folder(spark, path)
-        self.spark, self.schema, self.keys, self.order_by = spark, schema, keys, order_by
+        self.spark, self.schema, self.keys = spark, schema, keys
         self.loads = FolderSeries(spark, root / "loads", "load")
         self.snapshots = FolderSeries(spark, root / "snapshots", "through")
 
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key. Merging in pieces must give the same as merging all rows at once."""
+
+    def next_load(self) -> int:
+        """The least number that a new load may have."""
+        return max(self.loads.next_number(), self.snapshots.next_number())
+
     def append(self, load_no: int, rows: DataFrame) -> bool:
         """Store a load under a number above all earlier ones. Returns false if it was stored."""
         require_same_schema(self.schema, rows.schema)
         if load_no in self.loads:
             return False
-        expected = max(self.loads.next_number(), self.snapshots.next_number())
+        expected = self.next_load()
         if load_no < expected:
             raise DestinationError(f"load {load_no} comes too late; the next number is {expected}")
         return self.loads.write_once(load_no, rows)
 
     def rows(self, before: int | None = None) -> DataFrame:
-        """What a reader has to deduplicate, now or as it was ``before`` a load was appended."""
+        """What a reader has to merge, now or as it was ``before`` a load was appended."""
         return read_folders(self.spark, self._live_folders(before), self.schema)
 
     def current(self) -> DataFrame:
-        """The latest row of each key, tombstones included."""
-        if not self.pending_loads():
-            return self.rows()
-        return keep_latest(self.rows(), self.keys, self.order_by)
+        """One merged row per key."""
+        folders = self._live_folders()
+        rows = read_folders(self.spark, folders, self.schema)
+        return self.merge(rows) if any(map(self.loads.root.contains, folders)) else rows
 
     def refresh_view(self, name: str) -> None:
         """Expose the current state as the SQL view ``name``; repeat it to show later loads."""
         self.current().createOrReplaceTempView(name)
 
-    def pending_loads(self, before: int | None = None) -> list[int]:
+    def pending_loads(self) -> list[int]:
         """The loads that no snapshot covers yet."""
-        covered = max(self.snapshots.numbers(before), default=-1)
-        return [number for number in self.loads.numbers(before) if number > covered]
+        covered = max(self.snapshots.numbers(), default=-1)
+        return [number for number in self.loads.numbers() if number > covered]
 
     def compact(self, min_loads: int = 1) -> None:
         """Fold the pending loads into a new snapshot, if there are at least ``min_loads``."""
         pending = self.pending_loads()
         if pending and len(pending) >= min_loads:
-            latest = keep_latest(self.rows(before=pending[-1] + 1), self.keys, self.order_by)
-            self.snapshots.write_once(pending[-1], latest)
+            self.snapshots.write_once(pending[-1], self.merge(self.rows(before=pending[-1] + 1)))
 
     def superseded_folders(self) -> list[Folder]:
         """The folders that new readers no longer need, for a retention job to expire."""
@@ -79,3 +82,32 @@ class LogTable:
         snapshot = self.snapshots.numbers(before)[-1:]
         loads = [n for n in self.loads.numbers(before) if n > max(snapshot, default=-1)]
         return [self.snapshots[n] for n in snapshot] + [self.loads[n] for n in loads]
+
+
+class LogTable(AppendTable):
+    """An append table that keeps the latest row of each key, tombstones included."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+    ):
+        super().__init__(spark, path, schema, keys)
+        self.order_by = order_by
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, self.keys, self.order_by)
+
+
+class SummingTable(AppendTable):
+    """An append table of partial totals: every column that is not a key is summed."""
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        sums = [
+            total(name).cast(self.schema[name].dataType).alias(name)
+            for name in without(self.schema.names, self.keys)
+        ]
+        return merge_duplicates(rows, self.keys, sums).select(*cols(self.schema.names))

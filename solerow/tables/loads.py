@@ -1,6 +1,6 @@
 """Tables whose loads are idempotent: running one again, also after a stop, adds nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from solerow.operators.batches import (
 from solerow.operators.survivors import new_rows
 from solerow.sources.folders import Location, write_parquet
 from solerow.sources.series import FolderSeries
+from solerow.tables.appending import AppendTable
 from solerow.validation import require_columns, require_same_schema
 
 
@@ -48,6 +49,17 @@ class InsertOnlyTable:
         self.loads.write_once(number, added)
         return self.loads[number].read(self.schema)
 
+    def feed(self, rollup: AppendTable, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """Append to ``rollup`` the summary of each load that it has not had yet.
+
+        It sees only rows that were really added, and takes each under its load's number. So neither
+        a redelivery nor a stop between loading and feeding can make it count a row twice.
+        """
+        fed_until = rollup.next_load()
+        for number in self.loads.numbers():
+            if number >= fed_until:
+                rollup.append(number, summarize(self.loads[number].read(self.schema)))
+
 
 class BatchTable:
     """A table that takes each insert batch once, judged by the rows that the batch holds.

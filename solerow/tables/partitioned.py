@@ -3,18 +3,18 @@
 import json
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from solerow.errors import DestinationError
 from solerow.functions.columns import col, cols, unique
-from solerow.functions.hashing import key_hash
+from solerow.functions.hashing import key_hash, row_fingerprint
 from solerow.operators.survivors import upsert_latest
 from solerow.sources.folders import Folder, Location, read_folders, write_parquet
 from solerow.sources.literals import small_table
 from solerow.sources.series import FolderSeries
-from solerow.validation import require_same_schema
+from solerow.validation import require_comparable, require_same_schema
 
 _LISTING = "_partitions.json"
 _NO_VALUE = "none"
@@ -117,11 +117,31 @@ class DailyTable(PartitionedTable):
             stored = self.read(changed).unionByName(rivals, allowMissingColumns=True)
             winners = upsert_latest(stored, changes, keys, order_by)
             self.replace(changed, winners.where(self.partition.isin(sorted(changed))))
-        return small_table(
-            self.spark,
-            [(*day, day.partition in changed) for day in tally],
-            "day STRING, n_before BIGINT, n_removed BIGINT, n_added BIGINT, rewritten BOOLEAN",
-        ).withColumn("day", F.col("day").try_cast("date"))
+        return self._report(tally, changed, "n_before BIGINT, n_removed BIGINT, n_added BIGINT")
+
+    def deduplicate(self) -> DataFrame:
+        """Leave one copy of each row, rewriting only the days that hold identical rows.
+
+        Copies share their day, so each day can be judged on its own, and by fingerprints instead of
+        whole rows. Returns per ``day``: ``n_before``, ``n_removed`` and ``rewritten``.
+        """
+        stored = self.read()
+        require_comparable(stored, columns=stored.columns)
+        n_distinct = F.count_distinct(F.unhex(row_fingerprint(stored, stored.columns)))
+        tally = (
+            stored.groupBy(self.partition.alias("partition"))
+            .agg(F.count("*"), (F.count("*") - n_distinct).alias("n_removed"))
+            .collect()
+        )
+        changed = {day.partition for day in tally if day.n_removed}
+        if changed:
+            self.replace(changed, self.read(changed).distinct())
+        return self._report(tally, changed, "n_before BIGINT, n_removed BIGINT")
+
+    def _report(self, tally: Sequence[Row], changed: Collection[str], counts: str) -> DataFrame:
+        rows = [(*day, day.partition in changed) for day in tally]
+        report = small_table(self.spark, rows, f"day STRING, {counts}, rewritten BOOLEAN")
+        return report.withColumn("day", F.col("day").try_cast("date"))
 
     def _tally(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
         """Count per day what the upsert would do, without reading any payload."""

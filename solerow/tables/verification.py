@@ -1,24 +1,12 @@
 """Check a written result against its source before it is published."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from solerow.errors import VerificationError
-from solerow.functions.hashing import bag_digest, row_fingerprint
-from solerow.operators.survivors import stored_and_incoming
+from solerow.operators.audit import diverging_partitions
 
 
-def require_same_rows(expected: DataFrame, actual: DataFrame, subject: str) -> None:
-    """Raise ``VerificationError`` unless both hold the same rows equally often.
-
-    Each side is reduced to a digest where it is read, so no rows are shuffled for the comparison.
-    """
-    both = stored_and_incoming(expected, actual, "__expected")
-    digests = dict(
-        both.select("__expected", row_fingerprint(both, expected.columns).alias("__fingerprint"))
-        .groupBy("__expected")
-        .agg(bag_digest(F.col("__fingerprint")))
-        .collect()
-    )
-    if digests.get(True) != digests.get(False):
-        raise VerificationError(f"{subject}: expected {digests.get(True)}, got {digests.get(False)}")
+def require_same_rows(expected: DataFrame, written: DataFrame, complaint: str) -> None:
+    """Raise ``VerificationError`` unless both hold the same rows equally often."""
+    for n_written, n_expected in diverging_partitions(written, expected).collect():
+        raise VerificationError(f"{complaint} ({n_written} rows against {n_expected})")

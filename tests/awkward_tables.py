@@ -29,7 +29,7 @@ OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, 3, 5, 10, 60, 360, 6
 NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 999)]
 
 TENANTS = [1, 1, 1, 2, 0, None]
-RECORD_KEYS = ["r", "R", "r ", "é", "é", "", None]
+RECORD_KEYS = ["r", "R", "r ", "é", "e\u0301", "", None]
 STATUSES = ["open", "open", "Open", "", None]
 AMOUNTS = [Decimal("1.50"), Decimal("1.50"), Decimal("-9999999999.99"), Decimal("0.00"), None]
 PROPS = [
@@ -85,7 +85,7 @@ EMAILS = [
     "hot@mail.example",
     " HOT@mail.example ",
     "rené@mail.example",
-    "RENÉ@mail.example",
+    "RENE\u0301@mail.example",
     "rene@mail.example",
     "\trene@mail.example",
     "İpek@mail.example",
@@ -96,16 +96,20 @@ EMAILS = [
 ]
 
 
+def arrow_table(rows: list[tuple], ddl: str) -> pa.Table:
+    """The rows as an Arrow table with a schema given in Spark's DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> Path:
     """Write every table of the catalog as a few Parquet files; tables not given are empty."""
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        rows = tables.get(name, [])
         path = Path(table_path(folder, name))
         path.mkdir(parents=True)
         for index in range(N_FILES if rows else 1):
-            part = pa.Table.from_pylist(rows[index::N_FILES], schema)
-            pq.write_table(part, path / f"part-{index}.parquet")
+            pq.write_table(arrow_table(rows[index::N_FILES], ddl), path / f"part-{index}.parquet")
     return folder
 
 
@@ -150,7 +154,8 @@ def _deliveries(rng: random.Random) -> list[tuple]:
     rows = []
     for delivery_id in range(-5, 900):
         received = _time(rng)
-        uid = rng.choice(["hot", "hot", rng.choice([None, "", "Hot"])] + [str(rng.randrange(500))] * 4)
+        ordinary = [str(rng.randrange(500))] * 4
+        uid = rng.choice(["hot", "hot", rng.choice([None, "", "Hot"]), *ordinary])
         earlier = [received - rng.choice(OFFSETS)] * 5
         event_ts = rng.choice([*earlier, None, datetime(1970, 1, 1), _time(rng)])
         tenant, record_key = _record(rng)
@@ -286,7 +291,7 @@ def _shared_tables(rng: random.Random) -> dict[str, list[tuple]]:
     times = [*ANCHORS[:2], None]
     numbers = [0.125, -0.125, 1.005, 2.675, math.nan, math.inf, -math.inf, None]
     kinds = [*"abcdefgh", None]
-    texts = ["same"] * 4 + ["Same", "same ", "é", "é", "", None]
+    texts = ["same"] * 4 + ["Same", "same ", "é", "e\u0301", "", None]
     texts += ["long " * 5000 + "a", "long " * 5000 + "b"]
     return {
         "events": [
