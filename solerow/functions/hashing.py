@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from solerow.functions.columns import col, quote
+from solerow.functions.columns import col, cols, quote
 
 # Values of at most 64 bits that are slow to print or have several spellings.
 _SINGLE_WORD_TYPES = (T.FloatType, T.DoubleType, T.TimestampType, T.TimestampNTZType)
@@ -21,6 +21,15 @@ def key_hash(keys: Sequence[str], seed: int = 0) -> Column:
     return F.expr(_key_hash_sql(keys, seed))
 
 
+def sort_friendly(keys: Sequence[str]) -> list[Column]:
+    """The keys led by their hash: the same groups, for a window or aggregation that has to sort.
+
+    A sort compares the first eight bytes of its first column fastest, and those of real keys, such
+    as a tenant or a common prefix, are often all alike.
+    """
+    return [key_hash(keys), *cols(keys)]
+
+
 def key_hash_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
     """Whether a row's ``key_hash`` is one of ``hashes``, which may be thousands."""
     return F.expr(f"{_key_hash_sql(keys)} IN ({_longs_sql(hashes)})" if hashes else "false")

@@ -40,7 +40,7 @@ def duplicate_profile(df: DataFrame, keys: Sequence[str], rsd: float | None = No
 def mark_duplicates(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], id_col: str
 ) -> DataFrame:
-    """Every row, with ``survivor_id`` (the unique id of its key's first row) and ``is_duplicate``."""
+    """Every row with ``survivor_id``, the unique id of its key's first, and ``is_duplicate``."""
     require_comparable(df, keys=keys, order_by=order_by, id_col=[id_col])
     first_id = F.min_by(col(id_col), position(order_by))
     return (
@@ -76,7 +76,7 @@ def spelling_variants(df: DataFrame, scope: Sequence[str], text_col: str) -> Dat
     """The text keys that differ only in case, outer spaces or Unicode form within a ``scope``.
 
     Exact deduplication keeps these apart, which may or may not be intended. Returns ``folded_key``,
-    ``n_spellings``, ``n_rows`` and ``usual_spelling``: the most frequent one, or the least of those.
+    ``n_spellings``, ``n_rows`` and ``usual_spelling``: the least of the most frequent ones.
     """
     spelling = col(text_col)
     return (

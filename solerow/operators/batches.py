@@ -131,7 +131,7 @@ def window_coverage(
     """Size a loader that remembers only the digests of each producer's last few batches.
 
     For each ``window_size``, ``n_caught`` counts the batches whose content the same producer sent
-    at most that many batches earlier, and ``n_missed`` those whose last occurrence lies further back.
+    at most that many batches earlier, and ``n_missed`` those that repeat an older one.
     """
     attempts, n_attempts = materialize_and_count(_digested_attempts(headers, rows, layout))
     by_producer, by_content = (
@@ -227,7 +227,8 @@ def classify_by_token(
         HotKeys.find(attempts, [*claim, "__alone"], n_attempts)
         .attach(attempts, "__holder", holder, spread_by=[layout.batch_id])
         .where("__is_new")
-        .select(batch_id, *cols(claim), n_rows, verdict.alias("verdict"), retry_of.alias("retry_of"))
+        .withColumns({"verdict": verdict, "retry_of": retry_of})
+        .select(batch_id, *cols(claim), "n_rows", "verdict", "retry_of")
     )
 
 

@@ -72,7 +72,9 @@ def totals_by_latest_attribute(
     )
 
 
-def distinct_cube(df: DataFrame, dimensions: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
+def distinct_cube(
+    df: DataFrame, dimensions: Sequence[str], counted: Mapping[str, str]
+) -> DataFrame:
     """Exact distinct counts, null being one value, for every combination of the dimensions.
 
     ``counted`` maps each result column to the column whose values it counts. ``grouping_id`` has a
@@ -122,7 +124,8 @@ def distinct_over_time(
     last_active = F.max(F.when(F.col("n_day") > 0, today)).over(all_dates)
     n_new = F.col("n_so_far") - F.lag("n_so_far", default=0).over(by_date)
     return (
-        daily_running_totals(stays.select(F.inline(changes)), day, ["n_day", "n_window", "n_so_far"])
+        stays.select(F.inline(changes))
+        .transform(daily_running_totals, day, ["n_day", "n_window", "n_so_far"])
         .withColumns({"n_new": n_new, "__last_active": last_active})
         .where(today <= F.col("__last_active"))
         .drop("__last_active")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols, is_live, pack, sum_type, unique, unpack, without
+from solerow.functions.hashing import sort_friendly
 from solerow.functions.times import moment
 from solerow.layouts import ChangeLog
 from solerow.operators.daily import daily_running_totals
@@ -36,7 +37,7 @@ def state_as_of(
     latest = F.col("__row")
     return (
         df.where(logged_at < moment(max(moments)))
-        .groupBy(*cols(log.keys))
+        .groupBy(*sort_friendly(log.keys))
         .agg(states.alias("__states"))
         .select(*cols(log.keys), F.inline("__states"))
         .where(latest.isNotNull() & is_live(latest[log.deleted]))
@@ -89,12 +90,13 @@ def net_changes(
         pack([*log.order_by, "__stored"]).alias("rank"),
         F.when(is_live(log.deleted), pack(fields)).alias("live"),
     )
+    stored_version = F.when(F.col("__stored"), version)
     old, new = F.col("__old.live"), F.col("__new.live")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
         stored_and_incoming(snapshot, changes, "__stored")
-        .groupBy(*cols(log.keys))
-        .agg(F.max(F.when(F.col("__stored"), version)).alias("__old"), F.max(version).alias("__new"))
+        .groupBy(*sort_friendly(log.keys))
+        .agg(F.max(stored_version).alias("__old"), F.max(version).alias("__new"))
         .where(~old.eqNullSafe(new))
         .select(
             *cols(log.keys),
@@ -123,7 +125,7 @@ def daily_live_totals(df: DataFrame, log: ChangeLog, amount: str) -> DataFrame:
     by_day = Window.partitionBy(*cols(log.keys)).orderBy("logged_day")
     now, before = F.col("__now"), F.col("__before")
     changes = (
-        df.groupBy(*cols(log.keys), col(log.logged_at).cast("date").alias("logged_day"))
+        df.groupBy(*sort_friendly(log.keys), col(log.logged_at).cast("date").alias("logged_day"))
         .agg(F.max(version).alias("__now"))
         .withColumn("__now", F.max(now).over(by_day))
         .withColumn("__before", F.lag(now).over(by_day))

@@ -48,7 +48,8 @@ def screen_keys(df: DataFrame, keys: Sequence[str], key_filter: DataFrame) -> Da
     require_comparable(df, keys=keys)
     (n_blocks,) = key_filter.select("n_blocks").first() or (1,)
     blocks = key_filter.select(F.col("block").alias("__block"), F.struct(*_WORDS).alias("__words"))
-    all_set = all_of(F.col("__words")[word].bitwiseAND(mask) != 0 for word, mask in _masks().items())
+    words = F.col("__words")
+    all_set = all_of(words[word].bitwiseAND(mask) != 0 for word, mask in _masks().items())
     return (
         df.groupBy(*cols(keys))
         .agg(F.count("*").alias("n_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import cols, total
 from solerow.functions.hashing import key_hash, key_hash_in
 from solerow.operators.survivors import stored_and_incoming
+from solerow.session import shuffle_partitions
 from solerow.validation import require_comparable
 
 DEFAULT_RSD = 0.012
@@ -98,7 +99,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     """
     require_comparable(df, keys=keys)
     n_total = df.count()
-    hashes = df.select(key_hash(keys).alias("hash"))
+    # Each task's summary is merged in one place, so their number must not grow with the input.
+    hashes = df.select(key_hash(keys).alias("hash")).coalesce(shuffle_partitions(df.sparkSession))
     (candidates,) = hashes.stat.freqItems(["hash"], support=1 / (2 * one_in)).first()
     return (
         df.where(key_hash_in(keys, candidates))

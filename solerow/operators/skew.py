@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col, cols
 from solerow.functions.hashing import key_hash, key_hash_in, key_hash_lookup
 from solerow.operators.joins import join_on_keys
+from solerow.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.solerow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -42,10 +43,10 @@ class HotKeys:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
         """Sample the key columns of ``df`` now. Passing ``n_rows`` saves counting its rows."""
-        conf = df.sparkSession.conf
+        spark = df.sparkSession
         n_rows = df.count() if n_rows is None else n_rows
-        table_slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        table_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
+        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(min_slice_rows, n_rows // table_slices)
         if n_rows < 2 * slice_rows:
             return cls(keys, {}, slice_rows)

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols, earliest_first, is_live, latest_first, unique
-from solerow.functions.hashing import key_hash, text_fingerprint
-from solerow.operators.joins import join_on_keys
+from solerow.functions.hashing import sort_friendly, text_fingerprint
 from solerow.validation import (
     is_comparable,
     require_columns,
@@ -59,7 +58,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
 def keep_n_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], n: int
 ) -> DataFrame:
-    """The ``n`` latest distinct rows of each key, numbered from 1 in a column ``recency``."""
+    """The ``n`` latest distinct rows of each key, numbered from 1 in a column ``recency``.
+
+    For an ``n`` above 1,000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to match, so
+    that hot keys are still trimmed before the shuffle.
+    """
     require_comparable(df, keys=keys, order_by=order_by)
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
@@ -91,12 +94,19 @@ def dedup_by_content(df: DataFrame, text_col: str, id_col: str) -> DataFrame:
 def new_rows(
     incoming: DataFrame, existing: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """The latest incoming row of each key that ``existing`` lacks."""
-    latest = keep_latest(incoming, keys, order_by)
+    """The latest incoming row of each key that ``existing`` lacks.
+
+    The stored keys compete as rows that always win. That takes one shuffle, where choosing rows
+    and then joining would take two, and a key stored many times is reduced before it.
+    """
+    require_comparable(incoming, keys=keys, order_by=order_by)
     require_columns(existing, keys=keys)
     stored_keys = existing.select(*cols(keys))
     require_same_schema(stored_keys.schema, incoming.select(*cols(keys)).schema)
-    return join_on_keys(latest, stored_keys.distinct(), keys, "left_anti")
+    rivals = stored_keys.withColumn("__stored", F.lit(True))
+    rows = incoming.unionByName(rivals, allowMissingColumns=True)
+    winners = keep_latest(rows, keys, ["__stored", *order_by])
+    return winners.where(F.col("__stored").isNull()).drop("__stored")
 
 
 def upsert_latest(
@@ -127,8 +137,7 @@ def _top_rows(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column], n:
     """The first ``n`` rows of each key, with their ``__rank``.
 
     Spark applies the limit in every input task before the shuffle, so a hot key sends at most
-    ``n`` rows per task. The hash leads the partitioning because a sort compares the first eight
-    bytes of its first column fastest, and those of real keys are often all alike.
+    ``n`` rows per task.
     """
-    window = Window.partitionBy(key_hash(keys), *cols(keys)).orderBy(*ordering)
+    window = Window.partitionBy(*sort_friendly(keys)).orderBy(*ordering)
     return df.withColumn("__rank", F.row_number().over(window)).where(F.col("__rank") <= n)

@@ -77,10 +77,9 @@ def diverging_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tenants' days to reload: there the stored events are not the deduplicated feed."""
     deliveries = read_table(spark, data_dir, "deliveries")
     events = survivors.keep_first(deliveries, DELIVERIES.keys, DELIVERIES.arrival)
-    stored, expected = (
-        table.withColumn("event_day", F.to_date("event_ts"))
-        for table in (read_table(spark, data_dir, "stored_events"), events.drop(*DELIVERIES.arrival))
-    )
+    day = F.to_date("event_ts")
+    stored = read_table(spark, data_dir, "stored_events").withColumn("event_day", day)
+    expected = events.drop(*DELIVERIES.arrival).withColumn("event_day", day)
     return audit.diverging_partitions(stored, expected, ["tenant_id", "event_day"])
 
 

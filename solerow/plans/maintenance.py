@@ -16,7 +16,7 @@ from solerow.sources.folders import Location
 from solerow.sources.workspace import work_folder
 from solerow.tables import content, repair, snapshots
 from solerow.tables.appending import LogTable
-from solerow.tables.partitioned import DailyTable
+from solerow.tables.by_day import DailyTable
 
 LOAD_BOUNDARIES = [datetime(2024, 1, 11), datetime(2024, 1, 21)]
 RETENTION_CUTOFF = datetime(2024, 1, 24)

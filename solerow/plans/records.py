@@ -19,7 +19,9 @@ def live_totals_by_status(spark: SparkSession, view: str) -> DataFrame:
     return spark.sql(LIVE_TOTALS_BY_STATUS, {"view": view})
 
 
-def ingest_change_files(spark: SparkSession, landing: Location, folder: Location) -> IngestJsonLines:
+def ingest_change_files(
+    spark: SparkSession, landing: Location, folder: Location
+) -> IngestJsonLines:
     """Ingest the files of record changes that are new in ``landing``, and return the job."""
     job = IngestJsonLines(
         spark, landing, folder, CHANGE_LINES, keys=["record_key"], order_by=["ver", "change_id"]

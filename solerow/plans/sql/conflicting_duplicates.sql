@@ -1,6 +1,7 @@
 SELECT event_uid,
     count(*) AS n_deliveries,
-    count(DISTINCT (event_ts, tenant_id, user_id, event_type, record_key, amount, props)) AS n_variants,
+    count(DISTINCT (event_ts, tenant_id, user_id, event_type, record_key, amount, props))
+        AS n_variants,
     concat_ws(
         ',',
         CASE WHEN count(DISTINCT [event_ts]) > 1 THEN 'event_ts' END,

@@ -1,6 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(received_ts)::DATE, max(received_ts)::DATE, INTERVAL 1 DAY))::DATE
-        AS received_day
+    SELECT unnest(generate_series(min(received_ts)::DATE, max(received_ts)::DATE, INTERVAL 1 DAY))
+        ::DATE AS received_day
     FROM deliveries
 ), active AS (
     SELECT DISTINCT [user_id] AS person, received_ts::DATE AS active_day FROM deliveries

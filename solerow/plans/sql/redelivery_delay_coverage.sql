@@ -7,7 +7,9 @@ WITH usable AS (
         epoch_us(max(usable_ts) OVER earlier) - epoch_us(usable_ts) AS behind_us
     FROM usable
     WINDOW arrival AS (PARTITION BY event_uid ORDER BY received_ts, delivery_id),
-        earlier AS (ORDER BY epoch_us(received_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        earlier AS (
+            ORDER BY epoch_us(received_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )
 ), delays AS (
     SELECT delay_minutes, delay_minutes::BIGINT * 60000000 AS delay_us
     FROM unnest([1, 10, 60, 1440, 10080, 44640]) AS candidates(delay_minutes)

@@ -16,6 +16,6 @@ SELECT load_no,
         + (SELECT count(*) FROM snapshots WHERE through = load_no - 1) AS n_before,
     (SELECT count(*) FROM snapshots WHERE through = load_no) AS n_after,
     (SELECT count(*) FROM snapshots WHERE through = load_no AND live) AS n_live,
-    (SELECT coalesce(sum(amount), 0) FROM snapshots WHERE through = load_no AND live)::DECIMAL(22, 2)
-        AS live_amount
+    (SELECT coalesce(sum(amount), 0) FROM snapshots WHERE through = load_no AND live)
+        ::DECIMAL(22, 2) AS live_amount
 FROM loads

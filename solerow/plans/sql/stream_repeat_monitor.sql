@@ -1,6 +1,7 @@
 WITH flagged AS (
     SELECT date_trunc('hour', received_ts) AS hour_start,
-        row_number() OVER (PARTITION BY event_uid ORDER BY received_ts, delivery_id) > 1 AS is_repeat
+        row_number() OVER (PARTITION BY event_uid ORDER BY received_ts, delivery_id) > 1
+            AS is_repeat
     FROM deliveries
 )
 SELECT hour_start,

@@ -20,7 +20,7 @@ from solerow.streaming.arrivals import FirstArrivals, RepeatMonitor
 from solerow.streaming.bounded import ExpiringDedup, WatermarkDedup
 from solerow.streaming.changes import LiveTotals, RealChanges, UpsertTable
 from solerow.streaming.job import AppendRows, EmitUpdates, MaintainReport, StreamJob
-from solerow.streaming.replay import replay, state_partitions_for
+from solerow.streaming.replay import replay
 
 WATERMARK_DELAY = timedelta(minutes=10)
 KEY_MEMORY = timedelta(hours=24)
@@ -146,11 +146,9 @@ def stream_upsert_table(
     """Keep the stored snapshot current from the change stream, and return its live rows."""
     folder = folder or work_folder(spark, "records")
     snapshot = read_table(spark, data_dir, "record_snapshot")
-    n_rows = snapshot.count() + read_table(spark, data_dir, "record_log").count()
-    n_buckets = state_partitions_for(spark, n_rows)
 
     def job(stream: DataFrame) -> StreamJob:
-        return UpsertTable(stream, folder, RECORDS, snapshot, n_buckets)
+        return UpsertTable(stream, folder, RECORDS, snapshot)
 
     return _replay_log(spark, data_dir, job)
 

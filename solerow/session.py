@@ -1,4 +1,4 @@
-"""A session for running the library on one machine."""
+"""Start a session on one machine, and read how wide a session is set up to work."""
 
 import os
 
@@ -23,3 +23,8 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

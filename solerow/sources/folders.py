@@ -72,6 +72,10 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._file_system.mkdirs(self._hadoop_path)

@@ -1,12 +1,16 @@
 """Numbered folders, each written once: the loads of a table or the versions of a report."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from solerow.sources.folders import Folder, Location, read_folders, staged, write_parquet
 
+NUMBER = "__number"
+
 
 class FolderSeries:
     """The subfolders ``<label>=0``, ``<label>=1``, ... of one folder.
@@ -36,6 +40,10 @@ class FolderSeries:
         """The number after the greatest one, or 0 for an empty series."""
         return max(self.numbers(), default=-1) + 1
 
+    def size(self, numbers: Sequence[int]) -> int:
+        """The bytes stored under the given numbers."""
+        return sum(self[number].size() for number in numbers)
+
     def stage(self, number: int) -> AbstractContextManager[Folder]:
         """A draft folder for several tables that are to appear together under ``number``."""
         return staged(self[number])
@@ -53,10 +61,13 @@ class FolderSeries:
         folders = [self[number] / table if table else self[number] for number in self.numbers()]
         return read_folders(self.root.spark, folders, schema)
 
-    def read_numbered(self, schema: StructType) -> DataFrame:
-        """The rows under all numbers, each with its number in a column named by the label."""
-        numbered = StructType([*schema, StructField(self.label, LongType())])
-        return read_folders(self.root.spark, [self.root] if self.numbers() else [], numbered)
+    def read_numbered(self, schema: StructType, numbers: Sequence[int]) -> DataFrame:
+        """The rows under the given numbers, each with its number in the column ``NUMBER``."""
+        rows = read_folders(self.root.spark, [self[number] for number in numbers], schema)
+        if not numbers:
+            return rows.withColumn(NUMBER, F.lit(None).cast("long"))
+        number = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
+        return rows.withColumn(NUMBER, number.cast("long"))
 
     def read_latest(self, schema: StructType, before: int | None = None) -> DataFrame:
         """The rows under the greatest number (below ``before``); none if there is no such one."""

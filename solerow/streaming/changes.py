@@ -2,60 +2,53 @@
 
 Spark's built-in stateful operators reveal only the new state, and a Python state function would
 take all rows of a hot record in one call. These jobs keep their state in a table instead and
-handle each micro-batch with the batch operators, which split hot records. The price is one scan of
-that table per micro-batch, so they suit triggers of minutes rather than of milliseconds.
+handle each micro-batch with the batch operators, which split hot records. Looking up previous
+versions scans that table, so the jobs suit triggers of minutes rather than of milliseconds.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from solerow.functions.columns import col, cols, is_live, pack, total, unique, unpack
+from solerow.functions.hashing import key_hash, sort_friendly
 from solerow.layouts import ChangeLog
 from solerow.operators.history import accept_changes
-from solerow.operators.joins import join_on_keys
 from solerow.operators.survivors import keep_latest, stored_and_incoming
-from solerow.sources.folders import Location
+from solerow.sources.folders import Folder, Location
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import MicroBatchJob
 from solerow.tables.appending import LogTable
-from solerow.tables.partitioned import BucketedTable
-from solerow.validation import require_comparable, require_same_schema
+from solerow.validation import require_comparable
 
-COMPACT_STATE_EVERY = 16
+MIN_STATE_LOADS = 8
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 class UpsertTable(MicroBatchJob):
     """Keep ``table`` at one row per record, starting from a snapshot.
 
     Changes may come in any order. Winning tombstones stay in the table, so that an older row cannot
-    revive a record, and each micro-batch publishes a complete new version.
+    revive a record. The table is complete and readable after every micro-batch: a large one is
+    merged into a new snapshot at once, and small ones when read, until enough have come together.
     """
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        folder: Location,
-        log: ChangeLog,
-        snapshot: DataFrame,
-        n_buckets: int,
-    ):
+    def __init__(self, stream: DataFrame, folder: Location, log: ChangeLog, snapshot: DataFrame):
         log.check(stream)
-        require_same_schema(snapshot.schema, stream.schema)
         super().__init__(stream, folder)
         self.log = log
-        self.table = BucketedTable(
-            self.spark, self.folder / "table", snapshot.schema, log.keys, n_buckets
-        )
-        self.table.create(keep_latest(snapshot, log.keys, log.order_by))
+        self.table = _log_table(self.folder / "table", stream.schema, log)
+        self.table.create(snapshot)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, self.log.order_by, version=batch_id + 1)
+        self.table.append(batch_id + 1, self.table.merge(batch))
+        self.table.compact_if_due()
 
     def result(self) -> DataFrame:
         """The table's live rows."""
-        return self.table.read().where(is_live(self.log.deleted))
+        return self.table.current().where(is_live(self.log.deleted))
 
 
 class RealChanges(MicroBatchJob):
@@ -71,9 +64,7 @@ class RealChanges(MicroBatchJob):
         super().__init__(stream, folder)
         self.log, self.fields = log, fields
         self.output = FolderSeries(self.spark, self.folder / "output")
-        self.state = LogTable(
-            self.spark, self.folder / "state", stream.schema, log.keys, log.order_by
-        )
+        self.state = _log_table(self.folder / "state", stream.schema, log)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys, order_by = self.log.keys, self.log.order_by
@@ -81,7 +72,7 @@ class RealChanges(MicroBatchJob):
         accepted = accept_changes(current, batch, self.log, self.fields)
         self.output.write_once(batch_id, accepted.where("is_real").drop("is_real"))
         self.state.append(batch_id, keep_latest(batch, keys, order_by))
-        self.state.compact(COMPACT_STATE_EVERY)
+        self.state.compact_if_due(MIN_STATE_LOADS)
 
     def result(self) -> DataFrame:
         return self.output.read_all(self.stream.schema)
@@ -108,7 +99,7 @@ class LiveTotals(MicroBatchJob):
         super().__init__(stream.select(*cols(self.columns)), folder)
         self.log, self.group_by, self.amount = log, group_by, amount
         schema = self.stream.withColumn("replaced", pack(self.columns)).schema
-        self.state = LogTable(self.spark, self.folder / "state", schema, log.keys, log.order_by)
+        self.state = _log_table(self.folder / "state", schema, log)
         self.totals = FolderSeries(self.spark, self.folder / "totals")
         self.totals_schema = self._summed(self._contributions(self.stream, 1)).schema
 
@@ -124,7 +115,7 @@ class LiveTotals(MicroBatchJob):
         amount_type = self.totals_schema["amount_total"].dataType
         adjusted = adjusted.withColumn("amount_total", F.col("amount_total").cast(amount_type))
         self.totals.write_once(batch_id, adjusted.where(F.col("n_records") > 0))
-        self.state.compact(COMPACT_STATE_EVERY)
+        self.state.compact_if_due(MIN_STATE_LOADS)
 
     def result(self) -> DataFrame:
         return self.totals.read_latest(self.totals_schema)
@@ -134,7 +125,7 @@ class LiveTotals(MicroBatchJob):
         row, rank = pack(self.columns), pack([*self.log.order_by, "__stored"])
         return (
             stored_and_incoming(_stored_rows(self.state, batch, batch_id), batch, "__stored")
-            .groupBy(*cols(self.log.keys))
+            .groupBy(*sort_friendly(self.log.keys))
             .agg(
                 F.max_by(row, rank).alias("__latest"),
                 F.max_by(row, F.when(F.col("__stored"), rank)).alias("replaced"),
@@ -157,11 +148,19 @@ class LiveTotals(MicroBatchJob):
         )
 
 
+def _log_table(folder: Folder, schema: StructType, log: ChangeLog) -> LogTable:
+    return LogTable(folder.spark, folder, schema, log.keys, log.order_by)
+
+
 def _stored_rows(state: LogTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """What earlier micro-batches stored for the records of this one, in the batch's columns.
+    """What earlier micro-batches stored for the records of this one, and perhaps for a few others.
 
-    A micro-batch stores at most one row per record, so neither side of the join has a hot key.
+    A micro-batch of ordinary size is broadcast as key hashes, so the state is filtered where it is
+    read. Beyond that both are shuffled; the state has at most one row per record and load.
     """
-    touched = batch.select(*cols(state.keys)).distinct()
-    stored = state.rows(before=batch_id).select(*cols(batch.columns))
-    return join_on_keys(stored, touched, state.keys, "left_semi")
+    hashed = key_hash(state.keys).alias("__hash")
+    touched = batch.select(hashed).distinct()
+    if batch.count() <= MAX_BROADCAST_ROWS:
+        touched = F.broadcast(touched)
+    stored = state.rows(before=batch_id).select(*cols(batch.columns), hashed)
+    return stored.join(touched, "__hash", "left_semi").drop("__hash")

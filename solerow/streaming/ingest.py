@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import cols
-from solerow.operators.survivors import upsert_latest
 from solerow.sources.folders import Location
 from solerow.sources.json_lines import BLANK, LineSchema, check_lines, stream_lines
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import MicroBatchJob
+from solerow.tables.appending import LogTable
 from solerow.validation import require_comparable
 
 _QUARANTINE_COLUMNS = ["file_name", "raw_line", "problem"]
@@ -35,9 +35,8 @@ class IngestJsonLines(MicroBatchJob):
     ):
         super().__init__(check_lines(stream_lines(spark, landing), schema), folder)
         require_comparable(self.stream, keys=keys, order_by=order_by)
-        self.keys, self.order_by = keys, [*order_by, "raw_line"]
-        self.stored_columns = cols([*schema.members, "raw_line"])
-        self.table = FolderSeries(spark, self.folder / "table")
+        stored = self.stream.select(*cols(schema.members), "raw_line").schema
+        self.table = LogTable(spark, self.folder / "table", stored, keys, [*order_by, "raw_line"])
         self.rejected = FolderSeries(spark, self.folder / "quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,16 +45,15 @@ class IngestJsonLines(MicroBatchJob):
         try:
             invalid = batch.where(problem != BLANK).select(*_QUARANTINE_COLUMNS)
             self.rejected.write_once(batch_id, invalid.hint("rebalance"))
-            valid = batch.where(problem.isNull()).select(*self.stored_columns)
-            stored = self.table.read_latest(valid.schema, before=batch_id)
-            self.table.write_once(batch_id, upsert_latest(stored, valid, self.keys, self.order_by))
+            valid = batch.where(problem.isNull()).select(*cols(self.table.schema.names))
+            self.table.append(batch_id, self.table.merge(valid))
         finally:
             batch.unpersist()
+        self.table.compact_if_due()
 
     def result(self) -> DataFrame:
         """One row per key, with a column for each known member."""
-        schema = self.stream.select(*self.stored_columns).schema
-        return self.table.read_latest(schema).drop("raw_line")
+        return self.table.current().drop("raw_line")
 
     def quarantine(self) -> DataFrame:
         """Every invalid ``raw_line`` with its ``file_name`` and its ``problem``."""

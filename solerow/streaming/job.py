@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from solerow.functions.columns import cols
 from solerow.operators.survivors import keep_first, keep_latest, stored_and_incoming
 from solerow.sources.folders import Folder, Location, read_folders
-from solerow.sources.series import FolderSeries
+from solerow.sources.series import NUMBER, FolderSeries
 
 PROGRESS_INTERVAL_SECONDS = 5
 
@@ -125,8 +125,8 @@ class EmitUpdates(MicroBatchJob):
 
     def result(self) -> DataFrame:
         """The last row emitted for each key."""
-        emitted = self.updates.read_numbered(self.stream.schema)
-        return keep_latest(emitted, self.keys, [self.updates.label]).drop(self.updates.label)
+        emitted = self.updates.read_numbered(self.stream.schema, self.updates.numbers())
+        return keep_latest(emitted, self.keys, [NUMBER]).drop(NUMBER)
 
 
 class MaintainReport(MicroBatchJob):

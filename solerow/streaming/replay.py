@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from solerow.functions.columns import col
 from solerow.functions.times import moment
+from solerow.session import shuffle_partitions
 from solerow.sources.folders import Folder, scratch_folder
 from solerow.sources.workspace import shared_folder
 from solerow.streaming.job import StreamJob
@@ -34,7 +35,7 @@ def replay(make_job: Callable[..., Job], tables: Sequence[DataFrame], time_col:
     """
     spark = tables[0].sparkSession
     n_rows = sum(table.count() for table in tables)
-    partitions = state_partitions_for(spark, n_rows)
+    partitions = _state_partitions(spark, n_rows)
     n_instalments = max(MIN_INSTALMENTS, math.ceil(n_rows / (partitions * MAX_ROWS_PER_PARTITION)))
     with scratch_folder(shared_folder(spark)) as scratch:
         feeds = [
@@ -49,10 +50,10 @@ def replay(make_job: Callable[..., Job], tables: Sequence[DataFrame], time_col:
     return job
 
 
-def state_partitions_for(spark: SparkSession, n_rows: int) -> int:
+def _state_partitions(spark: SparkSession, n_rows: int) -> int:
     """The session's shuffle partitions, or fewer if ``n_rows`` would not fill them."""
-    available = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(available, max(MIN_STATE_PARTITIONS, n_rows // MIN_ROWS_PER_STATE_PARTITION))
+    worthwhile = max(MIN_STATE_PARTITIONS, n_rows // MIN_ROWS_PER_STATE_PARTITION)
+    return min(shuffle_partitions(spark), worthwhile)
 
 
 class _Instalments:

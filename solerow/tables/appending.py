@@ -2,18 +2,29 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from solerow.errors import DestinationError
-from solerow.functions.columns import cols, total, without
+from solerow.functions.columns import col, cols, total, without
 from solerow.operators.merging import merge_duplicates
 from solerow.operators.survivors import keep_latest
-from solerow.sources.folders import Folder, Location, read_folders
-from solerow.sources.series import FolderSeries
+from solerow.sources.folders import Folder, Location
+from solerow.sources.series import NUMBER, FolderSeries
 from solerow.validation import require_same_schema
 
+MAX_PENDING_SHARE = 0.2
+MAX_PENDING_LOADS = 256
+
+
+class _Parts(NamedTuple):
+    """The numbers that make up a table: at most one snapshot, and the loads after it."""
+
+    snapshot: list[int]
+    loads: list[int]
+
 
 class AppendTable(ABC):
     """Numbered loads, and snapshots that each stand for all loads up to their own number.
@@ -23,7 +34,9 @@ class AppendTable(ABC):
     whole state: after a stop, open the table again and repeat the last call.
     """
 
-    def __init__(self, spark: SparkSession, path: Location, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: Location, schema: StructType, keys: Sequence[str]
+    ):
         root = Folder(spark, path)
         self.spark, self.schema, self.keys = spark, schema, keys
         self.loads = FolderSeries(spark, root / "loads", "load")
@@ -31,16 +44,25 @@ class AppendTable(ABC):
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key. Merging in pieces must give the same as merging all rows at once."""
+        """One row per key. Merging in pieces must give the same as merging all rows at once.
+
+        Stored rows come with the ``NUMBER`` of their load or snapshot, which the result leaves out.
+        """
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with the merged ``rows`` as snapshot 0, unless it exists."""
+        require_same_schema(self.schema, rows.schema)
+        if self.next_load() == 0:
+            self.snapshots.write_once(0, self.merge(rows))
 
     def next_load(self) -> int:
         """The least number that a new load may have."""
         return max(self.loads.next_number(), self.snapshots.next_number())
 
     def append(self, load_no: int, rows: DataFrame) -> bool:
-        """Store a load under a number above all earlier ones. Returns false if it was stored."""
+        """Store a load under a number above all earlier ones; false if it was there already."""
         require_same_schema(self.schema, rows.schema)
-        if load_no in self.loads:
+        if load_no in self.loads or load_no in self.snapshots:
             return False
         expected = self.next_load()
         if load_no < expected:
@@ -49,43 +71,60 @@ class AppendTable(ABC):
 
     def rows(self, before: int | None = None) -> DataFrame:
         """What a reader has to merge, now or as it was ``before`` a load was appended."""
-        return read_folders(self.spark, self._live_folders(before), self.schema)
+        return self._read(self._parts(before)).drop(NUMBER)
 
     def current(self) -> DataFrame:
         """One merged row per key."""
-        folders = self._live_folders()
-        rows = read_folders(self.spark, folders, self.schema)
-        return self.merge(rows) if any(map(self.loads.root.contains, folders)) else rows
+        parts = self._parts()
+        rows = self._read(parts)
+        return self.merge(rows) if parts.loads else rows.drop(NUMBER)
 
     def refresh_view(self, name: str) -> None:
         """Expose the current state as the SQL view ``name``; repeat it to show later loads."""
         self.current().createOrReplaceTempView(name)
 
-    def pending_loads(self) -> list[int]:
-        """The loads that no snapshot covers yet."""
-        covered = max(self.snapshots.numbers(), default=-1)
-        return [number for number in self.loads.numbers() if number > covered]
-
-    def compact(self, min_loads: int = 1) -> None:
-        """Fold the pending loads into a new snapshot, if there are at least ``min_loads``."""
-        pending = self.pending_loads()
-        if pending and len(pending) >= min_loads:
-            self.snapshots.write_once(pending[-1], self.merge(self.rows(before=pending[-1] + 1)))
+    def compact(self) -> None:
+        """Fold the loads that no snapshot covers yet into a new snapshot."""
+        parts = self._parts()
+        if parts.loads:
+            self.snapshots.write_once(max(parts.loads), self.merge(self._read(parts)))
+
+    def compact_if_due(self, min_loads: int = 1) -> None:
+        """Compact once ``min_loads`` or more pending loads are large next to the snapshot.
+
+        So the cost of compacting follows the data appended, and a small load does not make a large
+        table be rewritten. Very many pending loads are compacted whatever their size.
+        """
+        snapshot, loads = self._parts()
+        if len(loads) < min_loads:
+            return
+        stored, pending = self.snapshots.size(snapshot), self.loads.size(loads)
+        if pending >= MAX_PENDING_SHARE * stored or len(loads) >= MAX_PENDING_LOADS:
+            self.compact()
 
     def superseded_folders(self) -> list[Folder]:
         """The folders that new readers no longer need, for a retention job to expire."""
-        live = {folder.path for folder in self._live_folders()}
-        stored = [series[n] for series in (self.snapshots, self.loads) for n in series.numbers()]
-        return [folder for folder in stored if folder.path not in live]
+        *older, newest = self.snapshots.numbers() or [-1]
+        compacted = [number for number in self.loads.numbers() if number <= newest]
+        return [self.snapshots[n] for n in older] + [self.loads[n] for n in compacted]
 
-    def _live_folders(self, before: int | None = None) -> list[Folder]:
+    def _parts(self, before: int | None = None) -> _Parts:
         snapshot = self.snapshots.numbers(before)[-1:]
-        loads = [n for n in self.loads.numbers(before) if n > max(snapshot, default=-1)]
-        return [self.snapshots[n] for n in snapshot] + [self.loads[n] for n in loads]
+        covered = max(snapshot, default=-1)
+        return _Parts(snapshot, [n for n in self.loads.numbers(before) if n > covered])
+
+    def _read(self, parts: _Parts) -> DataFrame:
+        snapshot = self.snapshots.read_numbered(self.schema, parts.snapshot)
+        if not parts.loads:
+            return snapshot
+        return snapshot.unionByName(self.loads.read_numbered(self.schema, parts.loads))
 
 
 class LogTable(AppendTable):
-    """An append table that keeps the latest row of each key, tombstones included."""
+    """An append table that keeps the latest row of each key, tombstones included.
+
+    Of rows that tie in ``order_by``, the one stored first stays.
+    """
 
     def __init__(
         self,
@@ -99,7 +138,10 @@ class LogTable(AppendTable):
         self.order_by = order_by
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, self.keys, self.order_by)
+        if NUMBER not in rows.columns:
+            return keep_latest(rows, self.keys, self.order_by)
+        older_wins = rows.withColumn(NUMBER, -col(NUMBER))
+        return keep_latest(older_wins, self.keys, [*self.order_by, NUMBER]).drop(NUMBER)
 
 
 class SummingTable(AppendTable):

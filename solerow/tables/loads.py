@@ -90,7 +90,7 @@ class BatchTable:
         require_same_schema(self.schema, rows.schema)
         batch, ledger = self.batch_col, self.ledger()
         is_original = F.col("replay_of").isNull()
-        stored = ledger.where(is_original).select(col(batch), "digest", F.lit(False).alias("is_new"))
+        stored = ledger.where(is_original).drop("replay_of").withColumn("is_new", F.lit(False))
         offered = batch_digests(rows, batch).join(ledger, batch, "left_anti")
         candidates = stored.unionByName(offered.withColumn("is_new", F.lit(True)))
         entries = mark_replays(candidates, batch, ["is_new", batch]).where("is_new").drop("is_new")

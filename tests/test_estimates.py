@@ -27,7 +27,9 @@ def near(value: int, share: float):
 
 
 def test_duplicate_profile(spark, data_dir, exact):
-    [(rows, keys)] = exact("SELECT count(*), count(DISTINCT (tenant_id, event_uid)) FROM deliveries")
+    [(rows, keys)] = exact(
+        "SELECT count(*), count(DISTINCT (tenant_id, event_uid)) FROM deliveries"
+    )
     [(n_rows, n_keys, n_surplus)] = estimates.duplicate_profile_approx(spark, data_dir).collect()
     assert (n_rows, n_keys) == (rows, near(keys, 0.08))
     assert 0 <= n_surplus == n_rows - n_keys
@@ -47,7 +49,8 @@ def test_weekly_users_from_daily_summaries(spark, data_dir, exact):
 
 def test_streamed_daily_users(spark, data_dir, exact):
     days = exact(
-        """SELECT received_ts::DATE, count(*), count(DISTINCT [user_id]), count(DISTINCT [event_uid])
+        """SELECT received_ts::DATE,
+            count(*), count(DISTINCT [user_id]), count(DISTINCT [event_uid])
         FROM deliveries GROUP BY ALL"""
     )
     found = streams.stream_distinct_users_approx(spark, data_dir).collect()
@@ -80,7 +83,8 @@ def test_lag_quantiles(spark, data_dir, exact):
         exact(
             """SELECT tenant, list(lag_us // 1000 ORDER BY lag_us) FROM (
                 SELECT first_value(tenant_id) OVER arrival AS tenant,
-                    epoch_us(received_ts) - epoch_us(first_value(received_ts) OVER arrival) AS lag_us
+                    epoch_us(received_ts) - epoch_us(first_value(received_ts) OVER arrival)
+                        AS lag_us
                 FROM deliveries
                 WINDOW arrival AS (PARTITION BY event_uid ORDER BY received_ts, delivery_id)
                 QUALIFY row_number() OVER arrival > 1

@@ -48,7 +48,8 @@ def test_few_shuffles_and_no_joins(spark, sample_dir, plan_of, name):
 
 @pytest.mark.parametrize("name", ["keep_latest", "keep_first", "keep_n_per_key"])
 def test_losing_rows_are_dropped_before_the_shuffle(spark, sample_dir, plan_of, name):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, sample_dir)))
+    plan = plan_of(JOBS[name](spark, sample_dir))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_key_filters_reach_the_scan_and_unused_columns_are_not_read(spark, sample_dir, plan_of):

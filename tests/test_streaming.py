@@ -1,4 +1,4 @@
-"""Streams: state across restarts, expiry, late rows, and failures in the middle of a micro-batch."""
+"""Streams: state across restarts, expiry, late rows, and failures within a micro-batch."""
 
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -181,7 +181,7 @@ def test_the_upserted_table_stays_readable_through_failures(inbox, table):
     snapshot = table([row(1, "a", ver=2), row(2, "b", ver=2)], SCHEMA)
 
     def job(stream, folder):
-        return changes.UpsertTable(stream, folder, LOG, snapshot, n_buckets=2)
+        return changes.UpsertTable(stream, folder, LOG, snapshot)
 
     started = inbox.run(job)
     with stopped_before_publishing():
@@ -195,7 +195,7 @@ def test_the_upserted_table_stays_readable_through_failures(inbox, table):
 
 
 def test_a_silent_save_still_makes_older_versions_stale(inbox, monkeypatch):
-    monkeypatch.setattr(changes, "COMPACT_STATE_EVERY", 2)
+    monkeypatch.setattr(changes, "MIN_STATE_LOADS", 2)
 
     def job(stream, folder):
         return changes.RealChanges(stream, folder, LOG, ["amount"])
@@ -208,7 +208,8 @@ def test_a_silent_save_still_makes_older_versions_stale(inbox, monkeypatch):
 
 
 def test_live_totals_take_back_what_was_replaced(inbox, monkeypatch):
-    monkeypatch.setattr(changes, "COMPACT_STATE_EVERY", 2)
+    monkeypatch.setattr(changes, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(changes, "MIN_STATE_LOADS", 2)
 
     def job(stream, folder):
         return changes.LiveTotals(stream, folder, LOG, ["ver"], "amount")

@@ -11,8 +11,8 @@ from solerow.operators.batches import BatchHeaders
 from solerow.sources.folders import publish
 from solerow.tables import content, repair, snapshots
 from solerow.tables.appending import LogTable, SummingTable
+from solerow.tables.by_day import DailyTable
 from solerow.tables.loads import BatchTable, InsertOnlyTable, TokenBatchTable
-from solerow.tables.partitioned import BucketedTable, DailyTable
 from tests.comparison import assert_same_rows, values
 from tests.failures import files_in, stopped_before_publishing
 
@@ -131,6 +131,24 @@ class TestLogTable:
         assert not reopen().append(1, log)
         assert_same_rows(reopen().rows(), log)
 
+    def test_the_row_stored_first_wins_a_full_tie(self, reopen, changes):
+        stored = reopen()
+        for load_no, day in [(9, 2), (10, 1), (11, 3)]:
+            stored.append(load_no, changes((1, "a", 1, day, False)))
+        assert values(stored.current(), "ts") == [datetime(2024, 1, 2)]
+
+    def test_only_large_loads_trigger_a_rewrite(self, reopen, changes):
+        def versions(ver, count):
+            return changes(*[(number, str(number), ver, 1, False) for number in range(count)])
+
+        stored = reopen()
+        stored.create(versions(1, 5000))
+        for load_no, count, snapshots_after in [(1, 1, [0]), (2, 3000, [0, 2])]:
+            stored.append(load_no, versions(2, count))
+            stored.compact_if_due()
+            assert stored.snapshots.numbers() == snapshots_after
+            assert stored.current().where("ver = 2").count() == count
+
     def test_a_load_that_a_snapshot_would_hide_is_refused(self, reopen, log):
         reopen().append(5, log)
         with pytest.raises(DestinationError, match="too late"):
@@ -148,7 +166,7 @@ class TestLogTable:
         assert files_in(tmp_path) == before
 
 
-class TestPartitionedTables:
+class TestDailyTable:
     def test_only_changed_days_are_rewritten(self, spark, log, changes, tmp_path):
         stored = DailyTable(spark, tmp_path, log.schema, "ts")
         stored.create(log)
@@ -176,17 +194,6 @@ class TestPartitionedTables:
         assert_same_rows(stored.read(), log)
         assert len(stored.superseded_folders()) == 1
 
-    def test_only_touched_buckets_are_rewritten(self, spark, changes, tmp_path):
-        rows = changes(*[(number, str(number), 1, 1, False) for number in range(40)])
-        stored = BucketedTable(spark, tmp_path, rows.schema, KEYS, n_buckets=4)
-        stored.create(rows)
-        for _ in range(2):
-            stored.upsert(changes((40, "0", 2, 2, False)), ORDER, version=1)
-        assert values(stored.read(), "id") == list(range(1, 41))
-        assert len(stored.superseded_folders()) == 1
-        with pytest.raises(DestinationError, match="partitioned by bucket_of_4"):
-            BucketedTable(spark, tmp_path, rows.schema, KEYS, n_buckets=8).read()
-
 
 class TestLoads:
     def test_keys_are_added_and_rolled_up_once(self, spark, log, changes, tmp_path):
