@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols, pack, position, unpack, without
 from solerow.functions.json_text import canonical_json
+from solerow.operators.skew import HotKeys
 from solerow.validation import require_comparable
 
 
@@ -38,18 +39,25 @@ def dedup_json_payloads(
 ) -> DataFrame:
     """The first row of each key and JSON content, however that content was serialised.
 
-    Adds ``n_rows`` and ``n_spellings``, the group's number of distinct texts. Identical texts are
-    folded first, so a payload that is redelivered without end is parsed once.
+    Adds ``n_rows`` and ``n_spellings``, the group's number of distinct texts. Parsing costs more
+    than all the rest, so only keys with several texts are parsed, and each of their texts once.
     """
     require_comparable(df, keys=keys, json_col=[json_col], order_by=order_by)
     others = without(df.columns, [*keys, json_col])
     spellings = (
-        df.groupBy(*cols(keys), col(json_col))
-        .agg(F.min_by(pack(others), position(order_by)).alias("__row"), F.count("*").alias("__n"))
-        .select(*cols(keys), col(json_col), *unpack("__row", others), "__n")
+        HotKeys.find(df, keys)
+        .attach(df, "__key_rows", F.count("*"), spread_by=order_by)
+        .groupBy(*cols(keys), col(json_col))
+        .agg(
+            F.min_by(pack(others), position(order_by)).alias("__row"),
+            F.count("*").alias("__n"),
+            (F.count("*") < F.max("__key_rows")).alias("__has_rivals"),
+        )
+        .select(*cols(keys), col(json_col), *unpack("__row", others), "__n", "__has_rivals")
     )
+    content = F.when(F.col("__has_rivals"), canonical_json(col(json_col)))
     return (
-        spellings.groupBy(*cols(keys), canonical_json(col(json_col)))
+        spellings.groupBy(*cols(keys), content)
         .agg(
             F.min_by(pack([json_col, *others]), position(order_by)).alias("__row"),
             F.sum("__n").alias("n_rows"),

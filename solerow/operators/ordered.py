@@ -13,26 +13,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from solerow.functions.columns import col, cols, earliest_first, position, unique
+from solerow.functions.hashing import key_hash
 from solerow.operators.joins import join_on_keys
 from solerow.operators.skew import SAMPLE_SEED, HotKeys, sample_fraction
-from solerow.sources.workspace import materialize
 
 SLICE = "__slice"
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class KeyOrder:
     """The rows of each key in ascending ``order_by`` order, nulls last.
 
     Rows that tie in ``order_by`` share a slice, so remove copies before using it. The cuts and
-    the slice summaries are broadcast; ``HotKeys`` bounds the number of both.
+    the slice summaries go to every task; ``HotKeys`` bounds the number of both.
     """
 
     hot: HotKeys
     order_by: Sequence[str]
-    cuts: DataFrame | None
+    cuts: Column | None
 
     @classmethod
     def fit(
@@ -46,19 +52,20 @@ class KeyOrder:
             df.select(*cols(unique(*keys, *order_by)))
             .sample(sample_fraction(hot.slice_rows), SAMPLE_SEED)
             .where(hot.is_hot)
-            .select(*cols(keys), position(order_by).alias("__position"))
+            .select(_address(keys, order_by).alias("address"), hot.n_slices.alias("n_slices"))
         )
-        share = F.cume_dist().over(Window.partitionBy(*cols(keys)).orderBy("__position"))
-        cuts = (
-            sample.withColumn(SLICE, F.ceil(share * hot.n_slices))
-            .groupBy(*cols(keys), SLICE)
-            .agg(F.min("__position").alias("__cut"))
-            .where(F.col(SLICE) > 1)
-            .groupBy(*cols(keys))
-            .agg(F.sort_array(F.collect_list("__cut")).alias("__cuts"))
+        share = F.cume_dist().over(Window.partitionBy("address.key").orderBy("address"))
+        (cuts,) = (
+            sample.withColumn("slice", F.ceil(share * F.col("n_slices")))
+            .groupBy("address.key", "slice")
+            .agg(F.min("address").alias("cut"))
+            .where("slice > 1")
+            .agg(F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES))
+            .first()
         )
-        # Stored, so that every branch of a plan and every retried task sees the same cuts.
-        return cls(hot, order_by, materialize(cuts))
+        # As a constant, the cuts are the same in every branch of a plan and in every retried task.
+        cuts_type = ArrayType(sample.schema["address"].dataType)
+        return cls(hot, order_by, F.from_json(F.lit(cuts), cuts_type, _EXACT_TIMES))
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column if there are hot keys, by a binary search in their cuts.
@@ -67,13 +74,14 @@ class KeyOrder:
         """
         if self.cuts is None or SLICE in df.columns:
             return df
-        rows = join_on_keys(df, F.broadcast(self.cuts), self.hot.keys, "left")
-        rows = rows.withColumns({SLICE: F.lit(0), "__position": position(self.order_by)})
-        for bit in reversed(range(self.hot.max_slices.bit_length())):
-            probe = F.col(SLICE) + (1 << bit)
-            reached = F.get("__cuts", probe - 1) <= F.col("__position")
-            rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(F.col(SLICE)))
-        return rows.drop("__cuts", "__position")
+        address = F.when(self.hot.is_hot, _address(self.hot.keys, self.order_by))
+        rows = df.withColumns({SLICE: F.lit(0), "__address": address})
+        # One projection per step keeps the search in generated code, which a lambda would not.
+        for bit in reversed(range(sum(self.hot.slices_by_hash.values()).bit_length())):
+            probe = col(SLICE) + (1 << bit)
+            reached = col("__address") >= F.get(self.cuts, probe - 1)
+            rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(col(SLICE)))
+        return rows.drop("__address")
 
     def previous(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the key's preceding row. Pack values that may be null in a struct."""
@@ -128,3 +136,8 @@ class KeyOrder:
             .withColumn(name, F.coalesce(merge(col(name), beyond), col(name)))
             .select(*cols([*df.columns, name]))
         )
+
+
+def _address(keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    """A value that orders the rows of all keys in one list, key by key."""
+    return F.struct(key_hash(keys).alias("key"), position(order_by).alias("position"))

@@ -11,7 +11,7 @@ from solerow.plans.roles import DELIVERIES, RECORD_FIELDS, RECORDS, SESSIONS
 from solerow.sources.catalog import read_table
 
 VERSIONS_KEPT = 3
-SAME_ACTION = ["tenant_id", "user_id", "event_type", "record_key", "amount"]
+SAME_ACTION = ["user_id", "tenant_id", "event_type", "record_key", "amount"]
 DOUBLE_SUBMIT_GAP = timedelta(seconds=5)
 THROTTLE_WAIT = timedelta(minutes=10)
 
