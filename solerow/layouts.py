@@ -39,7 +39,7 @@ class ChangeLog:
     Attributes:
         keys: The record's identity.
         version: The source's version; greater is newer and null is oldest.
-        change_id: Settles equal versions. Rows that share it are copies of one change.
+        change_id: Never null; settles equal versions. Rows that share it are copies of one change.
         logged_at: When the log took the row; a ``TIMESTAMP_NTZ`` that is never null.
         deleted: True on a tombstone; false or null on a live version.
     """

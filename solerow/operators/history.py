@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solerow.functions.columns import col, cols, is_live, pack, sum_type, unique, unpack, without
+from solerow.functions.columns import col, cols, is_live, pack, sum_type, unique, unpack
 from solerow.functions.hashing import sort_friendly
 from solerow.functions.times import moment
 from solerow.layouts import ChangeLog
@@ -157,22 +157,26 @@ def with_state_at(
     log.check(changes)
     require_comparable(changes, fields=fields)
     require_comparable(events, keys=log.keys, order_by=[time_col, id_col])
-    keys, others = cols(log.keys), without(events.columns, log.keys)
     version = pack(unique(*log.order_by, log.deleted, *fields))
-    versions = changes.select(*keys, col(log.logged_at).alias(time_col), version.alias("__version"))
+    versions = changes.select(
+        *cols(log.keys),
+        col(log.logged_at).alias(time_col),
+        col(log.change_id).alias("__change"),
+        version.alias("__version"),
+    )
 
     def timeline(event_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
-        tagged = event_rows.select(*keys, *cols(others), F.lit(True).alias("__is_event"))
-        untagged = change_rows.withColumn("__is_event", F.lit(False))
-        return tagged.unionByName(untagged, allowMissingColumns=True)
+        own_columns = event_rows.select(*cols(events.columns))
+        return own_columns.unionByName(change_rows, allowMissingColumns=True)
 
+    # Nulls sort last, so an event comes after the changes logged at its own time.
     sampled = timeline(events if resembles is None else resembles, versions)
-    order = KeyOrder.fit(sampled, log.keys, [time_col, "__is_event", id_col])
+    order = KeyOrder.fit(sampled, log.keys, [time_col, "__change", id_col])
     latest = F.col("__latest")
     visible = F.when(is_live(latest[log.deleted]) & col(time_col).isNotNull(), latest)
     return (
         order.running_max(timeline(events, versions.distinct()), "__latest", F.col("__version"))
-        .where("__is_event")
+        .where(F.col("__version").isNull())
         .withColumn("__visible", visible)
         .select(*cols(events.columns), *unpack("__visible", fields))
     )

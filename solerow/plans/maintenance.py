@@ -18,7 +18,7 @@ from solerow.tables import content, repair, snapshots
 from solerow.tables.appending import LogTable
 from solerow.tables.by_day import DailyTable
 
-LOAD_BOUNDARIES = [datetime(2024, 1, 11), datetime(2024, 1, 21)]
+LATER_LOAD_STARTS = [datetime(2024, 1, 11), datetime(2024, 1, 21)]
 RETENTION_CUTOFF = datetime(2024, 1, 24)
 
 
@@ -48,10 +48,10 @@ def rolling_compaction(
     folder = folder or work_folder(spark, "records")
     log = read_table(spark, data_dir, "record_log")
     table = LogTable(spark, folder, log.schema, RECORDS.keys, RECORDS.order_by)
-    passed = [(F.col("logged_ts") >= moment(boundary)).cast("int") for boundary in LOAD_BOUNDARIES]
+    second, third = (F.col("logged_ts") >= moment(start) for start in LATER_LOAD_STARTS)
     cycles = [
-        _append_and_compact(table, load_no, log.where(sum(passed, F.lit(1)) == load_no))
-        for load_no in range(1, len(LOAD_BOUNDARIES) + 2)
+        _append_and_compact(table, load_no, log.where(in_load))
+        for load_no, in_load in enumerate([~second, second & ~third, third], start=1)
     ]
     return reduce(DataFrame.unionByName, cycles)
 

@@ -1,6 +1,6 @@
 """Streaming jobs, run over the stored tables in several micro-batches with restarts between."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ def stream_dedup(spark: SparkSession, data_dir: str, folder: Location | None = N
         events = operators.stream_dedup(stream, DELIVERIES.keys, salts)
         return AppendRows(events, folder)
 
-    return replay(job, [deliveries], DELIVERIES.received_at).result()
+    return replay(job, [deliveries], DELIVERIES.received_at, folder)
 
 
 def stream_dedup_within_delay(
@@ -52,7 +52,7 @@ def stream_dedup_within_delay(
     def job(stream: DataFrame) -> StreamJob:
         return WatermarkDedup(stream, folder, DELIVERIES, "event_ts", WATERMARK_DELAY, salts)
 
-    return replay(job, [deliveries], DELIVERIES.received_at).result()
+    return replay(job, [deliveries], DELIVERIES.received_at, folder)
 
 
 def stream_dedup_expiring(
@@ -60,11 +60,12 @@ def stream_dedup_expiring(
 ) -> DataFrame:
     """Suppress redeliveries for a day of arrival time, without losing late events."""
     folder = folder or work_folder(spark, "daily-events")
+    deliveries = read_table(spark, data_dir, "deliveries")
 
     def job(stream: DataFrame) -> StreamJob:
         return ExpiringDedup(stream, folder, DELIVERIES, KEY_MEMORY)
 
-    return _replay_deliveries(spark, data_dir, job)
+    return replay(job, [deliveries], DELIVERIES.received_at, folder)
 
 
 def stream_new_events(
@@ -73,11 +74,12 @@ def stream_new_events(
     """Pass only the first arrival of each event that is not stored yet."""
     folder = folder or work_folder(spark, "new-events")
     stored = read_table(spark, data_dir, "stored_events")
+    deliveries = read_table(spark, data_dir, "deliveries")
 
     def job(stream: DataFrame) -> StreamJob:
         return FirstArrivals(stream, folder, DELIVERIES, history=stored)
 
-    return _replay_deliveries(spark, data_dir, job)
+    return replay(job, [deliveries], DELIVERIES.received_at, folder)
 
 
 def stream_repeat_monitor(
@@ -85,11 +87,13 @@ def stream_repeat_monitor(
 ) -> DataFrame:
     """Watch the feed's share of redeliveries per hour and flag retry storms."""
     folder = folder or work_folder(spark, "repeats")
+    deliveries = read_table(spark, data_dir, "deliveries")
+    needed = deliveries.select(*DELIVERIES.keys, *DELIVERIES.arrival)
 
     def job(stream: DataFrame) -> StreamJob:
         return RepeatMonitor(stream, folder, DELIVERIES, STORM_PERCENT)
 
-    return _replay_deliveries(spark, data_dir, job, [*DELIVERIES.keys, *DELIVERIES.arrival])
+    return replay(job, [needed], DELIVERIES.received_at, folder)
 
 
 def stream_hourly_totals(
@@ -109,7 +113,7 @@ def stream_hourly_totals(
         )
         return MaintainReport(totals, folder, keys=["hour_start", "event_type"])
 
-    return replay(job, [deliveries], DELIVERIES.received_at).result()
+    return replay(job, [deliveries], DELIVERIES.received_at, folder)
 
 
 def stream_distinct_users_approx(
@@ -117,6 +121,8 @@ def stream_distinct_users_approx(
 ) -> DataFrame:
     """Keep live daily estimates of users and events, with two small sketches of state per day."""
     folder = folder or work_folder(spark, "daily-users")
+    deliveries = read_table(spark, data_dir, "deliveries")
+    needed = deliveries.select("received_ts", "user_id", "event_uid")
 
     def job(stream: DataFrame) -> StreamJob:
         daily = stream.groupBy(F.to_date("received_ts").alias("received_day")).agg(
@@ -126,18 +132,19 @@ def stream_distinct_users_approx(
         )
         return MaintainReport(daily, folder, keys=["received_day"])
 
-    return _replay_deliveries(spark, data_dir, job, ["received_ts", "user_id", "event_uid"])
+    return replay(job, [needed], DELIVERIES.received_at, folder)
 
 
 def stream_latest(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
     """Emit each record's latest row as it changes, and return the last one emitted."""
     folder = folder or work_folder(spark, "latest-records")
+    log = read_table(spark, data_dir, "record_log")
 
     def job(stream: DataFrame) -> StreamJob:
         latest = operators.stream_latest(stream, RECORDS.keys, RECORDS.order_by)
         return EmitUpdates(latest, folder, RECORDS.keys)
 
-    return _replay_log(spark, data_dir, job)
+    return replay(job, [log], RECORDS.logged_at, folder)
 
 
 def stream_upsert_table(
@@ -146,11 +153,12 @@ def stream_upsert_table(
     """Keep the stored snapshot current from the change stream, and return its live rows."""
     folder = folder or work_folder(spark, "records")
     snapshot = read_table(spark, data_dir, "record_snapshot")
+    log = read_table(spark, data_dir, "record_log")
 
     def job(stream: DataFrame) -> StreamJob:
         return UpsertTable(stream, folder, RECORDS, snapshot)
 
-    return _replay_log(spark, data_dir, job)
+    return replay(job, [log], RECORDS.logged_at, folder)
 
 
 def stream_real_changes(
@@ -158,11 +166,12 @@ def stream_real_changes(
 ) -> DataFrame:
     """Forward only real changes: no replays, stale versions or saves that change nothing."""
     folder = folder or work_folder(spark, "real-changes")
+    log = read_table(spark, data_dir, "record_log")
 
     def job(stream: DataFrame) -> StreamJob:
         return RealChanges(stream, folder, RECORDS, RECORD_FIELDS)
 
-    return _replay_log(spark, data_dir, job)
+    return replay(job, [log], RECORDS.logged_at, folder)
 
 
 def stream_live_totals(
@@ -170,11 +179,12 @@ def stream_live_totals(
 ) -> DataFrame:
     """Keep totals of the live records per tenant and status, taking back replaced versions."""
     folder = folder or work_folder(spark, "live-totals")
+    log = read_table(spark, data_dir, "record_log")
 
     def job(stream: DataFrame) -> StreamJob:
         return LiveTotals(stream, folder, RECORDS, ["tenant_id", "status"], "amount")
 
-    return _replay_log(spark, data_dir, job)
+    return replay(job, [log], RECORDS.logged_at, folder)
 
 
 def stream_collapse_signed_rows(
@@ -190,7 +200,7 @@ def stream_collapse_signed_rows(
         nets = net_versions(entries, SESSIONS)
         return EmitUpdates(nets, folder, ["session_id", "ver"])
 
-    return replay(job, [sessions], SESSIONS.logged_at).result().where(F.col("net") != 0)
+    return replay(job, [sessions], SESSIONS.logged_at, folder).where(F.col("net") != 0)
 
 
 def stream_merge_feeds(
@@ -205,25 +215,9 @@ def stream_merge_feeds(
         merged = operators.stream_union_distinct(backfill, live, salts=salts)
         return AppendRows(merged, folder)
 
-    return replay(job, feeds, RECORDS.logged_at).result()
+    return replay(job, feeds, RECORDS.logged_at, folder)
 
 
 def _salts_for(history: DataFrame, keys: Sequence[str]) -> int:
     """As many salts as the hottest key of the feed's history needs; 1 if it has none."""
     return HotKeys.find(history, keys).max_slices
-
-
-def _replay_deliveries(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[DataFrame], StreamJob],
-    columns: Sequence[str] = ("*",),
-) -> DataFrame:
-    deliveries = read_table(spark, data_dir, "deliveries").select(*columns)
-    return replay(job, [deliveries], DELIVERIES.received_at).result()
-
-
-def _replay_log(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame], StreamJob]
-) -> DataFrame:
-    return replay(job, [read_table(spark, data_dir, "record_log")], RECORDS.logged_at).result()

@@ -112,17 +112,20 @@ def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructT
 
 
 @contextmanager
-def scratch_folder(parent: Folder) -> Iterator[Folder]:
+def scratch_folder(parent: Folder, keep_on_error: bool = False) -> Iterator[Folder]:
     """A new folder that readers of ``parent`` skip, removed again on exit.
 
     This is the only place where the library removes anything.
     """
     scratch = parent / f"_scratch-{uuid.uuid4().hex}"
     scratch.create()
+    keep = keep_on_error
     try:
         yield scratch
+        keep = False
     finally:
-        scratch._file_system.delete(scratch._hadoop_path, True)
+        if not keep:
+            scratch._file_system.delete(scratch._hadoop_path, True)
 
 
 @contextmanager

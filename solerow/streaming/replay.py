@@ -2,16 +2,16 @@
 
 import math
 from collections.abc import Callable, Sequence
-from typing import TypeVar
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col
 from solerow.functions.times import moment
 from solerow.session import shuffle_partitions
-from solerow.sources.folders import Folder, scratch_folder
-from solerow.sources.workspace import shared_folder
+from solerow.sources.folders import Folder, Location, scratch_folder, staged
+from solerow.sources.series import FolderSeries
 from solerow.streaming.job import StreamJob
 
 MIN_INSTALMENTS = 3
@@ -22,62 +22,86 @@ MIN_STATE_PARTITIONS = 2
 MIN_ROWS_PER_STATE_PARTITION = 50_000
 MAX_ROWS_PER_PARTITION = 5_000_000
 
-Job = TypeVar("Job", bound=StreamJob)
 
-
-def replay(make_job: Callable[..., Job], tables: Sequence[DataFrame], time_col: str) -> Job:
+def replay(
+    make_job: Callable[..., StreamJob],
+    tables: Sequence[DataFrame],
+    time_col: str,
+    folder: Location,
+) -> DataFrame:
     """Feed ``tables`` to the job that ``make_job`` builds from one stream per table.
 
     Each table is cut into instalments of about equal size in ``time_col`` order; rows with equal
     times stay together. The instalments arrive one by one in a watched folder. For each, the job
     resumes from its checkpoint, takes it as one micro-batch and stops, like a scheduled run.
-    Returns the job once it has seen every row.
+
+    The instalments wait under ``folder``, usually the job's own, so a replay that was stopped goes
+    on where it was and a finished one is not repeated. Returns the job's result.
     """
     spark = tables[0].sparkSession
-    n_rows = sum(table.count() for table in tables)
-    partitions = _state_partitions(spark, n_rows)
-    n_instalments = max(MIN_INSTALMENTS, math.ceil(n_rows / (partitions * MAX_ROWS_PER_PARTITION)))
-    with scratch_folder(shared_folder(spark)) as scratch:
-        feeds = [
-            _Instalments(table, time_col, n_instalments, scratch / f"table-{index}")
-            for index, table in enumerate(tables)
-        ]
+    root = Folder(spark, folder) / "replay"
+    finished = root / "finished"
+    with _copy_folder(root / "copies") as copies:
+        feeds = [_Instalments(table, copies / str(index)) for index, table in enumerate(tables)]
         job = make_job(*[feed.stream() for feed in feeds])
-        for number in range(n_instalments):
-            for feed in feeds:
-                feed.release(number)
-            job.run(partitions)
-    return job
-
-
-def _state_partitions(spark: SparkSession, n_rows: int) -> int:
-    """The session's shuffle partitions, or fewer if ``n_rows`` would not fill them."""
-    worthwhile = max(MIN_STATE_PARTITIONS, n_rows // MIN_ROWS_PER_STATE_PARTITION)
-    return min(shuffle_partitions(spark), worthwhile)
+        if not finished.exists():
+            _play(job, feeds, time_col)
+            finished.create()
+    return job.result()
 
 
 class _Instalments:
     """A copy of a table in numbered folders that move into a watched folder one at a time."""
 
-    def __init__(self, table: DataFrame, time_col: str, count: int, folder: Folder):
-        self.schema = table.schema
-        self.waiting, self.arrived = folder / "waiting", folder / "arrived"
+    def __init__(self, table: DataFrame, folder: Folder):
+        self.table = table
+        self.waiting = FolderSeries(table.sparkSession, folder / "waiting", "instalment")
+        self.arrived = folder / "arrived"
+
+    def stream(self) -> DataFrame:
+        self.arrived.create()
+        reader = self.table.sparkSession.readStream.schema(self.table.schema)
+        return reader.parquet(self.arrived.path, recursiveFileLookup=True)
+
+    def cut(self, time_col: str, count: int) -> None:
+        """Write the copy, unless an earlier run did."""
+        if self.waiting.root.exists():
+            return
         time, shares = col(time_col), [number / count for number in range(1, count)]
-        (ends,) = table.agg(F.percentile_approx(time, shares, 20 * count)).first()
+        (ends,) = self.table.agg(F.percentile_approx(time, shares, 20 * count)).first()
         number = F.coalesce(
             *[F.when(time <= moment(end), index) for index, end in enumerate(ends or [])],
             F.lit(count - 1),
         )
-        # The copy is read once, so dictionaries would cost more to build than they save.
-        writer = table.withColumn("instalment", number).write.partitionBy("instalment")
-        writer.option("parquet.enable.dictionary", False).parquet(self.waiting.path)
-        self.arrived.create()
-
-    def stream(self) -> DataFrame:
-        reader = self.arrived.spark.readStream.schema(self.schema)
-        return reader.parquet(self.arrived.path, recursiveFileLookup=True)
-
-    def release(self, number: int) -> None:
-        instalment = self.waiting / f"instalment={number}"
-        if instalment.exists():
-            instalment.move_to(self.arrived / str(number))
+        label = self.waiting.label
+        with staged(self.waiting.root) as draft:
+            # The copy is read once, so dictionaries would cost more to build than they save.
+            writer = self.table.withColumn(label, number).write.partitionBy(label)
+            writer.option("parquet.enable.dictionary", False).parquet(draft.path)
+
+    def release_next(self) -> bool:
+        """Let the next instalment arrive, if there is one. Returns whether more are waiting."""
+        numbers = self.waiting.numbers()
+        if numbers:
+            self.waiting[numbers[0]].move_to(self.arrived / str(numbers[0]))
+        return len(numbers) > 1
+
+
+def _play(job: StreamJob, feeds: Sequence[_Instalments], time_col: str) -> None:
+    n_rows = sum(feed.table.count() for feed in feeds)
+    worthwhile = max(MIN_STATE_PARTITIONS, n_rows // MIN_ROWS_PER_STATE_PARTITION)
+    partitions = min(shuffle_partitions(job.spark), worthwhile)
+    n_instalments = max(MIN_INSTALMENTS, math.ceil(n_rows / (partitions * MAX_ROWS_PER_PARTITION)))
+    for feed in feeds:
+        feed.cut(time_col, n_instalments)
+    while feeds:
+        feeds = [feed for feed in feeds if feed.release_next()]
+        job.run(partitions)
+
+
+def _copy_folder(parent: Folder) -> AbstractContextManager[Folder]:
+    """The folder that a stopped replay left, which stays, or a new one that goes on success."""
+    left_over = parent.names()
+    if left_over:
+        return nullcontext(parent / left_over[0])
+    return scratch_folder(parent, keep_on_error=True)

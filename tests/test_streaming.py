@@ -11,13 +11,15 @@ import pytest
 import solerow
 from solerow import ChangeLog, Feed
 from solerow.plans import records, streams
+from solerow.plans.registry import result_sql
 from solerow.sources.catalog import read_table
 from solerow.streaming import changes
 from solerow.streaming.arrivals import FirstArrivals, RepeatMonitor
 from solerow.streaming.bounded import ExpiringDedup, WatermarkDedup
 from solerow.streaming.job import AppendRows, EmitUpdates, MaintainReport
+from solerow.streaming.replay import MIN_INSTALMENTS
 from tests.awkward_tables import arrow_table
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_matches_sql, assert_same_rows, values
 from tests.failures import files_in, stopped_before_publishing
 
 SCHEMA = """
@@ -239,6 +241,20 @@ def test_ingest_reads_each_file_once(spark, tmp_path):
         assert rejected[1:] == ('{"change_id"', "not one strict JSON object")
 
 
+def test_a_stopped_replay_resumes_and_a_finished_one_is_not_repeated(spark, awkward_dir, tmp_path):
+    with stopped_before_publishing("report/batch=1"):
+        streams.stream_repeat_monitor(spark, awkward_dir, tmp_path)
+    for _ in range(2):
+        report = streams.stream_repeat_monitor(spark, awkward_dir, tmp_path)
+        assert_matches_sql(report, result_sql()["stream_repeat_monitor"], awkward_dir)
+
+
+def test_a_replay_takes_several_micro_batches_and_leaves_no_copy(spark, awkward_dir, tmp_path):
+    streams.stream_latest(spark, awkward_dir, tmp_path)
+    assert len(list(tmp_path.glob("updates/batch=*"))) == MIN_INSTALMENTS
+    assert not files_in(tmp_path / "replay")
+
+
 def test_running_a_job_leaves_the_session_settings_alone(spark, inbox):
     before = spark.conf.getAll
     inbox.deliver(row(1, "a")).run(AppendRows)
