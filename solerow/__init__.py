@@ -1,7 +1,7 @@
 """Exact deduplication of tables and streams on Apache Spark.
 
 The everyday operations are importable from here. The rest lives in ``solerow.operators``,
-``solerow.tables`` and ``solerow.streaming``, and ``solerow.plans`` shows each of them at work.
+``solerow.tables`` and ``solerow.streaming``, and ``solerow.plans`` shows them at work.
 """
 
 from solerow.errors import DestinationError, NotConvergedError, SchemaError, VerificationError

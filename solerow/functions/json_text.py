@@ -16,6 +16,7 @@ _SURROGATE_PAIR = rf"\\u[dD][89abAB]{_HEX}{{2}}\\u[dD][c-fC-F]{_HEX}{{2}}"
 _STRING = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|{_CODE_POINT}|{_SURROGATE_PAIR})*+"'
 _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
 _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}\z"
+_NO_LONE_SURROGATE = rf"\A(?:[^\\]++|\\[^u]|{_CODE_POINT}|{_SURROGATE_PAIR})*+\z"
 
 
 def canonical_json(text: Column) -> Column:
@@ -31,7 +32,8 @@ def canonical_json(text: Column) -> Column:
 def strict_object(text: Column) -> Column:
     """The members of the text as ``map<string,variant>``, if it is exactly one JSON object.
 
-    Null for broken JSON, another kind of value, a name repeated in any object, or trailing text.
+    Null for broken JSON, another kind of value, a name repeated in any object, trailing text, or
+    half a surrogate pair, which the parser would turn into a question mark.
     """
     # The parser stops after the first value. Followed by its own checksum inside a list, the text
     # must be one whole value for that checksum to come out as the second item.
@@ -40,4 +42,5 @@ def strict_object(text: Column) -> Column:
     whole = F.filter(
         F.array(items), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == checksum
     )
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "map<string,variant>")
+    members = F.try_variant_get(F.get(whole, 0), "$[0]", "map<string,variant>")
+    return F.when(text.rlike(_NO_LONE_SURROGATE), members)

@@ -11,22 +11,28 @@ _RECORD_VERSION = """
 """
 
 SCHEMAS = {
+    # An at-least-once event feed: one row per delivery, the same event_uid on each redelivery.
     "deliveries": """
         delivery_id BIGINT, received_ts TIMESTAMP_NTZ, event_uid STRING, event_ts TIMESTAMP_NTZ,
         tenant_id BIGINT, user_id BIGINT, event_type STRING, record_key STRING,
         amount DECIMAL(12,2), props STRING
     """,
+    # The events that earlier loads stored, with no row id and no constraint.
     "stored_events": """
         event_uid STRING, user_id BIGINT, tenant_id BIGINT, record_key STRING, event_type STRING,
         event_ts TIMESTAMP_NTZ, amount DECIMAL(12,2), props STRING
     """,
+    # An append-only log of record versions, and the record table as it was once stored.
     "record_log": _RECORD_VERSION,
     "record_snapshot": _RECORD_VERSION,
+    # The lines of uploaded JSON-lines files.
     "landing_lines": "file_name STRING, line_no INT, raw_line STRING",
+    # Session counters, updated by appending a cancel row and a new state row.
     "session_states": """
         entry_id BIGINT, logged_ts TIMESTAMP_NTZ, session_id BIGINT, ver BIGINT, row_sign INT,
         tenant_id BIGINT, page_views INT, active_secs INT
     """,
+    # One header per attempt to insert a batch, and the sensor readings in those batches.
     "insert_batches": """
         batch_id BIGINT, received_ts TIMESTAMP_NTZ, producer_id BIGINT, retry_token STRING,
         declared_rows INT
@@ -35,6 +41,7 @@ SCHEMAS = {
         batch_id BIGINT, sensor STRING, metric STRING, read_ts TIMESTAMP_NTZ, reading DOUBLE,
         flags ARRAY<STRING>, place STRUCT<site: STRING, rack: INT>
     """,
+    # User accounts, often several per person, and decisions to merge one id into another.
     "user_profiles": """
         user_id BIGINT, origin STRING, updated_ts TIMESTAMP_NTZ,
         full_name STRING, email STRING, phone STRING, city STRING
@@ -42,7 +49,9 @@ SCHEMAS = {
     "user_merges": """
         merge_id BIGINT, merged_ts TIMESTAMP_NTZ, from_user_id BIGINT, to_user_id BIGINT
     """,
+    # A tenant list that was appended whole on each reload.
     "tenant_loads": "tenant_id BIGINT, load_no INT, tenant_name STRING, tier STRING",
+    # General tables: user events, long texts and order lines.
     "events": """
         event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE,
         props STRING

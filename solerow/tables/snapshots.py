@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from solerow.functions.columns import cols
 from solerow.layouts import ChangeLog
 from solerow.operators.history import trim_history
 from solerow.operators.survivors import keep_latest, keep_latest_live, upsert_latest
@@ -69,15 +70,18 @@ def trim_log(
 ) -> DataFrame:
     """Write the log ``src`` without its history before ``cutoff`` as the new log ``dst``.
 
-    It is published only if its live records equal those of ``src``. Returns it as read back.
+    It is published only if the same changes are live in both. Returns it as read back.
     """
     source, destination = Folder(spark, src), Folder(spark, dst)
     with staged(destination, sources=[source]) as draft:
         rows = source.read()
         write_parquet(trim_history(rows, log, cutoff), draft)
-        before, after = (
-            keep_latest_live(table, log.keys, log.order_by, log.deleted)
-            for table in (rows, draft.read(rows.schema))
-        )
+        before, after = _live_changes(rows, log), _live_changes(draft.read(rows.schema), log)
         require_same_rows(before, after, "trimming changed the live records")
     return destination.read(rows.schema)
+
+
+def _live_changes(rows: DataFrame, log: ChangeLog) -> DataFrame:
+    """Which change each live record stands at. That identifies its row, so no payload is read."""
+    live = keep_latest_live(rows, log.keys, log.order_by, log.deleted)
+    return live.select(*cols([*log.keys, *log.order_by]))

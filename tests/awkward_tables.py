@@ -78,6 +78,7 @@ BAD_LINES = [
     '{"change_id":1,"record_key":"a","deleted":1}',
     '{"change_id":1,"record_key":"a","status":{}}',
     '{"change_id":1,"record_key":7}',
+    '{"change_id":1,"record_key":"\\ud83d"}',
     '{"change_id":null,"record_key":"a"}',
     '{"change_id":1,"Record_key":"a"}',
 ]

@@ -92,6 +92,7 @@ def test_long_json_is_read_to_its_end(apply):
     ("line", "problem"),
     [
         ('{"record_key":"\\u00e9","change_id":-0,"ver":null,"other":[1.5]} ', None),
+        ('{"record_key":"\\ud83d\\udce6 \\\\ud83d","change_id":1}', None),
         ("  ", BLANK),
         ('{"change_id":1,"record_key":"a"}]', "not one strict JSON object"),
         ('{"change_id":1,"record_key":"a",}', "not one strict JSON object"),
