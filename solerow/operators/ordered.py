@@ -13,19 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from solerow.functions.columns import col, cols, earliest_first, position, unique
-from solerow.functions.hashing import key_hash
 from solerow.operators.joins import join_on_keys
 from solerow.operators.skew import SAMPLE_SEED, HotKeys, sample_fraction
+from solerow.sources.workspace import materialize
 
 SLICE = "__slice"
-
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+FAN_OUT = 16
 
 
 @dataclass(frozen=True)
@@ -33,12 +28,12 @@ class KeyOrder:
     """The rows of each key in ascending ``order_by`` order, nulls last.
 
     Rows that tie in ``order_by`` share a slice, so remove copies before using it. The cuts and
-    the slice summaries go to every task; ``HotKeys`` bounds the number of both.
+    the slice summaries are broadcast; ``HotKeys`` bounds the number of both.
     """
 
     hot: HotKeys
     order_by: Sequence[str]
-    cuts: Column | None
+    cuts: DataFrame | None
 
     @classmethod
     def fit(
@@ -52,36 +47,27 @@ class KeyOrder:
             df.select(*cols(unique(*keys, *order_by)))
             .sample(sample_fraction(hot.slice_rows), SAMPLE_SEED)
             .where(hot.is_hot)
-            .select(_address(keys, order_by).alias("address"), hot.n_slices.alias("n_slices"))
-        )
-        share = F.cume_dist().over(Window.partitionBy("address.key").orderBy("address"))
-        (cuts,) = (
-            sample.withColumn("slice", F.ceil(share * F.col("n_slices")))
-            .groupBy("address.key", "slice")
-            .agg(F.min("address").alias("cut"))
-            .where("slice > 1")
-            .agg(F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES))
-            .first()
+            .select(*cols(keys), position(order_by).alias("__cut"))
         )
-        # As a constant, the cuts are the same in every branch of a plan and in every retried task.
-        cuts_type = ArrayType(sample.schema["address"].dataType)
-        return cls(hot, order_by, F.from_json(F.lit(cuts), cuts_type, _EXACT_TIMES))
+        # Stored, so that every branch of a plan and every retried task sees the same cuts.
+        return cls(hot, order_by, materialize(_search_tree(sample, hot)))
 
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Add the ``SLICE`` column if there are hot keys, by a binary search in their cuts.
+        """Add the ``SLICE`` column if there are hot keys: the number of cuts a row has passed.
 
         The methods below do this on their own. Do it first to let several share one shuffle.
         """
         if self.cuts is None or SLICE in df.columns:
             return df
-        address = F.when(self.hot.is_hot, _address(self.hot.keys, self.order_by))
-        rows = df.withColumns({SLICE: F.lit(0), "__address": address})
-        # One projection per step keeps the search in generated code, which a lambda would not.
-        for bit in reversed(range(sum(self.hot.slices_by_hash.values()).bit_length())):
-            probe = col(SLICE) + (1 << bit)
-            reached = col("__address") >= F.get(self.cuts, probe - 1)
-            rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(col(SLICE)))
-        return rows.drop("__address")
+        rows = df.withColumns({SLICE: F.lit(0), "__position": position(self.order_by)})
+        for stride in _strides(self.hot):
+            level = self.cuts.where(f"__stride = {stride}").drop("__stride")
+            rows = (
+                join_on_keys(rows, F.broadcast(level), [*self.hot.keys, SLICE], "left")
+                .withColumn(SLICE, col(SLICE) + stride * F.expr(_cuts_passed(0, FAN_OUT - 1)))
+                .drop("__cuts")
+            )
+        return rows.drop("__position")
 
     def previous(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the key's preceding row. Pack values that may be null in a struct."""
@@ -138,6 +124,40 @@ class KeyOrder:
         )
 
 
-def _address(keys: Sequence[str], order_by: Sequence[str]) -> Column:
-    """A value that orders the rows of all keys in one list, key by key."""
-    return F.struct(key_hash(keys).alias("key"), position(order_by).alias("position"))
+def _search_tree(sample: DataFrame, hot: HotKeys) -> DataFrame:
+    """Evenly spaced cuts of each hot key's sample, in nodes of fewer than ``FAN_OUT`` cuts.
+
+    A node holds every ``__stride``-th cut after the start of its ``SLICE``. A row visits one node
+    per stride, so it never meets a long list, however many slices its key has.
+    """
+    keys = cols(hot.keys)
+    in_order = Window.partitionBy(*keys).orderBy("__cut")
+    number = col("__number")
+    stride = F.coalesce(*[F.when(number % size == 0, size) for size in _strides(hot)])
+    node_start = number - number % (stride * FAN_OUT)
+    return (
+        sample.withColumn("__share", F.ceil(F.cume_dist().over(in_order) * hot.n_slices))
+        .where("__share > 1")
+        .groupBy(*keys, "__share")
+        .agg(F.min("__cut").alias("__cut"))
+        .withColumn("__number", F.row_number().over(in_order))
+        .groupBy(*keys, stride.alias("__stride"), node_start.alias(SLICE))
+        .agg(F.sort_array(F.collect_list("__cut")).alias("__cuts"))
+    )
+
+
+def _strides(hot: HotKeys) -> list[int]:
+    """The powers of ``FAN_OUT`` that the largest key needs, from the root of the tree down to 1."""
+    strides = [1]
+    while strides[0] * FAN_OUT < hot.max_slices:
+        strides.insert(0, strides[0] * FAN_OUT)
+    return strides
+
+
+def _cuts_passed(at_least: int, at_most: int) -> str:
+    """SQL for a binary search: how many of ``__cuts`` lie at or before ``__position``."""
+    if at_least == at_most:
+        return str(at_least)
+    middle = (at_least + at_most) // 2
+    later, earlier = _cuts_passed(middle + 1, at_most), _cuts_passed(at_least, middle)
+    return f"if(get(__cuts, {middle}) <= __position, {later}, {earlier})"

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from solerow.operators.ordered import KeyOrder
+from solerow.operators.ordered import SLICE, KeyOrder
 from solerow.operators.skew import SLICES_PER_PARTITION, HotKeys
 from tests.comparison import assert_same_rows
 
@@ -76,3 +76,12 @@ def test_ordered_windows_are_exact_wherever_the_cuts_fall(skewed, fitted_on):
 def test_ordered_windows_are_balanced(skewed):
     order = KeyOrder.fit(skewed, ["k"], ["t", "id"])
     assert largest_task_share(order.row_number(skewed, "x")) < 0.1
+
+
+def test_a_key_can_have_thousands_of_slices(skewed, configure):
+    configure("spark.sql.shuffle.partitions", 2_000)
+    configure("spark.sql.adaptive.enabled", True)
+    order = KeyOrder.fit(skewed, ["k"], ["id"])
+    assert order.sliced(skewed).select(SLICE).distinct().count() > 2_000
+    numbered = order.row_number(skewed, "place").where("k IS NULL")
+    assert numbered.where("place = id div 3 + 1").count() == N_ROWS // 3
