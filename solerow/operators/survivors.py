@@ -78,6 +78,8 @@ def keep_latest_live(
 
     Tombstones are filtered after the choice. Filtered before it, they would revive older rows.
     """
+    if isinstance(deleted, str):
+        require_columns(df, deleted=[deleted])
     return keep_latest(df, keys, order_by).where(is_live(deleted))
 
 
