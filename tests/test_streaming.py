@@ -12,12 +12,13 @@ import solerow
 from solerow import ChangeLog, Feed
 from solerow.plans import records, streams
 from solerow.plans.registry import result_sql
+from solerow.plans.roles import RECORDS
 from solerow.sources.catalog import read_table
 from solerow.streaming import changes
 from solerow.streaming.arrivals import FirstArrivals, RepeatMonitor
 from solerow.streaming.bounded import ExpiringDedup, WatermarkDedup
 from solerow.streaming.job import AppendRows, EmitUpdates, MaintainReport
-from solerow.streaming.replay import MIN_INSTALMENTS
+from solerow.streaming.replay import MIN_INSTALMENTS, replay
 from tests.awkward_tables import arrow_table
 from tests.comparison import assert_matches_sql, assert_same_rows, values
 from tests.failures import files_in, stopped_before_publishing
@@ -255,6 +256,40 @@ def test_a_replay_takes_several_micro_batches_and_leaves_no_copy(spark, awkward_
     assert not files_in(tmp_path / "replay")
 
 
+@pytest.mark.parametrize("name", ["stream_latest", "stream_upsert_table", "stream_live_totals"])
+def test_changes_may_arrive_in_any_order(spark, awkward_dir, tmp_path, name):
+    snapshot = read_table(spark, awkward_dir, "record_snapshot")
+    jobs = {
+        "stream_latest": lambda stream: EmitUpdates(
+            solerow.stream_latest(stream, RECORDS.keys, RECORDS.order_by), tmp_path, RECORDS.keys
+        ),
+        "stream_upsert_table": lambda stream: changes.UpsertTable(
+            stream, tmp_path, RECORDS, snapshot
+        ),
+        "stream_live_totals": lambda stream: changes.LiveTotals(
+            stream, tmp_path, RECORDS, ["tenant_id", "status"], "amount"
+        ),
+    }
+    # In these tables the source's time has nothing to do with versions or arrival.
+    log = read_table(spark, awkward_dir, "record_log")
+    result = replay(jobs[name], [log], "changed_ts", tmp_path)
+    assert_matches_sql(result, result_sql()[name], awkward_dir)
+
+
+def test_a_started_job_runs_on_from_one_micro_batch_to_the_next(spark, inbox):
+    reader = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1)
+    job = FirstArrivals(reader.parquet(str(inbox.files)), inbox.folder, FEED)
+    inbox.deliver(row(1, "a")).deliver(row(1, "a"), row(2, "b")).deliver(row(2, "b"))
+    query = job.start(state_partitions=2, processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert job.output.numbers() == [0, 1, 2]
+    assert values(job.result(), "id") == [1, 2]
+
+
 def test_running_a_job_leaves_the_session_settings_alone(spark, inbox):
     before = spark.conf.getAll
     inbox.deliver(row(1, "a")).run(AppendRows)
