@@ -41,12 +41,21 @@ class HotKeys:
     slice_rows: int
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
-        """Sample the key columns of ``df`` now. Passing ``n_rows`` saves counting its rows."""
+    def find(
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        n_rows: int | None = None,
+        min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
+    ) -> HotKeys:
+        """Sample the key columns of ``df`` now. Passing ``n_rows`` saves counting its rows.
+
+        The session's ``spark.solerow.minSliceRows`` overrides ``min_slice_rows``.
+        """
         spark = df.sparkSession
         n_rows = df.count() if n_rows is None else n_rows
         table_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
         slice_rows = max(min_slice_rows, n_rows // table_slices)
         if n_rows < 2 * slice_rows:
             return cls(keys, {}, slice_rows)
@@ -82,21 +91,30 @@ class HotKeys:
     def attach(
         self, df: DataFrame, name: str, aggregate: Column, spread_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Give every row the value of ``aggregate`` over all rows of its key.
+        """Give every row the value of ``aggregate`` over all rows of its key."""
+        return self.attach_all(df, {name: aggregate}, spread_by)
+
+    def attach_all(
+        self, df: DataFrame, aggregates: Mapping[str, Column], spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """``attach`` for several named aggregates, in one shuffle.
 
         Ordinary keys use a window. Hot keys are aggregated apart, with partial results before the
         shuffle, and their one row each is broadcast back.
         """
+        window = Window.partitionBy(*cols(self.keys), *(["__salt"] if self else []))
+        windowed = {name: aggregate.over(window) for name, aggregate in aggregates.items()}
         if not self:
-            return df.withColumn(name, aggregate.over(Window.partitionBy(*cols(self.keys))))
-        of_hot_key = df.where(self.is_hot).groupBy(*cols(self.keys)).agg(aggregate.alias("__hot"))
-        window = Window.partitionBy(*cols(self.keys), "__salt")
-        rows = self._salted(df, spread_by).withColumn(name, aggregate.over(window))
-        return (
-            join_on_keys(rows, F.broadcast(of_hot_key), self.keys, "left")
-            .withColumn(name, F.when(self.is_hot, F.col("__hot")).otherwise(col(name)))
-            .drop("__hot", "__salt")
-        )
+            return df.withColumns(windowed)
+        totals = F.struct(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        of_hot_key = df.where(self.is_hot).groupBy(*cols(self.keys)).agg(totals.alias("__hot"))
+        rows = self._salted(df, spread_by).withColumns(windowed)
+        chosen = {
+            name: F.when(self.is_hot, F.col("__hot")[name]).otherwise(col(name))
+            for name in aggregates
+        }
+        joined = join_on_keys(rows, F.broadcast(of_hot_key), self.keys, "left")
+        return joined.withColumns(chosen).drop("__hot", "__salt")
 
     def lookup(
         self, df: DataFrame, table: DataFrame, how: str, spread_by: Sequence[str] = ()

@@ -88,8 +88,12 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Store a short piece of bookkeeping as a new file in the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small new file in the folder."""
         with closing(self._file_system.create((self / name)._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_note(self, name: str) -> str:
         """The text that ``write_note`` stored."""
