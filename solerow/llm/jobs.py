@@ -3,16 +3,25 @@
 They return compact reports, with checksums in the place of texts and token ids.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solerow.llm.catalog import read_table, tokenizer_file
+from solerow.llm.decontamination import Benchmark, find_contamination
+from solerow.llm.identifiers import SEED_KINDS
+from solerow.llm.near_duplicates import jaccard_components
 from solerow.llm.packing import pack_documents
+from solerow.llm.personal_data import find_personal_data
+from solerow.llm.secret_scan import KNOWN_FORMS, find_secrets
+from solerow.llm.spans import of_kinds, span_list
+from solerow.llm.substrings import remove_repeats
 from solerow.llm.token_store import write_token_store
 from solerow.llm.tokenizing import TextEncoder
 from solerow.llm.top_k import quantize, top_k_inner_product
+from solerow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from solerow.llm.warc import measure_payloads, write_archive
 from solerow.sources.folders import Location
 from solerow.sources.workspace import work_folder
@@ -26,6 +35,36 @@ def packing_encoder(spark: SparkSession) -> TextEncoder:
     return TextEncoder(spark, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
 
 
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """A model trained on the labelled documents, with a third of them held out for evaluation."""
+    labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, and locate its offending sentences."""
+    scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "offending")
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report what is left of each document once every repeated 200-byte string is removed."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents linked by a Jaccard similarity of 0.85 on shingles of four words."""
+    docs = read_table(spark, sf_dir, "documents")
+    return jaccard_components(docs, shingle_words=4, threshold=0.85)
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and list where each piece lies."""
     docs = read_table(spark, sf_dir, "documents")
@@ -45,6 +84,31 @@ def archived_pages(spark: SparkSession, sf_dir: str, folder: Location | None = N
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the personal data in each document, found by its form or by its context."""
+    return _span_report(find_personal_data(read_table(spark, sf_dir, "documents")), SEED_KINDS)
+
+
+def secrets_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the credentials in each document, found by their form or by their entropy."""
+    found = find_secrets(read_table(spark, sf_dir, "documents"))
+    return _span_report(found, [form.kind for form in KNOWN_FORMS])
+
+
+def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten consecutive words of a benchmark item."""
+    benchmark = Benchmark(read_table(spark, sf_dir, "benchmark"), window_words=10)
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(read_table(spark, sf_dir, "documents"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def stored_token_ids(spark: SparkSession, sf_dir: str, folder: Location | None = None) -> DataFrame:
     """Write all documents as token shards, and read each back through the perfect hash index."""
     docs = read_table(spark, sf_dir, "documents")
@@ -57,3 +121,18 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the five greatest inner products of every fiftieth embedding among all others."""
     vectors = quantize(read_table(spark, sf_dir, "embeddings"), scale=256)
     return top_k_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a checksum of the spans found by their form, and the list of all spans."""
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(span_list(of_kinds(spans, *base_kinds)), 256).alias("base_sha256"),
+        span_list(spans).alias("spans"),
+    )

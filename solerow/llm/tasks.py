@@ -51,7 +51,7 @@ def map_rows(df: DataFrame, transform: Callable[[Rows], Rows], schema: str) -> D
     fields = arrow_schema(schema)
 
     def over_rows(batches: Batches) -> Batches:
-        for rows in chunks(transform(_rows_of(batches)), _row_bytes, BATCH_BYTES):
+        for rows in chunks(transform(rows_of(batches)), _row_bytes, BATCH_BYTES):
             yield to_batch(rows, fields)
 
     return map_batches(df, over_rows, schema)
@@ -92,7 +92,8 @@ def slices(data: pa.RecordBatch | pa.Array, limit: int = BATCH_BYTES) -> Iterato
         yield data
 
 
-def _rows_of(batches: Batches) -> Rows:
+def rows_of(batches: Batches) -> Rows:
+    """The rows as tuples, converted a slice at a time."""
     for batch in batches:
         for piece in slices(batch):
             yield from zip(*(column.to_pylist() for column in piece.columns))
