@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from solerow.sources.workspace import work_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+INPUT_BATCH_BYTES = 6 << 20
 BATCH_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 256
 
@@ -25,8 +27,14 @@ Item = TypeVar("Item")
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, where it need not be installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and keep their Arrow batches small.
+
+    Spark's default batch holds tens of megabytes of documents, and is copied several times outside
+    the heap on its way to Python. A limit that the session has set already is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(INPUT_BATCH_BYTES))
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     if context in _supplied_contexts or not package.is_dir():
         return
@@ -41,9 +49,15 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
-    ship_library(df.sparkSession)
-    return df.mapInArrow(transform, schema)
+    """``mapInArrow`` for a function that uses this library. Idle workers give back their memory."""
+
+    def then_release_memory(batches: Batches) -> Batches:
+        yield from transform(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    prepare_workers(df.sparkSession)
+    return df.mapInArrow(then_release_memory, schema)
 
 
 def map_rows(df: DataFrame, transform: Callable[[Rows], Rows], schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col
-from solerow.llm.tasks import ship_library
+from solerow.llm.tasks import prepare_workers
 from solerow.session import shuffle_partitions
 from solerow.sources.workspace import materialize_and_measure
 from solerow.validation import require_columns
@@ -59,7 +59,7 @@ def top_k_inner_product(
     if k < 1:
         raise ValueError("k must be positive")
     spark = candidates.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     queries, n_blocks = _stored_vectors(queries, block_components)
     candidates, n_shards = _stored_vectors(candidates, block_components)
     n_shards = max(n_shards, shuffle_partitions(spark) // n_blocks)

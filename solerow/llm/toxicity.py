@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col
 from solerow.llm import noisy_or
 from solerow.llm.corpus import texts_of, whole_text
-from solerow.llm.tasks import Batches, map_batches, ship_library, slices
+from solerow.llm.tasks import Batches, map_batches, prepare_workers, slices
 from solerow.sources.workspace import materialize_and_measure
 from solerow.validation import require_columns
 
@@ -120,7 +120,7 @@ def score_toxicity(
     A sentence has ``start`` and exclusive ``end`` in code points, and its own ``score``. A null or
     blank text scores 0. Every row is scored by its text alone, whatever its id.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     verdict = model.assess(F.col("text")).alias("verdict")
     return texts_of(docs, id_col, text_col).select("doc_id", verdict).select("doc_id", "verdict.*")
 
@@ -130,7 +130,7 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that score below ``threshold``."""
     require_columns(docs, text_col=[text_col])
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.where(model.assess(col(text_col))["score"] < threshold)
 
 
