@@ -36,7 +36,10 @@ def probability(hazards: np.ndarray) -> np.ndarray:
 
 
 def fit(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias of greatest likelihood under an L1 penalty, by Adam."""
+    """Non-negative weights and a bias of greatest likelihood under an L1 penalty, by Adam.
+
+    The penalty also lowers the bias, so that without evidence no instance is suspected.
+    """
     parameters = np.append(np.zeros(n_features), INITIAL_BIAS)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
@@ -56,5 +59,6 @@ def _gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
     totals = np.bincount(bags.bag_of, hazards, len(bags.labels)) + bags.n_plain * plain_hazard
     by_total = 1 - bags.labels / np.maximum(probability(totals), 1e-12)
     by_logit = by_total[bags.bag_of] * probability(hazards)
-    by_weight = np.bincount(bags.features, by_logit[bags.instances], len(weights)) + SPARSITY
-    return np.append(by_weight, by_logit.sum() + by_total @ bags.n_plain * probability(plain_hazard))
+    by_weight = np.bincount(bags.features, by_logit[bags.instances], len(weights))
+    by_bias = by_logit.sum() + by_total @ bags.n_plain * probability(plain_hazard)
+    return np.append(by_weight, by_bias) + SPARSITY

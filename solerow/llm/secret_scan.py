@@ -54,7 +54,7 @@ CHARACTER_CLASSES = (
 )
 ALLOW_LIST = (
     # Words, names in code and paths: letters in one case or in humps, and short numbers.
-    r"^(?:[A-Z]?[a-z]{2,}+|[a-z](?![A-Za-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[/_-])++$",
+    r"^(?:[A-Z]?[a-z]{2,}+|[a-z](?![A-Za-z])|[0-9]{1,4}+(?![A-Za-z0-9])|[/_-])++$",
     r"^[A-Z/_-]++$",
     r"^[0-9]++$",
     # UUIDs, placeholders and spelled-out alphabets.
