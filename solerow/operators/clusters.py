@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from solerow.errors import NotConvergedError
 from solerow.functions.columns import col, cols
 from solerow.operators.matching import unmatched_id
-from solerow.operators.skew import HotKeys
-from solerow.sources.workspace import materialize, materialize_and_count, materialize_and_measure
+from solerow.operators.skew import DEFAULT_MIN_SLICE_ROWS, HotKeys
+from solerow.sources.workspace import Passes, materialize, materialize_and_count
 from solerow.validation import require_comparable
 
 MAX_PASSES = 64
@@ -40,23 +40,25 @@ def cluster_by_any_key(
     )
 
 
-def connect(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+def connect(
+    edges: DataFrame, max_passes: int = MAX_PASSES, min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS
+) -> DataFrame:
     """Rewire edges (``high``, ``low``) until every node points at the least of its component.
 
     Least nodes get no row. This is the alternating algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014): it never adds edges, and a pass about halves the
-    length of every chain.
+    length of every chain. Hubs are split as by ``HotKeys.find``.
     """
-    edges, n_edges = materialize_and_count(edges.where("high != low").distinct())
+    passes = Passes()
+    edges, seen = passes.store(edges.where("high != low").distinct(), n_edges=F.count("*"))
     for _ in range(max_passes):
-        hubs = HotKeys.find(_both_directions(edges), ["node"], 2 * n_edges)
+        hubs = HotKeys.find(_both_directions(edges), ["node"], 2 * seen["n_edges"], min_slice_rows)
         rewired = _link_lesser_neighbours(_link_greater_neighbours(edges, hubs), hubs)
-        edges, seen = materialize_and_measure(
+        edges, seen = passes.store(
             rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")),
             n_edges=F.count("*"),
             n_moved=F.count_if("moved"),
         )
-        n_edges = seen["n_edges"]
         if not seen["n_moved"]:
             return edges.select("high", "low")
     raise NotConvergedError(f"clusters were still merging after {max_passes} passes")

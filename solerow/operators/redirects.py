@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col
 from solerow.operators.skew import HotKeys
 from solerow.operators.survivors import keep_latest
-from solerow.sources.workspace import materialize_and_count, materialize_and_measure
+from solerow.sources.workspace import Passes
 from solerow.validation import require_comparable
 
 MAX_BROADCAST_POINTERS = 250_000
@@ -29,21 +29,24 @@ def resolve_redirects(
     """
     require_comparable(merges, ids=[from_col, to_col], order_by=order_by)
     redirects = keep_latest(merges.where(col(from_col) != col(to_col)), [from_col], order_by)
-    pointers, n_pointers = materialize_and_count(
+    passes = Passes()
+    pointers, seen = passes.store(
         redirects.select(
             col(from_col).alias("retired_id"),
             col(to_col).alias("target"),
             F.lit(1).cast("long").alias("n_hops"),
             F.lit(False).alias("settled"),
-        )
+        ),
+        n_pointers=F.count("*"),
     )
+    n_pointers = seen["n_pointers"]
     settled, n_open, n_open_before = F.col("settled"), n_pointers, None
     while n_open and n_open != n_open_before:
         if n_pointers <= MAX_BROADCAST_POINTERS:
             jumped = _jump_by_broadcast(pointers)
         else:
             jumped = _jump_by_shuffle(pointers, n_open)
-        pointers, seen = materialize_and_measure(jumped, n_open=F.count_if(~settled))
+        pointers, seen = passes.store(jumped, n_open=F.count_if(~settled))
         n_open_before, n_open = n_open, seen["n_open"]
     return pointers.select(
         "retired_id",

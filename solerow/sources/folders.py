@@ -7,21 +7,25 @@ must for Structured Streaming checkpoints. Each destination has one writer at a
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cached_property
 from os import PathLike
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from solerow.errors import DestinationError
 from solerow.functions.columns import col, cols
 
 Location = str | PathLike
 
+SCHEMA_NOTE = "_schema.json"
+
 
 class Folder:
     """A path or URI, together with the session whose file system settings apply to it."""
@@ -100,12 +104,56 @@ class Folder:
         with closing(self._file_system.open((self / name)._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def glob(self, pattern: str) -> list[Folder]:
+        """The files and folders below this one that match a Hadoop glob pattern."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [Folder(self.spark, match.getPath().toString()) for match in matches]
+
+    def depth(self) -> int:
+        """The number of levels of entries below the folder."""
+        depth = 0
+        while self._file_system.globStatus((self / "/".join("*" * (depth + 1)))._hadoop_path):
+            depth += 1
+        return depth
+
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The Parquet table at this path, in the order and types of ``schema`` if one is given."""
+        """The Parquet table at this path, with ``schema`` or else the one it was published with.
+
+        Without either, partition columns are text. Guessing their types from folder names would
+        make ``007`` and ``7`` one key.
+        """
+        if schema is None and (self / SCHEMA_NOTE).exists():
+            schema = StructType.fromJson(json.loads(self.read_note(SCHEMA_NOTE)))
         if schema is None:
-            return self.spark.read.parquet(self.path)
+            guessed, untyped = self.spark.read.parquet(self.path), self.untyped_columns()
+            if not untyped:
+                return guessed
+            texts = {name: StructField(name, StringType()) for name in untyped}
+            schema = StructType([texts.get(field.name, field) for field in guessed.schema])
         return read_folders(self.spark, [self], schema)
 
+    def untyped_columns(self) -> list[str]:
+        """The partition columns of a table that was written without its schema."""
+        if (self / SCHEMA_NOTE).exists():
+            return []
+        for entry in self._file_system.globStatus((self / "*=*")._hadoop_path) or []:
+            if entry.isDirectory():
+                name = entry.getPath().getName()
+                return [unquote(name.partition("=")[0]), *(self / name).untyped_columns()]
+        return []
+
+
+class ScratchFolder(Folder):
+    """A new folder that readers of its parent skip. The library removes no other kind."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, parent / f"_scratch-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._file_system.delete(self._hadoop_path, True)
+
 
 def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType) -> DataFrame:
     """The rows of any number of Parquet folders, including none."""
@@ -117,19 +165,15 @@ def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructT
 
 @contextmanager
 def scratch_folder(parent: Folder, keep_on_error: bool = False) -> Iterator[Folder]:
-    """A new folder that readers of ``parent`` skip, removed again on exit.
-
-    This is the only place where the library removes anything.
-    """
-    scratch = parent / f"_scratch-{uuid.uuid4().hex}"
-    scratch.create()
+    """A ``ScratchFolder`` that is removed again on exit."""
+    scratch = ScratchFolder(parent)
     keep = keep_on_error
     try:
         yield scratch
         keep = False
     finally:
         if not keep:
-            scratch._file_system.delete(scratch._hadoop_path, True)
+            scratch.remove()
 
 
 @contextmanager
@@ -153,12 +197,16 @@ def write_parquet(df: DataFrame, folder: Folder, partition_by: Sequence[str] = (
     """Write a new Parquet table, optionally in one subfolder per value of ``partition_by``.
 
     Rebalancing gathers each small subfolder into one file and splits a huge one among many tasks.
+    Folder names keep neither their columns' types nor their places, so the schema is stored too.
     """
-    if partition_by:
-        texts = [name for name in partition_by if isinstance(df.schema[name].dataType, StringType)]
-        df = df.withColumns({name: _refuse_empty(name) for name in texts})
-        df = df.hint("rebalance", *cols(partition_by))
-    df.write.parquet(folder.path, partitionBy=list(partition_by))
+    if not partition_by:
+        df.write.parquet(folder.path)
+        return
+    texts = [name for name in partition_by if isinstance(df.schema[name].dataType, StringType)]
+    rows = df.withColumns({name: _refuse_empty(name) for name in texts})
+    rows = rows.hint("rebalance", *cols(partition_by))
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    folder.write_note(SCHEMA_NOTE, df.schema.json())
 
 
 def publish(df: DataFrame, destination: Location, partition_by: Sequence[str] = ()) -> DataFrame:

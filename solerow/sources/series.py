@@ -63,11 +63,16 @@ class FolderSeries:
 
     def read_numbered(self, schema: StructType, numbers: Sequence[int]) -> DataFrame:
         """The rows under the given numbers, each with its number in the column ``NUMBER``."""
-        rows = read_folders(self.root.spark, [self[number] for number in numbers], schema)
-        if not numbers:
+        folders = [folder for number in numbers for folder in self.data_folders(number)]
+        rows = read_folders(self.root.spark, folders, schema)
+        if not folders:
             return rows.withColumn(NUMBER, F.lit(None).cast("long"))
-        number = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
-        return rows.withColumn(NUMBER, number.cast("long"))
+        after_label = F.substring_index("_metadata.file_path", f"/{self.label}=", -1)
+        return rows.withColumn(NUMBER, F.substring_index(after_label, "/", 1).cast("long"))
+
+    def data_folders(self, number: int) -> list[Folder]:
+        """The folders that hold the Parquet files of a number."""
+        return [self[number]]
 
     def read_latest(self, schema: StructType, before: int | None = None) -> DataFrame:
         """The rows under the greatest number (below ``before``); none if there is no such one."""

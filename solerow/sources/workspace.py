@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from solerow.sources.folders import Folder, write_parquet
+from solerow.sources.folders import Folder, ScratchFolder, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_to_release: ContextVar[list[ScratchFolder]] = ContextVar("tables to release")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach.
@@ -31,23 +36,52 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Remove the tables that are materialized within the block when it ends.
+
+    Put it around work that publishes its result; a DataFrame built inside cannot be read later.
+    """
+    tables = []
+    token = _to_release.set(tables)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for table in tables:
+            table.remove()
+
+
+class Passes:
+    """The successive tables of a loop, of which only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._newest: ScratchFolder | None = None
+
+    def store(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """``materialize_and_measure``, and then remove the table stored before."""
+        scratch, observation = ScratchFolder(shared_folder(df.sparkSession)), Observation()
+        _to_release.get([]).append(scratch)
+        named = [measure.alias(name) for name, measure in measures.items()]
+        write_parquet(df.observe(observation, *named) if named else df, scratch / "table")
+        if self._newest:
+            self._newest.remove()
+        self._newest = scratch
+        return (scratch / "table").read(df.schema), observation.get if named else {}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, by writing it to the shared folder.
 
     Unlike ``DataFrame.checkpoint``, a written table can be read column by column and has a known
     size, where the size estimate of a checkpointed join grows with every pass of a loop.
     """
-    folder = work_folder(df.sparkSession, "intermediate")
-    write_parquet(df, folder)
-    return folder.read(df.schema)
+    return materialize_and_measure(df)[0]
 
 
 def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of some aggregates over the rows at no further pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(df.observe(observation, *named))
-    return stored, observation.get
+    return Passes().store(df, **measures)
 
 
 def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:

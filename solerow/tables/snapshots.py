@@ -1,10 +1,16 @@
-"""Query, compact, update and trim plain Parquet folders of versioned rows."""
+"""Query, compact, update and trim plain Parquet folders of versioned rows.
+
+Tables that this library partitioned carry their schema. For a folder that something else
+partitioned, pass ``schema``; without it the partition columns are read as text.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from solerow.errors import SchemaError
 from solerow.functions.columns import cols
 from solerow.layouts import ChangeLog
 from solerow.operators.history import trim_history
@@ -14,14 +20,20 @@ from solerow.tables.verification import require_same_rows
 
 
 def current_view(
-    spark: SparkSession, path: Location, name: str, keys: Sequence[str], order_by: Sequence[str]
+    spark: SparkSession,
+    path: Location,
+    name: str,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Expose the latest row of each key in a log folder as the SQL view ``name``.
 
     Nothing is rewritten. Filters on the keys reach the scan; other filters apply to the latest
     rows and cannot bring back an older one. Call it again to see files appended since.
     """
-    keep_latest(Folder(spark, path).read(), keys, order_by).createOrReplaceTempView(name)
+    rows = read_versions(Folder(spark, path), schema, order_by)
+    keep_latest(rows, keys, order_by).createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -32,6 +44,7 @@ def compact(
     keys: Sequence[str],
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Write the latest row of each key in ``src``, tombstones included, as the snapshot ``dst``.
 
@@ -39,7 +52,7 @@ def compact(
     """
     source, destination = Folder(spark, src), Folder(spark, dst)
     with staged(destination, sources=[source]) as draft:
-        latest = keep_latest(source.read(), keys, order_by)
+        latest = keep_latest(read_versions(source, schema, order_by), keys, order_by)
         write_parquet(latest, draft, partition_by)
     return destination.read(latest.schema)
 
@@ -51,6 +64,7 @@ def upsert_snapshot(
     keys: Sequence[str],
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Merge ``changes`` into the snapshot ``src`` and write the outcome as the snapshot ``dst``.
 
@@ -60,13 +74,18 @@ def upsert_snapshot(
     spark = changes.sparkSession
     source, destination = Folder(spark, src), Folder(spark, dst)
     with staged(destination, sources=[source]) as draft:
-        merged = upsert_latest(source.read(), changes, keys, order_by)
+        merged = upsert_latest(read_versions(source, schema, order_by), changes, keys, order_by)
         write_parquet(merged, draft, partition_by)
     return destination.read(merged.schema)
 
 
 def trim_log(
-    spark: SparkSession, src: Location, dst: Location, log: ChangeLog, cutoff: datetime
+    spark: SparkSession,
+    src: Location,
+    dst: Location,
+    log: ChangeLog,
+    cutoff: datetime,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Write the log ``src`` without its history before ``cutoff`` as the new log ``dst``.
 
@@ -74,13 +93,20 @@ def trim_log(
     """
     source, destination = Folder(spark, src), Folder(spark, dst)
     with staged(destination, sources=[source]) as draft:
-        rows = source.read()
+        rows = read_versions(source, schema, log.order_by)
         write_parquet(trim_history(rows, log, cutoff), draft)
         before, after = _live_changes(rows, log), _live_changes(draft.read(rows.schema), log)
         require_same_rows(before, after, "trimming changed the live records")
     return destination.read(rows.schema)
 
 
+def read_versions(source: Folder, schema: StructType | None, order_by: Sequence[str]) -> DataFrame:
+    """``Folder.read``, but refuse to order by a column of unknown type: as text, 10 precedes 9."""
+    if schema is None and (untyped := [n for n in source.untyped_columns() if n in order_by]):
+        raise SchemaError(f"pass a schema: {source} does not store the types of {untyped}")
+    return source.read(schema)
+
+
 def _live_changes(rows: DataFrame, log: ChangeLog) -> DataFrame:
     """Which change each live record stands at. That identifies its row, so no payload is read."""
     live = keep_latest_live(rows, log.keys, log.order_by, log.deleted)

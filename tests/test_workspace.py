@@ -4,8 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from solerow.operators.clusters import connect
 from solerow.sources.folders import Folder
-from solerow.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from solerow.sources.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    releasing_intermediates,
+    shared_folder,
+)
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -27,3 +33,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(shared_folder(spark).contains(Folder(spark, file)) for file in files)
+
+
+def test_only_the_tables_made_within_a_block_are_released(spark):
+    kept = materialize(spark.range(10))
+    before = shared_folder(spark).names()
+    with releasing_intermediates():
+        assert materialize(kept).count() == 10
+    assert shared_folder(spark).names() == before and kept.count() == 10
+
+
+def test_a_loop_leaves_only_its_last_pass(spark):
+    before = shared_folder(spark).names()
+    assert connect(spark.range(40).selectExpr("id + 1 AS high", "id AS low")).count() == 40
+    assert len(shared_folder(spark).names()) == len(before) + 1
