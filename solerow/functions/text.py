@@ -12,7 +12,7 @@ def unless_blank(text: Column) -> Column:
 
 
 def text_key(text: Column) -> Column:
-    """The text without outer spaces, in Unicode NFC and lower case; null if nothing is left.
+    """The text without outer spaces, in Unicode NFC and lower case in any locale; null if empty.
 
     Plain ASCII, which is nearly every email address or code, is mapped directly. The rest goes
     through the Unicode library that ships with Spark, so no row leaves the JVM.
@@ -21,9 +21,8 @@ def text_key(text: Column) -> Column:
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), trimmed, F.lit(False)
     )
-    lowered = F.java_method(
-        F.lit("com.ibm.icu.lang.UCharacter"), F.lit("toLowerCase"), _ascii_lower(composed)
-    )
+    # Under a named collation, lower-casing follows that collation and not the JVM's locale.
+    lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY").cast("string")
     beyond_ascii = F.octet_length(trimmed) > F.length(trimmed)
     return F.when(beyond_ascii, lowered).when(trimmed != "", _ascii_lower(trimmed))
 

@@ -116,3 +116,17 @@ def test_line_schemas_are_checked():
         LineSchema({"a": "DOUBLE"})
     with pytest.raises(SchemaError):
         LineSchema({"a": "STRING"}, required=["b"])
+
+
+@pytest.mark.parametrize("language", ["en", "tr", "lt"])
+def test_text_keys_do_not_depend_on_the_locale(spark, table, language):
+    locales = getattr(spark._jvm, "java.util.Locale")
+    before = locales.getDefault()
+    locales.setDefault(locales(language))
+    try:
+        texts = table([("İx",), ("Ix",), ("ÉI",), ("Ì",)], "text STRING")
+        keys = texts.select(text_key(F.col("text")).alias("key"))
+        assert [row.key for row in keys.collect()] == ["i\u0307x", "ix", "éi", "ì"]
+        assert keys.dtypes == [("key", "string")]
+    finally:
+        locales.setDefault(before)
