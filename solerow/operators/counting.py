@@ -1,6 +1,7 @@
 """Reports in which every event or user counts exactly once."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,13 +80,34 @@ def distinct_cube(
 
     ``counted`` maps each result column to the column whose values it counts. ``grouping_id`` has a
     bit set for each dimension that a row sums over, the first dimension being the highest bit.
+
+    Each value is shuffled once, with the set of cells it occurs in, which is no larger than the
+    result. Every subtotal that it counts for is derived from that set.
     """
     require_comparable(df, dimensions=dimensions, counted=list(counted.values()))
-    counts = [
-        (F.count_distinct(col(source)) + F.bool_or(col(source).isNull()).cast("long")).alias(name)
+    bits = {name: 1 << place for place, name in enumerate(reversed(dimensions))}
+
+    def with_subtotals(cell: Column) -> Column:
+        def summed_over(mask: int) -> Column:
+            kept = [F.when(F.lit(not mask & bits[n]), cell[n]).alias(n) for n in dimensions]
+            return F.struct(*kept, F.lit(mask).cast("long").alias("grouping_id"))
+
+        return F.array(*map(summed_over, range(2 ** len(dimensions))))
+
+    def each_once(ordered: Column) -> Column:
+        return F.filter(ordered, lambda cell, at: ~cell.eqNullSafe(F.get(ordered, at - 1)))
+
+    # On structs, array_distinct would compare all pairs.
+    all_cells = F.sort_array(F.flatten(F.transform("__cells", with_subtotals)))
+    cells = F.flatten(F.transform(F.array(all_cells), each_once))
+    votes = [
+        df.groupBy(col(source))
+        .agg(F.collect_set(pack(dimensions)).alias("__cells"))
+        .select(F.inline(cells), F.lit(name).alias("__counted"))
         for name, source in counted.items()
     ]
-    return df.cube(*cols(dimensions)).agg(F.grouping_id().alias("grouping_id"), *counts)
+    counts = [F.count_if(F.col("__counted") == name).alias(name) for name in counted]
+    return reduce(DataFrame.union, votes).groupBy(*cols(dimensions), "grouping_id").agg(*counts)
 
 
 def distinct_over_time(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from solerow.functions.columns import cols
 from solerow.sources.literals import small_table
+from solerow.sources.workspace import materialize
 from solerow.validation import require_comparable
 
 MAX_COLUMNS = 12
@@ -35,8 +36,9 @@ def discover_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.99
     next_up = {subset for subset in undecided if len(subset) >= len(columns) - 1}
     counts: dict[ColumnSet, int] = {}
     qualified: set[ColumnSet] = set()
+    rows = materialize(df.select(*cols(columns)).distinct())
     while next_up:
-        counts |= _count_subsets(df, columns, next_up)
+        counts |= _count_subsets(rows, columns, next_up)
         for subset in next_up:
             if counts[subset] >= max(1, share * counts[everything]):
                 qualified.add(subset)

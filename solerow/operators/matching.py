@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols, pack, position, unpack, without
@@ -41,31 +41,38 @@ def dedup_json_payloads(
 
     Adds ``n_rows`` and ``n_spellings``, the group's number of distinct texts. Parsing costs more
     than all the rest, so only keys with several texts are parsed, and each of their texts once.
+    Ordinary keys are finished in one shuffle; only hot keys are aggregated in two.
     """
     require_comparable(df, keys=keys, json_col=[json_col], order_by=order_by)
-    others = without(df.columns, [*keys, json_col])
-    spellings = (
-        HotKeys.find(df, keys)
-        .attach(df, "__key_rows", F.count("*"), spread_by=order_by)
-        .groupBy(*cols(keys), col(json_col))
-        .agg(
-            F.min_by(pack(others), position(order_by)).alias("__row"),
-            F.count("*").alias("__n"),
-            (F.count("*") < F.max("__key_rows")).alias("__has_rivals"),
+    others, n_rows = without(df.columns, [*keys, json_col]), F.count("*")
+
+    def first_of_each_content(rows: DataFrame, has_rivals: Column) -> DataFrame:
+        spellings = (
+            rows.groupBy(*cols(keys), col(json_col))
+            .agg(
+                F.min_by(pack(others), position(order_by)).alias("__row"),
+                n_rows.alias("__n"),
+                has_rivals.alias("__has_rivals"),
+            )
+            .select(*cols(keys), col(json_col), *unpack("__row", others), "__n", "__has_rivals")
         )
-        .select(*cols(keys), col(json_col), *unpack("__row", others), "__n", "__has_rivals")
-    )
-    content = F.when(F.col("__has_rivals"), canonical_json(col(json_col)))
-    return (
-        spellings.groupBy(*cols(keys), content)
-        .agg(
-            F.min_by(pack([json_col, *others]), position(order_by)).alias("__row"),
-            F.sum("__n").alias("n_rows"),
-            F.count("*").alias("n_spellings"),
+        content = F.when(F.col("__has_rivals"), canonical_json(col(json_col)))
+        return (
+            spellings.groupBy(*cols(keys), content)
+            .agg(
+                F.min_by(pack([json_col, *others]), position(order_by)).alias("__row"),
+                F.sum("__n").alias("n_rows"),
+                n_rows.alias("n_spellings"),
+            )
+            .select(*cols(keys), "__row.*", "n_rows", "n_spellings")
+            .select(*cols(df.columns), "n_rows", "n_spellings")
         )
-        .select(*cols(keys), "__row.*", "n_rows", "n_spellings")
-        .select(*cols(df.columns), "n_rows", "n_spellings")
-    )
+
+    hot = HotKeys.find(df, keys)
+    of_key = n_rows.over(Window.partitionBy(*cols(keys)))
+    ordinary = df.where(~hot.is_hot).withColumn("__key_rows", of_key)
+    firsts = first_of_each_content(ordinary, n_rows < F.max("__key_rows"))
+    return firsts.union(first_of_each_content(df.where(hot.is_hot), F.lit(True))) if hot else firsts
 
 
 def dedup_unordered_pairs(
