@@ -4,6 +4,11 @@
 That is too lenient for deciding whether two payloads are the same or a line may be loaded.
 """
 
+import json
+import re
+from collections.abc import Collection
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +22,15 @@ _STRING = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|{_CODE_POINT}|{_SURROGATE_PAIR}
 _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
 _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}\z"
 _NO_LONE_SURROGATE = rf"\A(?:[^\\]++|\\[^u]|{_CODE_POINT}|{_SURROGATE_PAIR})*+\z"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_TOKEN = rf"{_SPACE}({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}:,]){_SPACE}"
+
+# The kinds of token that may follow each kind, by the container that is open after it.
+_VALUE = {"{", "[", "scalar"}
+_VALUE_ENDS = ("}", "]", "scalar")
+_AFTER_IN_LIST = {"[": _VALUE | {"]"}, ",": _VALUE} | dict.fromkeys(_VALUE_ENDS, {",", "]"})
+_AFTER_IN_OBJECT = {"{": {"name", "}"}, ",": {"name"}, "name": {":"}, ":": _VALUE}
+_AFTER_IN_OBJECT |= dict.fromkeys(_VALUE_ENDS, {",", "}"})
 
 
 def canonical_json(text: Column) -> Column:
@@ -25,8 +39,8 @@ def canonical_json(text: Column) -> Column:
     An object with only string or null members and no name twice is rewritten with sorted names,
     decoded escapes and no white space. Any other text stays as it is.
     """
-    rewritten = F.when(text.rlike(_FLAT_OBJECT), F.to_json(F.try_parse_json(text)))
-    return F.coalesce(rewritten, text)
+    rewritten = F.coalesce(F.to_json(F.try_parse_json(text)), _sorted_members(text))
+    return F.coalesce(F.when(text.rlike(_FLAT_OBJECT), rewritten), text)
 
 
 def strict_object(text: Column) -> Column:
@@ -44,3 +58,56 @@ def strict_object(text: Column) -> Column:
     )
     members = F.try_variant_get(F.get(whole, 0), "$[0]", "map<string,variant>")
     return F.when(text.rlike(_NO_LONE_SURROGATE), members)
+
+
+def chosen_members(text: Column, names: Collection[str]) -> Column:
+    """A strict JSON object cut down to the named members, or null for any other text.
+
+    Spark's parser gives up on deep nesting, long numbers and long names. This one has no limits,
+    but runs in Python, so pass it only what that one rejected. A chosen member that holds a list
+    or an object gets an empty list. As a closure it runs without the library installed.
+    """
+    next_token, chosen = re.compile(_TOKEN).match, set(names)
+
+    def cut_down(line: str) -> str | None:
+        # Each open container is the set of its names so far, or None for a list.
+        members, containers, expected, at, name = [], [], {"{"}, 0, None
+        while token := next_token(line, at):
+            at, word = token.end(), token[1]
+            kind = word if word in "[]{}:," else "name" if "name" in expected else "scalar"
+            if kind not in expected or kind == "name" and word[0] != '"':
+                return None
+            if kind in ("{", "[", "scalar") and len(containers) == 1 and name in chosen:
+                members.append(f"{json.dumps(name)}:{word if kind == 'scalar' else '[]'}")
+            if kind == "name":
+                name = json.loads(word)
+                if name in containers[-1]:
+                    return None
+                containers[-1].add(name)
+            elif kind in ("{", "["):
+                containers.append(set() if kind == "{" else None)
+            elif kind in ("}", "]"):
+                containers.pop()
+            if not containers:
+                return f"{{{','.join(members)}}}" if at == len(line) else None
+            expected = (_AFTER_IN_LIST if containers[-1] is None else _AFTER_IN_OBJECT)[kind]
+        return None
+
+    def cut_down_all(lines: pa.Array) -> pa.Array:
+        return pa.array([cut_down(line or "") for line in lines.to_pylist()], pa.string())
+
+    return F.arrow_udf(cut_down_all, "string")(text)
+
+
+def _sorted_members(flat_object: Column) -> Column:
+    """Rewrite an object whose names are too long for the parser, by parsing them as values."""
+    tokens = F.array_join(F.regexp_extract_all(flat_object, F.lit(f"{_STRING}|null"), 0), ",")
+    decoded = F.from_json(F.concat(F.lit("["), tokens, F.lit("]")), "array<string>")
+
+    def rewrite(items: Column) -> Column:
+        names = F.filter(items, lambda _, place: place % 2 == 0)
+        values = F.filter(items, lambda _, place: place % 2 == 1)
+        members = F.map_from_entries(F.sort_array(F.arrays_zip(names, values)))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), F.to_json(members))
+
+    return F.transform(F.array(decoded), rewrite)[0]

@@ -1,6 +1,8 @@
 """Jobs on record changes that start from a folder or a view instead of the catalog's tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from solerow.plans.roles import CHANGE_LINES
 from solerow.sources.folders import Location
@@ -20,11 +22,14 @@ def live_totals_by_status(spark: SparkSession, view: str) -> DataFrame:
 
 
 def ingest_change_files(
-    spark: SparkSession, landing: Location, folder: Location
+    spark: SparkSession,
+    landing: Location,
+    folder: Location,
+    upload_name: Callable[[Column], Column] | None = None,
 ) -> IngestJsonLines:
     """Ingest the files of record changes that are new in ``landing``, and return the job."""
     job = IngestJsonLines(
-        spark, landing, folder, CHANGE_LINES, keys=["record_key"], order_by=["ver", "change_id"]
+        spark, landing, folder, CHANGE_LINES, ["record_key"], ["ver", "change_id"], upload_name
     )
     job.run()
     return job

@@ -1,6 +1,5 @@
 """Streaming jobs, run over the stored tables in several micro-batches with restarts between."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from solerow.functions.columns import total
 from solerow.functions.times import hour_start
 from solerow.operators.signed import net_versions
 from solerow.operators.sketches import estimated_keys
-from solerow.operators.skew import HotKeys
 from solerow.plans.roles import DELIVERIES, RECORD_FIELDS, RECORDS, SESSIONS
 from solerow.sources.catalog import read_table
 from solerow.sources.folders import Location
@@ -20,6 +18,7 @@ from solerow.streaming.arrivals import FirstArrivals, RepeatMonitor
 from solerow.streaming.bounded import ExpiringDedup, WatermarkDedup
 from solerow.streaming.changes import LiveTotals, RealChanges, UpsertTable
 from solerow.streaming.job import AppendRows, EmitUpdates, MaintainReport, StreamJob
+from solerow.streaming.operators import DEFAULT_SALTS
 from solerow.streaming.replay import replay
 
 WATERMARK_DELAY = timedelta(minutes=10)
@@ -28,11 +27,12 @@ STORM_PERCENT = 30
 SAME_EVENT = ["event_uid", "event_ts", "event_type", "amount"]
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession, data_dir: str, folder: Location | None = None, salts: int = DEFAULT_SALTS
+) -> DataFrame:
     """Turn the at-least-once feed into one in which each event appears once, ever."""
     folder = folder or work_folder(spark, "unique-events")
     deliveries = read_table(spark, data_dir, "deliveries")
-    salts = _salts_for(deliveries, DELIVERIES.keys)
 
     def job(stream: DataFrame) -> StreamJob:
         events = operators.stream_dedup(stream, DELIVERIES.keys, salts)
@@ -42,12 +42,11 @@ def stream_dedup(spark: SparkSession, data_dir: str, folder: Location | None = N
 
 
 def stream_dedup_within_delay(
-    spark: SparkSession, data_dir: str, folder: Location | None = None
+    spark: SparkSession, data_dir: str, folder: Location | None = None, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """Suppress redeliveries within ten minutes of event time, dropping and counting late rows."""
     folder = folder or work_folder(spark, "timely-events")
     deliveries = read_table(spark, data_dir, "deliveries")
-    salts = _salts_for(deliveries, DELIVERIES.keys)
 
     def job(stream: DataFrame) -> StreamJob:
         return WatermarkDedup(stream, folder, DELIVERIES, "event_ts", WATERMARK_DELAY, salts)
@@ -97,12 +96,11 @@ def stream_repeat_monitor(
 
 
 def stream_hourly_totals(
-    spark: SparkSession, data_dir: str, folder: Location | None = None
+    spark: SparkSession, data_dir: str, folder: Location | None = None, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """Keep hourly counts and amounts in which identical redeliveries count once."""
     folder = folder or work_folder(spark, "hourly-totals")
     deliveries = read_table(spark, data_dir, "deliveries").select("received_ts", *SAME_EVENT)
-    salts = _salts_for(deliveries, SAME_EVENT)
 
     def job(stream: DataFrame) -> StreamJob:
         timed = stream.select(*SAME_EVENT).where(F.col("event_ts").isNotNull())
@@ -188,12 +186,11 @@ def stream_live_totals(
 
 
 def stream_collapse_signed_rows(
-    spark: SparkSession, data_dir: str, folder: Location | None = None
+    spark: SparkSession, data_dir: str, folder: Location | None = None, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """Emit each session version's net as states and cancels arrive; return the unbalanced ones."""
     folder = folder or work_folder(spark, "session-nets")
     sessions = read_table(spark, data_dir, "session_states")
-    salts = _salts_for(sessions, [SESSIONS.entry_id])
 
     def job(stream: DataFrame) -> StreamJob:
         entries = operators.stream_dedup(stream.where(SESSIONS.is_signed), ["entry_id"], salts)
@@ -204,20 +201,14 @@ def stream_collapse_signed_rows(
 
 
 def stream_merge_feeds(
-    spark: SparkSession, data_dir: str, folder: Location | None = None
+    spark: SparkSession, data_dir: str, folder: Location | None = None, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """Merge the snapshot, as a backfill, and the live log into one stream of distinct rows."""
     folder = folder or work_folder(spark, "merged-feeds")
     feeds = [read_table(spark, data_dir, name) for name in ("record_snapshot", "record_log")]
-    salts = _salts_for(feeds[0].unionByName(feeds[1]), [RECORDS.change_id])
 
     def job(backfill: DataFrame, live: DataFrame) -> StreamJob:
         merged = operators.stream_union_distinct(backfill, live, salts=salts)
         return AppendRows(merged, folder)
 
     return replay(job, feeds, RECORDS.logged_at, folder)
-
-
-def _salts_for(history: DataFrame, keys: Sequence[str]) -> int:
-    """As many salts as the hottest key of the feed's history needs; 1 if it has none."""
-    return HotKeys.find(history, keys).max_slices

@@ -1,5 +1,6 @@
 """Check lines of JSON against a declared schema, coercing nothing."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 
 from solerow.errors import SchemaError
 from solerow.functions.columns import col
-from solerow.functions.json_text import strict_object
-from solerow.sources.folders import Location
+from solerow.functions.json_text import chosen_members, strict_object
+from solerow.sources.folders import Folder, Location
 
 BLANK = "blank"
 MEMBER_TYPES = ("BIGINT", "STRING", "BOOLEAN")
+# By default a file stream skips files that look a week older than the newest one it has seen.
+UNLIMITED_FILE_AGE = "36500d"
+
+_URI_START = "^[^:/]+:(//[^/]*)?"
 
 
 @dataclass(frozen=True)
@@ -55,16 +60,37 @@ def check_lines(lines: DataFrame, schema: LineSchema) -> DataFrame:
         *[F.when(col(name).isNull(), f"{name} is missing") for name in schema.required],
     )
     # A generator is not inlined into later filters, so each line is parsed once.
-    parsed = lines.withColumn("__members", F.explode(F.array(strict_object(F.col("raw_line")))))
-    return parsed.withColumns(values).withColumn("problem", problem).drop("__members")
+    line, quick, thorough = F.col("raw_line"), F.col("__quick"), strict_object(F.col("__known"))
+    parsed = (
+        lines.withColumn("__quick", F.explode(F.array(strict_object(line))))
+        .withColumn("__known", chosen_members(F.when(quick.isNull(), line), schema.members))
+        .withColumn("__members", F.explode(F.array(F.coalesce(quick, thorough))))
+    )
+    checked = parsed.withColumns(values).withColumn("problem", problem)
+    return checked.drop("__quick", "__known", "__members")
 
 
 def stream_lines(spark: SparkSession, folder: Location) -> DataFrame:
-    """The lines of all files that are or will be below ``folder``: ``file_name``, ``raw_line``."""
-    files = spark.readStream.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line")
-    )
+    """The lines of all files that are or will be below ``folder``, however old they look.
+
+    Returns ``raw_line`` and ``file_name``, the file's path within the folder. Spark cannot read
+    the ``hidden_entries``.
+    """
+    root = Folder(spark, folder)
+    reader = spark.readStream.option("maxFileAge", UNLIMITED_FILE_AGE)
+    files = reader.text(root.path, lineSep="\n", recursiveFileLookup=True)
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path, root_path = F.regexp_replace(uri, _URI_START, ""), re.sub(_URI_START, "", root.uri)
+    name = F.substr(path, F.lit(len(root_path) + 2))
+    return files.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+
+
+def hidden_entries(folder: Folder) -> list[str]:
+    """The paths within a folder whose names start with ``_`` or ``.``, but for writers' markers."""
+    patterns = ["*/" * level + "[_.]*" for level in range(folder.depth())]
+    found = [entry for pattern in patterns for entry in folder.glob(pattern)]
+    names = [entry.uri.removeprefix(f"{folder.uri}/") for entry in found]
+    return [name for name in names if not name.endswith(("_SUCCESS", ".crc"))]
 
 
 def _has_other_type(value: Column, kind: str) -> Column:

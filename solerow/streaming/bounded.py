@@ -2,22 +2,28 @@
 
 import json
 import logging
-from datetime import timedelta
+import threading
+from datetime import datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from solerow.functions.columns import col, cols
+from solerow.functions.columns import col, cols, unique
 from solerow.layouts import Feed
+from solerow.operators.skew import HotKeys
+from solerow.operators.survivors import keep_first
 from solerow.operators.throttle import throttle
-from solerow.sources.folders import Location
+from solerow.sources.folders import Folder, Location
 from solerow.sources.literals import small_table
 from solerow.sources.series import FolderSeries
-from solerow.streaming.job import AppendRows, MicroBatchJob
+from solerow.streaming.job import AppendRows, MicroBatchJob, StreamJob
 from solerow.streaming.operators import DEFAULT_SALTS, stream_dedup_within
+from solerow.tables.keyed import KeyedSeries, TouchedKeys
 from solerow.validation import require_comparable
 
+_NEWEST_NOTE = "_newest_arrival"
 _LATE_SCHEMA = "batch BIGINT, n_late BIGINT"
 
 logger = logging.getLogger(__name__)
@@ -48,6 +54,7 @@ class WatermarkDedup(AppendRows):
         )
         super().__init__(routed, folder, partition_by=["route"])
         self.late = FolderSeries(self.spark, self.folder / "late")
+        self._recording = threading.Lock()
 
     def result(self) -> DataFrame:
         """The emitted rows."""
@@ -57,55 +64,113 @@ class WatermarkDedup(AppendRows):
         """The rows with an unusable event time."""
         return self._routed_to("quarantine")
 
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        query = super().start(state_partitions, **trigger)
+        self.spark.streams.addListener(_ProgressRecorder(self, query))
+        self.record_progress(query)
+        return query
+
     def late_report(self) -> DataFrame:
-        """For each micro-batch that ``run`` saw finish, ``n_late``: the rows dropped as late."""
+        """For each finished micro-batch, ``n_late``: the rows dropped as late."""
         if not self.late.numbers():
             return small_table(self.spark, [], _LATE_SCHEMA)
         return self.spark.read.json(self.late.root.path, _LATE_SCHEMA).select("batch", "n_late")
 
     def record_progress(self, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
-            if progress.numInputRows and progress.batchId not in self.late:
-                n_late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
-                logger.info("micro-batch %d dropped %d rows as late", progress.batchId, n_late)
-                with self.late.stage(progress.batchId) as draft:
-                    draft.write_note("late.json", json.dumps({"n_late": n_late}))
+        with self._recording:
+            for progress in query.recentProgress:
+                if progress.numInputRows and progress.batchId not in self.late:
+                    n_late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+                    logger.info("micro-batch %d dropped %d rows as late", progress.batchId, n_late)
+                    with self.late.stage(progress.batchId) as draft:
+                        draft.write_note("late.json", json.dumps({"n_late": n_late}))
 
     def _routed_to(self, route: str) -> DataFrame:
         return super().result().where(F.col("route") == route).drop("route")
 
 
+class _ProgressRecorder(StreamingQueryListener):
+    """Lets a job record each micro-batch of one run of its query."""
+
+    def __init__(self, job: StreamJob, query: StreamingQuery):
+        self.job, self.query = job, query
+
+    def onQueryStarted(self, event) -> None:
+        """The query is running already when the listener is added."""
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) == self.query.runId:
+            self.job.record_progress(self.query)
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.query.runId:
+            self.job.spark.streams.removeListener(self)
+
+
 class ExpiringDedup(MicroBatchJob):
     """Emit a key again only once ``memory`` of arrival time has passed since it was last emitted.
 
     Event times play no part, so no row is lost as late. Micro-batches must follow arrival order;
-    where they end does not matter. The table ``remembered`` holds the keys whose time is running.
+    where they end does not matter. Each appends the keys it emitted to ``remembered``, rewrites
+    nothing, and looks up only its own keys in the entries whose time is still running.
     """
 
     def __init__(self, stream: DataFrame, folder: Location, feed: Feed, memory: timedelta):
         feed.check(stream)
         super().__init__(stream, folder)
         self.feed, self.memory = feed, memory
+        self.entry = stream.select(*cols(unique(*feed.keys, *feed.arrival))).schema
         self.output = FolderSeries(self.spark, self.folder / "output")
-        self.remembered = FolderSeries(self.spark, self.folder / "remembered")
+        self.remembered = KeyedSeries(self.folder / "remembered", "batch", feed.keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        feed, received = self.feed, col(self.feed.received_at)
-        entry = batch.select(*cols([*feed.keys, *feed.arrival])).schema
-        remembered = self.remembered.read_latest(entry, before=batch_id)
+        received, delivery_id = col(self.feed.received_at), self.feed.delivery_id
+        n_rows, oldest, newest = batch.agg(F.count("*"), F.min(received), F.max(received)).first()
+        if not n_rows or batch_id in self.remembered:
+            return
+        due = self._due(batch.select(*cols(self.entry.names)), batch_id, n_rows, oldest)
+        # Within less than one memory no key can be emitted twice, so no chain has to be followed.
+        if newest - oldest < self.memory:
+            kept = keep_first(due, self.feed.keys, self.feed.arrival)
+        else:
+            kept = throttle(due, self.feed.keys, self.feed.received_at, delivery_id, self.memory)
+        emitted = batch.join(kept.select(col(delivery_id)), delivery_id, "left_semi")
+        self.output.write_once(batch_id, emitted.select(*cols(batch.columns)))
+        with self.remembered.stage(batch_id) as draft:
+            self.remembered.lay_out(self.output[batch_id].read(self.entry), draft)
+            draft.write_note(_NEWEST_NOTE, newest.isoformat())
 
-        # A remembered row comes first in its key, so the wait goes on from it.
-        rows = batch.unionByName(
-            remembered.withColumn("__remembered", F.lit(True)), allowMissingColumns=True
+    def result(self) -> DataFrame:
+        return self.output.read_all(self.stream.schema)
+
+    def superseded_folders(self) -> list[Folder]:
+        """The entries that no later micro-batch reads, for a retention job to expire."""
+        numbers = self.remembered.numbers()
+        running = self._running(numbers, self._newest_arrival(numbers[-1])) if numbers else []
+        return [self.remembered[number] for number in numbers[: len(numbers) - len(running)]]
+
+    def _due(self, arrivals: DataFrame, batch_id: int, n_rows: int, oldest: datetime) -> DataFrame:
+        """The arrivals that no row of an earlier micro-batch suppresses."""
+        keys, received = self.feed.keys, col(self.feed.received_at)
+        running = self._running(self.remembered.numbers(before=batch_id), oldest)
+        last_emitted = (
+            TouchedKeys(arrivals, keys)
+            .read(self.entry, (self.remembered, running))
+            .groupBy(*cols(keys))
+            .agg(F.max(received).alias("__emitted"))
+        )
+        return (
+            HotKeys.find(arrivals, keys, n_rows)
+            .lookup(arrivals, last_emitted, "left", [self.feed.delivery_id])
+            .where(F.coalesce(received - F.col("__emitted") >= F.lit(self.memory), F.lit(True)))
+            .drop("__emitted")
         )
-        kept = throttle(rows, feed.keys, feed.received_at, feed.delivery_id, self.memory)
-        fresh = kept.where(F.col("__remembered").isNull())
-        self.output.write_once(batch_id, fresh.select(*cols(batch.columns)))
 
-        now = batch.agg(F.max(received)).scalar()
-        running = remembered.unionByName(self.output[batch_id].read(entry))
-        unexpired = running.where(F.coalesce(received > now - F.lit(self.memory), F.lit(True)))
-        self.remembered.write_once(batch_id, unexpired.hint("rebalance"))
+    def _running(self, numbers: list[int], now: datetime) -> list[int]:
+        def is_running(number: int) -> bool:
+            return now - self._newest_arrival(number) < self.memory
 
-    def result(self) -> DataFrame:
-        return self.output.read_all(self.stream.schema)
+        return list(takewhile(is_running, reversed(numbers)))
+
+    def _newest_arrival(self, number: int) -> datetime:
+        return datetime.fromisoformat(self.remembered[number].read_note(_NEWEST_NOTE))

@@ -2,29 +2,28 @@
 
 Spark's built-in stateful operators reveal only the new state, and a Python state function would
 take all rows of a hot record in one call. These jobs keep their state in a table instead and
-handle each micro-batch with the batch operators, which split hot records. Looking up previous
-versions scans that table, so the jobs suit triggers of minutes rather than of milliseconds.
+handle each micro-batch with the batch operators, which split hot records. The table is laid out
+by the hash of the key, and a micro-batch reads only the ranges that it touches.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from solerow.functions.columns import col, cols, is_live, pack, total, unique, unpack
-from solerow.functions.hashing import key_hash, sort_friendly
+from solerow.functions.hashing import sort_friendly
 from solerow.layouts import ChangeLog
 from solerow.operators.history import accept_changes
 from solerow.operators.survivors import keep_latest, stored_and_incoming
-from solerow.sources.folders import Folder, Location
+from solerow.sources.folders import Location
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import MicroBatchJob
 from solerow.tables.appending import LogTable
+from solerow.tables.keyed import KeyedState
 from solerow.validation import require_comparable
 
 MIN_STATE_LOADS = 8
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 class UpsertTable(MicroBatchJob):
@@ -39,7 +38,9 @@ class UpsertTable(MicroBatchJob):
         log.check(stream)
         super().__init__(stream, folder)
         self.log = log
-        self.table = _log_table(self.folder / "table", stream.schema, log)
+        self.table = LogTable(
+            self.spark, self.folder / "table", stream.schema, log.keys, log.order_by
+        )
         self.table.create(snapshot)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,11 +65,11 @@ class RealChanges(MicroBatchJob):
         super().__init__(stream, folder)
         self.log, self.fields = log, fields
         self.output = FolderSeries(self.spark, self.folder / "output")
-        self.state = _log_table(self.folder / "state", stream.schema, log)
+        self.state = KeyedState(self.folder / "state", stream.schema, log.keys, log.order_by)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys, order_by = self.log.keys, self.log.order_by
-        current = keep_latest(_stored_rows(self.state, batch, batch_id), keys, order_by)
+        current = keep_latest(self.state.rows_of(batch, before=batch_id), keys, order_by)
         accepted = accept_changes(current, batch, self.log, self.fields)
         self.output.write_once(batch_id, accepted.where("is_real").drop("is_real"))
         self.state.append(batch_id, keep_latest(batch, keys, order_by))
@@ -99,7 +100,7 @@ class LiveTotals(MicroBatchJob):
         super().__init__(stream.select(*cols(self.columns)), folder)
         self.log, self.group_by, self.amount = log, group_by, amount
         schema = self.stream.withColumn("replaced", pack(self.columns)).schema
-        self.state = _log_table(self.folder / "state", schema, log)
+        self.state = KeyedState(self.folder / "state", schema, log.keys, log.order_by)
         self.totals = FolderSeries(self.spark, self.folder / "totals")
         self.totals_schema = self._summed(self._contributions(self.stream, 1)).schema
 
@@ -123,8 +124,9 @@ class LiveTotals(MicroBatchJob):
     def _winners(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows that become a record's latest, each with the stored row it ``replaced``."""
         row, rank = pack(self.columns), pack([*self.log.order_by, "__stored"])
+        stored = self.state.rows_of(batch, before=batch_id).drop("replaced")
         return (
-            stored_and_incoming(_stored_rows(self.state, batch, batch_id), batch, "__stored")
+            stored_and_incoming(stored, batch, "__stored")
             .groupBy(*sort_friendly(self.log.keys))
             .agg(
                 F.max_by(row, rank).alias("__latest"),
@@ -146,21 +148,3 @@ class LiveTotals(MicroBatchJob):
         return contributions.groupBy(*cols(self.group_by)).agg(
             total("n_records").alias("n_records"), total("amount_total").alias("amount_total")
         )
-
-
-def _log_table(folder: Folder, schema: StructType, log: ChangeLog) -> LogTable:
-    return LogTable(folder.spark, folder, schema, log.keys, log.order_by)
-
-
-def _stored_rows(state: LogTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """What earlier micro-batches stored for the records of this one, and perhaps for a few others.
-
-    A micro-batch of ordinary size is broadcast as key hashes, so the state is filtered where it is
-    read. Beyond that both are shuffled; the state has at most one row per record and load.
-    """
-    hashed = key_hash(state.keys).alias("__hash")
-    touched = batch.select(hashed).distinct()
-    if batch.count() <= MAX_BROADCAST_ROWS:
-        touched = F.broadcast(touched)
-    stored = state.rows(before=batch_id).select(*cols(batch.columns), hashed)
-    return stored.join(touched, "__hash", "left_semi").drop("__hash")

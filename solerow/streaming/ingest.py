@@ -1,19 +1,25 @@
 """Ingest JSON-lines files from a landing folder, each file once."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from solerow.functions.columns import cols
-from solerow.sources.folders import Location
-from solerow.sources.json_lines import BLANK, LineSchema, check_lines, stream_lines
+from solerow.sources.folders import Folder, Location
+from solerow.sources.json_lines import BLANK, LineSchema, check_lines, hidden_entries, stream_lines
+from solerow.sources.literals import small_table
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import MicroBatchJob
 from solerow.tables.appending import LogTable
 from solerow.validation import require_comparable
 
 _QUARANTINE_COLUMNS = ["file_name", "raw_line", "problem"]
+UNREAD = "not read: its name starts with _ or ."
+
+logger = logging.getLogger(__name__)
 
 
 class IngestJsonLines(MicroBatchJob):
@@ -22,6 +28,10 @@ class IngestJsonLines(MicroBatchJob):
     The checkpoint remembers which files were read, so a rerun reads only new ones. Lines that tie
     in ``order_by`` are settled by their text, which makes the table independent of how lines are
     spread over files and runs. Blank lines are skipped.
+
+    Spark cannot read files or folders whose names start with ``_`` or ``.``. They are logged at
+    each start and listed in the quarantine until they are renamed. Where an upload comes in
+    several files, ``upload_name`` maps a file's path within ``landing`` to the name to report.
     """
 
     def __init__(
@@ -32,13 +42,22 @@ class IngestJsonLines(MicroBatchJob):
         schema: LineSchema,
         keys: Sequence[str],
         order_by: Sequence[str],
+        upload_name: Callable[[Column], Column] | None = None,
     ):
-        super().__init__(check_lines(stream_lines(spark, landing), schema), folder)
+        lines, self.landing = stream_lines(spark, landing), Folder(spark, landing)
+        if upload_name:
+            lines = lines.withColumn("file_name", upload_name(F.col("file_name")))
+        super().__init__(check_lines(lines, schema), folder)
         require_comparable(self.stream, keys=keys, order_by=order_by)
         stored = self.stream.select(*cols(schema.members), "raw_line").schema
         self.table = LogTable(spark, self.folder / "table", stored, keys, [*order_by, "raw_line"])
         self.rejected = FolderSeries(spark, self.folder / "quarantine")
 
+    def writer(self) -> DataStreamWriter:
+        for name in hidden_entries(self.landing):
+            logger.warning("%s/%s is %s", self.landing, name, UNREAD)
+        return super().writer()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         problem = F.col("problem")
         batch.persist()
@@ -56,5 +75,7 @@ class IngestJsonLines(MicroBatchJob):
         return self.table.current().drop("raw_line")
 
     def quarantine(self) -> DataFrame:
-        """Every invalid ``raw_line`` with its ``file_name`` and its ``problem``."""
-        return self.rejected.read_all(self.stream.select(*_QUARANTINE_COLUMNS).schema)
+        """Each invalid ``raw_line`` and unread file, with its ``file_name`` and ``problem``."""
+        schema = self.stream.select(*_QUARANTINE_COLUMNS).schema.toNullable()
+        unread = [(name, None, UNREAD) for name in hidden_entries(self.landing)]
+        return self.rejected.read_all(schema).union(small_table(self.spark, unread, schema.toDDL()))

@@ -12,6 +12,7 @@ from solerow.functions.columns import cols
 from solerow.operators.survivors import keep_first, keep_latest, stored_and_incoming
 from solerow.sources.folders import Folder, Location, read_folders
 from solerow.sources.series import NUMBER, FolderSeries
+from solerow.sources.workspace import releasing_intermediates
 
 PROGRESS_INTERVAL_SECONDS = 5
 
@@ -56,19 +57,11 @@ class StreamJob(ABC):
         ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes it at the
         first start.
         """
-        defaults = dict(_DEFAULT_SETTINGS)
-        if self.folder.uri.startswith("file:"):
-            defaults |= _MOUNTED_FOLDER_SETTINGS
-        settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
-        if state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        writer = self.writer().option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _STARTING, _session_settings(self.spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return self._launch(state_partitions, trigger)
 
     def run(self, state_partitions: int | None = None, **trigger) -> None:
         """Like ``start``, but wait for the query to end, by default once it has caught up."""
-        query = self.start(state_partitions, **(trigger or {"availableNow": True}))
+        query = self._launch(state_partitions, trigger or {"availableNow": True})
         try:
             while not query.awaitTermination(PROGRESS_INTERVAL_SECONDS):
                 self.record_progress(query)
@@ -79,6 +72,17 @@ class StreamJob(ABC):
     def record_progress(self, query: StreamingQuery) -> None:
         """Called regularly by ``run``, for jobs that keep some of the query's metrics."""
 
+    def _launch(self, state_partitions: int | None, trigger: Mapping) -> StreamingQuery:
+        defaults = dict(_DEFAULT_SETTINGS)
+        if self.folder.uri.startswith("file:"):
+            defaults |= _MOUNTED_FOLDER_SETTINGS
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        writer = self.writer().option("checkpointLocation", (self.folder / "checkpoint").path)
+        with _STARTING, _session_settings(self.spark, settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
 
 class AppendRows(StreamJob):
     """Append the rows that a stream emits to the Parquet table ``output``."""
@@ -105,7 +109,8 @@ class MicroBatchJob(StreamJob):
     """
 
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self.process)
+        process = releasing_intermediates()(self.process)
+        return self.stream.writeStream.outputMode("update").foreachBatch(process)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -21,8 +21,8 @@ def stream_dedup(stream: DataFrame, keys: Sequence[str], salts: int = DEFAULT_SA
     """Emit one row of each key, ever. Nothing is late, and the state grows with the keys.
 
     Spark sends all rows of a key to one task. So they are first deduplicated in up to ``salts``
-    separate groups, at the price of a second state store. Pass 1 for a feed without hot keys;
-    between restarts, ``salts`` may change except to or from 1.
+    separate groups, at the price of a second state store. The two steps are there for any number
+    of salts, so it can be raised at a restart when a key has turned hot.
     """
     require_comparable(stream, keys=keys)
     return _in_two_steps(stream, keys, salts, lambda rows, subset: rows.dropDuplicates(subset))
@@ -87,8 +87,9 @@ def _in_two_steps(
     salts: int,
     deduplicate: Callable[[DataFrame, list[str]], DataFrame],
 ) -> DataFrame:
-    if salts > 1:
-        hashable = [field.name for field in stream.schema if is_comparable(field.dataType)]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *cols(hashable)), F.lit(salts))
-        stream = deduplicate(stream.withColumn("__salt", salt), [*keys, "__salt"]).drop("__salt")
-    return deduplicate(stream, list(keys))
+    if salts < 1:
+        raise ValueError(f"salts must be at least 1, got {salts}")
+    hashable = [field.name for field in stream.schema if is_comparable(field.dataType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *cols(hashable)), F.lit(salts))
+    thinned = deduplicate(stream.withColumn("__salt", salt), [*keys, "__salt"]).drop("__salt")
+    return deduplicate(thinned, list(keys))

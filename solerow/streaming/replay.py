@@ -1,26 +1,27 @@
 """Play stored tables through a streaming job, to backfill it or to try it on history."""
 
-import math
+import json
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from solerow.errors import DestinationError
 from solerow.functions.columns import col
+from solerow.functions.hashing import key_hash
 from solerow.functions.times import moment
 from solerow.session import shuffle_partitions
 from solerow.sources.folders import Folder, Location, scratch_folder, staged
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import StreamJob
+from solerow.validation import is_comparable
 
-MIN_INSTALMENTS = 3
+INSTALMENTS = 3
 MIN_STATE_PARTITIONS = 2
-
-# A state store is not worth opening for fewer rows than the first figure. A shuffle partition
-# gets about the second figure from one instalment at most.
+# A state store is not worth opening for fewer rows.
 MIN_ROWS_PER_STATE_PARTITION = 50_000
-MAX_ROWS_PER_PARTITION = 5_000_000
 
 
 def replay(
@@ -28,34 +29,57 @@ def replay(
     tables: Sequence[DataFrame],
     time_col: str,
     folder: Location,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Feed ``tables`` to the job that ``make_job`` builds from one stream per table.
 
-    Each table is cut into instalments of about equal size in ``time_col`` order; rows with equal
-    times stay together. The instalments arrive one by one in a watched folder. For each, the job
-    resumes from its checkpoint, takes it as one micro-batch and stops, like a scheduled run.
+    Each table's span of ``time_col`` is cut into ``instalments`` equal periods, so neither the
+    number of rows nor the session decides where a micro-batch ends. The instalments arrive one by
+    one in a watched folder. For each, the job resumes from its checkpoint, takes it as one
+    micro-batch and stops, like a scheduled run.
 
     The instalments wait under ``folder``, usually the job's own, so a replay that was stopped goes
-    on where it was and a finished one is not repeated. Returns the job's result.
+    on where it was and a finished one is not repeated. A folder that began with other rows is
+    refused with ``DestinationError``. Returns the job's result.
     """
     spark = tables[0].sparkSession
     root = Folder(spark, folder) / "replay"
+    histories = [_History(table, time_col) for table in tables]
+    _claim(root / "input", histories)
     finished = root / "finished"
     with _copy_folder(root / "copies") as copies:
-        feeds = [_Instalments(table, copies / str(index)) for index, table in enumerate(tables)]
+        feeds = [_Instalments(history, copies / str(no)) for no, history in enumerate(histories)]
         job = make_job(*[feed.stream() for feed in feeds])
         if not finished.exists():
-            _play(job, feeds, time_col)
+            _play(job, feeds, instalments)
             finished.create()
     return job.result()
 
 
+class _History:
+    """A table to be replayed."""
+
+    def __init__(self, table: DataFrame, time_col: str):
+        self.table, self.time = table, col(time_col)
+
+    @cached_property
+    def summary(self) -> Row:
+        """``n_rows``, the ``first`` and ``last`` time, and a ``checksum`` of the rows."""
+        compared = [field.name for field in self.table.schema if is_comparable(field.dataType)]
+        return self.table.agg(
+            F.count("*").alias("n_rows"),
+            F.min(self.time).alias("first"),
+            F.max(self.time).alias("last"),
+            F.sum(key_hash(compared).cast("decimal(28,0)")).cast("string").alias("checksum"),
+        ).first()
+
+
 class _Instalments:
     """A copy of a table in numbered folders that move into a watched folder one at a time."""
 
-    def __init__(self, table: DataFrame, folder: Folder):
-        self.table = table
-        self.waiting = FolderSeries(table.sparkSession, folder / "waiting", "instalment")
+    def __init__(self, history: _History, folder: Folder):
+        self.history, self.table = history, history.table
+        self.waiting = FolderSeries(folder.spark, folder / "waiting", "instalment")
         self.arrived = folder / "arrived"
 
     def stream(self) -> DataFrame:
@@ -63,14 +87,14 @@ class _Instalments:
         reader = self.table.sparkSession.readStream.schema(self.table.schema)
         return reader.parquet(self.arrived.path, recursiveFileLookup=True)
 
-    def cut(self, time_col: str, count: int) -> None:
+    def cut(self, count: int) -> None:
         """Write the copy, unless an earlier run did."""
         if self.waiting.root.exists():
             return
-        time, shares = col(time_col), [number / count for number in range(1, count)]
-        (ends,) = self.table.agg(F.percentile_approx(time, shares, 20 * count)).first()
+        _, first, last, _ = self.history.summary
+        ends = [first + (last - first) * no // count for no in range(1, count)] if first else []
         number = F.coalesce(
-            *[F.when(time <= moment(end), index) for index, end in enumerate(ends or [])],
+            *[F.when(self.history.time <= moment(end), no) for no, end in enumerate(ends)],
             F.lit(count - 1),
         )
         label = self.waiting.label
@@ -87,13 +111,22 @@ class _Instalments:
         return len(numbers) > 1
 
 
-def _play(job: StreamJob, feeds: Sequence[_Instalments], time_col: str) -> None:
-    n_rows = sum(feed.table.count() for feed in feeds)
+def _claim(record: Folder, histories: Sequence[_History]) -> None:
+    """Record which rows a folder replays, or check that they are the recorded ones."""
+    offered = json.dumps([[each.summary.n_rows, each.summary.checksum] for each in histories])
+    if not record.exists():
+        with staged(record) as draft:
+            draft.write_note("tables.json", offered)
+    elif record.read_note("tables.json") != offered:
+        raise DestinationError(f"{record.parent} has replayed other rows; use a new folder")
+
+
+def _play(job: StreamJob, feeds: Sequence[_Instalments], instalments: int) -> None:
+    n_rows = sum(feed.history.summary.n_rows for feed in feeds)
     worthwhile = max(MIN_STATE_PARTITIONS, n_rows // MIN_ROWS_PER_STATE_PARTITION)
     partitions = min(shuffle_partitions(job.spark), worthwhile)
-    n_instalments = max(MIN_INSTALMENTS, math.ceil(n_rows / (partitions * MAX_ROWS_PER_PARTITION)))
     for feed in feeds:
-        feed.cut(time_col, n_instalments)
+        feed.cut(instalments)
     while feeds:
         feeds = [feed for feed in feeds if feed.release_next()]
         job.run(partitions)

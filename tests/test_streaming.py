@@ -1,5 +1,7 @@
 """Streams: state across restarts, expiry, late rows, and failures within a micro-batch."""
 
+import os
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
@@ -9,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import solerow
-from solerow import ChangeLog, Feed
+from solerow import ChangeLog, DestinationError, Feed
 from solerow.plans import records, streams
 from solerow.plans.registry import result_sql
 from solerow.plans.roles import RECORDS
@@ -18,7 +20,8 @@ from solerow.streaming import changes
 from solerow.streaming.arrivals import FirstArrivals, RepeatMonitor
 from solerow.streaming.bounded import ExpiringDedup, WatermarkDedup
 from solerow.streaming.job import AppendRows, EmitUpdates, MaintainReport
-from solerow.streaming.replay import MIN_INSTALMENTS, replay
+from solerow.streaming.replay import INSTALMENTS, replay
+from solerow.tables import keyed
 from tests.awkward_tables import arrow_table
 from tests.comparison import assert_matches_sql, assert_same_rows, values
 from tests.failures import files_in, stopped_before_publishing
@@ -137,6 +140,7 @@ def test_expiring_keys_are_forgotten_by_arrival_time(spark, inbox):
     done = inbox.run(job)
     assert values(done.result(), "id") == [1, 2, 5]
     assert values(done.remembered[2].read(), "id") == [5]
+    assert [folder.path for folder in done.superseded_folders()] == [done.remembered[0].path]
 
 
 def test_first_arrivals_survive_a_replayed_micro_batch(inbox, table):
@@ -211,7 +215,7 @@ def test_a_silent_save_still_makes_older_versions_stale(inbox, monkeypatch):
 
 
 def test_live_totals_take_back_what_was_replaced(inbox, monkeypatch):
-    monkeypatch.setattr(changes, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(changes, "MIN_STATE_LOADS", 2)
 
     def job(stream, folder):
@@ -238,8 +242,7 @@ def test_ingest_reads_each_file_once(spark, tmp_path):
         job = records.ingest_change_files(spark, landing, folder)
         assert values(job.result(), "change_id") == [1, 3]
         [rejected] = job.quarantine().collect()
-        assert rejected.file_name.endswith("one.jsonl")
-        assert rejected[1:] == ('{"change_id"', "not one strict JSON object")
+        assert rejected == ("one.jsonl", '{"change_id"', "not one strict JSON object")
 
 
 def test_a_stopped_replay_resumes_and_a_finished_one_is_not_repeated(spark, awkward_dir, tmp_path):
@@ -252,8 +255,8 @@ def test_a_stopped_replay_resumes_and_a_finished_one_is_not_repeated(spark, awkw
 
 def test_a_replay_takes_several_micro_batches_and_leaves_no_copy(spark, awkward_dir, tmp_path):
     streams.stream_latest(spark, awkward_dir, tmp_path)
-    assert len(list(tmp_path.glob("updates/batch=*"))) == MIN_INSTALMENTS
-    assert not files_in(tmp_path / "replay")
+    assert len(list(tmp_path.glob("updates/batch=*"))) == INSTALMENTS
+    assert not files_in(tmp_path / "replay/copies")
 
 
 @pytest.mark.parametrize("name", ["stream_latest", "stream_upsert_table", "stream_live_totals"])
@@ -294,3 +297,90 @@ def test_running_a_job_leaves_the_session_settings_alone(spark, inbox):
     before = spark.conf.getAll
     inbox.deliver(row(1, "a")).run(AppendRows)
     assert spark.conf.getAll == before
+
+
+def test_salts_may_change_at_any_restart(inbox):
+    for salts in (1, 8, 1):
+        inbox.deliver(*[row(salts, "hot", amount=amount) for amount in range(50)], row(salts, "b"))
+        job = inbox.run(
+            lambda stream, folder: AppendRows(solerow.stream_dedup(stream, ["k"], salts), folder)
+        )
+    assert values(job.result(), "k") == ["b", "hot"]
+
+
+@pytest.mark.usefixtures("split_keys")
+def test_a_skewed_replay_resumes_under_other_partitions(spark, awkward_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    with stopped_before_publishing("report/batch=1"):
+        streams.stream_hourly_totals(spark, awkward_dir, tmp_path)
+    configure("spark.sql.shuffle.partitions", 8)
+    report = streams.stream_hourly_totals(spark, awkward_dir, tmp_path)
+    assert_matches_sql(report, result_sql()["stream_hourly_totals"], awkward_dir)
+    assert len(list(tmp_path.glob("report/batch=*"))) == INSTALMENTS
+
+
+def test_a_used_folder_refuses_other_input(spark, awkward_dir, sample_dir, tmp_path):
+    streams.stream_latest(spark, awkward_dir, tmp_path)
+    with pytest.raises(DestinationError, match="other rows"):
+        streams.stream_latest(spark, sample_dir, tmp_path)
+
+
+def test_ingest_accounts_for_old_and_hidden_files(spark, tmp_path, caplog):
+    landing, folder = tmp_path / "the landing", tmp_path / "job"
+    (landing / "sub").mkdir(parents=True)
+    # Made-up uploads.
+    (landing / "new.jsonl").write_text('{"change_id":1,"record_key":"a"}\n')
+    records.ingest_change_files(spark, landing, folder)
+    old, hidden = landing / "sub/100% old+.jsonl", landing / "sub/_c.jsonl"
+    old.write_text('{"change_id":2,"record_key":"b"}\n[]\n')
+    os.utime(old, (0, 0))
+    hidden.write_text('{"change_id":3,"record_key":"c"}\n')
+    job = records.ingest_change_files(spark, landing, folder)
+    assert values(job.result(), "change_id") == [1, 2]
+    assert values(job.quarantine(), "file_name") == ["sub/100% old+.jsonl", "sub/_c.jsonl"]
+    assert "sub/_c.jsonl is not read" in caplog.text
+
+
+def test_a_continuous_watermark_job_reports_its_late_rows(spark, inbox):
+    stream = spark.readStream.schema(SCHEMA).parquet(str(inbox.files))
+    job = WatermarkDedup(stream, inbox.folder, FEED, "happened", TEN_MINUTES)
+    for number in (1, 2):
+        inbox.deliver(row(number, str(number), 60, happened=60))
+        job.run(state_partitions=2)
+    inbox.deliver(row(3, "late", 61, happened=2))
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deadline = time.monotonic() + 30
+        while 2 not in job.late and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert_same_rows(job.late_report(), [(0, 0), (1, 0), (2, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "state", "expected"),
+    [
+        (lambda *place: changes.RealChanges(*place, LOG, ["amount"]), "state", 20_001),
+        (lambda *place: changes.LiveTotals(*place, LOG, ["id"], "amount"), "state", 20_000),
+        (lambda *place: ExpiringDedup(*place, FEED, TEN_MINUTES), "remembered", 20_000),
+    ],
+    ids=["real_changes", "live_totals", "expiring"],
+)
+def test_a_tiny_micro_batch_touches_little_state(inbox, monkeypatch, job, state, expected):
+    monkeypatch.setattr(keyed, "RANGE_BYTES", 8_000)
+    inbox.deliver(*[row(number, f"key {number}") for number in range(20_000)]).run(job)
+    before, opened, read_folders = files_in(inbox.folder / state), [], keyed.read_folders
+
+    def spy(spark, folders, schema):
+        opened.extend(folders)
+        return read_folders(spark, folders, schema)
+
+    monkeypatch.setattr(keyed, "read_folders", spy)
+    done = inbox.deliver(row(20_000, "key 7", received=1, ver=2, amount=5)).run(job)
+    after, state_bytes = files_in(inbox.folder / state), sum(size for size, _ in before.values())
+    assert done.result().count() == expected
+    assert before.items() <= after.items()
+    assert sum(size for size, _ in after.values()) < 1.1 * state_bytes
+    assert 0 < sum(folder.size() for folder in opened) < 0.1 * state_bytes
