@@ -70,6 +70,16 @@ def bag_digest(fingerprint: Column) -> Column:
     return F.struct(F.count("*").alias("n_rows"), *sums)
 
 
+def joint_digest(digests: Column) -> Column:
+    """The ``bag_digest`` of several bags together, from an array of their digests."""
+    zeros = {"n_rows": "long", "sum_0": "decimal(38,0)", "sum_1": "decimal(38,0)"}
+    sums = [
+        F.aggregate(digests[name], F.lit(0).cast(kind), lambda a, b: a + b).alias(name)
+        for name, kind in zeros.items()
+    ]
+    return F.struct(*sums)
+
+
 def _key_hash_sql(keys: Sequence[str], seed: int = 0) -> str:
     parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quote, keys))
     return f"xxhash64({seed:d}, {parts})"

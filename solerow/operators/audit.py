@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col, cols, position, total, unique
 from solerow.functions.hashing import bag_digest, row_fingerprint
 from solerow.functions.text import text_key
-from solerow.layouts import ChangeLog
+from solerow.layouts import ChangeLog, Feed
+from solerow.operators.joins import join_on_keys
 from solerow.operators.ordered import KeyOrder
 from solerow.operators.sketches import estimate_duplicate_profile
 from solerow.operators.skew import HotKeys
-from solerow.operators.survivors import stored_and_incoming
-from solerow.validation import require_columns, require_comparable
+from solerow.operators.survivors import keep_first, stored_and_incoming
+from solerow.validation import require_columns, require_comparable, require_same_schema
 
 VERSION_ANOMALIES = ("n_replays", "n_unversioned", "n_tied", "n_gaps", "n_out_of_order")
 
@@ -183,6 +184,41 @@ def diverging_partitions(
     )
 
 
+def partitions_to_reload(
+    stored: DataFrame, deliveries: DataFrame, feed: Feed, partition_by: Sequence[str]
+) -> DataFrame:
+    """The partitions in which ``stored`` is not the first delivery of each event of the feed.
+
+    Returns ``n_stored``, ``n_expected``, ``n_unfed`` (the stored rows whose key the feed lacks) and
+    a ``verdict``. Partitions that are ``not_loaded`` or ``differs`` can be reloaded from the
+    feed. One that is ``not_in_feed``, wholly or in part, must not be: that would erase events.
+    Rows are fingerprinted where they are read, so no payload is shuffled.
+    """
+    feed.check(deliveries)
+    require_comparable(stored, columns=unique(*stored.columns, *partition_by))
+    require_same_schema(stored.schema, deliveries.select(*cols(stored.columns)).schema)
+    fingerprint = row_fingerprint(stored, stored.columns).alias("__row")
+    narrow = unique(*feed.keys, *partition_by)
+    arrivals = deliveries.select(*cols(unique(*narrow, *feed.arrival)), fingerprint)
+    expected = keep_first(arrivals, feed.keys, feed.arrival).select(*cols(narrow), "__row")
+    found = stored.select(*cols(narrow), fingerprint)
+    diverging = diverging_partitions(found, expected, partition_by)
+
+    stored_keys = stored.groupBy(*cols(narrow)).agg(F.count("*").alias("__n"))
+    unfed = (
+        join_on_keys(stored_keys, deliveries.select(*cols(feed.keys)).distinct(), feed.keys, "anti")
+        .groupBy(*cols(partition_by))
+        .agg(F.sum("__n").alias("n_unfed"))
+    )
+    verdict = (
+        F.when((F.col("n_expected") == 0) | (F.col("n_unfed") > 0), "not_in_feed")
+        .when(F.col("n_stored") == 0, "not_loaded")
+        .otherwise("differs")
+    )
+    judged = {"n_unfed": F.coalesce("n_unfed", F.lit(0)), "verdict": verdict}
+    return join_on_keys(diverging, unfed, partition_by, "left").withColumns(judged)
+
+
 def join_fanout(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """The keys whose facts a join with ``lookup`` would multiply, found without running the join.
 

@@ -39,11 +39,20 @@ class BatchHeaders:
         """The order in which attempts arrived."""
         return [self.received_at, self.batch_id]
 
+    @property
+    def claim(self) -> list[str]:
+        """What a retry has in common with the attempt that it repeats."""
+        return [self.producer, self.token]
+
+    @property
+    def columns(self) -> list[str]:
+        """All columns that play a role."""
+        return [*self.arrival, *self.claim, self.declared_rows]
+
     def select(self, headers: DataFrame) -> DataFrame:
         """These columns of ``headers``; raises ``SchemaError`` if one is missing."""
-        names = [*self.arrival, self.producer, self.token, self.declared_rows]
-        require_comparable(headers, header=names)
-        return headers.select(*cols(names))
+        require_comparable(headers, header=self.columns)
+        return headers.select(*cols(self.columns))
 
 
 def batch_digests(df: DataFrame, batch_col: str) -> DataFrame:
@@ -179,9 +188,7 @@ def token_conflicts(headers: DataFrame, rows: DataFrame, layout: BatchHeaders) -
     )
 
 
-def classify_by_token(
-    headers: DataFrame, rows: DataFrame, layout: BatchHeaders, decided: DataFrame | None = None
-) -> DataFrame:
+def classify_by_token(headers: DataFrame, rows: DataFrame, layout: BatchHeaders) -> DataFrame:
     """Decide for each batch whether to load it, by its producer's retry token.
 
     ``verdict`` is ``orphan`` without a header and ``incomplete`` with no rows or not the declared
@@ -189,46 +196,54 @@ def classify_by_token(
     other is a ``retry``, with the loaded id in ``retry_of``. So a cut-off attempt neither loads nor
     blocks its retry.
 
-    Returns the batch id, producer, token, ``n_rows``, ``verdict`` and ``retry_of``. ``decided``
-    holds earlier results: those batches are left out, and the loaded ones keep their tokens.
+    Returns the batch id, producer, token, ``n_rows``, ``verdict`` and ``retry_of``.
     """
-    claim = [layout.producer, layout.token]
     require_comparable(rows, batch_id=[layout.batch_id])
-    batch_id, n_rows, defect = col(layout.batch_id), F.col("n_rows"), F.col("__defect")
-    sizes = rows.groupBy(batch_id).agg(F.count("*").alias("n_rows"))
+    sizes = rows.groupBy(col(layout.batch_id)).agg(F.count("*").alias("n_rows"))
     attempts = (
         layout.select(headers)
-        .withColumn("__has_header", F.lit(True))
+        .withColumn("has_header", F.lit(True))
         .join(sizes, layout.batch_id, "full")
-        .withColumns({"n_rows": F.coalesce(n_rows, F.lit(0)), "__is_new": F.lit(True)})
-        .withColumn(
-            "__defect",
-            F.when(F.col("__has_header").isNull(), "orphan").when(
-                (n_rows == 0) | (n_rows != col(layout.declared_rows)), "incomplete"
-            ),
-        )
+        .fillna({"has_header": False, "n_rows": 0})
     )
-    if decided is not None:
-        holders = decided.where((F.col("verdict") == "loaded") & col(layout.token).isNotNull())
-        attempts = attempts.join(decided, layout.batch_id, "left_anti").unionByName(
-            holders.select(batch_id, *cols(claim), F.lit(False).alias("__is_new")),
-            allowMissingColumns=True,
-        )
+    judged = judge_attempts(attempts, layout)
+    return judged.select(*cols([layout.batch_id, *layout.claim]), "n_rows", "verdict", "retry_of")
+
+
+def judge_attempts(
+    attempts: DataFrame,
+    layout: BatchHeaders,
+    holders: DataFrame | None = None,
+    allow_surplus: bool = False,
+) -> DataFrame:
+    """Add the verdicts of ``classify_by_token`` to headers with ``has_header`` and ``n_rows``.
+
+    ``holders`` are batches that were loaded earlier, and keep their tokens. With ``allow_surplus``,
+    a batch with more rows than declared is complete.
+    """
+    batch_id, n_rows, defect = col(layout.batch_id), F.col("n_rows"), F.col("__defect")
+    declared = col(layout.declared_rows)
+    is_incomplete = (n_rows == 0) | (n_rows < declared if allow_surplus else n_rows != declared)
+    found = F.when(~F.col("has_header"), "orphan").when(is_incomplete, "incomplete")
+    rivals = attempts.withColumns({"__defect": found, "__is_new": F.lit(True)})
+    if holders is not None:
+        earlier = holders.select(batch_id, *cols(layout.claim), F.lit(False).alias("__is_new"))
+        rivals = rivals.unionByName(earlier, allowMissingColumns=True)
 
     # A defective or tokenless batch claims no token, so it competes in a group of its own.
     claims_nothing = defect.isNotNull() | col(layout.token).isNull()
-    attempts, n_attempts = materialize_and_count(
-        attempts.withColumn("__alone", F.when(claims_nothing, batch_id))
+    rivals, n_rivals = materialize_and_count(
+        rivals.withColumn("__alone", F.when(claims_nothing, batch_id))
     )
     holder = F.min_by(batch_id, position(["__is_new", *layout.arrival]))
     retry_of = F.nullif("__holder", batch_id)
     verdict = F.coalesce(defect, F.when(retry_of.isNull(), "loaded").otherwise("retry"))
     return (
-        HotKeys.find(attempts, [*claim, "__alone"], n_attempts)
-        .attach(attempts, "__holder", holder, spread_by=[layout.batch_id])
+        HotKeys.find(rivals, [*layout.claim, "__alone"], n_rivals)
+        .attach(rivals, "__holder", holder, spread_by=[layout.batch_id])
         .where("__is_new")
         .withColumns({"verdict": verdict, "retry_of": retry_of})
-        .select(batch_id, *cols(claim), "n_rows", "verdict", "retry_of")
+        .drop("__defect", "__is_new", "__alone", "__holder")
     )
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols, pack, total, unique
+from solerow.operators.skew import HotKeys
 from solerow.operators.survivors import drop_copies
+from solerow.sources.workspace import materialize_and_count
 from solerow.validation import require_columns, require_comparable
 
 
@@ -91,3 +93,30 @@ def signed_totals(
         .groupBy(*cols(group_by))
         .agg(*sums, F.count_if("__unbalanced").alias("n_unbalanced"))
     )
+
+
+def needed_corrections(df: DataFrame, log: SignedLog, values: Sequence[str]) -> DataFrame:
+    """What must be appended so that plain signed sums count each live key once.
+
+    A state is a key with a version and ``values``. A key's newest state, by those columns in their
+    order, should net to 1 if its net is positive, and every other state to 0, so a cancelled key
+    never falls back to an older version. Returns each state that is off, with the sign of the rows
+    it lacks and their number in ``n_rows``.
+    """
+    require_comparable(df, values=values)
+    state, net = [log.version, *values], F.col("net")
+    needed = df.select(*cols(unique(*log.keys, *state, log.sign, log.entry_id)))
+    states, n_states = materialize_and_count(
+        log.entries(needed).groupBy(*cols([*log.keys, *state])).agg(total(log.sign).alias("net"))
+    )
+    lacking = ((pack(state) == F.col("__newest")) & (net > 0)).cast("long") - net
+    return (
+        HotKeys.find(states, log.keys, n_states)
+        .attach(states, "__newest", F.max(pack(state)), spread_by=state)
+        .where(lacking != 0)
+        .select(
+            *cols([*log.keys, *state]),
+            F.signum(lacking).cast(df.schema[log.sign].dataType).alias(log.sign),
+            F.abs(lacking).alias("n_rows"),
+        )
+    )

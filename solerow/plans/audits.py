@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solerow.operators import audit, key_discovery, redelivery, survivors, uploads
+from solerow.operators import audit, key_discovery, numbering, redelivery, uploads
 from solerow.plans.roles import CHANGE_LINES, DELIVERIES, EVENT_PAYLOAD, RECORDS, TENANT_EVENT
 from solerow.sources.catalog import read_table
 
@@ -47,6 +47,11 @@ def version_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.version_anomalies(read_table(spark, data_dir, "record_log"), RECORDS)
 
 
+def log_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of the log's change ids that came once, were replayed or are missing."""
+    return numbering.id_runs(read_table(spark, data_dir, "record_log"), RECORDS.change_id)
+
+
 def cross_day_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many duplicates slip through if each day is deduplicated on its own."""
     deliveries = read_table(spark, data_dir, "deliveries")
@@ -74,13 +79,12 @@ def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diverging_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tenants' days to reload: there the stored events are not the deduplicated feed."""
-    deliveries = read_table(spark, data_dir, "deliveries")
-    events = survivors.keep_first(deliveries, DELIVERIES.keys, DELIVERIES.arrival)
-    day = F.to_date("event_ts")
-    stored = read_table(spark, data_dir, "stored_events").withColumn("event_day", day)
-    expected = events.drop(*DELIVERIES.arrival).withColumn("event_day", day)
-    return audit.diverging_partitions(stored, expected, ["tenant_id", "event_day"])
+    """Find the tenants' days that are not the deduplicated feed, and which are safe to reload."""
+    stored, deliveries = (
+        read_table(spark, data_dir, name).withColumn("event_day", F.to_date("event_ts"))
+        for name in ("stored_events", "deliveries")
+    )
+    return audit.partitions_to_reload(stored, deliveries, DELIVERIES, ["tenant_id", "event_day"])
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

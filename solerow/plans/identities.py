@@ -1,19 +1,23 @@
 """Jobs that find and merge the several accounts of one person."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solerow.functions.text import phone_key, text_key, unless_blank
+from solerow.functions.times import moment
 from solerow.operators import clusters, matching, merging, redirects, survivors
-from solerow.plans.roles import DELIVERIES
+from solerow.plans.roles import DELIVERIES, MERGE_ORDER
 from solerow.sources.catalog import read_table
-from solerow.sources.folders import Location, staged, write_parquet
+from solerow.sources.folders import Folder, Location, staged, write_parquet
 from solerow.sources.workspace import work_folder
+from solerow.tables.persons import PersonRegistry
 
 ORIGINS_BY_TRUST = ["billing", "signup", "import"]
 PROFILE_FIELDS = ["full_name", "phone", "city"]
 PROFILE_ORDER = ["updated_ts", "user_id"]
-MERGE_ORDER = ["merged_ts", "merge_id"]
+LATER_LOAD_STARTS = [datetime(2023, 10, 1), datetime(2024, 1, 1)]
 
 
 def dedup_normalized_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,21 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_by_any_key(keyed, "user_id", ["email_key", "phone_key"])
 
 
+def maintain_person_ids(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
+    """Register the profiles in three loads, keeping person ids stable until persons join."""
+    folder = folder or work_folder(spark, "persons")
+    profiles = _profiles_with_email_key(spark, data_dir)
+    profiles = profiles.withColumn("phone_key", phone_key(F.col("phone")))
+    second, third = (F.col("updated_ts") >= moment(start) for start in LATER_LOAD_STARTS)
+    load_of_profile = F.when(third, 3).when(second, 2).otherwise(1)
+    registry = PersonRegistry(spark, folder, "user_id", ["email_key", "phone_key"])
+    for load_no in (1, 2, 3):
+        registry.register(load_no, profiles.where(load_of_profile == load_no))
+    return registry.read().select("user_id", "load_no", "first_person_id", "person_id")
+
+
 def dedup_unordered_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each pair of merged ids once, and show which were entered both ways."""
     merges = read_table(spark, data_dir, "user_merges")
@@ -66,7 +85,7 @@ def repoint_to_survivors(
     The table ``events`` is published together with ``unresolved``, the ids that cycles leave as
     they are until someone corrects the merges.
     """
-    folder = folder or work_folder(spark, "repointed-events")
+    folder = Folder(spark, folder or work_folder(spark, "repointed-events"))
     resolved = _resolved_merges(spark, data_dir)
     deliveries = read_table(spark, data_dir, "deliveries")
     events = survivors.keep_first(deliveries, DELIVERIES.keys, DELIVERIES.arrival).select(

@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from solerow.functions.columns import total
 from solerow.functions.times import moment
-from solerow.operators import batches
-from solerow.plans.roles import BATCHES, DELIVERIES
+from solerow.operators import batches, redirects
+from solerow.operators.fates import CleaningRules
+from solerow.plans.roles import BATCHES, DELIVERIES, MERGE_ORDER
 from solerow.sources.catalog import read_table
 from solerow.sources.folders import Folder, Location
-from solerow.sources.workspace import work_folder
+from solerow.sources.workspace import materialize, releasing_intermediates, work_folder
 from solerow.tables.appending import SummingTable
-from solerow.tables.loads import BatchTable, InsertOnlyTable, TokenBatchTable
+from solerow.tables.clean_events import CleanEventTable
+from solerow.tables.loads import BatchTable, InsertOnlyTable
+from solerow.tables.token_batches import TokenBatchTable
 
 RETRY_WINDOW = timedelta(minutes=10)
 CANDIDATE_WINDOW_SIZES = [1, 10, 100, 1000]
 SECOND_LOAD_START = datetime(2024, 1, 16)
 ROLLUP_KEYS = ["tenant_id", "event_day"]
+CLEANING = CleaningRules(
+    feed=DELIVERIES,
+    event_time="event_ts",
+    action=["tenant_id", "user_id", "event_type", "record_key", "amount"],
+    double_submit_gap=timedelta(seconds=5),
+)
 
 
 def load_new_events(
@@ -33,6 +42,23 @@ def load_new_events(
     return table.load(deliveries, DELIVERIES.keys, DELIVERIES.arrival)
 
 
+def publish_clean_events(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
+    """Load the feed without redeliveries, double submits or retired user ids; list every fate."""
+    folder = folder or work_folder(spark, "clean-events")
+    stored, deliveries, merges = (
+        read_table(spark, data_dir, name) for name in ("stored_events", "deliveries", "user_merges")
+    )
+    table = CleanEventTable(spark, folder, stored.schema, CLEANING)
+    table.create(stored)
+    with releasing_intermediates():
+        resolved = redirects.resolve_redirects(merges, "from_user_id", "to_user_id", MERGE_ORDER)
+        repointed = redirects.repoint(deliveries, "user_id", resolved, spread_by=["delivery_id"])
+        ledger = table.load(materialize(repointed))
+    return ledger.select("delivery_id", F.col("user_id").alias("final_user_id"), "fate")
+
+
 def rollup_loaded_events(
     spark: SparkSession, data_dir: str, folder: Location | None = None
 ) -> DataFrame:

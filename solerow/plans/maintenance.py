@@ -1,6 +1,6 @@
 """Jobs that compact, update, repair and shrink stored tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,20 @@ from solerow.functions.columns import is_live, total
 from solerow.functions.times import moment
 from solerow.operators.joins import join_on_keys
 from solerow.operators.survivors import stored_and_incoming
-from solerow.plans.roles import DELIVERIES, EVENT_PAYLOAD, RECORDS
+from solerow.plans.roles import DELIVERIES, EVENT_PAYLOAD, RECORD_FIELDS, RECORDS, SESSIONS
 from solerow.sources.catalog import read_table, table_path
 from solerow.sources.folders import Location
 from solerow.sources.workspace import work_folder
 from solerow.tables import content, repair, snapshots
 from solerow.tables.appending import LogTable
 from solerow.tables.by_day import DailyTable
+from solerow.tables.loads import InsertOnlyTable
+from solerow.tables.revisable import RevisableTable
 
 LATER_LOAD_STARTS = [datetime(2024, 1, 11), datetime(2024, 1, 21)]
 RETENTION_CUTOFF = datetime(2024, 1, 24)
+BAD_LOAD_DAY = date(2024, 1, 20)
+SESSION_VALUES = ["page_views", "active_secs", "tenant_id"]
 
 
 def compact_log(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
@@ -103,15 +107,43 @@ def clean_stored_table(
     )
 
 
+def withdraw_bad_load(
+    spark: SparkSession, data_dir: str, folder: Location | None = None, day: date = BAD_LOAD_DAY
+) -> DataFrame:
+    """Take one day's changes back out of the record table, and list the versions restored."""
+    folder = folder or work_folder(spark, "revised-records")
+    snapshot = read_table(spark, data_dir, "record_snapshot")
+    log = read_table(spark, data_dir, "record_log")
+    table = RevisableTable(spark, folder, log.schema, RECORDS)
+    table.create(snapshot, log)
+    table.withdraw(F.to_date("logged_ts") == F.lit(day), snapshot, log)
+    return table.corrections().select(
+        *RECORDS.keys, "withdrawn_id", "change_id", "ver", *RECORD_FIELDS, "deleted"
+    )
+
+
+def repair_signed_log(
+    spark: SparkSession, data_dir: str, folder: Location | None = None
+) -> DataFrame:
+    """Append to a copy of the session log the rows that make its signed sums right; list them."""
+    folder = folder or work_folder(spark, "session-log")
+    sessions = read_table(spark, data_dir, "session_states")
+    table = InsertOnlyTable(spark, folder, sessions.schema)
+    table.create(sessions)
+    return repair.repair_signed_log(table, SESSIONS, SESSION_VALUES).select(
+        "session_id", "ver", "tenant_id", "page_views", "active_secs", "row_sign", "n_rows"
+    )
+
+
 def store_content_once(
     spark: SparkSession, data_dir: str, folder: Location | None = None
 ) -> DataFrame:
     """Store each distinct document text once, and describe the documents as restored."""
     folder = folder or work_folder(spark, "documents")
     content.store_content_once(read_table(spark, data_dir, "documents"), "text", folder)
-    return content.restore_content(spark, folder).select(
-        "doc_id", "fingerprint", F.octet_length("text").cast("long").alias("n_bytes"), "n_refs"
-    )
+    size = {"n_bytes": F.octet_length("text").cast("long")}
+    restored = content.restore_content(spark, folder, derived=size)
+    return restored.select("doc_id", "fingerprint", "n_bytes", "n_refs")
 
 
 def _append_and_compact(table: LogTable, load_no: int, rows: DataFrame) -> DataFrame:

@@ -8,11 +8,20 @@ WITH firsts AS (
         count(*) FILTER (NOT stored) AS in_feed
     FROM (SELECT *, true AS stored FROM stored_events UNION ALL SELECT *, false FROM firsts)
     GROUP BY ALL
+), marked AS (
+    SELECT *, EXISTS (FROM firsts WHERE event_uid IS NOT DISTINCT FROM copies.event_uid) AS fed
+    FROM copies
 )
 SELECT tenant_id,
     event_ts::DATE AS event_day,
     sum(in_table)::BIGINT AS n_stored,
-    sum(in_feed)::BIGINT AS n_expected
-FROM copies
+    sum(in_feed)::BIGINT AS n_expected,
+    sum(if(fed, 0, in_table))::BIGINT AS n_unfed,
+    CASE
+        WHEN n_expected = 0 OR n_unfed > 0 THEN 'not_in_feed'
+        WHEN n_stored = 0 THEN 'not_loaded'
+        ELSE 'differs'
+    END AS verdict
+FROM marked
 GROUP BY tenant_id, event_day
 HAVING bool_or(in_table <> in_feed)

@@ -1,6 +1,8 @@
 """Store each distinct long text once, and let the rows point at it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, cols
@@ -16,7 +18,8 @@ def store_content_once(df: DataFrame, text_col: str, dst: Location) -> None:
 
     ``content`` has each non-null text once, with its ``fingerprint`` and ``n_refs``. ``refs`` has
     every row with the fingerprint in place of the text. Both are published together, and only if
-    they restore exactly the rows of ``df``.
+    they restore exactly the rows of ``df``. The texts are shuffled once; that check compares their
+    SHA-256 hashes, computed anew from both sides.
     """
     require_comparable(df, text_col=[text_col], columns=df.columns)
     fingerprinted = df.withColumn("fingerprint", text_fingerprint(col(text_col)))
@@ -28,12 +31,21 @@ def store_content_once(df: DataFrame, text_col: str, dst: Location) -> None:
     with staged(Folder(df.sparkSession, dst)) as draft:
         write_parquet(content, draft / "content")
         write_parquet(fingerprinted.drop(text_col), draft / "refs")
-        restored = restore_content(df.sparkSession, draft).select(*cols(df.columns))
-        require_same_rows(df, restored, "the stored content does not restore the input")
+        hashed = {text_col: F.sha2(col(text_col), 256)}
+        restored = restore_content(df.sparkSession, draft, hashed).select(*cols(df.columns))
+        complaint = "the stored content does not restore the input"
+        require_same_rows(df.withColumns(hashed), restored, complaint)
+
 
+def restore_content(
+    spark: SparkSession, path: Location, derived: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The rows that ``store_content_once`` stored, with ``fingerprint`` and ``n_refs``.
 
-def restore_content(spark: SparkSession, path: Location) -> DataFrame:
-    """The rows that ``store_content_once`` stored, with ``fingerprint`` and ``n_refs``."""
+    ``derived`` columns are computed once per text, before the join. A caller who selects only
+    those shuffles no text.
+    """
     folder = Folder(spark, path)
     refs, content = (folder / "refs").read(), (folder / "content").read()
+    content = content.withColumns(dict(derived or {}))
     return HotKeys.find(refs, ["fingerprint"]).lookup(refs, content, "left", refs.columns)

@@ -4,19 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from solerow.functions.columns import col, cols
-from solerow.operators.batches import (
-    BatchHeaders,
-    batch_digests,
-    classify_by_token,
-    mark_replays,
-    rows_of_batches,
-)
+from solerow.operators.batches import batch_digests, mark_replays, rows_of_batches
 from solerow.operators.survivors import new_rows
 from solerow.sources.folders import Location, write_parquet
 from solerow.sources.series import FolderSeries
+from solerow.sources.workspace import releasing_intermediates
 from solerow.tables.appending import AppendTable
 from solerow.validation import require_columns, require_same_schema
 
@@ -82,6 +77,7 @@ class BatchTable:
         replay_of = StructField("replay_of", self.schema[self.batch_col].dataType)
         return self.loads.read_all(StructType([*digests, replay_of]), "ledger")
 
+    @releasing_intermediates()
     def load(self, rows: DataFrame) -> None:
         """Load the batches that repeat neither a stored batch nor one here with a lesser id.
 
@@ -98,54 +94,3 @@ class BatchTable:
             write_parquet(entries, draft / "ledger")
             originals = (draft / "ledger").read(ledger.schema).where(is_original).select(col(batch))
             write_parquet(rows_of_batches(rows, originals, batch), draft / "rows")
-
-
-class TokenBatchTable:
-    """A table that takes each insert batch once, judged by its producer's retry token.
-
-    A load publishes its rows, its quarantine and its part of the ledger together.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: Location,
-        schema: StructType,
-        header_schema: StructType,
-        layout: BatchHeaders,
-    ):
-        self.schema, self.layout = schema, layout
-        self.loads = FolderSeries(spark, path, "load")
-        self._ledger_schema = StructType(
-            [
-                *(header_schema[name] for name in (layout.batch_id, layout.producer, layout.token)),
-                StructField("n_rows", LongType()),
-                StructField("verdict", StringType()),
-                StructField("retry_of", header_schema[layout.batch_id].dataType),
-            ]
-        )
-
-    def read(self) -> DataFrame:
-        """The rows of all loaded batches."""
-        return self.loads.read_all(self.schema, "rows")
-
-    def quarantine(self) -> DataFrame:
-        """The rows of orphan and incomplete batches, each with that ``verdict``."""
-        schema = StructType([*self.schema, self._ledger_schema["verdict"]])
-        return self.loads.read_all(schema, "quarantine")
-
-    def ledger(self) -> DataFrame:
-        """Every batch ever offered, as ``classify_by_token`` decided it."""
-        return self.loads.read_all(self._ledger_schema, "ledger")
-
-    def load(self, headers: DataFrame, rows: DataFrame) -> None:
-        """Decide, load or quarantine the batches whose ids are not in the ledger yet."""
-        require_same_schema(self.schema, rows.schema)
-        batch, verdict = self.layout.batch_id, F.col("verdict")
-        entries = classify_by_token(headers, rows, self.layout, decided=self.ledger())
-        with self.loads.stage(self.loads.next_number()) as draft:
-            write_parquet(entries, draft / "ledger")
-            verdicts = (draft / "ledger").read(self._ledger_schema).select(col(batch), verdict)
-            judged = rows_of_batches(rows, verdicts, batch)
-            write_parquet(judged.where(verdict == "loaded").drop("verdict"), draft / "rows")
-            write_parquet(judged.where(verdict.isin("orphan", "incomplete")), draft / "quarantine")

@@ -1,15 +1,23 @@
-"""Repair a stored table that has duplicates but neither a row id nor a version."""
+"""Repair stored tables: one with duplicates and no row id, and a signed log that is off."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from solerow.errors import VerificationError
-from solerow.functions.columns import pack
+from solerow.functions.columns import col, cols, pack
 from solerow.operators.audit import mark_duplicates
-from solerow.sources.folders import Folder, Location, staged
+from solerow.operators.numbering import with_unused_ids
+from solerow.operators.signed import SignedLog, needed_corrections
+from solerow.sources.folders import Folder, Location, staged, write_parquet
+from solerow.sources.workspace import materialize_and_count, releasing_intermediates
+from solerow.tables.loads import InsertOnlyTable
+from solerow.tables.snapshots import read_versions
+
+COPIES_PER_TASK = 100_000
 
 
 class CleanedTable(NamedTuple):
@@ -20,17 +28,22 @@ class CleanedTable(NamedTuple):
 
 
 def clean_table(
-    spark: SparkSession, src: Location, dst: Location, keys: Sequence[str], order_by: Sequence[str]
+    spark: SparkSession,
+    src: Location,
+    dst: Location,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    schema: StructType | None = None,
 ) -> CleanedTable:
     """Write the first row of each key to ``dst/clean`` and every other row to ``dst/archive``.
 
     A row's place in its Parquet file tells identical copies apart, and stays the same when a task
     is retried. Both tables are published together, and only if the clean keys are unique and the
-    row counts add up.
+    row counts add up. ``schema`` is as in ``solerow.tables.snapshots``.
     """
     source, destination = Folder(spark, src), Folder(spark, dst)
     with staged(destination, sources=[source]) as draft:
-        rows = source.read()
+        rows = read_versions(source, schema, order_by)
         placed = rows.withColumn("__place", F.struct("_metadata.row_index", "_metadata.file_path"))
         marked = mark_duplicates(placed, keys, [*order_by, "__place"], "__place")
         marked.drop("__place", "survivor_id").write.parquet(draft.path, partitionBy="is_duplicate")
@@ -52,5 +65,36 @@ def verify_cleaned(source: DataFrame, cleaned: CleanedTable, keys: Sequence[str]
         raise VerificationError(f"{n_clean} clean and {n_archived} archived rows of {n_source}")
 
 
+def repair_signed_log(table: InsertOnlyTable, log: SignedLog, values: Sequence[str]) -> DataFrame:
+    """Append the ``needed_corrections`` to a stored signed log as one load, and return them.
+
+    The rows get unused entry ids and the log's newest time. They are published only if the log
+    then needs no further correction, so a rerun finds nothing to append.
+    """
+    stored = table.read()
+    corrections, n_states = materialize_and_count(needed_corrections(stored, log, values))
+    if not n_states:
+        return corrections
+    with releasing_intermediates(), table.loads.stage(table.loads.next_number()) as draft:
+        copies = _one_row_per_copy(corrections)
+        rows = with_unused_ids(copies, copies.columns, stored, log.entry_id)
+        rows = rows.withColumn(log.logged_at, stored.agg(F.max(col(log.logged_at))).scalar())
+        write_parquet(rows.select(*cols(table.schema.names)), draft)
+        if not needed_corrections(stored.union(draft.read(table.schema)), log, values).isEmpty():
+            raise VerificationError("the corrections leave a key with more than one standing state")
+    return corrections
+
+
+def _one_row_per_copy(corrections: DataFrame) -> DataFrame:
+    """Repeat each row ``n_rows`` times, a row with very many copies in several tasks."""
+    return (
+        corrections.selectExpr("*", f"explode(sequence(1, n_rows, {COPIES_PER_TASK})) AS __first")
+        .repartition(*cols(corrections.columns), "__first")
+        .selectExpr("*", f"least(__first + {COPIES_PER_TASK - 1}, n_rows) AS __last")
+        .withColumn("__copy", F.explode(F.sequence("__first", "__last")))
+        .drop("n_rows", "__first", "__last")
+    )
+
+
 def _read(folder: Folder, source: DataFrame) -> CleanedTable:
     return CleanedTable(*((folder / name).read(source.schema) for name in CleanedTable._fields))

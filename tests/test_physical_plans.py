@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from solerow.operators.skew import MIN_SLICE_ROWS_SETTING
 from solerow.plans.registry import jobs
+from solerow.sources.catalog import read_table, table_path
 
 JOBS = jobs()
 
@@ -29,6 +32,45 @@ SHUFFLES = {
     "events_with_record_state": 3,
 }
 
+# The most shuffles and scans of its input that each job may take when a third of the rows have one
+# key. The further shuffles carry only the hot rows or one summary per slice.
+WITH_A_HOT_KEY = {
+    "keep_latest": (1, 1),
+    "mark_duplicates": (2, 2),
+    "drop_consecutive": (3, 2),
+    "dedup_json_payloads": (3, 2),
+    "merge_sparse_updates": (4, 2),
+    "events_with_record_state": (6, 4),
+    "debounce_repeats": (7, 4),
+    "version_history": (8, 4),
+}
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("skewed")
+    hot_values = {"tenant_id": 1, "user_id": 1, "record_key": "hot", "event_uid": "hot"}
+    hot_values |= {"event_type": "view", "amount": None}
+    for name, id_col in (("deliveries", "delivery_id"), ("record_log", "change_id")):
+        rows, is_hot = read_table(spark, sample_dir, name), F.col(id_col) % 3 == 0
+        for key in hot_values.keys() & rows.columns:
+            rows = rows.withColumn(key, F.when(is_hot, hot_values[key]).otherwise(rows[key]))
+        rows.write.parquet(table_path(folder, name))
+    return str(folder)
+
+
+@pytest.fixture
+def steps_of(capsys, configure):
+    """The details of a plan's steps of one kind. A shuffle that is reused is listed once."""
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def steps(df, kind: str) -> list[str]:
+        df.explain("formatted")
+        return re.findall(rf"^\(\d+\) {kind}.*?\n\n", capsys.readouterr().out, re.M | re.S)
+
+    return steps
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -63,3 +105,30 @@ def test_key_filters_reach_the_scan_and_unused_columns_are_not_read(spark, sampl
 def test_texts_are_not_shuffled_to_find_their_duplicates(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["dedup_by_content"](spark, sample_dir))
     assert "text#" not in plan[: plan.index("sha2(")]
+
+
+@pytest.mark.parametrize("name", WITH_A_HOT_KEY)
+def test_a_hot_key_adds_little_work(spark, skewed_dir, steps_of, configure, monkeypatch, name):
+    configure(MIN_SLICE_ROWS_SETTING, 200)
+    monkeypatch.setattr("solerow.plans.history.publish", lambda df, *_: df)
+    result, (most_shuffles, most_scans) = JOBS[name](spark, skewed_dir), WITH_A_HOT_KEY[name]
+    assert 0 < len(steps_of(result, "Exchange")) <= most_shuffles
+    assert 0 < sum("skewed" in scan for scan in steps_of(result, "Scan parquet")) <= most_scans
+
+
+def test_only_hot_payloads_are_shuffled_twice(spark, skewed_dir, plan_of, configure):
+    configure(MIN_SLICE_ROWS_SETTING, 200)
+    ordinary, hot, _ = plan_of(JOBS["dedup_json_payloads"](spark, skewed_dir)).split("FileScan")
+    assert (ordinary.count("Exchange"), hot.count("Exchange")) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    ("name", "payload"), [("diverging_partitions", "props#"), ("store_content_once", "text#")]
+)
+def test_reports_shuffle_no_payload(spark, sample_dir, steps_of, name, payload):
+    shuffles = steps_of(JOBS[name](spark, sample_dir), "Exchange")
+    assert shuffles and not any(payload in shuffle for shuffle in shuffles)
+
+
+def test_subtotals_do_not_multiply_the_rows(spark, sample_dir, plan_of):
+    assert "Expand" not in plan_of(JOBS["distinct_users_rollup"](spark, sample_dir))

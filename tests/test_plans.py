@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its SQL states, on three kinds of input."""
 
+import inspect
+
 import pytest
 
 from solerow.plans import reports
@@ -23,9 +25,14 @@ def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 
-@each_job
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), SQL[name], empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_and_a_folder_given_as_text(spark, empty_dir, tmp_path, name):
+    takes_folder = "folder" in inspect.signature(JOBS[name]).parameters
+    result = JOBS[name](spark, empty_dir, *[f"{tmp_path}/job"] * takes_folder)
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], empty_dir)
+    else:
+        assert result.count() <= 1
 
 
 def test_latest_event_summary_of_the_smallest_sample(spark, data_root):

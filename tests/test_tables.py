@@ -12,7 +12,8 @@ from solerow.sources.folders import publish
 from solerow.tables import content, repair, snapshots
 from solerow.tables.appending import LogTable, SummingTable
 from solerow.tables.by_day import DailyTable
-from solerow.tables.loads import BatchTable, InsertOnlyTable, TokenBatchTable
+from solerow.tables.loads import BatchTable, InsertOnlyTable
+from solerow.tables.token_batches import TokenBatchTable
 from tests.comparison import assert_same_rows, values
 from tests.failures import files_in, stopped_before_publishing
 
@@ -59,10 +60,36 @@ class TestSnapshots:
         once = solerow.compact(spark, source, tmp_path / "once", KEYS, ORDER, partition_by=KEYS)
         twice = solerow.compact(spark, tmp_path / "once", tmp_path / "twice", KEYS, ORDER)
         assert values(once, "id") == [2, 3, 4]
-        assert_same_rows(twice.select(*once.columns), once)
+        assert twice.dtypes == once.dtypes
+        assert_same_rows(twice, once)
         assert (tmp_path / "once" / "k=a").is_dir()
         assert files_in(source) == before
 
+    @pytest.mark.parametrize("partition_by", [["k"], ["ver", "k"]])
+    def test_partitioned_snapshots_keep_their_schema(self, spark, changes, tmp_path, partition_by):
+        log = changes((1, "007", 1, 1, None), (2, "7", 1, 1, None), (3, None, 1, 1, None))
+        first = tmp_path / "first"
+        publish(log, first, partition_by)
+        for result in (
+            solerow.compact(spark, first, tmp_path / "second", KEYS, ORDER, partition_by),
+            snapshots.upsert_snapshot(tmp_path / "second", log, tmp_path / "third", KEYS, ORDER),
+            solerow.current_view(spark, first, "partitioned", KEYS, ORDER),
+            repair.clean_table(spark, first, tmp_path / "clean", KEYS, ORDER).clean,
+        ):
+            assert result.dtypes == log.dtypes
+            assert_same_rows(result, log)
+
+    def test_types_of_foreign_partitions_are_never_guessed(self, spark, changes, tmp_path):
+        log = changes((1, "007", 9, 1, None), (2, "7", 10, 1, None), (3, "7", 9, 1, None))
+        log.write.partitionBy("k").parquet(f"{tmp_path}/by_key")
+        log.write.partitionBy("ver").parquet(f"{tmp_path}/by_ver")
+        as_text = solerow.current_view(spark, tmp_path / "by_key", "v", KEYS, ORDER)
+        assert values(as_text, "id") == [1, 2]
+        with pytest.raises(SchemaError, match="pass a schema"):
+            solerow.current_view(spark, tmp_path / "by_ver", "v", KEYS, ORDER)
+        declared = solerow.current_view(spark, tmp_path / "by_ver", "v", KEYS, ORDER, log.schema)
+        assert_same_rows(declared, log.where("id < 3"))
+
     @pytest.mark.parametrize("destination", ["log", "log/inside", "other/../log/inside", "."])
     def test_unsafe_destinations_are_refused(self, spark, source, tmp_path, destination):
         before = sorted(tmp_path.rglob("*"))
