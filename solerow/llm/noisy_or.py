@@ -5,7 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 
 INITIAL_BIAS = -8.0
-SPARSITY = 0.1
+MIN_BIAS = -16.0
+# A slight pull on the bias, so that without evidence no instance is suspected.
+BIAS_PENALTY = 0.1
 STEPS = 400
 LEARNING_RATE = 0.2
 
@@ -35,21 +37,22 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-np.asarray(hazards, np.float64))
 
 
-def fit(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias of greatest likelihood under an L1 penalty, by Adam.
+def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias of greatest likelihood, with an L2 penalty per feature.
 
-    The penalty also lowers the bias, so that without evidence no instance is suspected.
+    The optimizer is Adam over all bags, projected onto the bounds after each step.
     """
-    parameters = np.append(np.zeros(n_features), INITIAL_BIAS)
+    parameters = np.append(np.zeros(len(penalties)), INITIAL_BIAS)
+    bounds = np.append(np.zeros(len(penalties)), MIN_BIAS)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        gradient = _gradient(bags, parameters[:-1], parameters[-1])
+        weights, bias = parameters[:-1], parameters[-1]
+        gradient = _gradient(bags, weights, bias) + np.append(penalties * weights, BIAS_PENALTY)
         mean += 0.1 * (gradient - mean)
         variance += 0.05 * (gradient**2 - variance)
         scale = np.sqrt(variance / (1 - 0.95**step)) + 1e-8
         rate = LEARNING_RATE * min(1, 4 * (1 - step / STEPS))
-        parameters -= rate * mean / (1 - 0.9**step) / scale
-        parameters = np.append(parameters[:-1].clip(0), parameters[-1].clip(2 * INITIAL_BIAS))
+        parameters = np.maximum(parameters - rate * mean / (1 - 0.9**step) / scale, bounds)
     return parameters[:-1], float(parameters[-1])
 
 
@@ -61,4 +64,4 @@ def _gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
     by_logit = by_total[bags.bag_of] * probability(hazards)
     by_weight = np.bincount(bags.features, by_logit[bags.instances], len(weights))
     by_bias = by_logit.sum() + by_total @ bags.n_plain * probability(plain_hazard)
-    return np.append(by_weight, by_bias) + SPARSITY
+    return np.append(by_weight, by_bias)

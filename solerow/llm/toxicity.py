@@ -33,7 +33,11 @@ MAX_TRAINING_DOCS = 30_000
 MAX_FEATURES = 20_000
 MIN_TOXIC_DOCS = 3
 MIN_LIFT = 3
-PREFIX_LENGTHS = (4, 5, 6)
+PREFIX_LENGTHS = (4, 5, 6, 7)
+# Among very many features, some reach about this log-likelihood ratio by chance. Weights are
+# shrunk hard near it and hardly at all well above it, so an insult keeps its weight even if the
+# training documents never use it alone.
+CHANCE_EVIDENCE = 7.0
 
 # Sentences tile a text. One without an end mark is cut at the first space after 400 characters.
 _SENTENCE = re.compile(r"(?=.)[^.!?。！？\n]{0,400}[^\s.!?。！？]*[\s.!?。！？]*", re.DOTALL)
@@ -62,8 +66,8 @@ class ToxicityModel:
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         sentences, weights = Sentences(texts), np.array([*self.weights.values()])
         owners, features = sentences.find(pa.array(self.weights, pa.string()))
-        hazards = noisy_or.hazard(self.bias + np.bincount(owners, weights[features], len(sentences)))
-        hazards *= sentences.has_words
+        logits = self.bias + np.bincount(owners, weights[features], len(sentences))
+        hazards = noisy_or.hazard(logits) * sentences.has_words
         chances = noisy_or.probability(hazards)
         flagged = np.flatnonzero(chances >= SENTENCE_THRESHOLD)
         located = [*sentences.spans(flagged), chances[flagged]]
@@ -89,7 +93,8 @@ def train_toxicity(
     documents. Only their occurrences are gathered for the fit, not the texts.
 
     Null ids and labels are ignored. An id counts once, as toxic if any of its labels is 1, with
-    its greatest text. Without toxic examples the model scores every text close to 0.
+    its greatest text. Without toxic examples the model scores every text close to 0, and without
+    clean ones close to 1.
     """
     require_columns(labels, id_col=[id_col], label_col=[label_col])
     chosen = (
@@ -107,9 +112,10 @@ def train_toxicity(
         n_toxic=F.count_if("toxic"),
         n_clean=F.count_if(~F.col("toxic")),
     )
-    features = _telling_features(sample, seen["n_toxic"], seen["n_clean"])
-    weights, bias = noisy_or.fit(_gather_bags(sample, features), len(features))
-    return ToxicityModel({f: weight for f, weight in zip(features, weights.tolist()) if weight}, bias)
+    evidence = _telling_features(sample, seen["n_toxic"], seen["n_clean"])
+    penalties = (CHANCE_EVIDENCE / np.array([*evidence.values()])) ** 4
+    weights, bias = noisy_or.fit(_gather_bags(sample, [*evidence]), penalties)
+    return ToxicityModel({cue: w for cue, w in zip(evidence, weights.tolist()) if w > 0}, bias)
 
 
 def score_toxicity(
@@ -172,7 +178,8 @@ class Sentences:
                 np.bincount(places[side], minlength=len(encoded.dictionary))
                 for side in (toxic[documents], ~toxic[documents])
             )
-            yield pa.record_batch({"feature": encoded.dictionary, "toxic": n_toxic, "clean": n_clean})
+            counts = {"feature": encoded.dictionary, "toxic": n_toxic, "clean": n_clean}
+            yield pa.record_batch(counts)
 
     def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the chosen sentences start and end in their texts."""
@@ -189,28 +196,37 @@ class Sentences:
             yield pc.if_else(self._word_lengths >= length, prefix, None)
 
 
-def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
-    """The features whose share of toxic documents diverges most from that of clean ones."""
+def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
+    """The features that best mark toxic documents, with the log-likelihood ratio of that link."""
+    if not n_toxic or not n_clean:
+        return {}
 
     def count(batches: Batches) -> Batches:
         for piece in chain.from_iterable(map(slices, batches)):
             toxic = piece["toxic"].to_numpy(zero_copy_only=False)
             yield from Sentences(piece["text"]).document_counts(toxic)
 
-    lift = (F.col("toxic") / max(n_toxic, 1)) / ((F.col("clean") + 1) / (n_clean + 1))
+    def surprise(side: str, n_side: int) -> Column:
+        expected = (F.col("toxic") + F.col("clean")) * n_side / (n_toxic + n_clean)
+        return F.col(side) * F.log(F.greatest(side, F.lit(1)) / expected)
+
+    lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 1) / (n_clean + 1))
     best = (
         map_batches(sample, count, "feature STRING, toxic LONG, clean LONG")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= MIN_TOXIC_DOCS) & (lift >= MIN_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "feature")
+        .withColumn("evidence", surprise("toxic", n_toxic) + surprise("clean", n_clean))
+        .orderBy(F.desc("evidence"), "feature")
         .limit(MAX_FEATURES)
     )
-    return [row.feature for row in best.collect()]
+    return {row.feature: row.evidence for row in best.collect()}
 
 
 def _gather_bags(sample: DataFrame, features: list[str]) -> noisy_or.Bags:
-    schema = "doc_id LONG, toxic BOOLEAN, n_sentences LONG, sentences ARRAY<INT>, features ARRAY<INT>"
+    schema = """
+        doc_id LONG, toxic BOOLEAN, n_sentences LONG, sentences ARRAY<INT>, features ARRAY<INT>
+    """
     rows = map_batches(sample, partial(_bags_of, features), schema).toArrow().sort_by("doc_id")
     bag = pc.list_parent_indices(rows["sentences"].combine_chunks()).to_numpy()
     sentence = pc.list_flatten(rows["sentences"]).to_numpy()
