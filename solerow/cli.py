@@ -2,25 +2,29 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from solerow.plans.registry import jobs
+from solerow.plans import registry
 from solerow.session import local_session
 from solerow.sources.folders import publish
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out the command in ``argv``, by default the process's arguments."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, registry.Job] | None = None) -> None:
+    """Carry out the command in ``argv``, by default the process's arguments.
+
+    ``jobs`` are the ones to offer, by default the deduplication jobs.
+    """
+    jobs = jobs or registry.jobs()
+    parser = _parser(list(jobs))
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in jobs().items():
+        for name, job in jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job, options = jobs()[args.job], {}
+    job, options = jobs[args.job], {}
     if args.folder:
         if "folder" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} keeps no tables of its own; use --output for its result")
@@ -33,12 +37,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="solerow", description="Run deduplication jobs.")
+def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="solerow", description="Run ready-made jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="say what each job does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("job", choices=names, metavar="JOB")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
     run.add_argument("--output", help="write the result to this new folder instead of showing it")
     run.add_argument("--folder", help="where a job that keeps tables writes them")

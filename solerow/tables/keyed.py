@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from solerow.functions.columns import cols
 from solerow.functions.hashing import key_hash
 from solerow.sources.folders import Folder, read_folders, scratch_folder, write_parquet
 from solerow.sources.series import FolderSeries

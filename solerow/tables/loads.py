@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from solerow.functions.columns import col, cols
+from solerow.functions.hashing import key_hash
 from solerow.operators.batches import batch_digests, mark_replays, rows_of_batches
 from solerow.operators.survivors import new_rows
 from solerow.sources.folders import Location, write_parquet
 from solerow.sources.series import FolderSeries
 from solerow.sources.workspace import releasing_intermediates
 from solerow.tables.appending import AppendTable
+from solerow.tables.keyed import MAX_BROADCAST_ROWS
 from solerow.validation import require_columns, require_same_schema
 
+MIN_FILTERED_BYTES = 256 << 20
+
 
 class InsertOnlyTable:
     """A table that takes each key once and never updates it."""
@@ -38,7 +42,8 @@ class InsertOnlyTable:
         ``incoming`` may have further columns, for instance to order by; they are not stored.
         """
         require_columns(incoming, stored_columns=self.schema.names)
-        added = new_rows(incoming, self.read(), keys, order_by).select(*cols(self.schema.names))
+        stored = self._possible_matches(incoming, keys)
+        added = new_rows(incoming, stored, keys, order_by).select(*cols(self.schema.names))
         require_same_schema(self.schema, added.schema)
         number = self.loads.next_number()
         self.loads.write_once(number, added)
@@ -55,6 +60,15 @@ class InsertOnlyTable:
             if number >= fed_until:
                 rollup.append(number, summarize(self.loads[number].read(self.schema)))
 
+    def _possible_matches(self, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Filter a large table by a small load's key hashes, so that its keys are not shuffled."""
+        stored = self.read()
+        is_large = self.loads.size(self.loads.numbers()) >= MIN_FILTERED_BYTES
+        if not is_large or incoming.count() > MAX_BROADCAST_ROWS:
+            return stored
+        offered = F.broadcast(incoming.select(key_hash(keys).alias("__offered")).distinct())
+        return stored.join(offered, key_hash(keys) == F.col("__offered"), "left_semi")
+
 
 class BatchTable:
     """A table that takes each insert batch once, judged by the rows that the batch holds.

@@ -274,6 +274,14 @@ class TestLoads:
         )
 
 
+def test_a_small_load_filters_the_keys_of_a_large_table(spark, log, changes, tmp_path, monkeypatch):
+    monkeypatch.setattr("solerow.tables.loads.MIN_FILTERED_BYTES", 0)
+    stored = InsertOnlyTable(spark, tmp_path, log.schema)
+    stored.create(log)
+    incoming = changes((5, "a", 9, 5, None), (6, None, 9, 5, None), (7, "c", 1, 5, None))
+    assert values(stored.load(incoming, KEYS, ORDER), "id") == [7]
+
+
 class TestRepair:
     def test_cleaning_a_clean_table_removes_nothing(self, spark, log, tmp_path):
         dirty = publish(log.union(log), tmp_path / "dirty")
