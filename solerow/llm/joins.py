@@ -9,7 +9,7 @@ from solerow.operators.skew import HotKeys
 
 MAX_BROADCAST_KEYS = 2_000_000
 # Corpus rows stand for far more work than table rows, so their keys are split sooner.
-MIN_SLICE_ROWS = 1_000
+MIN_SLICE_ROWS = 100
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
@@ -22,8 +22,8 @@ def look_up(
     table: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    how: str = "inner",
     n_rows: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join the stored table ``df`` to a ``table`` with one row per key, salting its hot keys."""
     return hot_keys(df, keys, n_rows).lookup(df, table, how, spread_by)

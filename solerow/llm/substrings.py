@@ -7,8 +7,9 @@ No suffix array of the whole corpus is needed, as long as equal windows meet in
    travels as one stretch. A frequent anchor is a group of its own.
 3. Identical stretches are folded into one with a count, and blocks of whole groups are suffix
    sorted. Adjacent common prefixes decide, byte for byte, which windows repeat.
-4. A group too large for a block goes through these steps again with longer anchors. The last
-   anchors are whole windows, whose copies all fold into one.
+4. A group too large for a block is cut into slices. Repeats across its slices are found by taking
+   each slice's distinct windows through these steps again, with longer anchors. The last anchors
+   are whole windows, whose copies all fold into one.
 
 Hashes only route and fold; no window is reported because of an anchor.
 """
@@ -28,15 +29,16 @@ from pyspark.sql import functions as F
 from solerow.llm.anchors import anchor_runs
 from solerow.llm.corpus import ROW_KEY, compress_texts, keyed_texts_of
 from solerow.llm.joins import hot_keys, look_up
-from solerow.llm.suffix_array import repeated_windows
+from solerow.llm.suffix_array import compare_windows
 from solerow.llm.tasks import Rows, chunks, map_rows
 from solerow.session import shuffle_partitions
-from solerow.sources.workspace import materialize_and_count, materialize_and_measure
+from solerow.sources.workspace import materialize, materialize_and_count, materialize_and_measure
 
 MAX_GROUP_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 17
-# An anchor is rare up to this share of the largest group, as one region leads about this many.
-RARE_SHARE = 64
+# Shares of the largest group. A rare anchor's is small because one region leads many of them.
+RARE_SHARE = 1 / 64
+SLICE_SHARE = 1 / 4
 REGION_WINDOWS = 8192
 
 
@@ -60,7 +62,9 @@ def remove_repeats(
     if length < 1:
         raise ValueError("length must be positive")
     texts = keyed_texts_of(docs, id_col, text_col)
-    strings = texts.select(*ROW_KEY, F.lit(1).alias("copies"), F.col("text").cast("binary"))
+    strings = texts.selectExpr(
+        *ROW_KEY, "1 AS copies", "binary(text) AS text", "CAST(NULL AS ARRAY<INT>) AS pending"
+    )
     grams = sorted({min(32, -(-length // 4)), length - length // 8, length})
     covered = (
         _covered_bytes(strings, length, grams, max_group_bytes)
@@ -77,33 +81,42 @@ def remove_repeats(
 def _covered_bytes(
     strings: DataFrame, length: int, grams: Sequence[int], max_group_bytes: int
 ) -> DataFrame:
-    """Rows of a string's key and ``bounds``: start, end, start, end of its repeated bytes."""
+    """Rows of a string's key and ``bounds``: start, end, start, end of its repeated bytes.
+
+    Only the windows within a string's ``pending`` bounds take part; null stands for all.
+    """
     gram, *longer = grams
-    runs = _shared_runs(strings, length, gram, max_group_bytes, can_split=bool(longer))
+    runs = _shared_runs(strings, length, gram, max_group_bytes, can_slice=bool(longer))
     stretches, seen = materialize_and_measure(
-        _stretches(strings, runs, length), n_all=F.count("*"), n_grouped=F.count("group")
+        _stretches(strings, runs, length), n_all=F.count("*"), n_sliced=F.count_if("is_sliced")
     )
-    distinct = stretches.groupBy("group", *ROW_KEY, "text").agg(F.sum("copies").alias("copies"))
-    grouped = distinct.where(F.col("group").isNotNull())
-    by_group = grouped.repartition(shuffle_partitions(strings.sparkSession), "group")
-    found = map_rows(
-        by_group.sortWithinPartitions("group"),
+    by_group = (
+        stretches.groupBy("group", "is_sliced", *ROW_KEY, "text")
+        .agg(F.sum("copies").alias("copies"))
+        .repartition(shuffle_partitions(strings.sparkSession), "group")
+    )
+    searched = map_rows(
+        by_group.sortWithinPartitions("group", *ROW_KEY),
         partial(_search_blocks, length),
-        "id LONG, tag LONG, bounds ARRAY<INT>",
+        "id LONG, tag LONG, bounds ARRAY<INT>, copies LONG, text BINARY, pending ARRAY<INT>",
     )
-    if seen["n_grouped"] < seen["n_all"]:
-        crowded = distinct.where(F.col("group").isNull()).select(*ROW_KEY, "copies", "text")
-        found = found.unionByName(_covered_bytes(crowded, length, longer, max_group_bytes))
+    found = searched.select(*ROW_KEY, "bounds")
+    if seen["n_sliced"]:
+        searched = materialize(searched)
+        unsettled = searched.where("size(pending) > 0").drop("bounds")
+        across_slices = _covered_bytes(unsettled, length, longer, max_group_bytes)
+        found = searched.select(*ROW_KEY, "bounds").unionByName(across_slices)
     places = stretches.select(*ROW_KEY, "owner_id", "owner_tag", "offset")
-    return look_up(places, found, ROW_KEY, ["owner_id"], n_rows=seen["n_all"]).selectExpr(
+    placed = look_up(places, found.where("size(bounds) > 0"), ROW_KEY, ["owner_id"], seen["n_all"])
+    return placed.selectExpr(
         "owner_id AS id", "owner_tag AS tag", "transform(bounds, at -> at + offset) AS bounds"
     )
 
 
 def _shared_runs(
-    strings: DataFrame, length: int, gram: int, max_group_bytes: int, can_split: bool
+    strings: DataFrame, length: int, gram: int, max_group_bytes: int, can_slice: bool
 ) -> DataFrame:
-    """The runs whose anchor occurs again, with their ``group``, or null if that is too large."""
+    """The runs whose anchor occurs again, with their ``group`` and its number of ``slices``."""
     per_region = map_rows(
         strings,
         partial(_runs_by_region, length, gram),
@@ -117,74 +130,87 @@ def _shared_runs(
         "n_bytes": F.sum(F.col("size") + length - 1),
         "first_region": F.min(F.xxhash64(*ROW_KEY, F.expr(f"start DIV {REGION_WINDOWS}"))),
     }
-    group = F.when(F.col("n_bytes") <= max_group_bytes // RARE_SHARE, F.col("first_region")).when(
-        (F.col("n_bytes") <= max_group_bytes) | F.lit(not can_split), F.col("anchor")
-    )
+    load = F.col("n_bytes") / max_group_bytes
+    group = F.when(load <= RARE_SHARE, F.col("first_region")).otherwise(F.col("anchor"))
+    slices = F.when((load > 1) & F.lit(can_slice), F.ceil(load / SLICE_SHARE)).otherwise(1)
     return (
         hot_keys(runs, ["anchor"], n_runs)
         .attach_all(runs, of_anchor, spread_by=["id"])
         .where("occurrences > 1")
-        .select(*ROW_KEY, "start", "size", group.alias("group"))
+        .select(*ROW_KEY, "start", "size", group.alias("group"), slices.alias("slices"))
     )
 
 
 def _stretches(strings: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes of adjacent runs of one group, keyed by a 128-bit digest of those bytes."""
-    in_order = F.sort_array(F.collect_set(F.struct("start", "size", "group")))
-    owners = compress_texts(strings).join(runs.groupBy(ROW_KEY).agg(in_order.alias("runs")), ROW_KEY)
+    fields = ["start", "size", "group", "slices"]
+    in_order = runs.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(F.struct(fields))).alias("runs"))
+    owners = compress_texts(strings.drop("pending")).join(in_order, ROW_KEY)
     return map_rows(
-        owners.select(*ROW_KEY, "copies", "packed", "runs.start", "runs.size", "runs.group"),
+        owners.select(*ROW_KEY, "copies", "packed", *[f"runs.{field}" for field in fields]),
         partial(_cut_stretches, length),
         "owner_id LONG, owner_tag LONG, offset INT, "
-        "group LONG, id LONG, tag LONG, copies LONG, text BINARY",
+        "group LONG, is_sliced BOOLEAN, id LONG, tag LONG, copies LONG, text BINARY",
     )
 
 
 def _runs_by_region(length: int, gram: int, strings: Rows) -> Rows:
-    for *key, copies, text in strings:
-        for offset in range(0, len(text) - length + 1, REGION_WINDOWS):
-            region = text[offset : offset + REGION_WINDOWS + length - 1]
-            anchors, starts, sizes, occurrences = anchor_runs(region, length, gram)
-            seen = np.minimum(occurrences * copies, 2)
-            yield *key, anchors, *np.array([starts + offset, sizes, seen], np.int32)
+    for *key, copies, text, pending in strings:
+        for first, stop in _pairs(pending or [0, len(text) - length + 1]):
+            for offset in range(first, stop, REGION_WINDOWS):
+                region = text[offset : min(offset + REGION_WINDOWS, stop) + length - 1]
+                anchors, starts, sizes, occurrences = anchor_runs(region, length, gram)
+                seen = np.minimum(occurrences * copies, 2)
+                yield *key, anchors, *np.array([starts + offset, sizes, seen], np.int32)
 
 
 def _cut_stretches(length: int, owners: Rows) -> Rows:
     decompressor = zstandard.ZstdDecompressor()
-    for *owner, copies, packed, starts, sizes, groups in owners:
+    for owner_id, owner_tag, copies, packed, *runs in owners:
         merged = []
-        for start, size, group in zip(starts, sizes, groups):
-            if merged and group is not None and merged[-1][1:] == [start, group]:
+        for start, size, group, slices in zip(*runs):
+            if merged and merged[-1][1:] == [start, group, 1]:
                 merged[-1][1] += size
             else:
-                merged.append([start, start + size, group])
+                merged.append([start, start + size, group, slices])
         text = decompressor.decompress(packed)
-        for start, stop, group in merged:
+        for start, stop, group, slices in merged:
             stretch = text[start : stop + length - 1]
             key = unpack("<2q", blake2b(stretch, digest_size=16).digest())
-            yield *owner, start, group, *key, copies, stretch
+            salted = group ^ (key[0] % slices)
+            yield owner_id, owner_tag, start, salted, slices > 1, *key, copies, stretch
 
 
 def _search_blocks(length: int, stretches: Rows) -> Rows:
     groups = (list(rows) for _, rows in groupby(stretches, key=itemgetter(0)))
-    for block in chunks(groups, lambda rows: sum(len(text) for *_, text, _ in rows), BLOCK_BYTES):
-        _, ids, tags, texts, copies = zip(*chain.from_iterable(block))
-        for *key, repeated in zip(ids, tags, repeated_windows(texts, copies, length)):
-            bounds = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-            if len(bounds):
-                bounds[1::2] += length - 1
-                yield *key, bounds.astype(np.int32)
+    for some in chunks(groups, lambda rows: sum(len(text) for *_, text, _ in rows), BLOCK_BYTES):
+        block = list(chain.from_iterable(some))
+        *_, texts, counts = zip(*block)
+        for stretch, windows in zip(block, compare_windows(texts, counts, length)):
+            _, is_sliced, *key, text, copies = stretch
+            bounds = _bounds_of(windows.is_repeated)
+            bounds[1::2] += length - 1
+            unsettled = (text, _bounds_of(windows.is_first)) if is_sliced else (None, None)
+            yield *key, bounds, copies, *unsettled
+
+
+def _bounds_of(flags: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).astype(np.int32)
+
+
+def _pairs(bounds: Sequence[int]) -> list[tuple[int, int]]:
+    return list(zip(bounds[::2], bounds[1::2]))
 
 
 def _remove(documents: Rows) -> Rows:
     decompressor = zstandard.ZstdDecompressor()
     for doc_id, packed, bounds in documents:
-        text, bounds, removed = decompressor.decompress(packed), bounds or [], []
-        for start, end in sorted(zip(bounds[::2], bounds[1::2])):
+        text, removed = decompressor.decompress(packed), []
+        for start, end in sorted(_pairs(bounds or [])):
             if removed and start <= removed[-1][1]:
                 removed[-1] = removed[-1][0], max(end, removed[-1][1])
             else:
                 removed.append((start, end))
         cuts = [0, *chain.from_iterable(removed), len(text)]
-        kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+        kept = b"".join(text[start:end] for start, end in _pairs(cuts))
         yield doc_id, len(text), removed, kept

@@ -6,6 +6,7 @@ search for repeats of that length needs, and which bounds the cost of long repea
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -41,10 +42,15 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return np.minimum(shared, len(data) - np.maximum(order, np.roll(order, 1)))
 
 
-def repeated_windows(
-    strings: Sequence[bytes], copies: Sequence[int], length: int
-) -> list[np.ndarray]:
-    """For each byte of each string, whether the ``length`` bytes from there occur twice or more.
+class Windows(NamedTuple):
+    """For each byte of a string, facts about the window that starts there."""
+
+    is_repeated: np.ndarray
+    is_first: np.ndarray
+
+
+def compare_windows(strings: Sequence[bytes], copies: Sequence[int], length: int) -> list[Windows]:
+    """Which windows of ``length`` bytes occur twice or more, and which is the first of its kind.
 
     A string counts as often as it has ``copies``. No window reaches from one string into the next.
     """
@@ -52,12 +58,15 @@ def repeated_windows(
     # With this tail no suffix is cut short among windows that end in zero bytes.
     padded = np.append(data, np.full(length, ALPHABET - 1, np.uint8))
     order = sort_suffixes(padded, length)
-    window = np.empty(len(padded), np.intp)
-    window[order] = np.cumsum(common_prefixes(padded, order, length) < length)
-    window, ends = window[: len(data)], np.cumsum(sizes)
-    is_whole = np.repeat(ends, sizes) - np.arange(len(data)) >= length
-    occurrences = np.bincount(window, weights=np.repeat(copies, sizes) * is_whole)
-    return np.split(is_whole & (occurrences[window] > 1), ends[:-1])
+    kinds = np.empty(len(padded), np.intp)
+    kinds[order] = np.cumsum(common_prefixes(padded, order, length) < length)
+    kinds, places, ends = kinds[: len(data)], np.arange(len(data)), np.cumsum(sizes)
+    is_whole = np.repeat(ends, sizes) - places >= length
+    occurrences = np.bincount(kinds, weights=np.repeat(copies, sizes) * is_whole)
+    firsts = np.full(len(occurrences), len(data))
+    np.minimum.at(firsts, kinds[is_whole], places[is_whole])
+    facts = is_whole & (occurrences[kinds] > 1), firsts[kinds] == places
+    return list(map(Windows, *(np.split(fact, ends[:-1]) for fact in facts)))
 
 
 def _prefixes(data: np.ndarray, depth: int) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from solerow.llm.anchors import anchor_runs
 from solerow.llm.substrings import remove_repeats
-from solerow.llm.suffix_array import common_prefixes, repeated_windows, sort_suffixes
+from solerow.llm.suffix_array import common_prefixes, compare_windows, sort_suffixes
 from tests.comparison import assert_same_rows
 from tests.llm import models
 from tests.llm.corpora import prose, with_clashing_columns
@@ -34,12 +34,14 @@ def test_suffixes_are_sorted_to_the_depth_with_their_common_prefixes(text, depth
 @given(st.lists(st.tuples(few_bytes, st.integers(1, 2)), min_size=1, max_size=4), st.integers(1, 6))
 def test_repeated_windows_stay_within_their_strings(strings, length):
     texts, copies = zip(*strings)
-    windows = [t[at : at + length] for t, n in strings for at in range(len(t) - length + 1)]
-    windows += [t[at : at + length] for t, n in strings if n > 1 for at in range(len(t))]
-    for text, found in zip(texts, repeated_windows(texts, copies, length)):
+    windows = [t[at : at + length] for t, n in strings for at in [*range(len(t) - length + 1)] * n]
+    firsts = []
+    for text, found in zip(texts, compare_windows(texts, copies, length)):
         starts = range(len(text) - length + 1)
         expected = [at for at in starts if windows.count(text[at : at + length]) > 1]
-        assert np.flatnonzero(found).tolist() == expected
+        assert np.flatnonzero(found.is_repeated).tolist() == expected
+        firsts += [text[at : at + length] for at in np.flatnonzero(found.is_first)]
+    assert firsts == list(dict.fromkeys(windows))
 
 
 @pytest.mark.parametrize("gram", [1, 5, 18, 20])
