@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col, quote
 from solerow.llm.corpus import ROW_KEY, compress_texts, keyed_texts_of
 from solerow.llm.count_tree import spanning_links
-from solerow.llm.joins import hot_keys, look_up
+from solerow.llm.joins import MIN_SLICE_ROWS, hot_keys, look_up
 from solerow.llm.shingles import prefix_blocks, shingle_set
 from solerow.llm.tasks import Rows, map_rows
 from solerow.operators.clusters import connect
@@ -70,9 +70,10 @@ def jaccard_components(
     members, most_tiles = _block_members(blocks, sets.where("id = first"), sets_per_tile)
     packed = materialize(compress_texts(texts).join(members, ROW_KEY, "left_semi"))
     links_in = partial(_links, packed, shingle_words, similarity)
-    roots = connect(copies.union(links_in(_within_tiles(members))))
+    roots_of = partial(connect, min_slice_rows=MIN_SLICE_ROWS)
+    roots = roots_of(copies.union(links_in(_within_tiles(members))))
     if most_tiles > 1:
-        roots = connect(roots.union(links_in(_across_tiles(members, roots))))
+        roots = roots_of(roots.union(links_in(_across_tiles(members, roots))))
 
     rooted = summaries.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return rooted.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
@@ -104,7 +105,7 @@ def _block_members(blocks: DataFrame, sets: DataFrame, sets_per_tile: int) -> tu
     """The distinct sets of each block that can hold a link, and the most tiles that one needs."""
     load = (1 + F.col("n_shingles") / SHINGLES_PER_SET) / sets_per_tile
     placed, n_placed = materialize_and_count(
-        blocks.join(sets.select(*ROW_KEY, F.col("n_shingles").cast("int")), ["id", "n_shingles"])
+        blocks.join(sets.select(*ROW_KEY, "n_shingles"), ["id", "n_shingles"])
         .distinct()
         .select("block", *ROW_KEY, "indexed", F.least(load, F.lit(1.0)).alias("load"))
         .withColumn("load", F.col("load").cast("decimal(10,9)"))

@@ -1,16 +1,18 @@
 """Texts as sets of word shingles, and blocks in which all similar sets are sure to meet."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from solerow.llm.tasks import Batches, Rows, chunks, map_batches, map_rows, rows_of
+from solerow.llm.parcels import PARCEL_SCHEMA, deliver, pack_parcels, run_bounds, unpack_buckets
+from solerow.llm.tasks import Rows, chunks, map_rows
 from solerow.session import shuffle_partitions
 
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -49,32 +51,13 @@ def prefix_blocks(texts: DataFrame, width: int, threshold: Fraction, n_shingles:
     many shingles that two near copies share lead to few blocks. A text whose rarest shingles are
     all its own gets no block, however common its other passages are.
     """
-    spark = texts.sparkSession
-    n_buckets = max(shuffle_partitions(spark), -(-n_shingles // SHINGLES_PER_BUCKET))
+    spark, partitions = texts.sparkSession, shuffle_partitions(texts.sparkSession)
+    n_buckets = partitions * (n_shingles // (partitions * SHINGLES_PER_BUCKET) + 1)
     hot = spark.sparkContext.broadcast(_hot_shingles(texts, width, n_shingles / n_buckets))
-
-    def count_bucket(postings: pa.Table) -> pa.Table:
-        return _shared_shingles(postings, hot.value)
-
-    postings = map_batches(
-        texts,
-        partial(_postings, width, n_buckets, hot),
-        "bucket INT, ids ARRAY<LONG>, sizes ARRAY<INT>, counts ARRAY<INT>, keys ARRAY<INT>",
-    )
-    shared = postings.groupBy("bucket").applyInArrow(
-        count_bucket, "id LONG, n_shingles INT, frequency LONG, block LONG, n LONG"
-    )
-    commonest_first = Window.partitionBy("id", "n_shingles").orderBy(F.desc("frequency"), "block")
-    # The greatest overlap with a set whose rarest shingle in common is of this class.
-    overlap = F.sum("n").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
-    part, whole = threshold.as_integer_ratio()
-    size = F.col("n_shingles").cast("long")
-    return (
-        shared.withColumn("overlap", overlap)
-        .where(F.col("overlap") * whole >= size * part)
-        .groupBy("id", "n_shingles", "block")
-        .agg((F.max("overlap") * (part + whole) >= size * 2 * part).alias("indexed"))
-    )
+    postings = map_rows(texts, partial(_postings, width, n_buckets, hot), PARCEL_SCHEMA)
+    shared = map_rows(deliver(postings), partial(_shared_shingles, n_buckets, hot), PARCEL_SCHEMA)
+    schema = "id LONG, n_shingles LONG, block LONG, indexed BOOLEAN"
+    return map_rows(deliver(shared), partial(_rarest_blocks, threshold), schema)
 
 
 def _keys(shingles: np.ndarray) -> np.ndarray:
@@ -103,65 +86,60 @@ def _hot_shingles(texts: DataFrame, width: int, bucket_size: float) -> pa.Table:
     )
 
 
-def _postings(width: int, n_buckets: int, hot: Broadcast, batches: Batches) -> Batches:
-    """Per bucket, the keys of many texts in one row. A hot key goes to its text's own bucket."""
-    hot_keys = hot.value["key"].to_numpy()
-    sets = ((doc_id, shingle_set(text, width)) for doc_id, text in rows_of(batches))
-    for chunk in chunks(filter(_set_size, sets), _set_size, SHINGLES_AT_ONCE):
-        ids = np.array([doc_id for doc_id, _ in chunk])
-        sizes = np.array([len(shingles) for _, shingles in chunk], np.int32)
-        shingles = np.concatenate([shingles for _, shingles in chunk])
-        keys, owners = _keys(shingles), np.repeat(np.arange(len(chunk), dtype=np.int32), sizes)
-        buckets = ((shingles >> 32) * np.uint64(n_buckets) >> 32).astype(np.int32)
-        is_hot = np.isin(keys, hot_keys)
-        buckets[is_hot] = (ids.astype(np.uint64) * HASH_BASE >> 32)[owners[is_hot]] % n_buckets
-        order = np.argsort(buckets, kind="stable")
-        keys, owners, buckets = keys[order], owners[order], buckets[order]
-        runs = _run_bounds(buckets, owners)
-        rows, owners = _run_bounds(buckets[runs[:-1]]), owners[runs[:-1]]
-        yield pa.record_batch(
-            {
-                "bucket": buckets[runs[rows[:-1]]],
-                "ids": pa.ListArray.from_arrays(rows, ids[owners]),
-                "sizes": pa.ListArray.from_arrays(rows, sizes[owners]),
-                "counts": pa.ListArray.from_arrays(rows, np.diff(runs)),
-                "keys": pa.ListArray.from_arrays(runs[rows], keys),
-            }
-        )
-
-
-def _shared_shingles(postings: pa.Table, hot: pa.Table) -> pa.Table:
-    """For each text in a bucket, its number ``n`` of shared shingles by frequency and block."""
-    ids, sizes, counts, keys = (
-        postings[name].combine_chunks().flatten().to_numpy()
-        for name in ("ids", "sizes", "counts", "keys")
-    )
-    entries = np.sort(keys.astype(np.int64) << 32 | np.repeat(np.arange(len(ids)), counts))
-    is_repeat = np.diff(entries >> 32) == 0
-    is_hot = np.isin(entries >> 32, hot["key"].to_numpy())
-    entries = entries[is_hot | np.append(is_repeat, False) | np.append(False, is_repeat)]
-    keys, owners = entries >> 32, entries & 0xFFFFFFFF
-    bounds = _run_bounds(keys)
-    keys, lengths = keys[bounds[:-1]], np.diff(bounds)
-    frequency, block = lengths.astype(np.int64), np.minimum.reduceat(ids[owners], bounds[:-1])
-    _, here, there = np.intersect1d(keys, hot["key"], assume_unique=True, return_indices=True)
-    frequency[here], block[here] = hot["frequency"].take(there), hot["block"].take(there)
-    classes = {
-        "id": ids[owners],
-        "n_shingles": sizes[owners],
-        "frequency": np.repeat(frequency, lengths),
-        "block": np.repeat(block, lengths),
-    }
-    grouped = pa.table(classes).group_by(list(classes), use_threads=False)
-    return grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-
-
-def _set_size(entry: tuple[int, np.ndarray]) -> int:
-    return len(entry[1])
-
-
-def _run_bounds(*columns: np.ndarray) -> np.ndarray:
-    """Where each run of equal rows begins, and at last the number of rows."""
-    changes = np.ones(len(columns[0]) + 1, bool)
-    changes[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(changes).astype(np.int32)
+def _postings(width: int, n_buckets: int, hot: Broadcast, texts: Rows) -> Rows:
+    """Send each shingle to the bucket of its hash, or a hot one to the bucket of its text."""
+    sets = ((doc_id, shingle_set(text, width)) for doc_id, text in texts)
+    for chunk in chunks(sets, lambda entry: len(entry[1]) + 1, SHINGLES_AT_ONCE):
+        ids, of_texts = zip(*chunk)
+        sizes = np.array([len(shingles) for shingles in of_texts], np.int32)
+        ids, shingles = np.repeat(ids, sizes), np.concatenate(of_texts)
+        keys, buckets = _keys(shingles), _bucket_of(shingles, n_buckets)
+        is_hot = np.isin(keys, hot.value["key"])
+        buckets[is_hot] = _bucket_of(ids[is_hot], n_buckets)
+        yield from pack_parcels(buckets, [keys, ids, np.repeat(sizes, sizes)])
+
+
+def _shared_shingles(n_buckets: int, hot: Broadcast, postings: Rows) -> Rows:
+    """Tell each text how many of its shingles it shares, by their frequency and block."""
+    hot_keys, hot_frequencies, hot_blocks = (column.to_numpy() for column in hot.value.columns)
+    for keys, ids, sizes in unpack_buckets(postings, [np.int32, np.int64, np.int32]):
+        order = np.argsort(keys)
+        is_repeat = np.diff(keys[order]) == 0
+        is_hot = np.isin(keys[order], hot_keys)
+        order = order[is_hot | np.append(is_repeat, False) | np.append(False, is_repeat)]
+        keys, ids, sizes = keys[order], ids[order], sizes[order]
+        bounds = run_bounds(keys)
+        frequencies, blocks = np.diff(bounds), np.minimum.reduceat(ids, bounds[:-1])
+        _, here, there = np.intersect1d(keys[bounds[:-1]], hot_keys, True, return_indices=True)
+        frequencies[here], blocks[here] = hot_frequencies[there], hot_blocks[there]
+        classes = [np.repeat(of_key, np.diff(bounds)) for of_key in (frequencies, blocks)]
+        counted = _reduce(np.add, [ids, sizes, *classes], np.ones(len(ids), np.int64))
+        yield from pack_parcels(_bucket_of(counted[0], n_buckets), counted)
+
+
+def _rarest_blocks(threshold: Fraction, shared: Rows) -> Rows:
+    part, whole = threshold.as_integer_ratio()
+    types = [np.int64, np.int32, np.int64, np.int64, np.int64]
+    for ids, sizes, frequencies, blocks, counts in unpack_buckets(shared, types):
+        commonest_first = [ids, sizes.astype(np.int64), -frequencies, blocks]
+        ids, sizes, _, blocks, counts = _reduce(np.add, commonest_first, counts)
+        # The greatest overlap with a set whose rarest shingle in common is of each class.
+        bounds, overlaps = run_bounds(ids, sizes), np.cumsum(counts)
+        overlaps -= np.repeat((overlaps - counts)[bounds[:-1]], np.diff(bounds))
+        in_prefix = overlaps * whole >= sizes * part
+        members = [column[in_prefix] for column in (ids, sizes, blocks)]
+        ids, sizes, blocks, overlaps = _reduce(np.maximum, members, overlaps[in_prefix])
+        indexed = overlaps * (part + whole) >= 2 * sizes * part
+        yield from zip(ids.tolist(), sizes.tolist(), blocks.tolist(), indexed.tolist())
+
+
+def _bucket_of(values: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (values.astype(np.uint64) * HASH_BASE >> 32) * np.uint64(n_buckets) >> 32
+
+
+def _reduce(combine: np.ufunc, keys: list[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of the key columns in sorted order, and their combined values."""
+    order = np.lexsort(keys[::-1])
+    keys = [key[order] for key in keys]
+    firsts = run_bounds(*keys)[:-1]
+    return [*(key[firsts] for key in keys), combine.reduceat(values[order], firsts)]
