@@ -102,32 +102,46 @@ def _summarize(shingle_words: int, rows: Rows) -> Rows:
 
 
 def _block_members(blocks: DataFrame, sets: DataFrame, sets_per_tile: int) -> tuple[DataFrame, int]:
-    """The distinct sets of each block that can hold a link, and the most tiles that one needs."""
-    load = (1 + F.col("n_shingles") / SHINGLES_PER_SET) / sets_per_tile
+    """The distinct sets that may have a partner in their block, and the most tiles one needs.
+
+    The smaller set of a similar pair can reach its own size, so only such sets are ``indexed``.
+    The set of the greatest reach is the block's centre.
+    """
+    load = F.least((1 + F.col("n_shingles") / SHINGLES_PER_SET) / sets_per_tile, F.lit(1.0))
     placed, n_placed = materialize_and_count(
         blocks.join(sets.select(*ROW_KEY, "n_shingles"), ["id", "n_shingles"])
         .distinct()
-        .select("block", *ROW_KEY, "indexed", F.least(load, F.lit(1.0)).alias("load"))
-        .withColumn("load", F.col("load").cast("decimal(10,9)"))
+        .withColumn("load", load.cast("decimal(10,9)"))
     )
-    of_block = {"n_sets": F.count("*"), "has_index": F.max("indexed"), "block_load": F.sum("load")}
+    of_block = {
+        "n_sets": F.count("*"),
+        "n_smallest": F.min("n_shingles"),
+        "centre": F.max(F.struct("reach", "id")),
+        "block_load": F.sum("load"),
+    }
     members, seen = materialize_and_measure(
         hot_keys(placed, ["block"], n_placed)
         .attach_all(placed, of_block, spread_by=["id"])
-        .where("n_sets > 1 AND has_index")
-        .select(*placed.columns, F.ceil("block_load").cast("int").alias("n_tiles")),
+        .where("n_sets > 1 AND reach >= n_smallest AND n_shingles <= centre.reach")
+        .selectExpr(
+            "block",
+            *ROW_KEY,
+            "load",
+            "reach >= n_shingles AS indexed",
+            "id = centre.id AS is_centre",
+            "int(ceil(block_load)) AS n_tiles",
+        ),
         most_tiles=F.max("n_tiles"),
     )
     return members, seen["most_tiles"] or 0
 
 
 def _within_tiles(members: DataFrame) -> DataFrame:
-    """Join each tile with itself. Dealing a large block twice connects a dense group throughout."""
-    return (
-        members.withColumn("deal", _each_of(F.least("n_tiles", F.lit(2))))
-        .withColumn("tile", _one_of("n_tiles", "deal"))
-        .withColumns({"component": F.col("id"), "probing": F.lit(True)})
-    )
+    """Join each tile with itself. The centre visits all, which connects a dense group."""
+    everywhere = F.sequence(F.lit(0), F.col("n_tiles") - 1)
+    tiles = F.when(F.col("is_centre"), everywhere).otherwise(F.array(_one_of("n_tiles")))
+    roles = {"deal": F.lit(0), "component": F.col("id"), "probing": F.lit(True)}
+    return members.withColumn("tile", F.explode(tiles)).withColumns(roles)
 
 
 def _across_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -155,12 +169,14 @@ def _across_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     return trees.unionByName(outsiders.withColumns(roles))
 
 
-def _links(packed: DataFrame, shingle_words: int, threshold: Fraction, cells: DataFrame) -> DataFrame:
+def _links(packed: DataFrame, width: int, threshold: Fraction, cells: DataFrame) -> DataFrame:
+    """The links within each cell: one tile of a block, and one deal of the sets that probe it."""
+
     def join_cells(rows: Rows) -> Rows:
         decompressor = zstandard.ZstdDecompressor()
         for _, cell in groupby(rows, key=itemgetter(0, 1, 2)):
             *_, components, indexed, probing, texts = zip(*cell)
-            sets = [shingle_set(decompressor.decompress(text), shingle_words) for text in texts]
+            sets = [shingle_set(decompressor.decompress(text), width) for text in texts]
             yield from spanning_links(sets, components, indexed, probing, threshold)
 
     rows = cells.join(packed, ROW_KEY).select(*CELL, "component", "indexed", "probing", "packed")
@@ -168,8 +184,8 @@ def _links(packed: DataFrame, shingle_words: int, threshold: Fraction, cells: Da
     return map_rows(by_cell.sortWithinPartitions(*CELL), join_cells, "high LONG, low LONG")
 
 
-def _one_of(count: str, *seeds: str) -> Column:
-    return F.pmod(F.xxhash64("block", *ROW_KEY, *seeds), F.col(count)).cast("int")
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("block", *ROW_KEY), F.col(count)).cast("int")
 
 
 def _each_of(count: Column) -> Column:

@@ -23,11 +23,12 @@ def pack_parcels(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> Rows:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     for start, stop in pairwise(run_bounds(buckets[order])):
         chosen, stream = order[start:stop], compressor.compressobj()
-        blocks = []
+        pieces = []
         for column in columns:
             planes = column[chosen].view(np.uint8).reshape(len(chosen), -1).T
-            blocks += [stream.compress(planes.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-        yield int(buckets[chosen[0]]), b"".join([*blocks, stream.flush()])
+            pieces.append(stream.compress(planes.tobytes()))
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        yield int(buckets[chosen[0]]), b"".join([*pieces, stream.flush()])
 
 
 def deliver(parcels: DataFrame) -> DataFrame:

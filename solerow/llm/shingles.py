@@ -1,6 +1,5 @@
 """Texts as sets of word shingles, and blocks in which all similar sets are sure to meet."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -43,20 +42,20 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 def prefix_blocks(texts: DataFrame, width: int, threshold: Fraction, n_shingles: int) -> DataFrame:
-    """Rows of ``id``, ``n_shingles``, ``block`` and ``indexed`` for ``texts`` (id, bytes).
+    """Rows of ``id``, ``n_shingles``, ``block`` and ``reach`` for ``texts`` (id, bytes).
 
-    Any two sets whose Jaccard similarity reaches ``threshold`` share a block in which the smaller
-    one is ``indexed``. Shingles are ordered by their exact frequency in the corpus, and similar
-    sets must share one among their rarest. A shingle's block is the least id that has it, so the
-    many shingles that two near copies share lead to few blocks. A text whose rarest shingles are
-    all its own gets no block, however common its other passages are.
+    Any two sets whose Jaccard similarity reaches ``threshold`` share a block in which neither is
+    larger than the other's ``reach``. Shingles are ordered by their frequency in the corpus, and
+    similar sets must share one among their rarest. A shingle's block is the least id that has it,
+    so the many shingles that two near copies share lead to few blocks. A text whose rarest
+    shingles are all its own gets no block, however common its other passages are.
     """
     spark, partitions = texts.sparkSession, shuffle_partitions(texts.sparkSession)
     n_buckets = partitions * (n_shingles // (partitions * SHINGLES_PER_BUCKET) + 1)
     hot = spark.sparkContext.broadcast(_hot_shingles(texts, width, n_shingles / n_buckets))
     postings = map_rows(texts, partial(_postings, width, n_buckets, hot), PARCEL_SCHEMA)
     shared = map_rows(deliver(postings), partial(_shared_shingles, n_buckets, hot), PARCEL_SCHEMA)
-    schema = "id LONG, n_shingles LONG, block LONG, indexed BOOLEAN"
+    schema = "id LONG, n_shingles LONG, block LONG, reach LONG"
     return map_rows(deliver(shared), partial(_rarest_blocks, threshold), schema)
 
 
@@ -129,8 +128,8 @@ def _rarest_blocks(threshold: Fraction, shared: Rows) -> Rows:
         in_prefix = overlaps * whole >= sizes * part
         members = [column[in_prefix] for column in (ids, sizes, blocks)]
         ids, sizes, blocks, overlaps = _reduce(np.maximum, members, overlaps[in_prefix])
-        indexed = overlaps * (part + whole) >= 2 * sizes * part
-        yield from zip(ids.tolist(), sizes.tolist(), blocks.tolist(), indexed.tolist())
+        reaches = overlaps * (part + whole) // part - sizes
+        yield from zip(ids.tolist(), sizes.tolist(), blocks.tolist(), reaches.tolist())
 
 
 def _bucket_of(values: np.ndarray, n_buckets: int) -> np.ndarray:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from solerow.llm import near_duplicates
 from solerow.llm.count_tree import CountTree, count_vectors, is_similar, spanning_links
 from solerow.llm.near_duplicates import drop_near_duplicates, jaccard_components
 from solerow.llm.shingles import prefix_blocks, shingle_set
@@ -71,6 +72,21 @@ def test_a_common_passage_alone_makes_no_candidates(corpus):
     assert prefix_blocks(texts, 5, Fraction(4, 5), n_shingles=400 * 96).count() == 0
 
 
+def test_a_dense_group_needs_no_join_across_tiles(corpus, monkeypatch):
+    across_tiles, crossings = near_duplicates._across_tiles, []
+
+    def spy(*tables):
+        crossings.append(across_tiles(*tables))
+        return crossings[-1]
+
+    monkeypatch.setattr(near_duplicates, "_across_tiles", spy)
+    own_words = [" ".join(f"w{n}x{k}" for k in range(1 + n % 40)) for n in range(400)]
+    rows = [(n, f"{prose('form', 100)} {own}") for n, own in enumerate(own_words)]
+    found = jaccard_components(corpus(rows), sets_per_tile=20)
+    assert_same_rows(found, models.components(rows, 5, 80))
+    assert crossings[0].isEmpty()
+
+
 def test_one_document_of_each_group_stays(corpus):
     text = prose(1, 100)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (7, text), (8, None), (9, "")]
