@@ -7,7 +7,6 @@ documents give no pieces. The operators' docstrings say what becomes of null and
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from solerow.llm import jobs
 from solerow.llm.catalog import read_table
@@ -16,7 +15,8 @@ from solerow.llm.near_duplicates import drop_near_duplicates
 from solerow.llm.packing import pack_documents
 from solerow.llm.personal_data import redact_personal_data
 from solerow.llm.toxicity import drop_toxic
-from solerow.sources.workspace import materialize
+from solerow.sources.folders import Folder, Location, publish
+from solerow.sources.workspace import releasing_intermediates, work_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count the characters of each text anew."""
-    n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return redact_personal_data(docs).withColumn("n_chars", n_chars)
+    """Replace personal data by marks such as ``<EMAIL>``, and keep ``n_chars`` true."""
+    return redact_personal_data(docs, length_col="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +53,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, folder: Location | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the packed pieces.
+
+    Each stage's result is published as the Parquet table ``folder/<stage>`` and read from there by
+    the next. A stage's working tables are removed as soon as it is done.
+    """
+    folder = Folder(spark, folder or work_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with releasing_intermediates():
+            docs = publish(stage(spark, docs, sf_dir), folder / name)
     return docs

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from solerow.functions.columns import col
 from solerow.llm.corpus import ROW_KEY, keyed_texts_of, same_row, whole_text
-from solerow.llm.joins import broadcast_if_few
-from solerow.sources.workspace import materialize, materialize_and_measure
+from solerow.llm.joins import broadcast_if_few, look_up
+from solerow.sources.workspace import materialize, materialize_and_count, materialize_and_measure
 from solerow.validation import require_columns
 
 WINDOW_WORDS = 10
@@ -58,10 +58,10 @@ class Benchmark:
                 F.size(words).alias("length"),
                 F.transform(offsets, lambda at: _shingle(words, at, width)).alias("shingles"),
             ),
-            n_shingles=F.sum(F.size("shingles")),
             widths=F.collect_set(F.least("length", F.lit(SHINGLE_WORDS))),
         )
-        self.n_shingles = seen["n_shingles"] or 0
+        distinct = windows.select(F.explode("shingles").alias("known")).distinct()
+        self.shingles = broadcast_if_few(*materialize_and_count(distinct))
         self.widths = sorted(seen["widths"]) or [SHINGLE_WORDS]
         self.items = windows.select("window", "item_id").distinct()
         needed = F.ceil(F.size("shingles") * F.lit(containment).cast("decimal(7,6)")).cast("int")
@@ -82,7 +82,8 @@ def find_contamination(
     """
     positions = _positions(keyed_texts_of(docs, id_col, text_col), benchmark)
     hits = _occurrences(positions, benchmark)
-    earlier = Window.partitionBy(ROW_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(ROW_KEY).orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.col("end") - F.greatest("start", F.max("end").over(earlier))
     covered = (
         hits.withColumn("fresh", F.greatest(fresh, F.lit(0)))
@@ -90,9 +91,7 @@ def find_contamination(
         .agg(F.sum("fresh").alias("n_hit"))
     )
     items = (
-        hits.select(*ROW_KEY, "window")
-        .distinct()
-        .join(benchmark.items, "window")
+        look_up(hits.select(*ROW_KEY, "window"), benchmark.items, ["window"], spread_by=["id"])
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -128,7 +127,6 @@ def _shingle(words: Column, offset: Column, width: Column) -> Column:
 
 def _positions(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Where benchmark shingles stand (``is_known``), and one entry per row (``opens_row``)."""
-    known = benchmark.windows.select(F.explode("shingles").alias("known")).distinct()
     shingles = (
         texts.withColumn("words", _words(F.col("text")))
         .select("doc_id", *ROW_KEY, "words", F.posexplode_outer("words").alias("at", "word"))
@@ -143,7 +141,7 @@ def _positions(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
         )
     )
     return materialize(
-        shingles.join(broadcast_if_few(known, benchmark.n_shingles), F.expr("shingle = known"), "left")
+        shingles.join(benchmark.shingles, F.expr("shingle = known"), "left")
         .select(*shingles.columns, F.col("known").isNotNull().alias("is_known"))
         .where("is_known OR opens_row")
     )
@@ -165,7 +163,7 @@ def _occurrences(positions: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Each verified occurrence of a ``window``, from word ``start`` up to word ``end``."""
     positions = positions.where("is_known").select(*ROW_KEY, "n_words", "at", "shingle")
     candidates = (
-        positions.join(_prefixes(positions, benchmark), "shingle")
+        look_up(positions, _prefixes(positions, benchmark), ["shingle"], spread_by=["id"])
         .withColumn("start", F.col("at") - F.col("offset"))
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
         .selectExpr(*ROW_KEY, "window", "start", "start + length AS end", "needed", "shingles")

@@ -29,6 +29,11 @@ def look_up(
     return hot_keys(df, keys, n_rows).lookup(df, table, how, spread_by)
 
 
+def are_few(n_keys: int) -> bool:
+    """Whether so many 64-bit keys may be broadcast."""
+    return n_keys <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
-    """Broadcast a column of at most ``MAX_BROADCAST_KEYS`` hashes; leave more to a shuffle."""
-    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+    """Broadcast a column of hashes if they ``are_few``; leave more to a shuffle."""
+    return F.broadcast(keys) if are_few(n_keys) else keys

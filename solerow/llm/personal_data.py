@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col, quote
 from solerow.llm.corpus import ROW_KEY, keyed_texts_of, same_row, whole_text
 from solerow.llm.identifiers import WORD_CHARACTERS, mentions, seed_spans
-from solerow.llm.joins import broadcast_if_few, hot_keys, look_up
+from solerow.llm.joins import are_few, hot_keys, look_up
 from solerow.llm.spans import SPANS_TYPE
 from solerow.llm.tasks import Rows, map_rows
 from solerow.sources.workspace import materialize, materialize_and_count
@@ -53,7 +53,8 @@ def find_personal_data(
     A null or empty text has no spans. Every row gets the spans of its own text, also when its id
     is null or repeated. Copies of a text add no support to a pattern.
     """
-    return _spans_by_row(keyed_texts_of(docs, id_col, text_col), bootstrap).select("doc_id", "spans")
+    rows = _spans_by_row(keyed_texts_of(docs, id_col, text_col), bootstrap)
+    return rows.select("doc_id", "spans")
 
 
 def redact_personal_data(
@@ -61,10 +62,12 @@ def redact_personal_data(
     bootstrap: Bootstrap = Bootstrap(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
     """All rows, with each span of ``find_personal_data`` replaced by a mark such as ``<EMAIL>``.
 
-    Overlapping spans get one mark. Texts without spans, null among them, stay as they are.
+    Overlapping spans get one mark. Texts without spans, null among them, stay as they are. If
+    a ``length_col`` holds the texts' numbers of characters, it is updated where they change.
     """
     rows = _spans_by_row(keyed_texts_of(docs, id_col, text_col), bootstrap)
     spans = f"spans_{uuid4().hex}"
@@ -80,7 +83,10 @@ def redact_personal_data(
     redacted = F.arrow_udf(redact_texts, "string")(F.when(has_spans, whole_text(text)), col(spans))
     columns = {name: docs[quote(name)] for name in docs.columns}
     columns[text_col] = F.coalesce(redacted, text).alias(text_col)
-    return docs.join(found, same_row(docs, id_col, text_col, found), "left").select(*columns.values())
+    if length_col:
+        columns[length_col] = F.coalesce(F.length(redacted), columns[length_col]).alias(length_col)
+    joined = docs.join(found, same_row(docs, id_col, text_col, found), "left")
+    return joined.select(*columns.values())
 
 
 def _spans_by_row(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -149,16 +155,7 @@ def _graph(mentioned: DataFrame, texts: DataFrame, min_support: int) -> tuple[Da
         .agg(F.count("*").alias("n_values"), F.sum("n").alias("n_mentions"))
         .where(F.col("n_values") >= min_support)
     )
-    words = F.split(F.lower("text"), f"[^{WORD_CHARACTERS}]+")
-    ending_here = _patterns(F.get("words", F.col("at") - 1), F.col("word"))
-    occurrences = (
-        texts.select(words.alias("words"))
-        .select("words", F.posexplode_outer("words").alias("at", "word"))
-        .select(F.explode(ending_here).alias("pattern"))
-        .join(broadcast_if_few(patterns.select("pattern"), n_patterns), "pattern", "left_semi")
-        .groupBy("pattern")
-        .agg(F.count("*").alias("n_occurrences"))
-    )
+    occurrences = _count_occurrences(texts, patterns.select("pattern"), n_patterns)
     totals = patterns.join(occurrences, "pattern", "left").selectExpr(
         "pattern", "greatest(n_occurrences, n_mentions) + 1 AS total"
     )
@@ -168,16 +165,30 @@ def _graph(mentioned: DataFrame, texts: DataFrame, min_support: int) -> tuple[Da
     )
 
 
+def _count_occurrences(texts: DataFrame, patterns: DataFrame, n_patterns: int) -> DataFrame:
+    """How often the patterns stand in the corpus. If too many to broadcast, all are counted."""
+    ending_here = _patterns(F.get("words", F.col("at") - 1), F.col("word"))
+    found = (
+        texts.select(F.split(F.lower("text"), f"[^{WORD_CHARACTERS}]+").alias("words"))
+        .select("words", F.posexplode_outer("words").alias("at", "word"))
+        .select(F.explode(ending_here).alias("pattern"))
+    )
+    if are_few(n_patterns):
+        found = found.join(F.broadcast(patterns), "pattern", "left_semi")
+    return found.groupBy("pattern").agg(F.count("*").alias("n_occurrences"))
+
+
 def _discover(edges: DataFrame, n_edges: int, bootstrap: Bootstrap) -> DataFrame:
     """Each ``value`` that is a seed or that accepted patterns vouch for, with its ``trust``."""
     by_value, by_pattern = (hot_keys(edges, [key], n_edges) for key in ("value", "pattern"))
     seeds = edges.where("is_seed").select("value", F.lit(1.0).alias("trust"))
     trusted, n_trusted = materialize_and_count(seeds.distinct())
+    confidence = F.round(F.sum(F.col("share") * F.col("trust")), 9)
     for _ in range(bootstrap.max_steps):
         accepted = (
             by_value.lookup(edges, trusted, "inner", spread_by=["pattern"])
             .groupBy("pattern")
-            .agg(F.expr("round(sum(share * trust), 9) AS confidence"), F.expr("count(*) AS support"))
+            .agg(confidence.alias("confidence"), F.count("*").alias("support"))
             .where(F.col("confidence") >= bootstrap.min_confidence)
             .where(F.col("support") >= bootstrap.min_support)
         )

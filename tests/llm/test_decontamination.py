@@ -34,8 +34,11 @@ def test_awkward_corpus_matches_brute_force(corpus, table, configure, monkeypatc
 
 def test_a_lower_containment_tolerates_a_changed_word(corpus, table):
     item = words(1, 10)
-    docs = corpus([" ".join("x" if at in changed else word for at, word in enumerate(item))
-                   for changed in ([], [0], [5], [3, 7])])
+
+    def changed_at(places):
+        return " ".join("x" if at in places else word for at, word in enumerate(item))
+
+    docs = corpus([changed_at(places) for places in ([], [0], [5], [3, 7])])
     items = table([(1, " ".join(item))], ITEMS)
     found = find_contamination(docs, Benchmark(items, containment=0.6)).select("doc_id", "n_hit")
     assert_same_rows(found, [(0, 10), (1, 10), (2, 10), (3, 0)])
@@ -50,5 +53,6 @@ def test_only_contaminated_rows_are_dropped(corpus, table):
 
 
 def test_empty_tables(corpus, table):
-    assert_same_rows(find_contamination(corpus(["a b"]), Benchmark(table([], ITEMS))), [(0, 2, 0, [])])
+    no_items = Benchmark(table([], ITEMS))
+    assert_same_rows(find_contamination(corpus(["a b"]), no_items), [(0, 2, 0, [])])
     assert find_contamination(corpus([]), Benchmark(table([(1, "a")], ITEMS))).collect() == []

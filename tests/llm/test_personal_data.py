@@ -24,7 +24,7 @@ def test_long_runs_are_scanned_in_linear_time():
     assert [(found.kind, found.value) for found in mentions(text)] == [("email", "me@a.example")]
 
 
-def test_trust_spreads_from_seeds_through_reliable_patterns_only(corpus):
+def test_trust_spreads_from_seeds_through_reliable_patterns_only(corpus, monkeypatch):
     texts = [f"Reach me: user{no}@mail.example today" for no in range(30)]
     texts += [f"reach me, handle{no}x. My badge handle{no}x" for no in range(8)]
     texts += ["my badge ZX-99-1234", "Lost: ZX-99-1234."]
@@ -38,7 +38,10 @@ def test_trust_spreads_from_seeds_through_reliable_patterns_only(corpus):
 
     handles = sorted([f"handle{no}x" for no in range(8)] * 2)
     assert discovered(Bootstrap(min_confidence=0.5, max_steps=1)) == handles
+    monkeypatch.setattr("solerow.llm.joins.MAX_BROADCAST_KEYS", 0)
     assert discovered(Bootstrap(min_confidence=0.5)) == ["ZX-99-1234"] * 2 + handles
+    redacted = redact_personal_data(corpus(texts), Bootstrap(min_confidence=0.5))
+    assert redacted.where("doc_id = 39").first().text == "Lost: <IDENTIFIER>."
 
 
 def test_awkward_rows_get_the_spans_of_their_own_text(corpus, split_keys):
