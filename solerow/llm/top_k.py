@@ -6,6 +6,8 @@ no larger than the list's next value, whatever the sign of a query's weight, so
 scan gives lower and upper score bounds to a whole block of queries.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -62,13 +64,15 @@ def top_k_inner_product(
     prepare_workers(spark)
     queries, n_blocks = _stored_vectors(queries, block_components)
     candidates, n_shards = _stored_vectors(candidates, block_components)
-    n_shards = max(n_shards, shuffle_partitions(spark) // n_blocks)
+    # Cutting both sides alike gives every partition some work with the fewest copies.
+    finer = max(isqrt(shuffle_partitions(spark) // (n_blocks * n_shards)), 1)
+    n_blocks, n_shards = n_blocks * finer, n_shards * finer
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k + exclude_self)
 
-    asked = queries.select("*", _one_of(n_blocks).alias("block"), _each_of(n_shards).alias("shard"))
-    held = candidates.select("*", _each_of(n_blocks).alias("block"), _one_of(n_shards).alias("shard"))
+    asked = queries.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(n_shards))
+    held = candidates.withColumn("block", _each_of(n_blocks)).withColumn("shard", _one_of(n_shards))
     matches = (
         asked.groupBy("block", "shard")
         .cogroup(held.groupBy("block", "shard"))
