@@ -45,7 +45,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity, and locate its offending sentences."""
     scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "offending")
+    held_out = _is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted, "offending")
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,6 +124,20 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+JOBS = (
+    toxicity_scores,
+    repeated_substrings,
+    near_duplicate_groups,
+    packed_pieces,
+    archived_pages,
+    personal_data_report,
+    secrets_report,
+    contamination_report,
+    stored_token_ids,
+    nearest_vectors,
+)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 

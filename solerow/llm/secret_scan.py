@@ -172,6 +172,7 @@ def _without_nested_guesses(spans: Column) -> Column:
         kept = F.struct(span.start.alias("start"), span.rank.alias("rank"), end.alias("end"))
         return F.when((span.rank < len(KNOWN_FORMS)) | (end > reach), kept)
 
-    reached = running(F.transform(spans, lambda span: -span.minus_end), lambda a, b: F.greatest(a, b))
+    ends = F.transform(spans, lambda span: -span.minus_end)
+    reached = running(ends, lambda one, other: F.greatest(one, other))
     judged = F.zip_with(spans, F.concat(F.array(F.lit(0)), reached), unless_nested)
     return F.filter(judged, lambda span: span.isNotNull())

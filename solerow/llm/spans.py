@@ -36,7 +36,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
         before = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
-        return F.flatten(F.zip_with(blocks, before, lambda b, x: F.slice(scan(b, x), 2, SCAN_BLOCK)))
+        scanned = F.zip_with(blocks, before, scan)
+        return F.flatten(F.transform(scanned, lambda block: F.slice(block, 2, SCAN_BLOCK)))
 
     return let(let(values, cut), scan_blocks)
 

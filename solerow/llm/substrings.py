@@ -144,8 +144,9 @@ def _shared_runs(
 def _stretches(strings: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes of adjacent runs of one group, keyed by a 128-bit digest of those bytes."""
     fields = ["start", "size", "group", "slices"]
-    in_order = runs.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(F.struct(fields))).alias("runs"))
-    owners = compress_texts(strings.drop("pending")).join(in_order, ROW_KEY)
+    in_order = F.sort_array(F.collect_set(F.struct(fields)))
+    of_string = runs.groupBy(ROW_KEY).agg(in_order.alias("runs"))
+    owners = compress_texts(strings.drop("pending")).join(of_string, ROW_KEY)
     return map_rows(
         owners.select(*ROW_KEY, "copies", "packed", *[f"runs.{field}" for field in fields]),
         partial(_cut_stretches, length),

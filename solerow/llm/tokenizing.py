@@ -66,8 +66,9 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
         """The ids of each text, followed by ``end_id``."""
-        texts = texts.cast(pa.string())
-        words, firsts = _cut_words(texts) if self._cuts_words else (texts, np.arange(len(texts) + 1))
+        words, firsts = texts.cast(pa.string()), np.arange(len(texts) + 1)
+        if self._cuts_words:
+            words, firsts = _cut_words(words)
         encoded = words.dictionary_encode()
         end = pa.array([np.array(end_id, TOKEN_ID).tobytes()])
         choices = pa.concat_arrays([self._ids_of(encoded.dictionary), end])

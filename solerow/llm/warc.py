@@ -79,7 +79,8 @@ def write_archive(
         captures, seen = materialize_and_measure(written, files=F.collect_set("filename"))
         timestamp = f"{moment:%Y%m%d%H%M%S}"
         index = CaptureIndex.write(captures, (draft / "index").uri, timestamp, block_lines)
-        draft.write_note(MANIFEST, json.dumps({"warc": sorted(seen["files"]), "index": index.parts}))
+        manifest = {"warc": sorted(seen["files"]), "index": index.parts}
+        draft.write_note(MANIFEST, json.dumps(manifest))
     return WebArchive.open(pages.sparkSession, folder)
 
 

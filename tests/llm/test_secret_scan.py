@@ -29,7 +29,8 @@ def test_sliding_counts_equal_counting_each_window(corpus, characters):
     rng, width = random.Random(1), characters.window
     alphabets = [characters.alphabet[-rng.randint(1, 66) :] for _ in range(60)] + ["A"]
     texts = ["".join(rng.choices(some, k=width + rng.randrange(40))) for some in alphabets]
-    for text, found in corpus(texts).select("text", peak_entropy(F.col("text"), characters)).collect():
+    measured = corpus(texts).select("text", peak_entropy(F.col("text"), characters))
+    for text, found in measured.collect():
         assert found == pytest.approx(models.peak_entropy(text, width), abs=1e-6)
 
 
@@ -46,6 +47,8 @@ def test_entropy_adds_spans_unless_allowed_or_nested(corpus):
         "src/quickBrownFoxJumpsOverLazyDog_v2": [],
         "31415926535897932384626": [],
         "Ab1" * 20: [],
+        "ab_" * 30_000: [],
+        "Z" * 50_000 + RANDOM_BASE64: [("entropy_base64", 0, 50_024)],
     }
     assert_same_rows(find_secrets(corpus(list(cases))), enumerate(cases.values()))
     assert find_secrets(corpus([RANDOM_BASE64]), allow_list=["^q8Zr"]).first().spans == []

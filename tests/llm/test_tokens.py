@@ -46,7 +46,8 @@ def test_a_full_cache_changes_no_ids(cached, monkeypatch):
     name, tokenizer = cached
     monkeypatch.setattr("solerow.llm.tokenizing.MAX_CACHE_BYTES", 2_000)
     for text in [prose(n % 3, 200) for n in range(9)]:
-        assert unpacked(tokenizer.encode(pa.array([text]), END_ID)[0].as_py()) == plain_ids(text, name)
+        [ids] = tokenizer.encode(pa.array([text]), END_ID).to_pylist()
+        assert unpacked(ids) == plain_ids(text, name)
 
 
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():

@@ -16,10 +16,12 @@ def sentences(seed: int, count: int) -> str:
 
 
 def test_document_labels_teach_it_to_locate_sentences(corpus, table):
-    insults = {n: f"{prose(n, 3)} grumblex{'aeiou'[n % 5]} {prose(-n, 2)}! " for n in range(0, 200, 4)}
+    toxic_ids = range(0, 200, 4)
+    insults = {n: f"{prose(n, 3)} grumblex{'aeiou'[n % 5]} {prose(-n, 2)}! " for n in toxic_ids}
     texts = [sentences(n, n % 7) + insults.get(n, "") + sentences(-n, 3) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1), (500, 1)]
-    docs = with_clashing_columns(corpus([*enumerate(texts), (0, texts[0]), (None, "x"), (500, None)]))
+    odd_rows = [(0, texts[0]), (None, "x"), (500, None)]
+    docs = with_clashing_columns(corpus([*enumerate(texts), *odd_rows]))
     model = train_toxicity(docs, table(labels, LABELS))
 
     before, unseen = "É 😀. " + sentences(1_000, 5), "Fi (GRUMBLEXUM), go?\n"

@@ -67,7 +67,8 @@ def test_small_payloads_are_not_revisited(table, tmp_path):
 
 def test_a_lookup_reads_only_the_blocks_of_its_key(spark, table, tmp_path, configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    urls = [f"https://h{no % 7}.example/{no}" if no % 3 else "https://h3.example/" for no in range(300)]
+    urls = [f"https://h{no % 7}.example/{no}" for no in range(300)]
+    urls[::3] = ["https://h3.example/"] * 100
     pages = table([(no, url, str(no)) for no, url in enumerate(urls)], PAGES)
     write_archive(pages, tmp_path / "a", NOON, block_lines=4)
     archive = WebArchive.open(spark, tmp_path / "a")
@@ -86,7 +87,8 @@ def test_a_lookup_reads_only_the_blocks_of_its_key(spark, table, tmp_path, confi
 
 
 def test_a_record_has_the_standard_layout_and_a_checksum():
-    member = response_record(Page(1, "https://a.example/", b"\0" * 20), b"<p>", "2024-05-06T12:00:00Z")
+    page = Page(1, "https://a.example/", bytes(20))
+    member = response_record(page, b"<p>", "2024-05-06T12:00:00Z")
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
     assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
