@@ -21,7 +21,7 @@ from solerow.validation import is_comparable
 INSTALMENTS = 3
 MIN_STATE_PARTITIONS = 2
 # A state store is not worth opening for fewer rows.
-MIN_ROWS_PER_STATE_PARTITION = 50_000
+MIN_ROWS_PER_STATE_PARTITION = 25_000
 
 
 def replay(
