@@ -1,6 +1,7 @@
 """Run Python inside Spark tasks, over Arrow batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -42,7 +43,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    folder, name = work_folder(spark, "library"), f"{package.name}-tasks.zip"
+    folder, name = work_folder(spark, "library"), f"{package.name}-{uuid.uuid4().hex}.zip"
     folder.write_bytes(name, content.getvalue())
     context.addPyFile((folder / name).uri)
     _supplied_contexts.add(context)
