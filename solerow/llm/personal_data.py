@@ -17,7 +17,7 @@ from solerow.functions.columns import col, quote
 from solerow.llm.corpus import ROW_KEY, keyed_texts_of, same_row, whole_text
 from solerow.llm.identifiers import WORD_CHARACTERS, mentions, seed_spans
 from solerow.llm.joins import are_few, hot_keys, look_up
-from solerow.llm.spans import SPANS_TYPE
+from solerow.llm.spans import SPANS_TYPE, of_kinds
 from solerow.llm.tasks import Rows, map_rows
 from solerow.sources.workspace import materialize, materialize_and_count
 
@@ -71,16 +71,16 @@ def redact_personal_data(
     """
     rows = _spans_by_row(keyed_texts_of(docs, id_col, text_col), bootstrap)
     spans = f"spans_{uuid4().hex}"
-    found = materialize(
-        rows.where("size(spans) > 0").select(*ROW_KEY, F.col("spans").alias(spans)).distinct()
-    )
+    discovered = rows.select(*ROW_KEY, of_kinds(F.col("spans"), DISCOVERED_KIND).alias(spans))
+    found = materialize(discovered.where(F.size(spans) > 0).distinct())
 
     def redact_texts(texts: pa.Array, of_texts: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), of_texts.to_pylist())
-        return pa.array([text and _redact(text, its) for text, its in pairs], pa.string())
+        return pa.array([_redact(text or "", its or []) for text, its in pairs], pa.string())
 
-    text, has_spans = docs[quote(text_col)], col(spans).isNotNull()
-    redacted = F.arrow_udf(redact_texts, "string")(F.when(has_spans, whole_text(text)), col(spans))
+    # Seeds are matched again in place, so only the few discovered spans have to be joined.
+    text = docs[quote(text_col)]
+    redacted = F.arrow_udf(redact_texts, "string")(_if_worth_scanning(whole_text(text)), col(spans))
     columns = {name: docs[quote(name)] for name in docs.columns}
     columns[text_col] = F.coalesce(redacted, text).alias(text_col)
     if length_col:
@@ -110,7 +110,7 @@ def _spans_by_row(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 
 def _mentions_by_row(texts: DataFrame) -> DataFrame:
-    """Each row's ``mentions``. Only texts that can hold one are sent to Python."""
+    """Each row's ``mentions``, with values and patterns as hashes."""
 
     def scan(rows: Rows) -> Rows:
         return ((*identity, mentions(text or "")) for *identity, text in rows)
@@ -123,7 +123,7 @@ def _mentions_by_row(texts: DataFrame) -> DataFrame:
         )
 
     scanned = map_rows(
-        texts.select("doc_id", *ROW_KEY, F.when(F.col("text").rlike("[0-9@]"), F.col("text"))),
+        texts.select("doc_id", *ROW_KEY, _if_worth_scanning(F.col("text"))),
         scan,
         "doc_id LONG, id LONG, tag LONG, mentions ARRAY<STRUCT<"
         "kind: STRING, start: INT, end: INT, value: STRING, far_word: STRING, near_word: STRING>>",
@@ -131,6 +131,11 @@ def _mentions_by_row(texts: DataFrame) -> DataFrame:
     return materialize(scanned.withColumn("mentions", F.transform("mentions", hashed)))
 
 
+def _if_worth_scanning(text: Column) -> Column:
+    """Only a text with a digit or an at sign can hold a mention; others need not reach Python."""
+    return F.when(text.rlike("[0-9@]"), text)
+
+
 def _patterns(far_word: Column, near_word: Column) -> Column:
     """The hashes of the one-word and the two-word pattern, or null where a word is missing."""
     return F.array(
@@ -206,9 +211,15 @@ def _discover(edges: DataFrame, n_edges: int, bootstrap: Bootstrap) -> DataFrame
     return trusted
 
 
-def _redact(text: str, found: list[dict]) -> str:
-    """Replace the spans, and then any number that had run together with a replaced neighbour."""
-    spans = [(span["kind"], span["start"], span["end"]) for span in found]
+def _redact(text: str, discovered: list[dict]) -> str | None:
+    """The text with marks for its spans, or None if it has none.
+
+    A number that had run together with its neighbour is recognized once that one is replaced.
+    """
+    spans = seed_spans(text) + [(span["kind"], span["start"], span["end"]) for span in discovered]
+    if not spans:
+        return None
+    spans.sort(key=lambda span: span[1])
     while spans:
         pieces, done = [], 0
         for kind, start, end in spans:
