@@ -5,7 +5,7 @@ at most the sum of their coordinates' minima, and the upper corner of a box boun
 points inside. See Zhang et al., "A Transformation-Based Framework for KNN Set Similarity Search".
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -56,25 +56,24 @@ def spanning_links(
     indexed: Sequence[bool],
     probing: Sequence[bool],
     threshold: Fraction,
-) -> Iterator[tuple[int, int]]:
-    """Pairs (greater, lesser) of components that a probing and an indexed set connect.
+) -> set[tuple[int, int]]:
+    """Link each component to the least one that probing and indexed sets connect it with.
 
     Sets already connected are not compared, so n near copies give n - 1 links.
     """
     indexed, probing = np.flatnonzero(indexed), np.flatnonzero(probing)
     if not len(indexed) or not len(probing):
-        return
-    components, points = np.array(components), count_vectors(sets)
+        return set()
+    roots, points = np.array(components), count_vectors(sets)
     tree = CountTree(points[indexed])
     for probe in probing:
         survivors = indexed[tree.search(points[probe], threshold)]
-        while len(survivors := survivors[components[survivors] != components[probe]]):
+        while len(survivors := survivors[roots[survivors] != roots[probe]]):
             some, survivors = survivors[:FANOUT], survivors[FANOUT:]
-            for partner in some[_verify(sets[probe], [sets[other] for other in some], threshold)]:
-                low, high = sorted(components[[probe, partner]].tolist())
-                if low != high:
-                    components[components == high] = low
-                    yield high, low
+            partners = some[_verify(sets[probe], [sets[other] for other in some], threshold)]
+            for root in set(roots[partners].tolist()):
+                roots[roots == max(root, roots[probe])] = min(root, roots[probe])
+    return {(high, low) for high, low in zip(components, roots.tolist()) if high != low}
 
 
 def _verify(tokens: np.ndarray, others: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:

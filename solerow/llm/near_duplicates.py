@@ -73,7 +73,8 @@ def jaccard_components(
     roots_of = partial(connect, min_slice_rows=MIN_SLICE_ROWS)
     roots = roots_of(copies.union(links_in(_within_tiles(members))))
     if most_tiles > 1:
-        roots = roots_of(roots.union(links_in(_across_tiles(members, roots))))
+        further, n_further = materialize_and_count(links_in(_across_tiles(members, roots)))
+        roots = roots_of(roots.union(further)) if n_further else roots
 
     rooted = summaries.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return rooted.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

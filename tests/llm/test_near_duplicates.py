@@ -95,5 +95,7 @@ def test_one_document_of_each_group_stays(corpus):
     assert own_columns_survive(kept)
 
 
-def test_no_documents(corpus):
-    assert jaccard_components(corpus([])).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, " "], ["alone"]])
+def test_nothing_to_compare(corpus, texts):
+    expected = models.components([*enumerate(texts)], 5, 80)
+    assert_same_rows(jaccard_components(corpus(texts)), expected)
