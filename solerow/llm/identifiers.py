@@ -50,7 +50,9 @@ _FORMS = {
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 SEED_KINDS = tuple(_FORMS)
+ADJOINING = "adjoining_"
 
+_PLAIN_CARD = regex.compile(r"\b[0-9]{12,19}\b")
 _SIGN = regex.compile("[0-9@]")
 # A token with a digit or an at sign, through inner punctuation and spaces between digits.
 _CANDIDATE = regex.compile(
@@ -75,9 +77,23 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
+def known_spans(text: str) -> list[tuple[str, int, int]]:
+    """The ``seed_spans``, and the numbers that fail only because they run into a neighbour.
+
+    A phone number before a card number is one long match that passes neither check. Such numbers
+    pass once their neighbours are blanked out, and get kinds that begin with ``ADJOINING``.
+    """
+    spans = seed_spans(text)
+    rest = _blanked(text, spans)
+    while freed := seed_spans(rest) or _plain_cards(rest):
+        spans += [(ADJOINING + kind, start, end) for kind, start, end in freed]
+        rest = _blanked(rest, freed)
+    return sorted(spans, key=lambda span: span[1])
+
+
 def mentions(text: str) -> list[Mention]:
-    """The ``seed_spans``, and the identifier-like tokens that touch none of them, by start."""
-    spans, taken = seed_spans(text), bytearray(len(text))
+    """The ``known_spans``, and the identifier-like tokens that touch none of them, by start."""
+    spans, taken = known_spans(text), bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
     spans += [
@@ -92,6 +108,24 @@ def mentions(text: str) -> list[Mention]:
     ]
 
 
+def _plain_cards(text: str) -> list[tuple[str, int, int]]:
+    return [
+        ("card", *match.span())
+        for line in _lines_with_signs(text)
+        for match in _PLAIN_CARD.finditer(text, *line)
+        if _is_card(match[0])
+    ]
+
+
+def _blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with line breaks in the place of spans, which must be ordered by start."""
+    pieces, done = [], 0
+    for _, start, end in spans:
+        pieces += [text[done:start], "\n" * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
 def _lines_with_signs(text: str) -> Iterator[tuple[int, int]]:
     """Every mention lies within a line and holds a digit or an at sign."""
     end = 0

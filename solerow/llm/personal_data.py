@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from solerow.functions.columns import col, quote
 from solerow.llm.corpus import ROW_KEY, keyed_texts_of, same_row, whole_text
-from solerow.llm.identifiers import WORD_CHARACTERS, mentions, seed_spans
+from solerow.llm.identifiers import ADJOINING, WORD_CHARACTERS, known_spans, mentions
 from solerow.llm.joins import are_few, hot_keys, look_up
 from solerow.llm.spans import SPANS_TYPE, of_kinds
 from solerow.llm.tasks import Rows, map_rows
@@ -46,9 +46,10 @@ def find_personal_data(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: ``kind``, ``start`` and exclusive ``end``.
 
-    Seed spans are always reported and may overlap across kinds. A discovered value has the kind
-    ``identifier`` and is reported wherever it stands, also outside its pattern. Spans are ordered
-    by start, then by kind. Intermediate tables hold hashes of the values, never the values.
+    Seed spans are always reported and may overlap across kinds. A number that ran into its
+    neighbour has a kind such as ``adjoining_card``. A discovered value has the kind ``identifier``
+    and is reported wherever it stands, also outside its pattern. Spans are ordered by start, then
+    by kind. Intermediate tables hold hashes of the values, never the values.
 
     A null or empty text has no spans. Every row gets the spans of its own text, also when its id
     is null or repeated. Copies of a text add no support to a pattern.
@@ -212,20 +213,11 @@ def _discover(edges: DataFrame, n_edges: int, bootstrap: Bootstrap) -> DataFrame
 
 
 def _redact(text: str, discovered: list[dict]) -> str | None:
-    """The text with marks for its spans, or None if it has none.
-
-    A number that had run together with its neighbour is recognized once that one is replaced.
-    """
-    spans = seed_spans(text) + [(span["kind"], span["start"], span["end"]) for span in discovered]
-    if not spans:
-        return None
-    spans.sort(key=lambda span: span[1])
-    while spans:
-        pieces, done = [], 0
-        for kind, start, end in spans:
-            if start >= done:
-                pieces += [text[done:start], f"<{kind.upper()}>"]
-            done = max(done, end)
-        text = "".join([*pieces, text[done:]])
-        spans = seed_spans(text)
-    return text
+    """The text with marks for its spans, or None if it has none."""
+    spans = known_spans(text) + [(span["kind"], span["start"], span["end"]) for span in discovered]
+    pieces, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        if start >= done:
+            pieces += [text[done:start], f"<{kind.removeprefix(ADJOINING).upper()}>"]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]]) if spans else None

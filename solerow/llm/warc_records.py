@@ -46,14 +46,14 @@ def response_record(page: Page, payload: bytes, date: str) -> bytes:
 
 def revisit_record(page: Page, original: Page, payload_bytes: int, date: str) -> bytes:
     """The record of a page whose payload is stored with ``original``."""
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original),
         "WARC-Refers-To-Target-URI": target_uri(original.url),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original.page_id,
     }
-    return _record("revisit", page, date, reference, _http_head(payload_bytes))
+    return _record("revisit", page, date, pointer, _http_head(payload_bytes))
 
 
 def parse_record(member: bytes) -> Record:

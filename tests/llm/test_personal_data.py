@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from solerow.llm.identifiers import mentions, seed_spans
+from solerow.llm.identifiers import known_spans, mentions, seed_spans
 from solerow.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tests.comparison import assert_same_rows
 from tests.llm import models
@@ -19,6 +19,12 @@ def test_seeds_are_the_plain_matches(text):
     assert seed_spans(text) == models.personal_spans(text)
 
 
+def test_numbers_that_run_together_are_parted():
+    text = f"+1 (555) 010-0199 {CARD.replace(' ', '')}, 12 4111111111111112"
+    assert seed_spans(text) == []
+    assert known_spans(text) == [("adjoining_phone", 0, 17), ("adjoining_card", 18, 34)]
+
+
 def test_long_runs_are_scanned_in_linear_time():
     text = f"{'a' * 300_000} {'a.' * 100_000} {'7' * 300_000} {'1' * 5_000}.1.1.1 me@a.example"
     assert [(found.kind, found.value) for found in mentions(text)] == [("email", "me@a.example")]
