@@ -4,7 +4,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solerow.functions.columns import col, quote
+from solerow.functions.columns import col
+from solerow.llm.joins import KeyScreen, unused_name
 from solerow.llm.tasks import Rows, map_rows
 from solerow.validation import require_columns
 
@@ -31,10 +32,19 @@ def whole_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def same_row(docs: DataFrame, id_col: str, text_col: str, findings: DataFrame) -> Column:
-    """The condition that joins ``docs`` to a stored table with the columns of ``ROW_KEY``."""
-    key = _row_key(docs[quote(id_col)].cast("long"), whole_text(docs[quote(text_col)]))
-    return (key["id"] == findings["id"]) & (key["tag"] == findings["tag"])
+def join_findings(
+    docs: DataFrame, id_col: str, text_col: str, findings: DataFrame, how: str
+) -> DataFrame:
+    """A left or anti join of ``docs`` to a stored table with the columns of ``ROW_KEY``.
+
+    Rows that a ``KeyScreen`` rules out go around the join, so their texts are never shuffled.
+    """
+    key = _row_key(col(id_col).cast("long"), whole_text(col(text_col)))
+    possible, others = KeyScreen(findings, "id").split(docs, key["id"])
+    theirs = {name: unused_name(name) for name in ROW_KEY}
+    same_row = [key[name] == F.col(theirs[name]) for name in ROW_KEY]
+    joined = possible.join(findings.withColumnsRenamed(theirs), same_row, how)
+    return others.unionByName(joined.drop(*theirs.values()), allowMissingColumns=True)
 
 
 def compress_texts(df: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solerow.functions.columns import col
-from solerow.llm.corpus import ROW_KEY, keyed_texts_of, same_row, whole_text
-from solerow.llm.joins import broadcast_if_few, look_up
-from solerow.sources.workspace import materialize, materialize_and_count, materialize_and_measure
+from solerow.llm.corpus import ROW_KEY, join_findings, keyed_texts_of, whole_text
+from solerow.llm.joins import KeyScreen, look_up
+from solerow.sources.workspace import materialize, materialize_and_measure
 from solerow.validation import require_columns
 
 WINDOW_WORDS = 10
@@ -60,8 +60,7 @@ class Benchmark:
             ),
             widths=F.collect_set(F.least("length", F.lit(SHINGLE_WORDS))),
         )
-        distinct = windows.select(F.explode("shingles").alias("known")).distinct()
-        self.shingles = broadcast_if_few(*materialize_and_count(distinct))
+        self.shingles = KeyScreen(windows.select(F.explode("shingles").alias("shingle")), "shingle")
         self.widths = sorted(seen["widths"]) or [SHINGLE_WORDS]
         self.items = windows.select("window", "item_id").distinct()
         needed = F.ceil(F.size("shingles") * F.lit(containment).cast("decimal(7,6)")).cast("int")
@@ -113,7 +112,7 @@ def drop_contaminated(
     """The rows in which no window of the benchmark occurs."""
     hits = _occurrences(_positions(keyed_texts_of(docs, id_col, text_col), benchmark), benchmark)
     doomed = materialize(hits.select(ROW_KEY).distinct())
-    return docs.join(doomed, same_row(docs, id_col, text_col, doomed), "left_anti")
+    return join_findings(docs, id_col, text_col, doomed, "left_anti")
 
 
 def _words(text: Column) -> Column:
@@ -126,7 +125,7 @@ def _shingle(words: Column, offset: Column, width: Column) -> Column:
 
 
 def _positions(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Where benchmark shingles stand (``is_known``), and one entry per row (``opens_row``)."""
+    """Where benchmark shingles may stand (``is_known``), and one entry per row (``opens_row``)."""
     shingles = (
         texts.withColumn("words", _words(F.col("text")))
         .select("doc_id", *ROW_KEY, "words", F.posexplode_outer("words").alias("at", "word"))
@@ -140,11 +139,8 @@ def _positions(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
             F.expr(f"coalesce(at, 0) = 0 AND width = {benchmark.widths[0]}").alias("opens_row"),
         )
     )
-    return materialize(
-        shingles.join(benchmark.shingles, F.expr("shingle = known"), "left")
-        .select(*shingles.columns, F.col("known").isNotNull().alias("is_known"))
-        .where("is_known OR opens_row")
-    )
+    screened = benchmark.shingles.mark(shingles, F.col("shingle"), "is_known")
+    return materialize(screened.where("is_known OR opens_row"))
 
 
 def _prefixes(positions: DataFrame, benchmark: Benchmark) -> DataFrame:

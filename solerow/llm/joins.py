@@ -1,13 +1,17 @@
 """Joins that stay safe when one key is hot or a side outgrows a broadcast."""
 
 from collections.abc import Sequence
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solerow.operators.skew import HotKeys
+from solerow.sources.workspace import materialize
 
-MAX_BROADCAST_KEYS = 2_000_000
+SCREEN_WORDS = 1 << 21
+SCREEN_BITS_PER_KEY = 4
 # Corpus rows stand for far more work than table rows, so their keys are split sooner.
 MIN_SLICE_ROWS = 100
 
@@ -29,11 +33,42 @@ def look_up(
     return hot_keys(df, keys, n_rows).lookup(df, table, how, spread_by)
 
 
-def are_few(n_keys: int) -> bool:
-    """Whether so many 64-bit keys may be broadcast."""
-    return n_keys <= MAX_BROADCAST_KEYS
+class KeyScreen:
+    """A Bloom filter of a table's 64-bit keys, which sifts a corpus before an exact join.
 
+    It is broadcast as at most ``SCREEN_WORDS`` rows of two numbers, however many keys there are.
+    A row with one of the keys always passes, and one with a null key never. Of the others, about
+    one in 7,000 passes at two million keys, and one in twenty at twenty million.
+    """
 
-def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
-    """Broadcast a column of hashes if they ``are_few``; leave more to a shuffle."""
-    return F.broadcast(keys) if are_few(n_keys) else keys
+    def __init__(self, table: DataFrame, key_col: str):
+        self._word, self._bits, self._flag = map(unused_name, ("word", "bits", "passes"))
+        word, mask = _word_and_mask(F.col(key_col))
+        words = table.groupBy(word.alias(self._word)).agg(F.bit_or(mask).alias(self._bits))
+        self._words = F.broadcast(materialize(words))
+
+    def mark(self, df: DataFrame, key: Column, flag: str) -> DataFrame:
+        """Add the column ``flag``, which tells whether a row passes."""
+        word, mask = _word_and_mask(key)
+        passes = key.isNotNull() & (F.col(self._bits).bitwiseAND(mask) == mask)
+        joined = df.join(self._words, word == F.col(self._word), "left")
+        marked = joined.withColumn(flag, F.col(self._bits).isNotNull() & passes)
+        return marked.drop(self._word, self._bits)
+
+    def split(self, df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass, and those that do not. Each part reads ``df``."""
+        marked, passes = self.mark(df, key, self._flag), F.col(self._flag)
+        return marked.where(passes).drop(self._flag), marked.where(~passes).drop(self._flag)
+
+
+def unused_name(purpose: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return f"{purpose}_{uuid4().hex}"
+
+
+def _word_and_mask(key: Column) -> tuple[Column, Column]:
+    """The low half of a key's hash picks its word, and each six bits of the high half one bit."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, 32 + 6 * no).bitwiseAND(63) for no in range(SCREEN_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    return F.pmod(hashed, F.lit(SCREEN_WORDS)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -7,16 +7,15 @@ turn, as in Agichtein and Gravano, "Snowball" (2000), discovers identifiers that
 """
 
 from dataclasses import dataclass
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solerow.functions.columns import col, quote
-from solerow.llm.corpus import ROW_KEY, keyed_texts_of, same_row, whole_text
+from solerow.functions.columns import col
+from solerow.llm.corpus import ROW_KEY, join_findings, keyed_texts_of, whole_text
 from solerow.llm.identifiers import ADJOINING, WORD_CHARACTERS, known_spans, mentions
-from solerow.llm.joins import are_few, hot_keys, look_up
+from solerow.llm.joins import KeyScreen, hot_keys, look_up, unused_name
 from solerow.llm.spans import SPANS_TYPE, of_kinds
 from solerow.llm.tasks import Rows, map_rows
 from solerow.sources.workspace import materialize, materialize_and_count
@@ -71,7 +70,7 @@ def redact_personal_data(
     a ``length_col`` holds the texts' numbers of characters, it is updated where they change.
     """
     rows = _spans_by_row(keyed_texts_of(docs, id_col, text_col), bootstrap)
-    spans = f"spans_{uuid4().hex}"
+    spans = unused_name("spans")
     discovered = rows.select(*ROW_KEY, of_kinds(F.col("spans"), DISCOVERED_KIND).alias(spans))
     found = materialize(discovered.where(F.size(spans) > 0).distinct())
 
@@ -80,14 +79,12 @@ def redact_personal_data(
         return pa.array([_redact(text or "", its or []) for text, its in pairs], pa.string())
 
     # Seeds are matched again in place, so only the few discovered spans have to be joined.
-    text = docs[quote(text_col)]
+    text = col(text_col)
     redacted = F.arrow_udf(redact_texts, "string")(_if_worth_scanning(whole_text(text)), col(spans))
-    columns = {name: docs[quote(name)] for name in docs.columns}
-    columns[text_col] = F.coalesce(redacted, text).alias(text_col)
+    changed = {text_col: F.coalesce(redacted, text)}
     if length_col:
-        columns[length_col] = F.coalesce(F.length(redacted), columns[length_col]).alias(length_col)
-    joined = docs.join(found, same_row(docs, id_col, text_col, found), "left")
-    return joined.select(*columns.values())
+        changed[length_col] = F.coalesce(F.length(redacted), col(length_col))
+    return join_findings(docs, id_col, text_col, found, "left").withColumns(changed).drop(spans)
 
 
 def _spans_by_row(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -156,13 +153,12 @@ def _graph(mentioned: DataFrame, texts: DataFrame, min_support: int) -> tuple[Da
         .groupBy("pattern", "value")
         .agg(F.count("*").alias("n"), (F.count("kind") > 0).alias("is_seed"))
     )
-    patterns, n_patterns = materialize_and_count(
+    patterns = materialize(
         edges.groupBy("pattern")
         .agg(F.count("*").alias("n_values"), F.sum("n").alias("n_mentions"))
         .where(F.col("n_values") >= min_support)
     )
-    occurrences = _count_occurrences(texts, patterns.select("pattern"), n_patterns)
-    totals = patterns.join(occurrences, "pattern", "left").selectExpr(
+    totals = patterns.join(_count_occurrences(texts, patterns), "pattern", "left").selectExpr(
         "pattern", "greatest(n_occurrences, n_mentions) + 1 AS total"
     )
     weighted = look_up(edges, totals, ["pattern"], spread_by=["value"], n_rows=n_edges)
@@ -171,17 +167,16 @@ def _graph(mentioned: DataFrame, texts: DataFrame, min_support: int) -> tuple[Da
     )
 
 
-def _count_occurrences(texts: DataFrame, patterns: DataFrame, n_patterns: int) -> DataFrame:
-    """How often the patterns stand in the corpus. If too many to broadcast, all are counted."""
+def _count_occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often the patterns, and any others that pass their screen, stand in the corpus."""
     ending_here = _patterns(F.get("words", F.col("at") - 1), F.col("word"))
     found = (
         texts.select(F.split(F.lower("text"), f"[^{WORD_CHARACTERS}]+").alias("words"))
         .select("words", F.posexplode_outer("words").alias("at", "word"))
         .select(F.explode(ending_here).alias("pattern"))
     )
-    if are_few(n_patterns):
-        found = found.join(F.broadcast(patterns), "pattern", "left_semi")
-    return found.groupBy("pattern").agg(F.count("*").alias("n_occurrences"))
+    wanted, _ = KeyScreen(patterns, "pattern").split(found, F.col("pattern"))
+    return wanted.groupBy("pattern").agg(F.count("*").alias("n_occurrences"))
 
 
 def _discover(edges: DataFrame, n_edges: int, bootstrap: Bootstrap) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from solerow.llm.decontamination import Benchmark, drop_contaminated, find_contamination
+from solerow.llm.joins import SCREEN_WORDS
 from tests.comparison import assert_same_rows
 from tests.llm import models
 from tests.llm.corpora import own_columns_survive, prose, with_clashing_columns, words
@@ -12,10 +13,10 @@ from tests.llm.corpora import own_columns_survive, prose, with_clashing_columns,
 ITEMS = "item_id BIGINT, text STRING"
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 2_000_000])
-def test_awkward_corpus_matches_brute_force(corpus, table, configure, monkeypatch, max_broadcast):
+@pytest.mark.parametrize("screen_words", [1, SCREEN_WORDS])
+def test_awkward_corpus_matches_brute_force(corpus, table, configure, monkeypatch, screen_words):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr("solerow.llm.joins.MAX_BROADCAST_KEYS", max_broadcast)
+    monkeypatch.setattr("solerow.llm.joins.SCREEN_WORDS", screen_words)
     rng = random.Random(1)
 
     def babble(count):

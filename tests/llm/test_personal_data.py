@@ -44,7 +44,7 @@ def test_trust_spreads_from_seeds_through_reliable_patterns_only(corpus, monkeyp
 
     handles = sorted([f"handle{no}x" for no in range(8)] * 2)
     assert discovered(Bootstrap(min_confidence=0.5, max_steps=1)) == handles
-    monkeypatch.setattr("solerow.llm.joins.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("solerow.llm.joins.SCREEN_WORDS", 1)
     assert discovered(Bootstrap(min_confidence=0.5)) == ["ZX-99-1234"] * 2 + handles
     redacted = redact_personal_data(corpus(texts), Bootstrap(min_confidence=0.5))
     assert redacted.where("doc_id = 39").first().text == "Lost: <IDENTIFIER>."
