@@ -3,44 +3,73 @@
 A Spark row for each record would take several times the bytes and far more time.
 """
 
-from collections.abc import Iterator, Sequence
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
+from math import isqrt
 from operator import itemgetter
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from solerow.llm.tasks import Rows
+from solerow.llm.tasks import Rows, chunks, map_rows
 from solerow.session import shuffle_partitions
 
 PARCEL_SCHEMA = "bucket INT, parcel BINARY"
+RECORDS_AT_ONCE = 1_000_000
+# Cut into more parcels than this, a chunk of records costs more than it does to send it twice.
+MAX_DIRECT_BUCKETS = 8_192
 
 
-def pack_parcels(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> Rows:
-    """One row for each bucket that has records. Bytes of equal significance are stored together."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    for start, stop in pairwise(run_bounds(buckets[order])):
-        chosen, stream = order[start:stop], compressor.compressobj()
-        pieces = []
-        for column in columns:
-            planes = column[chosen].view(np.uint8).reshape(len(chosen), -1).T
-            pieces.append(stream.compress(planes.tobytes()))
-            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        yield int(buckets[chosen[0]]), b"".join([*pieces, stream.flush()])
+@dataclass(frozen=True)
+class Route:
+    """The way to ``n_buckets`` buckets, for records whose columns have the given ``types``.
+
+    With very many buckets, a chunk would leave only a few records in each parcel. They then go to
+    a district of ``span`` buckets first and are sorted again there, in chunks of the same size.
+    """
+
+    n_buckets: int
+    types: Sequence[type]
+    span: int
+
+    @classmethod
+    def to(cls, n_buckets: int, types: Sequence[type]) -> Route:
+        """The direct route, or the one with about as many districts as each has buckets."""
+        return cls(n_buckets, types, 1 if n_buckets <= MAX_DIRECT_BUCKETS else isqrt(n_buckets))
 
+    def pack(self, buckets: np.ndarray, columns: Sequence[np.ndarray]) -> Rows:
+        """A chunk of records as rows of ``PARCEL_SCHEMA``."""
+        if self.span == 1:
+            return _pack(buckets, columns)
+        return _pack(buckets // self.span, [(buckets % self.span).astype(np.uint16), *columns])
 
-def deliver(parcels: DataFrame) -> DataFrame:
-    """Deal the buckets evenly to the shuffle partitions, with each bucket's parcels together."""
-    dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket")
-    return dealt.sortWithinPartitions("bucket")
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Deal the buckets evenly to the shuffle partitions, with each one's parcels together."""
+        partitions = shuffle_partitions(parcels.sparkSession)
+        if self.span > 1:
+            # The sender picks among a district's relays, so a retried task picks the same one.
+            relay = F.spark_partition_id() % -(-partitions * self.span // self.n_buckets)
+            by_district = parcels.repartition(partitions, "bucket", relay)
+            in_order = by_district.sortWithinPartitions("bucket")
+            parcels = map_rows(in_order, self._pass_on, PARCEL_SCHEMA)
+        return parcels.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
 
+    def unpack(self, parcels: Rows) -> Iterator[list[np.ndarray]]:
+        """The columns of one delivered bucket after the other."""
+        for _, rows in groupby(parcels, key=itemgetter(0)):
+            yield _stacked(_unpack(parcel, self.types) for _, parcel in rows)
 
-def unpack_buckets(parcels: Rows, types: Sequence[type]) -> Iterator[list[np.ndarray]]:
-    """The columns of one delivered bucket after the other."""
-    for _, rows in groupby(parcels, key=itemgetter(0)):
-        yield [np.concatenate(parts) for parts in zip(*(_unpack(row[1], types) for row in rows))]
+    def _pass_on(self, parcels: Rows) -> Rows:
+        for district, rows in groupby(parcels, key=itemgetter(0)):
+            opened = (_unpack(parcel, [np.uint16, *self.types]) for _, parcel in rows)
+            for some in chunks(opened, lambda columns: len(columns[0]), RECORDS_AT_ONCE):
+                places, *columns = _stacked(some)
+                yield from _pack(places.astype(np.int64) + district * self.span, columns)
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -50,8 +79,26 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def _pack(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> Rows:
+    """One row for each bucket that has records. Bytes of equal significance are stored together."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    for start, stop in pairwise(run_bounds(buckets[order])):
+        chosen, stream = order[start:stop], compressor.compressobj()
+        pieces = []
+        for column in columns:
+            planes = column[chosen].view(np.uint8).reshape(len(chosen), -1).T
+            pieces.append(stream.compress(planes.tobytes()))
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        yield int(buckets[chosen[0]]), b"".join([*pieces, stream.flush()])
+
+
 def _unpack(parcel: bytes, types: Sequence[type]) -> list[np.ndarray]:
     ends = np.cumsum([np.dtype(kind).itemsize for kind in types])
     content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
     planes = np.split(np.frombuffer(content, np.uint8).reshape(ends[-1], -1), ends[:-1])
     return [np.frombuffer(some.T.tobytes(), kind) for some, kind in zip(planes, types)]
+
+
+def _stacked(parcels: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+    return [np.concatenate(parts) for parts in zip(*parcels)]

@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from solerow.llm.parcels import PARCEL_SCHEMA, deliver, pack_parcels, run_bounds, unpack_buckets
+from solerow.llm.parcels import PARCEL_SCHEMA, RECORDS_AT_ONCE, Route, run_bounds
 from solerow.llm.tasks import Rows, chunks, map_rows
 from solerow.session import shuffle_partitions
 
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 SHINGLES_PER_BUCKET = 2_000_000
-SHINGLES_AT_ONCE = 1_000_000
 # A shingle is hot once it would fill this share of a bucket. Hot ones are found in a sample that
 # sees each about ``HOT_SIGHTINGS`` times; they decide where rows go, never what is found.
 HOT_SHARE = 1 / 8
 HOT_SIGHTINGS = 32
 MAX_HOT_SHINGLES = 1_000_000
+# A shingle's key, with the id and set size of a text that has it.
+POSTING = (np.int32, np.int64, np.int32)
+# A text's id and set size, a frequency, a block, and how many of its shingles have both.
+TALLY = (np.int64, np.int32, np.int64, np.int64, np.int64)
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -53,10 +56,11 @@ def prefix_blocks(texts: DataFrame, width: int, threshold: Fraction, n_shingles:
     spark, partitions = texts.sparkSession, shuffle_partitions(texts.sparkSession)
     n_buckets = partitions * (n_shingles // (partitions * SHINGLES_PER_BUCKET) + 1)
     hot = spark.sparkContext.broadcast(_hot_shingles(texts, width, n_shingles / n_buckets))
-    postings = map_rows(texts, partial(_postings, width, n_buckets, hot), PARCEL_SCHEMA)
-    shared = map_rows(deliver(postings), partial(_shared_shingles, n_buckets, hot), PARCEL_SCHEMA)
+    out, back = Route.to(n_buckets, POSTING), Route.to(n_buckets, TALLY)
+    postings = out.deliver(map_rows(texts, partial(_postings, width, out, hot), PARCEL_SCHEMA))
+    shared = map_rows(postings, partial(_shared_shingles, out, back, hot), PARCEL_SCHEMA)
     schema = "id LONG, n_shingles LONG, block LONG, reach LONG"
-    return map_rows(deliver(shared), partial(_rarest_blocks, threshold), schema)
+    return map_rows(back.deliver(shared), partial(_rarest_blocks, threshold, back), schema)
 
 
 def _keys(shingles: np.ndarray) -> np.ndarray:
@@ -85,23 +89,23 @@ def _hot_shingles(texts: DataFrame, width: int, bucket_size: float) -> pa.Table:
     )
 
 
-def _postings(width: int, n_buckets: int, hot: Broadcast, texts: Rows) -> Rows:
+def _postings(width: int, out: Route, hot: Broadcast, texts: Rows) -> Rows:
     """Send each shingle to the bucket of its hash, or a hot one to the bucket of its text."""
     sets = ((doc_id, shingle_set(text, width)) for doc_id, text in texts)
-    for chunk in chunks(sets, lambda entry: len(entry[1]) + 1, SHINGLES_AT_ONCE):
+    for chunk in chunks(sets, lambda entry: len(entry[1]) + 1, RECORDS_AT_ONCE):
         ids, of_texts = zip(*chunk)
         sizes = np.array([len(shingles) for shingles in of_texts], np.int32)
         ids, shingles = np.repeat(ids, sizes), np.concatenate(of_texts)
-        keys, buckets = _keys(shingles), _bucket_of(shingles, n_buckets)
+        keys, buckets = _keys(shingles), _bucket_of(shingles, out.n_buckets)
         is_hot = np.isin(keys, hot.value["key"])
-        buckets[is_hot] = _bucket_of(ids[is_hot], n_buckets)
-        yield from pack_parcels(buckets, [keys, ids, np.repeat(sizes, sizes)])
+        buckets[is_hot] = _bucket_of(ids[is_hot], out.n_buckets)
+        yield from out.pack(buckets, [keys, ids, np.repeat(sizes, sizes)])
 
 
-def _shared_shingles(n_buckets: int, hot: Broadcast, postings: Rows) -> Rows:
+def _shared_shingles(out: Route, back: Route, hot: Broadcast, postings: Rows) -> Rows:
     """Tell each text how many of its shingles it shares, by their frequency and block."""
     hot_keys, hot_frequencies, hot_blocks = (column.to_numpy() for column in hot.value.columns)
-    for keys, ids, sizes in unpack_buckets(postings, [np.int32, np.int64, np.int32]):
+    for keys, ids, sizes in out.unpack(postings):
         order = np.argsort(keys)
         is_repeat = np.diff(keys[order]) == 0
         is_hot = np.isin(keys[order], hot_keys)
@@ -113,13 +117,12 @@ def _shared_shingles(n_buckets: int, hot: Broadcast, postings: Rows) -> Rows:
         frequencies[here], blocks[here] = hot_frequencies[there], hot_blocks[there]
         classes = [np.repeat(of_key, np.diff(bounds)) for of_key in (frequencies, blocks)]
         counted = _reduce(np.add, [ids, sizes, *classes], np.ones(len(ids), np.int64))
-        yield from pack_parcels(_bucket_of(counted[0], n_buckets), counted)
+        yield from back.pack(_bucket_of(counted[0], back.n_buckets), counted)
 
 
-def _rarest_blocks(threshold: Fraction, shared: Rows) -> Rows:
+def _rarest_blocks(threshold: Fraction, back: Route, shared: Rows) -> Rows:
     part, whole = threshold.as_integer_ratio()
-    types = [np.int64, np.int32, np.int64, np.int64, np.int64]
-    for ids, sizes, frequencies, blocks, counts in unpack_buckets(shared, types):
+    for ids, sizes, frequencies, blocks, counts in back.unpack(shared):
         commonest_first = [ids, sizes.astype(np.int64), -frequencies, blocks]
         ids, sizes, _, blocks, counts = _reduce(np.add, commonest_first, counts)
         # The greatest overlap with a set whose rarest shingle in common is of each class.
