@@ -33,7 +33,7 @@ MAX_TRAINING_DOCS = 30_000
 MAX_FEATURES = 20_000
 MIN_TOXIC_DOCS = 3
 MIN_LIFT = 3
-PREFIX_LENGTHS = (4, 5, 6, 7)
+PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 # Among very many features, some reach about this log-likelihood ratio by chance. Weights are
 # shrunk hard near it and hardly at all well above it, so an insult keeps its weight even if the
 # training documents never use it alone.

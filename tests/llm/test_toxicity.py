@@ -31,6 +31,14 @@ def test_document_labels_teach_it_to_locate_sentences(corpus, table):
     assert toxic.score > 0.9 and clean.score < 0.3 and clean.offending == []
 
 
+def test_a_short_stem_carries_over_to_unseen_endings(corpus, table):
+    insults = {n: f" zox{chr(ord('a') + n // 4)}" for n in range(0, 100, 4)}
+    texts = [sentences(n, 3) + insults.get(n, "") for n in range(100)]
+    labels = table([(n, int(n in insults)) for n in range(100)], LABELS)
+    model = train_toxicity(corpus(texts), labels)
+    assert values(drop_toxic(corpus(["You zoxzi!", sentences(-1, 9)]), model), "doc_id") == [1]
+
+
 def test_sentences_combine_by_noisy_or(corpus):
     scored = score_toxicity(corpus(["grumblex", "Grumblex! Fine. ... grumblex"]), MODEL)
     bad, fine = 1 / (1 + np.exp(-2.0)), 1 / (1 + np.exp(12.0))
