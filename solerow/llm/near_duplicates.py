@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from solerow.functions.columns import col, quote
 from solerow.llm.corpus import ROW_KEY, compress_texts, keyed_texts_of
 from solerow.llm.count_tree import spanning_links
-from solerow.llm.joins import MIN_SLICE_ROWS, hot_keys, look_up
+from solerow.llm.joins import MIN_SLICE_ROWS, KeyScreen, hot_keys, look_up
 from solerow.llm.shingles import prefix_blocks, shingle_set
 from solerow.llm.tasks import Rows, map_rows
 from solerow.operators.clusters import connect
@@ -86,14 +86,17 @@ def drop_near_duplicates(
     """Keep the document with the least id of each of the ``jaccard_components``.
 
     Of rows that repeat that id, one with the least text stays. Rows without an id all stay.
+    Only the texts of rows that may have to go are shuffled for this choice.
     """
     components = jaccard_components(docs, id_col=id_col, text_col=text_col, **options)
-    doomed = materialize(components.where("doc_id != component_id").select("doc_id"))
-    doc_id = docs[quote(id_col)]
-    survivors = docs.where(doc_id.isNotNull()).join(doomed, doc_id == doomed["doc_id"], "left_anti")
+    by_id = components.groupBy("doc_id", "component_id").agg(F.count("*").alias("n_rows"))
+    contested = materialize(by_id.where("doc_id != component_id OR n_rows > 1"))
+    doubtful, safe = KeyScreen(contested, "doc_id").split(docs, col(id_col).cast("long"))
+    doomed, doc_id = contested.where("doc_id != component_id"), doubtful[quote(id_col)]
+    survivors = doubtful.join(doomed, doc_id == doomed["doc_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy(doc_id).orderBy(col(text_col).asc_nulls_last()))
     ranked = survivors.select(F.struct("*").alias("row"), rank.alias("rank"))
-    return ranked.where("rank = 1").select("row.*").union(docs.where(doc_id.isNull()))
+    return safe.union(ranked.where("rank = 1").select("row.*"))
 
 
 def _summarize(shingle_words: int, rows: Rows) -> Rows:

@@ -95,6 +95,12 @@ def test_one_document_of_each_group_stays(corpus):
     assert own_columns_survive(kept)
 
 
+def test_rows_that_pass_a_full_screen_by_chance_stay(corpus, monkeypatch):
+    monkeypatch.setattr("solerow.llm.joins.SCREEN_WORDS", 1)
+    rows = [(no, prose(no % 50, 20)) for no in range(300)] + [(None, "a"), (None, "b")]
+    assert values(drop_near_duplicates(corpus(rows)), "doc_id") == [*range(50), None, None]
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "], ["alone"]])
 def test_nothing_to_compare(corpus, texts):
     expected = models.components([*enumerate(texts)], 5, 80)
