@@ -25,6 +25,7 @@ from solerow.functions.columns import col, cols
 Location = str | PathLike
 
 SCHEMA_NOTE = "_schema.json"
+INPUT_NOTE = "tables.json"
 
 
 class Folder:
@@ -193,6 +194,19 @@ def staged(destination: Folder, sources: Sequence[Folder] = ()) -> Iterator[Fold
         draft.move_to(destination)
 
 
+def claim(folder: Folder, rows: object) -> None:
+    """Tie a resumable job's folder to its input, of which ``rows`` is a summary fit for JSON.
+
+    The first call records the summary. A later one with another raises ``DestinationError``.
+    """
+    record, offered = folder / "input", json.dumps(rows)
+    if not record.exists():
+        with staged(record) as draft:
+            draft.write_note(INPUT_NOTE, offered)
+    elif record.read_note(INPUT_NOTE) != offered:
+        raise DestinationError(f"{folder} was begun with other rows; use a new folder")
+
+
 def write_parquet(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet table, optionally in one subfolder per value of ``partition_by``.
 

@@ -1,6 +1,5 @@
 """Play stored tables through a streaming job, to backfill it or to try it on history."""
 
-import json
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
@@ -8,12 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from solerow.errors import DestinationError
 from solerow.functions.columns import col
 from solerow.functions.hashing import key_hash
 from solerow.functions.times import moment
 from solerow.session import shuffle_partitions
-from solerow.sources.folders import Folder, Location, scratch_folder, staged
+from solerow.sources.folders import Folder, Location, claim, scratch_folder, staged
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import StreamJob
 from solerow.validation import is_comparable
@@ -45,7 +43,7 @@ def replay(
     spark = tables[0].sparkSession
     root = Folder(spark, folder) / "replay"
     histories = [_History(table, time_col) for table in tables]
-    _claim(root / "input", histories)
+    claim(root, [[each.summary.n_rows, each.summary.checksum] for each in histories])
     finished = root / "finished"
     with _copy_folder(root / "copies") as copies:
         feeds = [_Instalments(history, copies / str(no)) for no, history in enumerate(histories)]
@@ -111,16 +109,6 @@ class _Instalments:
         return len(numbers) > 1
 
 
-def _claim(record: Folder, histories: Sequence[_History]) -> None:
-    """Record which rows a folder replays, or check that they are the recorded ones."""
-    offered = json.dumps([[each.summary.n_rows, each.summary.checksum] for each in histories])
-    if not record.exists():
-        with staged(record) as draft:
-            draft.write_note("tables.json", offered)
-    elif record.read_note("tables.json") != offered:
-        raise DestinationError(f"{record.parent} has replayed other rows; use a new folder")
-
-
 def _play(job: StreamJob, feeds: Sequence[_Instalments], instalments: int) -> None:
     n_rows = sum(feed.history.summary.n_rows for feed in feeds)
     worthwhile = max(MIN_STATE_PARTITIONS, n_rows // MIN_ROWS_PER_STATE_PARTITION)
