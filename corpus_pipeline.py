@@ -9,15 +9,17 @@ documents give no pieces. The operators' docstrings say what becomes of null and
 from pyspark.sql import DataFrame, SparkSession
 
 from solerow.llm import jobs
-from solerow.llm.catalog import read_table
+from solerow.llm.catalog import read_table, table_version
 from solerow.llm.decontamination import Benchmark, drop_contaminated
 from solerow.llm.near_duplicates import drop_near_duplicates
 from solerow.llm.packing import pack_documents
 from solerow.llm.personal_data import redact_personal_data
 from solerow.llm.toxicity import drop_toxic
-from solerow.sources.folders import Folder, Location, publish
+from solerow.sources.folders import Folder, Location, claim, publish
 from solerow.sources.workspace import releasing_intermediates, work_folder
 
+INPUTS = ("documents", "labels", "benchmark")
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels rejects."""
@@ -58,10 +60,18 @@ def run(spark: SparkSession, sf_dir: str, folder: Location | None = None) -> Dat
 
     Each stage's result is published as the Parquet table ``folder/<stage>`` and read from there by
     the next. A stage's working tables are removed as soon as it is done.
+
+    A run that was stopped goes on after its last published stage. A folder that was begun with
+    other input files or another list of stages is refused with ``DestinationError``.
     """
     folder = Folder(spark, folder or work_folder(spark, "corpus"))
+    versions = {name: table_version(spark, sf_dir, name) for name in INPUTS}
+    claim(folder, {"tables": versions, "stages": [name for name, _ in STAGES]})
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        if (folder / name).exists():
+            docs = (folder / name).read()
+            continue
         with releasing_intermediates():
             docs = publish(stage(spark, docs, sf_dir), folder / name)
     return docs

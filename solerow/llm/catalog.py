@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solerow.sources import catalog
 from solerow.sources.folders import Location
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(catalog.table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: Location, name: str) -> int | None:
+    """A checksum of the paths, sizes and times of a table's files, or None if it has no rows.
+
+    No column is read for it.
+    """
+    details = ["file_path", "file_size", "file_modification_time"]
+    files = read_table(spark, data_dir, name).select(*[f"_metadata.{each}" for each in details])
+    return files.distinct().agg(F.bit_xor(F.xxhash64(*details))).first()[0]
+
+
 def tokenizer_file(name: str, folder: Location | None = None) -> Path:
     """A file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -3,9 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from solerow.errors import DestinationError
 from solerow.llm.catalog import SCHEMAS, read_table
 from solerow.sources.workspace import materialize
-from tests.comparison import bag
+from tests.comparison import bag, values
 from tests.llm.corpora import own_columns_survive, plain_ids, prose, unpacked, with_clashing_columns
 
 CLEAN = {no: prose(no, 60) for no in range(60)} | {60: None, 61: "", 62: prose("long", 9_000)}
@@ -51,3 +52,43 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, write_folder):
 
 def test_empty_tables_give_no_pieces(spark, write_folder):
     assert corpus_pipeline.run(spark, write_folder()).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, write_folder, tmp_path, monkeypatch):
+    data_dir = write_folder(documents=[(no, "text", None, None, 4) for no in range(4)])
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, tmp_path / "run")
+    for _ in range(2):
+        assert values(corpus_pipeline.run(spark, data_dir, tmp_path / "run"), "doc_id") == [2, 3]
+    assert calls == [0, 1, 1]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1)])
+    with pytest.raises(DestinationError):
+        corpus_pipeline.run(spark, data_dir, tmp_path / "run")
+
+
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [("documents", (1, "a", None, None, 1)), ("labels", (1, 0, 0)), ("benchmark", (1, "a"))],
+)
+def test_a_used_folder_refuses_new_input(
+    spark, table, write_folder, tmp_path, monkeypatch, name, row
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    data_dir = write_folder(**{name: [row]})
+    corpus_pipeline.run(spark, data_dir, tmp_path / "run")
+    table([row], SCHEMAS[name]).write.parquet(f"{data_dir}/{name}.parquet", mode="append")
+    with pytest.raises(DestinationError):
+        corpus_pipeline.run(spark, data_dir, tmp_path / "run")
