Count and sample each micro-batch once in stream_dedup_expiring

Symptom: stream_dedup_expiring read 31.1M rows to deduplicate 2.0M deliveries.
Evidence: throttle counted and sampled its lazy input, so the lookup of remembered keys ran three times per micro-batch; the key filter counted the batch once more, and a batch was scanned up to 11 times.
Fix: fit throttle's bands on the plain arrivals, use their hot keys for the lookup too, and hand the known row count to the key filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 659 s, shuffle 5.46 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 13.68 -> 8.15 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5458 -> 3132 s, shuffle 38.15 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 101.37 -> 62.09 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 845 -> 758 s, shuffle 5.45 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 6.71 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -31,20 +31,26 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def throttle(
-    df: DataFrame, keys: Sequence[str], time_col: str, id_col: str, wait: timedelta
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    id_col: str,
+    wait: timedelta,
+    bands: KeyOrder | None = None,
 ) -> DataFrame:
     """Keep each key's first row, and then each row at least ``wait`` after the last kept one.
 
     Suppressed rows do not extend the wait: minutes 0, 6, 12 and 18 keep 0 and 12 at a wait of ten.
     Adds ``n_suppressed``, the rows dropped between a kept row and the next. ``id_col`` settles
     equal times, and rows without a time are all kept.
+
+    If ``df`` is costly to compute, pass the ``bands`` that ``fit_bands`` finds on a cheaper table
+    that resembles it. Then ``df`` is neither counted nor sampled.
     """
     require_comparable(df, keys=keys, order_by=[time_col, id_col])
-    if wait <= timedelta(0):
-        raise ValueError(f"wait must be positive, got {wait}")
-    period, tick = micros(wait), epoch_micros(col(time_col))
+    period, tick = _period(wait), epoch_micros(col(time_col))
     rows = df.withColumns({_TICK: tick, _WEIGHT: F.lit(1).cast("long")})
-    bands = KeyOrder.fit(df.withColumn(_PHASE, F.pmod(tick, F.lit(period))), keys, [_PHASE])
+    bands = fit_bands(df, keys, time_col, wait) if bands is None else bands
     if bands.hot:
         is_hot = bands.hot.is_hot & F.col(_TICK).isNotNull()
         rows = rows.where(~is_hot).unionByName(_thin(rows.where(is_hot), bands, id_col, period))
@@ -52,6 +58,20 @@ def throttle(
     return kept.select(*cols(df.columns), (F.col(_WEIGHT) - 1).alias("n_suppressed"))
 
 
+def fit_bands(
+    df: DataFrame, keys: Sequence[str], time_col: str, wait: timedelta, n_rows: int | None = None
+) -> KeyOrder:
+    """Find the hot keys of ``df`` now and cut them by phase. ``n_rows`` saves counting its rows."""
+    phase = F.pmod(epoch_micros(col(time_col)), F.lit(_period(wait)))
+    return KeyOrder.fit(df.withColumn(_PHASE, phase), keys, [_PHASE], n_rows)
+
+
+def _period(wait: timedelta) -> int:
+    if wait <= timedelta(0):
+        raise ValueError(f"wait must be positive, got {wait}")
+    return micros(wait)
+
+
 def _thin(rows: DataFrame, bands: KeyOrder, id_col: str, period: int) -> DataFrame:
     """Reduce the rows of hot keys to weighted rows that include all that will be kept."""
     keys = bands.hot.keys

@@ -14,7 +14,7 @@ from solerow.functions.columns import col, cols, unique
 from solerow.layouts import Feed
 from solerow.operators.skew import HotKeys
 from solerow.operators.survivors import keep_first
-from solerow.operators.throttle import throttle
+from solerow.operators.throttle import fit_bands, throttle
 from solerow.sources.folders import Folder, Location
 from solerow.sources.literals import small_table
 from solerow.sources.series import FolderSeries
@@ -128,12 +128,17 @@ class ExpiringDedup(MicroBatchJob):
         n_rows, oldest, newest = batch.agg(F.count("*"), F.min(received), F.max(received)).first()
         if not n_rows or batch_id in self.remembered:
             return
-        due = self._due(batch.select(*cols(self.entry.names)), batch_id, n_rows, oldest)
+        keys, received_at = self.feed.keys, self.feed.received_at
+        arrivals = batch.select(*cols(self.entry.names))
+        last_emitted = self._last_emitted(arrivals, batch_id, n_rows, oldest)
         # Within less than one memory no key can be emitted twice, so no chain has to be followed.
         if newest - oldest < self.memory:
-            kept = keep_first(due, self.feed.keys, self.feed.arrival)
+            due = self._due(arrivals, last_emitted, HotKeys.find(arrivals, keys, n_rows))
+            kept = keep_first(due, keys, self.feed.arrival)
         else:
-            kept = throttle(due, self.feed.keys, self.feed.received_at, delivery_id, self.memory)
+            bands = fit_bands(arrivals, keys, received_at, self.memory, n_rows)
+            due = self._due(arrivals, last_emitted, bands.hot)
+            kept = throttle(due, keys, received_at, delivery_id, self.memory, bands)
         emitted = batch.join(kept.select(col(delivery_id)), delivery_id, "left_semi")
         self.output.write_once(batch_id, emitted.select(*cols(batch.columns)))
         with self.remembered.stage(batch_id) as draft:
@@ -149,19 +154,24 @@ class ExpiringDedup(MicroBatchJob):
         running = self._running(numbers, self._newest_arrival(numbers[-1])) if numbers else []
         return [self.remembered[number] for number in numbers[: len(numbers) - len(running)]]
 
-    def _due(self, arrivals: DataFrame, batch_id: int, n_rows: int, oldest: datetime) -> DataFrame:
-        """The arrivals that no row of an earlier micro-batch suppresses."""
+    def _last_emitted(
+        self, arrivals: DataFrame, batch_id: int, n_rows: int, oldest: datetime
+    ) -> DataFrame:
+        """When earlier micro-batches last emitted the keys of the arrivals, as ``__emitted``."""
         keys, received = self.feed.keys, col(self.feed.received_at)
         running = self._running(self.remembered.numbers(before=batch_id), oldest)
-        last_emitted = (
-            TouchedKeys(arrivals, keys)
+        return (
+            TouchedKeys(arrivals, keys, n_rows)
             .read(self.entry, (self.remembered, running))
             .groupBy(*cols(keys))
             .agg(F.max(received).alias("__emitted"))
         )
+
+    def _due(self, arrivals: DataFrame, last_emitted: DataFrame, hot: HotKeys) -> DataFrame:
+        """The arrivals that no row of an earlier micro-batch suppresses."""
+        received = col(self.feed.received_at)
         return (
-            HotKeys.find(arrivals, keys, n_rows)
-            .lookup(arrivals, last_emitted, "left", [self.feed.delivery_id])
+            hot.lookup(arrivals, last_emitted, "left", [self.feed.delivery_id])
             .where(F.coalesce(received - F.col("__emitted") >= F.lit(self.memory), F.lit(True)))
             .drop("__emitted")
         )

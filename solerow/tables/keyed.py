@@ -55,10 +55,10 @@ class KeyedSeries(FolderSeries):
 
 
 class TouchedKeys:
-    """The keys of a micro-batch, as a filter on stored entries."""
+    """The keys of a micro-batch, as a filter on stored entries. ``n_rows`` saves counting it."""
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str]):
-        self.batch, self.keys = batch, keys
+    def __init__(self, batch: DataFrame, keys: Sequence[str], n_rows: int | None = None):
+        self.batch, self.keys, self.n_rows = batch, keys, n_rows
 
     def read(self, schema: StructType, *entries: tuple[KeyedSeries, Sequence[int]]) -> DataFrame:
         """The stored rows of these keys, and perhaps of a few others with the same hashes.
@@ -74,7 +74,7 @@ class TouchedKeys:
         ]
         hashed = key_hash(self.keys).alias("__hash")
         touched = self.batch.select(hashed).distinct()
-        if folders and self.batch.count() <= MAX_BROADCAST_ROWS:
+        if folders and (self.n_rows or self.batch.count()) <= MAX_BROADCAST_ROWS:
             touched = F.broadcast(touched)
         stored = read_folders(self.batch.sparkSession, folders, schema).select("*", hashed)
         return stored.join(touched, "__hash", "left_semi").drop("__hash")

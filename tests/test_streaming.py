@@ -58,6 +58,13 @@ class Inbox:
         job.run(state_partitions=2)
         return job
 
+    def rows_read(self, make_job):
+        """Run a job, and add up the rows of all its scans of the newly delivered files."""
+        job = make_job(self.spark.readStream.schema(SCHEMA).parquet(str(self.files)), self.folder)
+        query = job.start(state_partitions=2, availableNow=True)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
     def fail_after_publishing(self, make_job):
         """Run a job that dies after publishing its micro-batch, before Spark commits it."""
 
@@ -143,6 +150,34 @@ def test_expiring_keys_are_forgotten_by_arrival_time(spark, inbox):
     assert [folder.path for folder in done.superseded_folders()] == [done.remembered[0].path]
 
 
+def expiring_dedup(stream, folder):
+    return ExpiringDedup(stream, folder, FEED, TEN_MINUTES)
+
+
+def one_row_a_minute(start, end):
+    return [row(minute, f"key {minute % 7}", minute) for minute in range(start, end)]
+
+
+def test_expiring_dedup_scans_a_long_micro_batch_few_times(inbox):
+    assert 0 < inbox.deliver(*one_row_a_minute(0, 50)).rows_read(expiring_dedup) <= 3 * 50
+    assert 0 < inbox.deliver(*one_row_a_minute(50, 100)).rows_read(expiring_dedup) <= 4 * 50
+
+
+@pytest.mark.parametrize("with_hot_key", [False, True])
+def test_expiring_dedup_takes_null_keys_repeated_ids_and_missing_times(
+    inbox, request, with_hot_key
+):
+    if with_hot_key:
+        request.getfixturevalue("split_keys")
+    null_key = [row(minute, None, minute) for minute in range(50)]
+    twice, no_id, no_time = row(100, "", 20), row(None, "a", 20), row(101, "b", None)
+    inbox.deliver(*null_key[:25], twice, twice, no_id, no_time).run(expiring_dedup)
+    inbox.deliver().run(expiring_dedup)
+    later = [row(102, "", 29), row(103, "", 30), row(104, "a", 25), row(105, "b", 25)]
+    done = inbox.deliver(*null_key[25:], *later).run(expiring_dedup)
+    assert values(done.result(), "id") == [0, 10, 20, 30, 40, 100, 100, 101, 103, 104, 105]
+
+
 def test_first_arrivals_survive_a_replayed_micro_batch(inbox, table):
     def job(stream, folder):
         return FirstArrivals(stream, folder, FEED, history=table([(None,), ("old",)], "k STRING"))
