Store only unexpired keys in stream_dedup_expiring

Symptom: after a micro-batch of several days, stream_dedup_expiring wrote, split and read back keys whose 24 hours had already passed.
Evidence: of 564,348 keys stored for the first micro-batch, only 56,868 could still suppress a later arrival.
Fix: leave expired keys out of the stored entry; a micro-batch that comes out of order takes them from the output, so it suppresses the same rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 659 s, shuffle 5.46 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 13.68 -> 8.15 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5458 -> 3132 s, shuffle 38.15 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 101.37 -> 62.09 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 845 -> 758 s, shuffle 5.45 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 6.71 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,16 +6,17 @@ import threading
 from datetime import datetime, timedelta
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from solerow.functions.columns import col, cols, unique
+from solerow.functions.times import moment
 from solerow.layouts import Feed
 from solerow.operators.skew import HotKeys
 from solerow.operators.survivors import keep_first
 from solerow.operators.throttle import fit_bands, throttle
-from solerow.sources.folders import Folder, Location
+from solerow.sources.folders import Folder, Location, read_folders
 from solerow.sources.literals import small_table
 from solerow.sources.series import FolderSeries
 from solerow.streaming.job import AppendRows, MicroBatchJob, StreamJob
@@ -111,8 +112,9 @@ class ExpiringDedup(MicroBatchJob):
     """Emit a key again only once ``memory`` of arrival time has passed since it was last emitted.
 
     Event times play no part, so no row is lost as late. Micro-batches must follow arrival order;
-    where they end does not matter. Each appends the keys it emitted to ``remembered``, rewrites
-    nothing, and looks up only its own keys in the entries whose time is still running.
+    where they end does not matter. Each appends to ``remembered`` the emitted keys whose time
+    outlasts it, rewrites nothing, and looks up only its own keys in the entries whose time is still
+    running.
     """
 
     def __init__(self, stream: DataFrame, folder: Location, feed: Feed, memory: timedelta):
@@ -141,8 +143,9 @@ class ExpiringDedup(MicroBatchJob):
             kept = throttle(due, keys, received_at, delivery_id, self.memory, bands)
         emitted = batch.join(kept.select(col(delivery_id)), delivery_id, "left_semi")
         self.output.write_once(batch_id, emitted.select(*cols(batch.columns)))
+        unexpired = self.output[batch_id].read(self.entry).where(~self._has_expired(newest))
         with self.remembered.stage(batch_id) as draft:
-            self.remembered.lay_out(self.output[batch_id].read(self.entry), draft)
+            self.remembered.lay_out(unexpired, draft)
             draft.write_note(_NEWEST_NOTE, newest.isoformat())
 
     def result(self) -> DataFrame:
@@ -162,11 +165,21 @@ class ExpiringDedup(MicroBatchJob):
         running = self._running(self.remembered.numbers(before=batch_id), oldest)
         return (
             TouchedKeys(arrivals, keys, n_rows)
-            .read(self.entry, (self.remembered, running))
+            .read(self.entry, (self.remembered, list(running)))
+            .unionByName(self._forgotten_too_soon(running, oldest))
             .groupBy(*cols(keys))
             .agg(F.max(received).alias("__emitted"))
         )
 
+    def _forgotten_too_soon(self, running: dict[int, datetime], oldest: datetime) -> DataFrame:
+        """The emitted rows left out of those entries that an out-of-order arrival precedes."""
+        ahead = [self.output[number] for number, newest in running.items() if oldest < newest]
+        emitted = read_folders(self.spark, list(filter(Folder.exists, ahead)), self.entry)
+        return emitted.where(self._has_expired(max(running.values(), default=oldest)))
+
+    def _has_expired(self, now: datetime) -> Column:
+        return moment(now) - col(self.feed.received_at) >= F.lit(self.memory)
+
     def _due(self, arrivals: DataFrame, last_emitted: DataFrame, hot: HotKeys) -> DataFrame:
         """The arrivals that no row of an earlier micro-batch suppresses."""
         received = col(self.feed.received_at)
@@ -176,11 +189,10 @@ class ExpiringDedup(MicroBatchJob):
             .drop("__emitted")
         )
 
-    def _running(self, numbers: list[int], now: datetime) -> list[int]:
-        def is_running(number: int) -> bool:
-            return now - self._newest_arrival(number) < self.memory
-
-        return list(takewhile(is_running, reversed(numbers)))
+    def _running(self, numbers: list[int], now: datetime) -> dict[int, datetime]:
+        """The newest arrival of each entry whose time is still running."""
+        entries = ((number, self._newest_arrival(number)) for number in reversed(numbers))
+        return dict(takewhile(lambda entry: now - entry[1] < self.memory, entries))
 
     def _newest_arrival(self, number: int) -> datetime:
         return datetime.fromisoformat(self.remembered[number].read_note(_NEWEST_NOTE))

@@ -163,6 +163,19 @@ def test_expiring_dedup_scans_a_long_micro_batch_few_times(inbox):
     assert 0 < inbox.deliver(*one_row_a_minute(50, 100)).rows_read(expiring_dedup) <= 4 * 50
 
 
+def test_expiring_dedup_stores_only_the_keys_that_outlast_a_micro_batch(inbox):
+    inbox.deliver(row(1, "a", 0), row(2, "b", 20), row(3, None, 21), row(4, "a", 30))
+    assert values(inbox.run(expiring_dedup).remembered[0].read(), "id") == [3, 4]
+    done = inbox.deliver(row(5, "b", 30), row(6, None, 30), row(7, "a", 30)).run(expiring_dedup)
+    assert values(done.result(), "id") == [1, 2, 3, 4, 5]
+
+
+def test_expiring_dedup_suppresses_a_repeat_that_comes_out_of_order(inbox):
+    inbox.deliver(row(1, "a", 0), row(2, "b", 0), row(3, "c", 30)).run(expiring_dedup)
+    done = inbox.deliver(row(4, "a", 9), row(5, "b", 10), row(6, "d", 31)).run(expiring_dedup)
+    assert values(done.result(), "id") == [1, 2, 3, 5, 6]
+
+
 @pytest.mark.parametrize("with_hot_key", [False, True])
 def test_expiring_dedup_takes_null_keys_repeated_ids_and_missing_times(
     inbox, request, with_hot_key
