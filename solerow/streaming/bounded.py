Read small state without a key filter in stream_dedup_expiring

Symptom: stream_dedup_expiring scanned each large micro-batch once more, only to filter a much smaller state.
Evidence: 568,331 key hashes were shuffled and broadcast as 50 MB to filter 56,868 remembered keys, which the lookup join filters anyway.
Fix: read the state whole when it is smaller than the batch's hashes; small batches and batches with hot keys keep the filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 659 s, shuffle 5.46 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 13.68 -> 8.15 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5458 -> 3132 s, shuffle 38.15 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 101.37 -> 62.09 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 845 -> 758 s, shuffle 5.45 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 6.71 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -24,6 +24,7 @@ from solerow.streaming.operators import DEFAULT_SALTS, stream_dedup_within
 from solerow.tables.keyed import KeyedSeries, TouchedKeys
 from solerow.validation import require_comparable
 
+_HASH_BYTES = 8
 _NEWEST_NOTE = "_newest_arrival"
 _LATE_SCHEMA = "batch BIGINT, n_late BIGINT"
 
@@ -132,14 +133,14 @@ class ExpiringDedup(MicroBatchJob):
             return
         keys, received_at = self.feed.keys, self.feed.received_at
         arrivals = batch.select(*cols(self.entry.names))
-        last_emitted = self._last_emitted(arrivals, batch_id, n_rows, oldest)
         # Within less than one memory no key can be emitted twice, so no chain has to be followed.
         if newest - oldest < self.memory:
-            due = self._due(arrivals, last_emitted, HotKeys.find(arrivals, keys, n_rows))
+            hot = HotKeys.find(arrivals, keys, n_rows)
+            due = self._due(arrivals, hot, batch_id, n_rows, oldest)
             kept = keep_first(due, keys, self.feed.arrival)
         else:
             bands = fit_bands(arrivals, keys, received_at, self.memory, n_rows)
-            due = self._due(arrivals, last_emitted, bands.hot)
+            due = self._due(arrivals, bands.hot, batch_id, n_rows, oldest)
             kept = throttle(due, keys, received_at, delivery_id, self.memory, bands)
         emitted = batch.join(kept.select(col(delivery_id)), delivery_id, "left_semi")
         self.output.write_once(batch_id, emitted.select(*cols(batch.columns)))
@@ -157,19 +158,26 @@ class ExpiringDedup(MicroBatchJob):
         running = self._running(numbers, self._newest_arrival(numbers[-1])) if numbers else []
         return [self.remembered[number] for number in numbers[: len(numbers) - len(running)]]
 
-    def _last_emitted(
-        self, arrivals: DataFrame, batch_id: int, n_rows: int, oldest: datetime
+    def _due(
+        self, arrivals: DataFrame, hot: HotKeys, batch_id: int, n_rows: int, oldest: datetime
     ) -> DataFrame:
-        """When earlier micro-batches last emitted the keys of the arrivals, as ``__emitted``."""
+        """The arrivals that no row of an earlier micro-batch suppresses."""
         keys, received = self.feed.keys, col(self.feed.received_at)
         running = self._running(self.remembered.numbers(before=batch_id), oldest)
-        return (
-            TouchedKeys(arrivals, keys, n_rows)
+        # A filter should be smaller than what it filters. Hot keys shrink it below a hash per row.
+        min_bytes = 0 if hot else n_rows * _HASH_BYTES
+        last_emitted = (
+            TouchedKeys(arrivals, keys, n_rows, min_bytes)
             .read(self.entry, (self.remembered, list(running)))
             .unionByName(self._forgotten_too_soon(running, oldest))
             .groupBy(*cols(keys))
             .agg(F.max(received).alias("__emitted"))
         )
+        return (
+            hot.lookup(arrivals, last_emitted, "left", [self.feed.delivery_id])
+            .where(F.coalesce(received - F.col("__emitted") >= F.lit(self.memory), F.lit(True)))
+            .drop("__emitted")
+        )
 
     def _forgotten_too_soon(self, running: dict[int, datetime], oldest: datetime) -> DataFrame:
         """The emitted rows left out of those entries that an out-of-order arrival precedes."""
@@ -180,15 +188,6 @@ class ExpiringDedup(MicroBatchJob):
     def _has_expired(self, now: datetime) -> Column:
         return moment(now) - col(self.feed.received_at) >= F.lit(self.memory)
 
-    def _due(self, arrivals: DataFrame, last_emitted: DataFrame, hot: HotKeys) -> DataFrame:
-        """The arrivals that no row of an earlier micro-batch suppresses."""
-        received = col(self.feed.received_at)
-        return (
-            hot.lookup(arrivals, last_emitted, "left", [self.feed.delivery_id])
-            .where(F.coalesce(received - F.col("__emitted") >= F.lit(self.memory), F.lit(True)))
-            .drop("__emitted")
-        )
-
     def _running(self, numbers: list[int], now: datetime) -> dict[int, datetime]:
         """The newest arrival of each entry whose time is still running."""
         entries = ((number, self._newest_arrival(number)) for number in reversed(numbers))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,29 +56,43 @@ class KeyedSeries(FolderSeries):
 
 
 class TouchedKeys:
-    """The keys of a micro-batch, as a filter on stored entries. ``n_rows`` saves counting it."""
+    """The keys of a micro-batch, as a filter on stored entries.
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str], n_rows: int | None = None):
-        self.batch, self.keys, self.n_rows = batch, keys, n_rows
+    ``n_rows`` saves counting the batch. Entries of fewer than ``min_bytes`` in all are not worth
+    filtering, and are read whole without a scan of the batch.
+    """
+
+    def __init__(
+        self, batch: DataFrame, keys: Sequence[str], n_rows: int | None = None, min_bytes: int = 0
+    ):
+        self.batch, self.keys = batch, keys
+        self.n_rows, self.min_bytes = n_rows, min_bytes
 
     def read(self, schema: StructType, *entries: tuple[KeyedSeries, Sequence[int]]) -> DataFrame:
-        """The stored rows of these keys, and perhaps of a few others with the same hashes.
+        """The stored rows of these keys, and perhaps of some others.
 
         A micro-batch of ordinary size is broadcast as key hashes, so its ranges are filtered where
         they are read. Beyond that both sides are shuffled.
         """
+        whole = not self._worth_filtering(entries)
         folders = [
             folder
             for series, numbers in entries
             for number in numbers
-            for folder in self._folders(series, number)
+            for folder in (series.data_folders(number) if whole else self._folders(series, number))
         ]
+        stored = read_folders(self.batch.sparkSession, folders, schema)
+        if whole:
+            return stored
         hashed = key_hash(self.keys).alias("__hash")
         touched = self.batch.select(hashed).distinct()
         if folders and (self.n_rows or self.batch.count()) <= MAX_BROADCAST_ROWS:
             touched = F.broadcast(touched)
-        stored = read_folders(self.batch.sparkSession, folders, schema).select("*", hashed)
-        return stored.join(touched, "__hash", "left_semi").drop("__hash")
+        return stored.select("*", hashed).join(touched, "__hash", "left_semi").drop("__hash")
+
+    def _worth_filtering(self, entries: Sequence[tuple[KeyedSeries, Sequence[int]]]) -> bool:
+        sizes = (series[number].size() for series, numbers in entries for number in numbers)
+        return any(so_far >= self.min_bytes for so_far in accumulate(sizes, initial=0))
 
     def _folders(self, series: KeyedSeries, number: int) -> list[Folder]:
         bits = series.range_bits(number)

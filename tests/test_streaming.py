@@ -163,6 +163,16 @@ def test_expiring_dedup_scans_a_long_micro_batch_few_times(inbox):
     assert 0 < inbox.deliver(*one_row_a_minute(50, 100)).rows_read(expiring_dedup) <= 4 * 50
 
 
+@pytest.mark.parametrize("range_bytes", [keyed.RANGE_BYTES, 500], ids=["one_folder", "in_ranges"])
+def test_expiring_dedup_builds_no_key_filter_for_a_small_state(inbox, monkeypatch, range_bytes):
+    monkeypatch.setattr(keyed, "RANGE_BYTES", range_bytes)
+    inbox.deliver(row(-1, "key 7"), row(-2, None), row(-3, "other")).run(expiring_dedup)
+    rows = [row(number, f"key {number}" if number else None, 1) for number in range(5_000)]
+    assert 0 < inbox.deliver(*rows).rows_read(expiring_dedup) <= 3 * len(rows)
+    emitted = values(inbox.run(expiring_dedup).result(), "id")
+    assert emitted == [number for number in range(-3, 5_000) if number not in (0, 7)]
+
+
 def test_expiring_dedup_stores_only_the_keys_that_outlast_a_micro_batch(inbox):
     inbox.deliver(row(1, "a", 0), row(2, "b", 20), row(3, None, 21), row(4, "a", 30))
     assert values(inbox.run(expiring_dedup).remembered[0].read(), "id") == [3, 4]
